@@ -1,0 +1,79 @@
+"""Rebuilding the whole study from its source tables, in a way that can be stopped and started again."""
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from anchorline.operators.events import stack
+from anchorline.plans.airway import airway_table, decode_airway, planned_extubations
+from anchorline.plans.cohort import build_cohort, cohort_anchors, cohort_table
+from anchorline.plans.matrix import build_matrix, matrix_table
+from anchorline.plans.outcomes import label_table, outcomes_after
+from anchorline.plans.study import Study
+from anchorline.sources.stored import StoredTable, target_folder
+from anchorline.sources.tables import SourceFolder
+
+
+def study_tables(spark: SparkSession, target: str) -> dict[str, StoredTable]:
+    """The four stored tables of a study, in the order they are built."""
+    return {
+        "airway_events": airway_table(spark, target),
+        "extubation_cohort": cohort_table(spark, target),
+        "outcome_labels": label_table(spark, target),
+        "feature_matrix": matrix_table(spark, target),
+    }
+
+
+def study_rebuild(
+    spark: SparkSession, source: str, target: str | None = None, study: Study = Study(), force: bool = False
+) -> DataFrame:
+    """Store airway events, cohort, labels and feature matrix in that order, and report what each table holds.
+
+    Sources that lack a table or column, or have a wrong type, are refused before anything is written. A stage is
+    tagged with the source files, the parameters and the version of the stage before it. If it is complete and its
+    tag still holds it is kept, unless ``force`` is set, so a stopped run resumes at the first unfinished stage.
+    Before a stage is rebuilt, it and all later ones are marked invalid.
+    """
+    tables = SourceFolder(spark, source)
+    tables.check()
+    stored = study_tables(spark, target_folder(spark, target))
+    events, cohort, labels, matrix = stages = list(stored.values())
+
+    def matrix_from_stored() -> DataFrame:
+        anchors = cohort_anchors(cohort.read())
+        # Labels carry no patient id. Two anchors that differ only in it have equal labels, which must count once.
+        outcomes = anchors.rows.join(labels.read().distinct(), ["hadm_id", "stay_id"])
+        return build_matrix(anchors, tables, outcomes, study)
+
+    builders = {
+        events: lambda: decode_airway(tables["procedureevents"]),
+        cohort: lambda: build_cohort(planned_extubations(events.read()), tables["admissions"], study),
+        labels: lambda: outcomes_after(cohort_anchors(cohort.read()), tables, events.read(), study.horizon),
+        matrix: matrix_from_stored,
+    }
+    inputs = f"{tables.fingerprint()} {study.lookback} {float(study.min_age)} {study.horizon}"
+    for place, table in enumerate(stages):
+        tag = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+        if force or not table.has_applied(tag):
+            for outdated in reversed(stages[place:]):
+                outdated.invalidate()
+            table.replace(builders[table](), tag)
+        inputs = table.version
+    return describe_study(spark, stored)
+
+
+def describe_study(spark: SparkSession, stored: dict[str, StoredTable]) -> DataFrame:
+    """One row per stored table, with its numbers of columns, rows, admissions and stays."""
+    listed = ", ".join(f"({stage}, '{name}', {len(stored[name].schema)})" for stage, name in enumerate(stored, 1))
+    counts = (
+        stack(table.read().select(F.lit(name).alias("table_name"), "hadm_id", "stay_id") for name, table in stored.items())
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("hadm_id").alias("admission_count"),
+            F.count_distinct("stay_id").alias("stay_count"),
+        )
+    )
+    stages = spark.sql(f"VALUES {listed} AS stages(stage, table_name, column_count)")
+    return stages.join(counts, "table_name", "left").fillna(0).select(*stages.columns, *counts.columns[1:])
