@@ -9,6 +9,7 @@ from anchorline.functions.times import HOUR, elapsed
 from anchorline.functions.values import literal, only_if
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import prefer_sources
+from anchorline.operators.events import long_form
 from anchorline.operators.spans import history, lookback
 from anchorline.operators.summaries import summarize
 from anchorline.plans.cohort import open_study
@@ -104,17 +105,12 @@ def latest_labs_before_extubation(spark: SparkSession, source: str) -> DataFrame
         measure: highest(only_if(f"{measure} IS NOT NULL", f"struct(charttime, -{measure} AS negated)"))
         for measure in LAB_MEASURES
     }
-    by_measure = ", ".join(f"{literal(measure)}, {measure}" for measure in LAB_MEASURES)
-    return (
-        summarize(anchors, results, ["subject_id"], "charttime", {history(): latest}, by=["panel"])
-        .selectExpr(*anchors.columns, "panel", f"stack({len(LAB_MEASURES)}, {by_measure}) AS (measure, result)")
-        .where("result IS NOT NULL")
-        .selectExpr(
-            *IDS,
-            "panel",
-            "measure",
-            "result.charttime AS result_time",
-            "-result.negated AS result_value",
-            f"{elapsed('result.charttime', anchors.time, HOUR)} AS age_hours",
-        )
+    wide = summarize(anchors, results, ["subject_id"], "charttime", {history(): latest}, by=["panel"])
+    return long_form(wide, [*anchors.columns, "panel"], LAB_MEASURES, "measure", "result").selectExpr(
+        *IDS,
+        "panel",
+        "measure",
+        "result.charttime AS result_time",
+        "-result.negated AS result_value",
+        f"{elapsed('result.charttime', anchors.time, HOUR)} AS age_hours",
     )

@@ -19,9 +19,14 @@ ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 END_OF_TIME = "TIMESTAMP_NTZ'+25000-01-01 00:00:00'"
 
 
+def interval(length: timedelta) -> str:
+    """A signed length of time as a literal."""
+    return f"INTERVAL {length // MICROSECOND} MICROSECONDS"
+
+
 def shifted(time: str, offset: timedelta) -> str:
     """``time`` moved by a fixed, signed offset."""
-    return f"({time} + INTERVAL {offset // MICROSECOND} MICROSECONDS)" if offset else time
+    return f"({time} + {interval(offset)})" if offset else time
 
 
 def micros_between(start: str, end: str) -> str:
@@ -65,4 +70,4 @@ def slab_of(time: str, width: timedelta) -> str:
 
 def slab_start(slab: str, width: timedelta) -> str:
     """The first instant of a stretch of time numbered by :func:`slab_of`."""
-    return f"({ORIGIN} + ({slab}) * INTERVAL {width // MICROSECOND} MICROSECONDS)"
+    return f"({ORIGIN} + ({slab}) * {interval(width)})"

@@ -1,7 +1,7 @@
 """Putting blocks of features side by side, and deriving columns from them."""
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,12 @@ def fill_defaults(rows: DataFrame, defaults: Mapping[str, Scalar]) -> DataFrame:
     return prefer_sources(rows, {name: [name, literal(default)] for name, default in defaults.items()})
 
 
+def with_every(report: DataFrame, column: str, values: Iterable[Scalar], zero: Sequence[str] = ()) -> DataFrame:
+    """Give a report a row for each of ``values``, even those without data. In those the ``zero`` columns are 0."""
+    expected = report.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, values))})) AS `{column}`")
+    return fill_defaults(expected.join(report, column, "left"), dict.fromkeys(zero, 0))
+
+
 def derive_ratios(rows: DataFrame, ratios: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ratios, each given as a numerator followed by its divisors. A zero divisor gives null."""
     return derive(rows, {name: ratio(*terms) for name, terms in ratios.items()})

@@ -37,6 +37,11 @@ def flag_exclusions(rows: DataFrame, rules: Iterable[str], out: str = "excluded"
     return rows.withColumn(out, F.expr(flag(any_of(rules))))
 
 
+def long_form(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
+    """One row for each non-null value in ``columns``, with the column's ``name`` beside the ``value``."""
+    return rows.unpivot(list(ids), list(columns), name, value).where(f"{value} IS NOT NULL")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

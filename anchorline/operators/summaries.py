@@ -6,13 +6,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.aggregates import Aggregates, as_columns, decompose, highest, lowest, merging, relevant_rows
-from anchorline.functions.times import shifted, slab_of, slab_start
+from anchorline.functions.aggregates import (
+    Aggregates,
+    as_columns,
+    count,
+    decompose,
+    highest,
+    lowest,
+    merging,
+    relevant_rows,
+)
+from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of, slab_start
 from anchorline.functions.values import named, only_if
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.events import stack
 from anchorline.operators.joins import window_join
-from anchorline.operators.spans import enclosing, followup, history, lookback
+from anchorline.operators.spans import Span, enclosing, followup, history, lookback
 from anchorline.operators.sweep import Windows, sweep
 
 
@@ -58,6 +67,35 @@ def _join_and_group(
     return matches.groupBy(*anchors.columns, *by).agg(*map(F.expr, named(results)))
 
 
+def summarize_by_step(
+    anchors: Anchors,
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    step: timedelta,
+    offsets: range,
+    aggregates: Aggregates,
+    out: str,
+) -> DataFrame:
+    """One row per anchor and offset ``n`` that has events in ``[T + n * step, T + (n + 1) * step)``."""
+    events = events.where(relevant_rows(aggregates))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        span = Span(offsets.start * step, offsets.stop * step - MICROSECOND)
+        offset = f"{micros_between(shifted(anchors.time, span.first), time)} DIV {step // MICROSECOND} + {offsets.start}"
+        matches = window_join(rows, anchors.time, events, key, time, span)
+        return matches.groupBy(*rows.columns, F.expr(f"INT({offset}) AS {out}")).agg(*as_columns(aggregates))
+
+    def by_sweep(rows: DataFrame) -> DataFrame:
+        stepped = rows.selectExpr("*", f"explode(sequence({offsets.start}, {offsets.stop - 1})) AS {out}")
+        starts = stepped.selectExpr("*", f"{anchors.time} + {out} * {interval(step)} AS _start")
+        windows = {Span(timedelta(0), step - MICROSECOND): {**aggregates, "_events": count()}}
+        swept = sweep(starts, "_start", anchors.of_crowded_keys(events, key), key, time, windows, (), anchors.slab)
+        return swept.where("_events > 0").drop("_start", "_events")
+
+    return anchors.answer(by_join, by_sweep)
+
+
 def summarize_on_grid(
     anchors: DataFrame,
     anchor_time: str,

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.aggregates import Aggregates, as_columns, decompose, merging
-from anchorline.functions.times import MICROSECOND, instant
+from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
+from anchorline.functions.times import DAY, MICROSECOND, instant, slab_of
 from anchorline.functions.values import named
-from anchorline.operators.anchors import Anchors
+from anchorline.operators.anchors import Anchors, split_anchors
 from anchorline.operators.events import stack
 from anchorline.operators.ordered import running
+from anchorline.sources.scratch import materialize
 
 _CELL = ["_level", "_cell"]
 
@@ -76,6 +77,22 @@ def summarize_valid(
     )
 
 
+def attach_valid(
+    events: DataFrame, time: str, intervals: DataFrame, key: str, start: str, end: str, aggregates: Aggregates
+) -> DataFrame:
+    """Add to each event the aggregates of the intervals valid at its non-null time.
+
+    This suits many events and few intervals. The aggregates can change only at a bound, so they are computed at the
+    bounds, and each event takes those of the next bound at or after it.
+    """
+    bounds = intervals.where(f"{start} < {end}").selectExpr(key, f"explode(array({start}, {end})) AS _bound")
+    anchors = split_anchors(materialize(bounds.distinct(), "bounds"), "_bound", [key])
+    timeline = summarize_valid(anchors, intervals, [key], start, end, aggregates)
+    states = timeline.selectExpr(key, f"_bound AS {time}", f"struct(_bound, {', '.join(aggregates)}) AS _state")
+    filled = running(stack([events, states]), [key], [time], slab_of(time, DAY), backward={"_next": lowest("_state")})
+    return filled.where("_state IS NULL").selectExpr(*events.columns, *(f"_next.{name}" for name in aggregates))
+
+
 def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Add each interval's first and last instant, and its cell."""
     return (

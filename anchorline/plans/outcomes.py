@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.functions.aggregates import as_columns, lowest, merging, restricted
-from anchorline.functions.times import DAY, HOUR, in_units
+from anchorline.functions.times import DAY, HOUR, in_units, micros_between, shifted
 from anchorline.functions.values import any_of, flag, literal, one_of
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import attach_attributes, elapsed_time
@@ -52,6 +52,17 @@ def failed_within(window: timedelta = FAILURE_WINDOW) -> str:
     return flag(any_of(happened_within(time, window) for time in FAILURE_TIMES.values()))
 
 
+def with_follow_up(outcomes: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+    """Add the microseconds of ``follow_up`` and whether it ended ``reintubated``; drop the rows without any.
+
+    Death, discharge and the horizon censor the follow-up, unless the reintubation is at the same time.
+    """
+    end = f"least(reintubate_time, deathtime, dischtime, {shifted('extubate_time', horizon)})"
+    return outcomes.selectExpr(
+        "*", f"{micros_between('extubate_time', end)} AS follow_up", f"{flag(f'reintubate_time = {end}')} AS reintubated"
+    ).where("follow_up > 0")
+
+
 def reintubation_after(anchors: Anchors, airway: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """The admission's first intubation in ``(T, T + horizon]``, in any of its stays."""
     first = {followup(horizon): {"reintubate_time": lowest("intubate_time")}}
