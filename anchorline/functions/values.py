@@ -2,9 +2,10 @@
 
 import math
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
-Scalar = str | int | float
+Scalar = str | int | float | datetime
 
 
 def literal(value: Scalar) -> str:
@@ -13,6 +14,8 @@ def literal(value: Scalar) -> str:
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
     return str(value)
 
 
@@ -66,6 +69,12 @@ def ratio(numerator: str, *divisors: str) -> str:
     return numerator
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of one or more expressions, bracketed as a balanced tree so that hundreds of them still plan quickly."""
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else f"({terms[0]})"
+
+
 def magnitude_slab(value: str) -> str:
     """A bucket number that never falls as ``value`` rises, with 4,096 buckets per factor of e."""
     return f"(signum({value}) * floor(log1p(abs({value})) * 4096))"

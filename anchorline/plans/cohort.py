@@ -13,14 +13,13 @@ from anchorline.operators.assembly import attach_attributes
 from anchorline.operators.events import anchor_window, flag_exclusions
 from anchorline.operators.ordered import rank_events
 from anchorline.plans.airway import PLANNED_EXTUBATION, decode_airway, planned_extubations
-from anchorline.plans.study import ANCHOR, IDS, MIN_AGE, Study
-from anchorline.sources.schemas import TIME, typed
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, MIN_AGE, Study
+from anchorline.sources.schemas import TIME
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder, Tables
 
-COHORT_SCHEMA = typed("bigint", IDS) | {
-    "extubate_time": TIME,
+COHORT_SCHEMA = ANCHOR_SCHEMA | {
     "age": "double",
     "ext_num": "bigint",
     "starttime": TIME,

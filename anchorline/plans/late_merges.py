@@ -19,14 +19,12 @@ from anchorline.operators.events import stack, union_sources
 from anchorline.plans.airway import decode_airway, intubations, planned_extubations
 from anchorline.plans.cohort import as_anchors, build_cohort, cohort_table, included_anchors, included_extubations
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, outcomes_after
-from anchorline.plans.study import ANCHOR, IDS, Study
-from anchorline.sources.schemas import TIME, typed
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, Study
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder, Tables
 
 GRACE = 24 * HOUR
-_ANCHOR_SCHEMA = typed("bigint", IDS) | {"extubate_time": TIME}
 
 
 def is_late(time: str, grace: timedelta = GRACE) -> str:
@@ -50,7 +48,7 @@ def merge_cohort(
 
 def anchored_label_table(spark: SparkSession, target: str) -> StoredTable:
     """Stored outcome labels that also name their patient and extubation time, so that they can be merged into."""
-    return StoredTable(spark, f"{target}/anchored_labels", _ANCHOR_SCHEMA | OUTCOME_SCHEMA, key=["hadm_id"])
+    return StoredTable(spark, f"{target}/anchored_labels", ANCHOR_SCHEMA | OUTCOME_SCHEMA, key=["hadm_id"])
 
 
 def _labels_of(airway: DataFrame, tables: Tables, study: Study) -> DataFrame:
@@ -76,7 +74,7 @@ _VITAL_PARTS, _VITAL_RESULTS = decompose({"readings": count(), "late_readings":
 def vital_sum_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored sums, counts and minima behind the bedside features. :func:`finish_vitals` turns them into those."""
     parts = {name: "bigint" if name.endswith("_count") else "double" for name in _VITAL_PARTS}
-    return StoredTable(spark, f"{target}/bedside_vital_sums", _ANCHOR_SCHEMA | parts, key=IDS)
+    return StoredTable(spark, f"{target}/bedside_vital_sums", ANCHOR_SCHEMA | parts, key=IDS)
 
 
 def vital_sums(anchors: Anchors, readings: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from anchorline.functions.times import DAY, HOUR
+from anchorline.sources.schemas import TIME, typed
 
 # A patient has hospital admissions, which have intensive-care stays.
 IDS = ["subject_id", "hadm_id", "stay_id"]
-ANCHOR = [*IDS, "extubate_time"]
+ANCHOR_SCHEMA = typed("bigint", IDS) | {"extubate_time": TIME}
+ANCHOR = list(ANCHOR_SCHEMA)
 
 LOOKBACK = 4 * HOUR
 FLUID_LOOKBACK = 24 * HOUR

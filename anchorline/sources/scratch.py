@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +29,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/anchorline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
 
     This cuts the lineage, and it gives Spark the true size of the result, which then decides whether a later join
-    may broadcast it.
+    may broadcast it. ``spark`` is the session to read it in, if not that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -46,3 +47,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def in_fixed_order(rows: DataFrame, key: Sequence[str], rows_per_partition: int = 20_000) -> DataFrame:
+    """Checkpoint ``rows`` in a layout that depends only on their unique ``key``, not on how they were computed.
+
+    MLlib draws its random numbers by partition and position, so a seed alone doesn't make a fit repeatable.
+    """
+    partitions = rows.count() // rows_per_partition + 1
+    return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))

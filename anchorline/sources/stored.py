@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anchorline.sources.schemas import Schema, ddl
 from anchorline.sources.scratch import scratch_path
-from anchorline.sources.tables import conform
+from anchorline.sources.tables import conform, small_table
 
 
 class _Write(NamedTuple):
@@ -70,6 +70,10 @@ class StoredTable:
         changed = changes.where("_present").join(latest, [*self.key, "_write"], "left_semi")
         return untouched.select(*self.schema).union(changed.select(*self.schema))
 
+    def read_or_empty(self) -> DataFrame:
+        """The current rows, or none if nothing was written yet."""
+        return small_table(self.spark, [], self.schema) if self.version is None else self.read()
+
     def replace(self, rows: DataFrame, tag: str = "full") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._scan([self._write(conform(rows, self.schema), "snapshot", tag)], self.schema)

@@ -1,9 +1,11 @@
 """Source tables, read from files or from a catalog with their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anchorline.concurrency import in_parallel
 from anchorline.sources.schemas import SOURCES, Schema, ddl
@@ -20,6 +22,13 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items()])
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: Schema) -> DataFrame:
+    """A few rows held in Python, such as a model's coefficients, as one partition. Absent columns are null."""
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl(schema)}>>", {"mode": "FAILFAST"}))
+    )
+
+
 def scan_table(spark: SparkSession, location: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
     """Read the declared columns of the files at ``location``, without a pass to infer their types."""
     return spark.read.schema(ddl(schema)).format(file_format).load(location)
