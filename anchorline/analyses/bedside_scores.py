@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.analyses.features import TIE_DECIMALS
+from anchorline.catalog import job
 from anchorline.features.bedside import indices_before
 from anchorline.functions.values import flag, ratio
 from anchorline.operators.assembly import assemble_features, attach_attributes, with_every
@@ -25,6 +26,7 @@ def _scored_cases(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def breathing_index_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Sensitivity and specificity of predicting failure from a shallow breathing index at or above each whole number.
 
@@ -42,6 +44,7 @@ def breathing_index_thresholds(spark: SparkSession, source: str) -> DataFrame:
     return table.withColumn("best", F.expr(flag(f"cutoff = {best.cutoff}" if best else "FALSE")))
 
 
+@job
 def discrimination_bootstrap(spark: SparkSession, source: str, resamples: int = 1000) -> DataFrame:
     """The ROC area of three bedside scores, with 95% intervals from resampling patients with all their cases."""
     values = long_form(materialize(_scored_cases(spark, source), "scores"), ["subject_id", "failed"], SCORES, "feature", "value")

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import count, distinct_count, lowest, mean, total
 from anchorline.functions.times import HOUR
 from anchorline.functions.values import finite
@@ -47,6 +48,7 @@ def study_events(
     return elapsed_time(summary, "anchor_time", {"hours_to_error": "next_error_time"}, HOUR)
 
 
+@job
 def event_log_study(spark: SparkSession, source: str) -> DataFrame:
     """For every purchase in the ``events`` table: the user's last 48 hours, and the time to their next error."""
     return study_events(scan_table(spark, f"{source}/events.parquet", EVENT_LOG))

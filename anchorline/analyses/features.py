@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import as_columns, count, deviation, mean
 from anchorline.functions.values import only_if, ratio
 from anchorline.operators.assembly import with_every
@@ -18,6 +19,7 @@ def _feature_values(cases: DataFrame) -> DataFrame:
     return long_form(cases, ["failed"], NUMERIC_FEATURES, "feature", "value")
 
 
+@job
 def feature_profile(spark: SparkSession, source: str) -> DataFrame:
     """The missing share, range and exact quartiles of every numeric feature."""
     cases = study_cases(spark, source)
@@ -34,6 +36,7 @@ def feature_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def baseline_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Every numeric feature among failed and other extubations, with the standardised difference between them."""
     statistics = {
@@ -48,12 +51,14 @@ def baseline_comparison(spark: SparkSession, source: str) -> DataFrame:
     return complete.selectExpr("*", f"{difference} AS std_difference")
 
 
+@job
 def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
     """The correlation of every pair of numeric features over the cases that have both, to find redundant ones."""
     pairs = pairwise_correlations(study_cases(spark, source), NUMERIC_FEATURES)
     return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
 
 
+@job
 def feature_discrimination(spark: SparkSession, source: str) -> DataFrame:
     """The exact area under the ROC curve of each feature on its own. Below 0.5, low values go with failure."""
     values = _feature_values(study_cases(spark, source))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.features.labs import ARTERIAL
 from anchorline.functions.aggregates import as_columns, count, highest, total
 from anchorline.functions.times import MINUTE, elapsed
@@ -12,6 +13,7 @@ from anchorline.operators.valid_time import attach_valid
 from anchorline.sources.tables import SourceFolder
 
 
+@job
 def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Pair each arterial saturation with the patient's nearest oximeter reading, to see if one can replace the other."""
     tables = SourceFolder(spark, source)
@@ -28,6 +30,7 @@ def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
     return pairs.selectExpr("*", f"{gap} AS gap_minutes", "spo2 - so2 AS difference")
 
 
+@job
 def daily_urine_per_kg(spark: SparkSession, source: str) -> DataFrame:
     """Each stay's daily urine, in millilitres and per kilogram of the weight valid at each reading.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.features.baseline import CATEGORIES, attributes_of
 from anchorline.features.weaning import trials_before
 from anchorline.functions.aggregates import as_columns, count, total
@@ -26,6 +27,7 @@ def _whole_days_to(time: str) -> str:
     return only_if(f"{time} >= extubate_time", f"({micros_between('extubate_time', time)} + {day - 1}) DIV {day}")
 
 
+@job
 def failure_rates(spark: SparkSession, source: str, horizon_days: Sequence[int] = (2, 7, 28)) -> DataFrame:
     """Reintubation, non-invasive ventilation and death after extubation at several horizons, overall and by group."""
     anchors, tables = open_study(spark, source)
@@ -43,6 +45,7 @@ def failure_rates(spark: SparkSession, source: str, horizon_days: Sequence[int]
     )
 
 
+@job
 def reintubation_survival(spark: SparkSession, source: str) -> DataFrame:
     """Kaplan-Meier freedom from reintubation over 28 days, with and without a breathing trial passed the day before."""
     anchors, tables = open_study(spark, source)
@@ -51,6 +54,7 @@ def reintubation_survival(spark: SparkSession, source: str) -> DataFrame:
     return kaplan_meier(followed, ["sbt_24h"], "follow_up", "reintubated", DAY // MICROSECOND, HORIZON.days, "day_num")
 
 
+@job
 def first_outcome_incidence(spark: SparkSession, source: str) -> DataFrame:
     """For each of 28 days, how many extubations have met which of the four competing outcomes first, or none yet."""
     candidates = [

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.features.bedside import SHALLOW_BREATHING, VENTILATOR, VITALS, vitals_before
 from anchorline.features.fluids import FLUIDS
 from anchorline.features.weaning import invasive_episodes
 from anchorline.functions.aggregates import as_columns, count, deviation, exists_flag, highest, lowest, mean, pick
-from anchorline.functions.times import HOUR, slab_of, slab_start
+from anchorline.functions.times import HOUR
 from anchorline.functions.values import one_of
 from anchorline.operators.assembly import assemble_features, attach_attributes, derive_ratios
-from anchorline.operators.events import long_form
+from anchorline.operators.episodes import grid_points
+from anchorline.operators.events import long_form, stack
 from anchorline.operators.ordered import rank_events
 from anchorline.operators.spans import lookback
 from anchorline.operators.summaries import summarize, summarize_by_step, summarize_on_grid
@@ -27,6 +29,7 @@ MONITORED = pick(VITALS, "heart_rate", "resp_rate", "spo2")
 MAIN_VITALS = MONITORED | pick(VITALS, "gcs")
 
 
+@job
 def every_extubation_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """The vital signs before and the reintubation after every extubation: repeated, unplanned and at any age."""
     tables = SourceFolder(spark, source)
@@ -42,36 +45,24 @@ def every_extubation_outcomes(spark: SparkSession, source: str) -> DataFrame:
     return assemble_features([before, after], anchors.columns)
 
 
+@job
 def hourly_readiness_features(spark: SparkSession, source: str) -> DataFrame:
     """The main bedside features at every clock hour of invasive ventilation, before any extubation is decided."""
     tables = SourceFolder(spark, source)
-    hours = (
-        invasive_episodes(tables)
-        .selectExpr("stay_id", f"{slab_of('starttime', HOUR)} + 1 AS first_hour", f"{slab_of('endtime', HOUR)} AS last_hour")
-        .where("first_hour <= last_hour")
-        .groupBy("stay_id", "first_hour")
-        .agg(F.max("last_hour").alias("last_hour"))
-        .transform(attach_attributes, tables["icustays"], "stay_id", ["subject_id"])
-        .selectExpr("stay_id", "subject_id", "explode(sequence(first_hour, last_hour)) AS hour")
-        .selectExpr("stay_id", f"{slab_start('hour', HOUR)} AS anchor_time", "subject_id")
-        .distinct()
-    )
-    hours = materialize(hours, "ventilated-hours")
-    blocks = [
-        summarize_on_grid(hours, "anchor_time", tables[table], [key], "charttime", length, HOUR, measures)
-        for table, key, length, measures in (
-            ("vital_signs", "subject_id", LOOKBACK, MAIN_VITALS),
-            ("ventilator_setting", "subject_id", LOOKBACK, pick(VENTILATOR, "peep", "tidal_volume")),
-            ("stay_events", "stay_id", FLUID_LOOKBACK, pick(FLUIDS, "urine_output")),
-        )
-    ]
-    # An unknown stay has no patient, so the patient cannot be part of the join key.
-    wide = assemble_features([blocks[0], *(block.drop("subject_id") for block in blocks[1:])], ["stay_id", "anchor_time"])
-    return derive_ratios(wide, SHALLOW_BREATHING).select(
-        *hours.columns, *MAIN_VITALS, "peep", "tidal_volume", "rsb", "urine_output"
-    )
+    episodes = attach_attributes(invasive_episodes(tables), tables["icustays"], "stay_id", ["subject_id"])
+    hours = grid_points(episodes, ["stay_id", "subject_id"], "starttime", "endtime", HOUR, "anchor_time")
+    readings = stack([tables["vital_signs"], tables["ventilator_setting"]])
+    of_patient = MAIN_VITALS | pick(VENTILATOR, "peep", "tidal_volume")
+    of_stay = pick(FLUIDS, "urine_output")
+    for events, key, length, measures in (
+        (tables["stay_events"], "stay_id", FLUID_LOOKBACK, of_stay),
+        (readings, "subject_id", LOOKBACK, of_patient),
+    ):
+        hours = summarize_on_grid(hours, "anchor_time", events, [key], "charttime", length, HOUR, measures)
+    return derive_ratios(hours, SHALLOW_BREATHING).select("stay_id", "anchor_time", "subject_id", *of_patient, "rsb", *of_stay)
 
 
+@job
 def lookback_sensitivity(spark: SparkSession, source: str, lookback_hours: Sequence[int] = (4, 12, 24)) -> DataFrame:
     """The count, mean, range and spread of four vital signs over several lookbacks, to test the choice of window."""
     anchors, tables = open_study(spark, source)
@@ -88,6 +79,7 @@ def lookback_sensitivity(spark: SparkSession, source: str, lookback_hours: Seque
     )
 
 
+@job
 def extubation_trajectories(spark: SparkSession, source: str) -> DataFrame:
     """Mean vital signs hour by hour from a day before extubation to two days after, for failures and for the rest.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.features.weaning import invasive_episodes
 from anchorline.functions.aggregates import as_columns, count, exists_flag, lowest
 from anchorline.functions.times import DAY, HOUR, elapsed, in_units, shifted, slab_of
@@ -19,6 +20,7 @@ from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import SourceFolder
 
 
+@job
 def ventilation_courses(spark: SparkSession, source: str) -> DataFrame:
     """Merge each stay's overlapping and touching episodes of one kind of support into continuous courses.
 
@@ -36,6 +38,7 @@ def ventilation_courses(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def intubation_spells(spark: SparkSession, source: str) -> DataFrame:
     """Each admission's spells with a tube: its intubations, grouped by the extubation or tracheostomy that came next."""
     charted = {
@@ -66,6 +69,7 @@ def intubation_spells(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def ventilator_free_days(spark: SparkSession, source: str) -> DataFrame:
     """The days alive and off invasive ventilation in the 28 days after extubation; none for a patient who died.
 
@@ -77,7 +81,7 @@ def ventilator_free_days(spark: SparkSession, source: str) -> DataFrame:
     closing = shifted(anchors.time, HORIZON)
 
     def within_horizon(episodes: DataFrame, key: str) -> DataFrame:
-        if anchors.crowded is not None:
+        if anchors.for_search([key]).crowded is not None:
             # A crowded key's episodes pile up. Merged first, each anchor meets only a few disjoint courses.
             episodes = materialize(merge_episodes(episodes, [key], "starttime", "endtime"), "courses")
         span = followup(HORIZON, include_anchor=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import highest
 from anchorline.functions.times import END_OF_TIME, HOUR
 from anchorline.operators.anchors import Anchors
@@ -63,11 +64,13 @@ def highest_organ_scores_at(anchors: Anchors, tables: Tables) -> DataFrame:
     return summarize_valid(anchors, tables["sofa"], *_VALID_IN_STAY, scores)
 
 
+@job
 def baseline_attributes(spark: SparkSession, source: str) -> DataFrame:
     """Comorbidities, demographics, severity score and observed hours of each included extubation."""
     return attributes_of(*open_study(spark, source)).select(*IDS, *ATTRIBUTES)
 
 
+@job
 def body_mass_index(spark: SparkSession, source: str) -> DataFrame:
     """Weight, height and body mass index at each included extubation. Overlapping weights repeat the row."""
     anchors, tables = open_study(spark, source)
@@ -75,6 +78,7 @@ def body_mass_index(spark: SparkSession, source: str) -> DataFrame:
     return derive_ratios(sizes, BODY_MASS_INDEX).select(*IDS, "weight", "height", "bmi")
 
 
+@job
 def organ_failure_scores(spark: SparkSession, source: str) -> DataFrame:
     """The organ failure scores valid at each included extubation, 0 where unknown. Overlaps repeat the row."""
     anchors, tables = open_study(spark, source)

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.features.labs import BLOOD_GAS, labs_before
 from anchorline.functions.aggregates import Aggregates, lowest, mean, pick
 from anchorline.functions.values import mask_range
@@ -69,16 +70,19 @@ def indices_before(anchors: Anchors, tables: Tables) -> DataFrame:
     return derive_ratios(assemble_features(means, anchors.columns), indices).select(*anchors.columns, *indices)
 
 
+@job
 def bedside_vitals(spark: SparkSession, source: str) -> DataFrame:
     """Mean vital signs and venous pressure, and the lowest coma score, in the four hours before extubation."""
     return vitals_before(*open_study(spark, source)).select(*IDS, *VITALS)
 
 
+@job
 def ventilator_means(spark: SparkSession, source: str) -> DataFrame:
     """Mean ventilator settings in the four hours before extubation, ignoring implausible tidal volumes."""
     return ventilator_before(*open_study(spark, source)).select(*IDS, *VENTILATOR)
 
 
+@job
 def respiratory_indices(spark: SparkSession, source: str) -> DataFrame:
     """The shallow breathing index and two oxygenation indices in the four hours before extubation."""
     return indices_before(*open_study(spark, source)).drop("extubate_time")

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import distinct_count, exists_flag, highest, keyword_flags, restricted
 from anchorline.functions.times import HOUR, in_units, shifted
 from anchorline.functions.values import flag, one_of
@@ -45,22 +46,26 @@ def antibiotics_before(anchors: Anchors, tables: Tables, length: timedelta = LOO
     return summarize(anchors, _starts_and_ends(tables), ["subject_id"], "bound", {lookback(length): ANTIBIOTICS})
 
 
+@job
 def infusion_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Whether a heparin or a vasoactive infusion started or ended in the four hours before extubation."""
     return infusions_before(*open_study(spark, source)).drop("extubate_time")
 
 
+@job
 def antibiotic_exposure(spark: SparkSession, source: str) -> DataFrame:
     """How many antibiotics were started or stopped in the four hours before extubation, and two of them by name."""
     return antibiotics_before(*open_study(spark, source)).drop("extubate_time")
 
 
+@job
 def vasoactive_episodes(spark: SparkSession, source: str) -> DataFrame:
     """The distinct periods in which a stay received any of the six vasoactive drugs."""
     medications = SourceFolder(spark, source)["medications"]
     return distinct_events(medications, one_of("drug", VASOACTIVE_DRUGS), ["stay_id", "starttime", "endtime"])
 
 
+@job
 def drug_exposure_overlap(spark: SparkSession, source: str, length: timedelta = LOOKBACK) -> DataFrame:
     """Each drug's exposure before extubation by the start-or-end rule, by true overlap, and in hours covered.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import Aggregates, category_totals, exists_flag, restricted
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.spans import lookback
@@ -25,16 +26,19 @@ def stay_events_before(anchors: Anchors, tables: Tables, measures: Aggregates) -
     return summarize(anchors, tables["stay_events"], ["stay_id"], "charttime", {lookback(FLUID_LOOKBACK): measures})
 
 
+@job
 def fluid_totals(spark: SparkSession, source: str) -> DataFrame:
     """Millilitres of urine, colloid and crystalloid in the 24 hours before extubation."""
     return stay_events_before(*open_study(spark, source), FLUIDS).drop("extubate_time")
 
 
+@job
 def transfusions(spark: SparkSession, source: str) -> DataFrame:
     """Millilitres of red cells, plasma and platelets given in the 24 hours before extubation."""
     return stay_events_before(*open_study(spark, source), TRANSFUSIONS).drop("extubate_time")
 
 
+@job
 def renal_replacement(spark: SparkSession, source: str) -> DataFrame:
     """Whether continuous dialysis was running in the 24 hours before extubation."""
     return stay_events_before(*open_study(spark, source), DIALYSIS).drop("extubate_time")

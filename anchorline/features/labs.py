@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import Aggregate, Aggregates, highest, mean, restricted
 from anchorline.functions.times import HOUR, elapsed
 from anchorline.functions.values import literal, only_if
@@ -58,6 +59,11 @@ SHARED_WITH_BLOOD_GAS = {
 }
 
 
+def shared_means(panel: str) -> dict[str, Aggregate]:
+    """A main panel's own means of the measures that it shares with blood gas."""
+    return _means(_panel(panel), *(measure for main, measure in SHARED_WITH_BLOOD_GAS.values() if main == panel))
+
+
 def labs_before(anchors: Anchors, tables: Tables, measures: Aggregates, length: timedelta = LOOKBACK) -> DataFrame:
     """Aggregates of the patient's results in ``[T - length, T)``, from one scan however many panels they span."""
     return summarize(anchors, tables["lab_results"], ["subject_id"], "charttime", {lookback(length): measures})
@@ -78,21 +84,25 @@ def merged_labs_before(
     return prefer_sources(labs_before(anchors, tables, {**(others or {}), **means}, length), sources).drop(*means)
 
 
+@job
 def lab_panel_means(spark: SparkSession, source: str) -> DataFrame:
     """Mean chemistry, coagulation, blood count, liver and cardiac results in the four hours before extubation."""
     return labs_before(*open_study(spark, source), PANEL_MEANS).drop("extubate_time")
 
 
+@job
 def arterial_blood_gas(spark: SparkSession, source: str) -> DataFrame:
     """Mean arterial blood gas results in the four hours before extubation."""
     return labs_before(*open_study(spark, source), BLOOD_GAS).drop("extubate_time")
 
 
+@job
 def merged_labs(spark: SparkSession, source: str) -> DataFrame:
     """Seven means in the four hours before extubation, from the main laboratory or else from arterial blood gas."""
     return merged_labs_before(*open_study(spark, source)).drop("extubate_time")
 
 
+@job
 def latest_labs_before_extubation(spark: SparkSession, source: str) -> DataFrame:
     """The last known value of every measure at extubation, and its age, since four hours hold few results.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import outcome_counts
 from anchorline.functions.times import HOUR
 from anchorline.operators.anchors import Anchors
@@ -35,11 +36,13 @@ def ventilation_before(anchors: Anchors, tables: Tables) -> DataFrame:
     return episode_duration(anchors, invasive_episodes(tables), ["stay_id"], "starttime", "endtime", HOUR, "vent_duration")
 
 
+@job
 def breathing_trials(spark: SparkSession, source: str) -> DataFrame:
     """Passed and failed breathing trials before extubation, and whether one was passed within 24, 12 and 4 hours."""
     return trials_before(*open_study(spark, source)).drop("extubate_time")
 
 
+@job
 def ventilation_hours(spark: SparkSession, source: str) -> DataFrame:
     """The hours of invasive ventilation up to each included extubation."""
     return ventilation_before(*open_study(spark, source)).drop("extubate_time")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.features.bedside import SHALLOW_BREATHING, VENTILATOR, VITALS, ventilator_before, vitals_before
 from anchorline.features.weaning import ventilation_before
 from anchorline.functions.aggregates import pick
@@ -62,12 +63,14 @@ def odds_model_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/failure_odds_model", MODEL_SCHEMA)
 
 
+@job
 def failure_odds_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit and store a logistic model of failure within 48 hours, and give its odds ratios per standard deviation."""
     stored = save_model(fit_odds_model(bedside_cases(spark, source)), odds_model_table(spark, target_folder(spark, target)))
     return stored.selectExpr("term", "coefficient", "exp(coefficient) AS odds_ratio")
 
 
+@job
 def reintubation_hazard_model(spark: SparkSession, source: str) -> DataFrame:
     """Hazard ratios of reintubation per standard deviation, censoring at death, discharge and 28 days."""
     followed = _standardised(with_follow_up(bedside_cases(spark, source)), ["follow_up", "reintubated"])
@@ -77,6 +80,7 @@ def reintubation_hazard_model(spark: SparkSession, source: str) -> DataFrame:
     return fitted.withColumn("hazard_ratio", F.exp("coefficient"))
 
 
+@job
 def extubation_phenotypes(spark: SparkSession, source: str, groups: int = 4) -> DataFrame:
     """Group extubations into clinical profiles by the standardised inputs alone, to compare how often each fails."""
     cases = _standardised(bedside_cases(spark, source), [*IDS, "failed"])

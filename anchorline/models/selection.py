@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.concurrency import in_parallel
 from anchorline.functions.values import named
 from anchorline.models.risk import fit_risk_model, learn_terms, with_holdout
@@ -77,6 +78,7 @@ def candidate_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/model_candidates", CANDIDATE_SCHEMA)
 
 
+@job
 def model_selection(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every case's out-of-fold risk by every candidate, with the candidate of the highest ROC area ``chosen``.
 
@@ -103,6 +105,7 @@ def feature_weights(model: LogisticModel, features: Sequence[str]) -> dict[str,
     return {feature: squares[feature] ** 0.5 for feature in sorted(features, key=lambda name: -round(squares[name], 12))}
 
 
+@job
 def compact_model_features(
     spark: SparkSession, source: str, feature_counts: Sequence[int] = FEATURE_COUNTS, allowed_loss: float = 0.01
 ) -> DataFrame:

@@ -1,14 +1,14 @@
 """Anchors: the moments that features look back from and outcomes look forward from."""
 
 import functools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.times import DAY, MINUTE
+from anchorline.functions.times import DAY, MINUTE, slab_of
 from anchorline.sources.scratch import materialize
 
 # Up to this many anchors per key, joining each event to all of them is cheaper than sorting the events.
@@ -23,12 +23,16 @@ class Anchors:
     ``crowded`` anchors may share a key with any number of others. A join would then be quadratic, so they are
     answered from running totals, computed in parallel over stretches of time ``slab`` long. Both ways give the same
     result. A part without rows is None, and costs nothing.
+
+    Anchors may be crowded on one key only, or only over long periods. ``joinable`` gives, for each key that was
+    counted, the longest span within which even the crowded anchors are few.
     """
 
     time: str
     sparse: DataFrame | None = None
     crowded: DataFrame | None = None
     slab: timedelta = 15 * MINUTE
+    joinable: Mapping[str, timedelta] = field(default_factory=dict)
 
     @property
     def rows(self) -> DataFrame:
@@ -47,6 +51,12 @@ class Anchors:
         parts = [(for_sparse, self.sparse), (for_crowded, self.crowded)]
         return functools.reduce(DataFrame.unionByName, [method(rows) for method, rows in parts if rows is not None])
 
+    def for_search(self, key: Sequence[str], length: timedelta | None = None) -> "Anchors":
+        """These anchors, all as sparse if that is safe for a search by ``key`` over a span of ``length``."""
+        if any(self.joinable.get(column, timedelta(0)) >= (length or timedelta.max) for column in key):
+            return replace(self, sparse=self.rows, crowded=None)
+        return self
+
     def derive(self, change: Callable[[DataFrame], DataFrame], time: str | None = None) -> "Anchors":
         """Anchors made from these by a change that gives each of them a bounded number of rows."""
         sparse, crowded = (None if rows is None else change(rows) for rows in (self.sparse, self.crowded))
@@ -69,10 +79,15 @@ def split_anchors(rows: DataFrame, time: str, keys: Sequence[str], fanout: int =
 
     ``rows`` is read several times, so it should be a stored table.
     """
-    numbered = ", ".join(f"xxhash64({number}, {key})" for number, key in enumerate(keys))
-    uses = rows.selectExpr("*", f"explode(array({numbered})) AS _key")
-    busy = uses.groupBy("_key").count().where(F.col("count") > fanout)
+    hashes = ", ".join(f"xxhash64({key})" for key in keys)
+    uses = rows.selectExpr("*", f"posexplode(array({hashes})) AS (_key, _value)")
+    busy = uses.groupBy("_key", "_value").count().where(f"count > {fanout}")
     if busy.isEmpty():
         return Anchors(time, sparse=rows)
-    crowded = materialize(uses.join(busy, "_key", "left_semi").select(*rows.columns).distinct(), "crowded-anchors")
-    return Anchors(time, sparse=materialize(rows.subtract(crowded), "sparse-anchors"), crowded=crowded)
+
+    busy_uses = materialize(uses.join(busy, ["_key", "_value"], "left_semi"), "busy-keys")
+    daily = busy_uses.groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
+    joinable = dict.fromkeys(keys, timedelta.max)
+    joinable |= {keys[key]: fanout // most * DAY for key, most in daily.groupBy("_key").max("count").collect()}
+    crowded = materialize(busy_uses.select(*rows.columns).distinct(), "crowded-anchors")
+    return Anchors(time, materialize(rows.subtract(crowded), "sparse-anchors"), crowded, joinable=joinable)

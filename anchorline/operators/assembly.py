@@ -20,9 +20,10 @@ def attach_attributes(rows: DataFrame, attributes: DataFrame, key: str, columns:
 def assemble_features(blocks: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Join blocks on the anchor's columns. The first block decides which anchors there are.
 
-    Blocks that were aggregated by ``key`` are already partitioned by it, so joining them shuffles nothing again.
+    Blocks that were aggregated by ``key`` are already partitioned by it, so merge joins put them together in a single
+    stage, without shuffling or broadcasting any of them.
     """
-    return functools.reduce(lambda wide, block: wide.join(block, list(key), "left"), blocks)
+    return functools.reduce(lambda wide, block: wide.join(block.hint("merge"), list(key), "left"), blocks)
 
 
 def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregate, as_columns, count, highest, total
-from anchorline.functions.times import DAY, in_units, instant, micros_between, slab_of
+from anchorline.functions.times import DAY, in_units, instant, micros_between, slab_of, slab_start
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.ordered import running
 from anchorline.operators.spans import history
@@ -24,6 +24,26 @@ def endpoints(episodes: DataFrame, start: str, end: str, out: str) -> DataFrame:
     return episodes.selectExpr("*", f"explode(array({start}, {end})) AS {out}")
 
 
+def grid_points(episodes: DataFrame, key: Sequence[str], start: str, end: str, step: timedelta, out: str) -> DataFrame:
+    """Each key's whole multiples of ``step`` in ``(start, end]``, once however many episodes hold them.
+
+    Episodes are cut into blocks of 60 steps, each a bit mask of the steps it holds. Overlaps then merge as a bitwise
+    OR before any point is listed, and a very long episode spreads over many tasks.
+    """
+    below_last = "shiftleft(1L, INT(least(_last - 60 * _block, 59)) + 1)"
+    below_first = "shiftleft(1L, INT(greatest(_first - 60 * _block, 0)))"
+    return (
+        episodes.selectExpr(*key, f"{slab_of(start, step)} + 1 AS _first", f"{slab_of(end, step)} AS _last")
+        .where("_first <= _last")
+        .selectExpr("*", "explode(sequence(_first DIV 60, _last DIV 60)) AS _block")
+        .groupBy(*key, "_block")
+        .agg(F.expr(f"bit_or({below_last} - {below_first}) AS _mask"))
+        .selectExpr("*", "explode(sequence(0, 59)) AS _bit")
+        .where("getbit(_mask, _bit) = 1")
+        .selectExpr(*key, f"{slab_start('60 * _block + _bit', step)} AS {out}")
+    )
+
+
 def duration_steps(episodes: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """Each episode as a clock that starts and stops: rows of ``step_time``, ``step`` (+1 or -1) and ``step_from``.
 

@@ -1,6 +1,7 @@
 """Running totals and ranks that never put all rows of one key into one task."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def _with_defaults(results: Mapping[str, str], totals: Aggregates) -> dict[str,
     return {name: totals[name].with_default(result) for name, result in results.items()}
 
 
-def rank_events(rows: DataFrame, by: Sequence[str], time: str, out: str, slab=DAY) -> DataFrame:
+def rank_events(rows: DataFrame, by: Sequence[str], time: str, out: str, slab: timedelta = DAY) -> DataFrame:
     """Number each key's rows in time order from 1. Ties share a number, and the next is skipped."""
     slabbed = rows.withColumn("_slab", F.expr(slab_of(time, slab)))
     earlier_slabs = Window.partitionBy(*by).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,6 +84,15 @@ def rank_events(rows: DataFrame, by: Sequence[str], time: str, out: str, slab=DA
     )
 
 
+def first_events(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """Keep each key's earliest rows, ties included.
+
+    Spark applies a filter on rank before the shuffle too, so of a hot key each task forwards only its own earliest.
+    """
+    place = F.expr(f"rank() OVER ({_partition_by(by)} ORDER BY {time})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per group: the first by the ``order`` expressions, nulls last, and then by its other columns.
 

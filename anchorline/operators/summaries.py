@@ -16,13 +16,15 @@ from anchorline.functions.aggregates import (
     merging,
     relevant_rows,
 )
-from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of, slab_start
+from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of
 from anchorline.functions.values import named, only_if
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.events import stack
 from anchorline.operators.joins import window_join
+from anchorline.operators.ordered import top_per_group
 from anchorline.operators.spans import Span, enclosing, followup, history, lookback
 from anchorline.operators.sweep import Windows, sweep
+from anchorline.sources.scratch import materialize
 
 
 def summarize(
@@ -35,7 +37,7 @@ def summarize(
     """
     aggregates = {name: aggregate for group in windows.values() for name, aggregate in group.items()}
     events = events.where(relevant_rows(aggregates))
-    return anchors.answer(
+    return anchors.for_search(key, enclosing(windows).length).answer(
         lambda rows: _join_and_group(rows, anchors.time, events, key, time, windows, by),
         lambda rows: sweep(rows, anchors.time, anchors.of_crowded_keys(events, key), key, time, windows, by, anchors.slab),
     )
@@ -93,7 +95,7 @@ def summarize_by_step(
         swept = sweep(starts, "_start", anchors.of_crowded_keys(events, key), key, time, windows, (), anchors.slab)
         return swept.where("_events > 0").drop("_start", "_events")
 
-    return anchors.answer(by_join, by_sweep)
+    return anchors.for_search(key, len(offsets) * step).answer(by_join, by_sweep)
 
 
 def summarize_on_grid(
@@ -108,19 +110,30 @@ def summarize_on_grid(
 ) -> DataFrame:
     """Lookback aggregates for anchors that all lie on whole multiples of ``step``, such as every clock hour.
 
-    The events are first reduced to one row per key and step, so an anchor matches at most ``length / step`` rows.
+    The events are first reduced to one row per key and step. A sliding frame then runs over those rows and the anchors
+    in tiles of time, each of which also gets the steps just before it.
     """
-    if length % step:
+    steps, remainder = divmod(length, step)
+    if remainder:
         raise ValueError("the lookback must be a whole number of steps")
+    tile = 16 * steps
     parts, results = decompose(aggregates)
-    steps = (
-        events.where(relevant_rows(aggregates))
+    partials = (
+        events.where(f"{time} IS NOT NULL AND ({relevant_rows(aggregates)})")
+        .dropna(subset=key)
         .groupBy(*key, F.expr(f"{slab_of(time, step)} AS _step"))
         .agg(*as_columns(parts))
-        .withColumn("_start", F.expr(slab_start("_step", step)))
+        .selectExpr("*", f"explode(sequence((_step + 1) DIV {tile}, (_step + {steps}) DIV {tile})) AS _tile")
+    )
+    probes = anchors.selectExpr("*", f"{slab_of(anchor_time, step)} AS _step").selectExpr("*", f"_step DIV {tile} AS _tile")
+    frame = f"PARTITION BY {', '.join(key)}, _tile ORDER BY _step RANGE BETWEEN {steps} PRECEDING AND 1 PRECEDING"
+    merged = {name: f"{part.function}({name}) OVER ({frame})" for name, part in parts.items()}
+    return (
+        stack([partials, probes])
+        .selectExpr(*anchors.columns, *named(merged))
+        .where(f"{anchor_time} IS NOT NULL")
+        .selectExpr(*anchors.columns, *named(results))
     )
-    merged = _join_and_group(anchors, anchor_time, steps, key, "_start", {lookback(length): merging(parts)})
-    return merged.selectExpr(*anchors.columns, *named(results))
 
 
 def nearest_join(
@@ -130,24 +143,23 @@ def nearest_join(
 
     Ties go to the earlier event, and then to the lowest values. An anchor whose key has no event gets nulls.
     """
-    fields = ", ".join([time, *values])
-    if len(values) == 1:
-        instants = events.groupBy(*key, time).agg(F.min(values[0]).alias(values[0]))
-    else:
-        instants = events.groupBy(*key, time).agg(F.min(F.struct(*values)).alias("_row")).select(*key, time, "_row.*")
-    neighbours = summarize(
-        anchors,
-        instants,
-        key,
-        time,
-        {
-            history(include_edge=True): {"_before": highest(f"struct({fields})")},
-            followup(): {"_after": lowest(f"struct({fields})")},
-        },
-    )
-    after_is_nearer = f"_before IS NULL OR _after.{time} - {anchors.time} < {anchors.time} - _before.{time}"
-    nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS _nearest")
-    return nearest.select(*anchors.columns, "_nearest.*")
+    events = events.where(f"{time} IS NOT NULL").select(*key, time, *values)
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        candidates = stack([rows, events.join(rows, list(key))])
+        return top_per_group(candidates, rows.columns, [f"abs({time} - {anchors.time})", time, *values])
+
+    def by_sweep(rows: DataFrame) -> DataFrame:
+        # Only times are swept. The values are fetched afterwards, for the few events that turn out to be nearest.
+        candidates = anchors.of_crowded_keys(events, key)
+        sides = {history(include_edge=True): {"_before": highest(time)}, followup(): {"_after": lowest(time)}}
+        after_is_nearer = f"_before IS NULL OR _after - {anchors.time} < {anchors.time} - _before"
+        neighbours = sweep(rows, anchors.time, candidates, key, time, sides, (), anchors.slab)
+        nearest = neighbours.selectExpr(*rows.columns, f"IF({after_is_nearer}, _after, _before) AS {time}")
+        nearest, moment = materialize(nearest, "nearest"), [*key, time]
+        return nearest.join(top_per_group(candidates.join(nearest, moment, "left_semi"), moment, values), moment, "left")
+
+    return anchors.for_search(key).answer(by_join, by_sweep).select(*anchors.columns, time, *values)
 
 
 def recency_flags(

@@ -35,7 +35,7 @@ def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], st
         visits = _visits(rows, anchors.time, filed, key)
         return filed.join(visits, [*key, *_CELL]).where(valid).selectExpr(*columns)
 
-    return anchors.answer(by_key, by_cell)
+    return anchors.for_search(key).answer(by_key, by_cell)
 
 
 def summarize_valid(
@@ -70,7 +70,7 @@ def summarize_valid(
         return totals.where("_instant IS NOT NULL").selectExpr(*anchors.columns, *(f"_{name} AS {name}" for name in parts))
 
     return (
-        stack([anchors.answer(by_key, by_cell), anchors.rows])
+        stack([anchors.for_search(key).answer(by_key, by_cell), anchors.rows])
         .groupBy(*anchors.columns)
         .agg(*as_columns(merging(parts)))
         .selectExpr(*anchors.columns, *named(results))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.operators.events import decode_codes, distinct_events, select_events
 from anchorline.plans.study import IDS
 from anchorline.sources.schemas import TIME, typed
@@ -20,6 +21,7 @@ AIRWAY_PROCEDURES = {
 INTUBATION = 224385
 PLANNED_EXTUBATION = 227194
 UNPLANNED_EXTUBATIONS = (225468, 225477)
+TRACHEOSTOMIES = {225448: "percutaneous", 226237: "open"}
 
 AIRWAY_SCHEMA = typed("bigint", IDS) | {"charttime": TIME, "procedure": "string"}
 
@@ -47,6 +49,7 @@ def airway_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/airway_events", AIRWAY_SCHEMA)
 
 
+@job
 def airway_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Decode the airway procedures and store them, so that later stages needn't scan all procedures again."""
     events = decode_airway(SourceFolder(spark, source)["procedureevents"])

@@ -7,11 +7,12 @@ that tie for first are all kept. Minors are excluded, but patients of unknown ag
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.functions.values import flag, literal
 from anchorline.operators.anchors import Anchors, split_anchors
 from anchorline.operators.assembly import attach_attributes
 from anchorline.operators.events import anchor_window, flag_exclusions
-from anchorline.operators.ordered import rank_events
+from anchorline.operators.ordered import first_events, rank_events
 from anchorline.plans.airway import PLANNED_EXTUBATION, decode_airway, planned_extubations
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, MIN_AGE, Study
 from anchorline.sources.schemas import TIME
@@ -43,8 +44,7 @@ def build_cohort(extubations: DataFrame, admissions: DataFrame, study: Study = S
 def included_extubations(extubations: DataFrame, admissions: DataFrame, min_age: float = MIN_AGE) -> DataFrame:
     """The rows that :func:`build_cohort` doesn't exclude, found without numbering the others."""
     minors = admissions.where(_is_minor(min_age))
-    first_times = extubations.groupBy("hadm_id").agg(F.min("extubate_time").alias("extubate_time"))
-    firsts = extubations.join(first_times, ["hadm_id", "extubate_time"], "left_semi")
+    firsts = first_events(extubations, ["hadm_id"], "extubate_time")
     return firsts.join(minors, "hadm_id", "left_anti").select(*extubations.columns)
 
 
@@ -75,13 +75,20 @@ def cohort_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/extubation_cohort", COHORT_SCHEMA, key=["hadm_id"])
 
 
+@job
+def cohort(spark: SparkSession, source: str, study: Study = Study()) -> DataFrame:
+    """The cohort for any lookback and minimum age, without storing it."""
+    tables = SourceFolder(spark, source)
+    return build_cohort(planned_extubations(decode_airway(tables["procedureevents"])), tables["admissions"], study)
+
+
+@job
 def extubation_cohort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every planned extubation with its number, its four-hour window and whether it is excluded."""
-    tables = SourceFolder(spark, source)
-    cohort = build_cohort(planned_extubations(decode_airway(tables["procedureevents"])), tables["admissions"])
-    return cohort_table(spark, target_folder(spark, target)).replace(cohort)
+    return cohort_table(spark, target_folder(spark, target)).replace(cohort(spark, source))
 
 
+@job
 def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows, admissions and patients left after each selection rule, for the study's flow chart."""
     tables = SourceFolder(spark, source)

@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
 from anchorline.functions.aggregates import as_columns, count, decompose, merging
 from anchorline.functions.times import HOUR, shifted
@@ -95,6 +96,7 @@ def merge_vitals(table: StoredTable, readings: DataFrame, batch: str) -> None:
     table.upsert(both.groupBy(*ANCHOR).agg(*as_columns(merging(_VITAL_PARTS))), batch)
 
 
+@job
 def cohort_late_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the cohort as charted on time, merge the late procedures, and return it with each row's ``change``."""
     tables = SourceFolder(spark, source)
@@ -105,6 +107,7 @@ def cohort_late_merge(spark: SparkSession, source: str, target: str | None = Non
     return compare_versions(before, table.read(), ANCHOR, ["ext_num"])
 
 
+@job
 def labels_late_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the labels as charted on time, merge the late procedures, and list the inserts, updates and deletes."""
     tables = SourceFolder(spark, source)
@@ -116,6 +119,7 @@ def labels_late_merge(spark: SparkSession, source: str, target: str | None = Non
     return changes.select(*IDS, "change", "extubate_time", *OUTCOME_SCHEMA)
 
 
+@job
 def vitals_late_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the bedside features of the readings charted on time, merge the late readings, and return the result."""
     tables = SourceFolder(spark, source)

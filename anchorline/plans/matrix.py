@@ -6,6 +6,7 @@ window come out of one scan.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.features import baseline, bedside, drugs, fluids, labs, weaning
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import assemble_features, derive_ratios, fill_defaults
@@ -86,6 +87,7 @@ def matrix_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA)
 
 
+@job
 def feature_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the study's analysis table: 6 key and time columns, 106 features and 9 outcomes per included extubation."""
     return matrix_table(spark, target_folder(spark, target)).replace(build_matrix(*open_study(spark, source)))

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import as_columns, lowest, merging, restricted
 from anchorline.functions.times import DAY, HOUR, in_units, micros_between, shifted
 from anchorline.functions.values import any_of, flag, literal, one_of
@@ -118,11 +119,13 @@ def label_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/outcome_labels", LABEL_SCHEMA)
 
 
+@job
 def outcome_labels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the times from each included extubation to death, discharge, reintubation and non-invasive ventilation."""
     return label_table(spark, target_folder(spark, target)).replace(outcomes_after(*open_study(spark, source)))
 
 
+@job
 def support_with_high_flow(
     spark: SparkSession, source: str, statuses: Sequence[str] = (NONINVASIVE, HIGH_FLOW)
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.operators.events import stack
 from anchorline.plans.airway import airway_table, decode_airway, planned_extubations
 from anchorline.plans.cohort import build_cohort, cohort_anchors, cohort_table
@@ -25,6 +26,7 @@ def study_tables(spark: SparkSession, target: str) -> dict[str, StoredTable]:
     }
 
 
+@job
 def study_rebuild(
     spark: SparkSession, source: str, target: str | None = None, study: Study = Study(), force: bool = False
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import count, highest
 from anchorline.functions.times import shifted
 from anchorline.operators.anchors import Anchors
@@ -47,6 +48,7 @@ def charting_delays(anchors: Anchors, tables: Tables, name: str) -> DataFrame:
     return counted.selectExpr(*IDS, f"'{name}' AS table_name", *counts)
 
 
+@job
 def late_charting_audit(spark: SparkSession, source: str) -> DataFrame:
     """How many rows of each pre-extubation window were recorded only afterwards, unknown to a live prediction."""
     anchors, tables = open_study(spark, source)

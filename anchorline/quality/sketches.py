@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.operators.events import long_form, stack
 from anchorline.sources.schemas import SOURCES, measures_of
 from anchorline.sources.tables import SourceFolder
@@ -10,6 +11,7 @@ from anchorline.sources.tables import SourceFolder
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
+@job
 def approx_measure_quantiles(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of every raw bedside and ventilator measure, for choosing plausibility limits.
 
@@ -38,6 +40,7 @@ def approx_measure_quantiles(spark: SparkSession, source: str, rank_error: float
     )
 
 
+@job
 def approx_lab_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How many results, and about how many patients, each laboratory measure has by year and overall.
 

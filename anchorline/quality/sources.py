@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.functions.aggregates import as_columns, count, total
 from anchorline.functions.times import HOUR, in_units
 from anchorline.functions.values import any_of, literal, only_if
@@ -43,6 +44,7 @@ def judged_rows(tables: Tables, name: str) -> DataFrame:
     return rows.selectExpr(*columns, "copies", f"{orphan} AS orphan", f"{untimed} AS untimed", f"{backwards} AS reversed")
 
 
+@job
 def source_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check each table's schema, then count and store its repeats, unknown ids, missing times and reversed intervals."""
     tables = SourceFolder(spark, source)
@@ -56,6 +58,7 @@ def source_validation(spark: SparkSession, source: str, target: str | None = Non
     return StoredTable(spark, f"{target_folder(spark, target)}/source_validation", VALIDATION_SCHEMA).replace(report)
 
 
+@job
 def procedure_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """The id combinations on procedures that don't nest as patient, admission and stay, with each problem they have.
 
@@ -78,6 +81,7 @@ def procedure_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return triples.selectExpr(*IDS, f"explode(array({found})) AS problem", *counts).where("problem IS NOT NULL")
 
 
+@job
 def valid_time_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """The stays whose score or weight intervals overlap, which repeats rows of the feature matrix."""
     tables = SourceFolder(spark, source)

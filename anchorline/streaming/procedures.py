@@ -9,6 +9,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.functions.values import flag, sum_of
 from anchorline.models.bedside import INPUTS, failure_odds_model, inputs_at, odds_model_table
 from anchorline.operators.assembly import attach_attributes
@@ -91,21 +92,25 @@ def risk_scores_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     return StreamJob(charted_extubations(arriving(spark, source, "procedureevents")), table, apply)
 
 
+@job
 def stream_airway_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return every distinct airway event so far."""
     return airway_events_job(spark, source, target_folder(spark, target)).catch_up()
 
 
+@job
 def stream_cohort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return the included extubations so far."""
     return cohort_job(spark, source, target_folder(spark, target)).catch_up()
 
 
+@job
 def stream_reintubations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return the extubations that were followed by a reintubation."""
     return reintubations_job(spark, source, target_folder(spark, target)).catch_up()
 
 
+@job
 def stream_risk_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return each extubation's risk. The first run fits and stores the model."""
     target = target_folder(spark, target)

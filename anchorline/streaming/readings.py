@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
 from anchorline.functions.aggregates import as_columns, category_totals, count, pick, relevant_rows
 from anchorline.functions.times import HOUR, shifted, slab_of
@@ -82,16 +83,19 @@ def fluid_balance_job(spark: SparkSession, source: str, target: str) -> StreamJo
     return upserting(days, StoredTable(spark, f"{target}/stream_fluid_balance", schema, key=["stay_id", "chart_date"]))
 
 
+@job
 def stream_extubation_vitals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on procedures and readings, and return the four-hour vital signs of every planned extubation."""
     return extubation_vitals_job(spark, source, target_folder(spark, target)).catch_up()
 
 
+@job
 def stream_rolling_vitals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving readings, and return every patient's four-hour summary at each whole hour."""
     return rolling_vitals_job(spark, source, target_folder(spark, target)).catch_up()
 
 
+@job
 def stream_fluid_balance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving amounts, and return each stay's daily fluid balance."""
     return fluid_balance_job(spark, source, target_folder(spark, target)).catch_up()

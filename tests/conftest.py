@@ -3,6 +3,9 @@ import os
 import pytest
 
 from anchorline.session import local_session
+from tests.made_up import awkward_tables, write_tables
+
+pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
@@ -14,5 +17,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.environ["TEST_DATA_DIR"]
+def sample():
+    """A source folder of a few hundred admissions."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    """A source folder with enough admissions to judge a model on."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A source folder with hot keys and every fault that the sources may have."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A source folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
