@@ -1,6 +1,7 @@
 """Scalar expressions on measures, codes and text."""
 
 import math
+import re
 import string
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -11,7 +12,8 @@ Scalar = str | int | float | datetime
 def literal(value: Scalar) -> str:
     """A Python value as a Spark SQL literal. Floats stay doubles instead of becoming decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # The brace is escaped too, or Spark would substitute settings for text such as ${name}.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
     if isinstance(value, datetime):

@@ -69,7 +69,7 @@ def _with_defaults(results: Mapping[str, str], totals: Aggregates) -> dict[str,
 
 
 def rank_events(rows: DataFrame, by: Sequence[str], time: str, out: str, slab: timedelta = DAY) -> DataFrame:
-    """Number each key's rows in time order from 1. Ties share a number, and the next is skipped."""
+    """Number each key's rows by their non-null ``time``, from 1. Ties share a number, and the next is skipped."""
     slabbed = rows.withColumn("_slab", F.expr(slab_of(time, slab)))
     earlier_slabs = Window.partitionBy(*by).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -78,10 +78,11 @@ def rank_events(rows: DataFrame, by: Sequence[str], time: str, out: str, slab: t
         .select(*by, "_slab", F.sum("count").over(earlier_slabs).alias("_earlier"))
         .where("_earlier IS NOT NULL")
     )
-    within_slab = F.rank().over(Window.partitionBy(*by, "_slab").orderBy(time))
-    return slabbed.join(offsets, [*by, "_slab"], "left").select(
-        *rows.columns, (within_slab + F.expr("coalesce(_earlier, 0)")).alias(out)
-    )
+    # As in `running`, the offset enters its slab as an extra first row. That row takes one rank, which is given back.
+    within_slab = Window.partitionBy(*by, "_slab").orderBy(F.asc_nulls_first(time))
+    rank = F.rank().over(within_slab) + F.coalesce(F.max("_earlier").over(within_slab) - 1, F.lit(0))
+    ranked = slabbed.unionByName(offsets, allowMissingColumns=True).withColumn(out, rank)
+    return ranked.where("_earlier IS NULL").select(*rows.columns, out)
 
 
 def first_events(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:

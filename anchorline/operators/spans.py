@@ -19,6 +19,8 @@ class Span:
     last: timedelta | None
 
     def __post_init__(self):
+        if self.first is None and self.last is None:
+            raise ValueError("a span needs at least one edge")
         if self.length is not None and self.length < MICROSECOND:
             raise ValueError("a span must hold at least one instant")
 
@@ -31,7 +33,7 @@ class Span:
         """True where ``time`` lies in the span around ``anchor_time``."""
         edges = [(self.first, ">="), (self.last, "<=")]
         tests = [f"{time} {test} {shifted(anchor_time, edge)}" for edge, test in edges if edge is not None]
-        return " AND ".join(tests) or f"{time} IS NOT NULL"
+        return " AND ".join(tests)
 
 
 def lookback(length: timedelta) -> Span:
@@ -49,7 +51,9 @@ def followup(horizon: timedelta | None = None, include_anchor: bool = False) ->
     return Span(timedelta(0) if include_anchor else MICROSECOND, horizon)
 
 
-def enclosing(spans: Collection[Span]) -> Span:
-    """The shortest span that holds all of ``spans``."""
+def enclosing(spans: Collection[Span]) -> Span | None:
+    """The shortest span that holds all of ``spans``; None if that takes all time."""
     firsts, lasts = [span.first for span in spans], [span.last for span in spans]
+    if None in firsts and None in lasts:
+        return None
     return Span(None if None in firsts else min(firsts), None if None in lasts else max(lasts))

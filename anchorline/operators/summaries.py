@@ -37,7 +37,8 @@ def summarize(
     """
     aggregates = {name: aggregate for group in windows.values() for name, aggregate in group.items()}
     events = events.where(relevant_rows(aggregates))
-    return anchors.for_search(key, enclosing(windows).length).answer(
+    widest = enclosing(windows)
+    return anchors.for_search(key, widest and widest.length).answer(
         lambda rows: _join_and_group(rows, anchors.time, events, key, time, windows, by),
         lambda rows: sweep(rows, anchors.time, anchors.of_crowded_keys(events, key), key, time, windows, by, anchors.slab),
     )
@@ -60,7 +61,7 @@ def _join_and_group(
             column = inputs.setdefault(aggregate.input, f"_input{len(inputs)}")
             results[name] = aggregate.of(column if span == widest else only_if(span.holds("_at", anchor_time), column))
     narrow = events.selectExpr(*key, *by, f"{time} AS _at", *(f"{sql} AS {column}" for sql, column in inputs.items()))
-    matches = window_join(anchors, anchor_time, narrow, key, "_at", widest)
+    matches = window_join(anchors, anchor_time, narrow, key, "_at", widest) if widest else narrow.join(anchors, [*key])
     if not by:
         # An inner join lets Spark broadcast small anchors. Adding them as empty rows stands in for the outer join.
         matches = stack([matches, anchors])

@@ -45,9 +45,9 @@ def sweep(
         mergeable = {matched[number]: count()} if by else {}
         for name, aggregate in aggregates.items():
             if aggregate.function == "count_distinct":
-                steps = _presence_steps(events, series, aggregate.input, span)
+                steps, summed = _presence_steps(events, series, aggregate.input, span)
                 level = {f"{name}_level": total("_step")}
-                partials.append(_read_totals(anchors, anchor_time, steps, series, {history(include_edge=True): level}, slab))
+                partials.append(_read_totals(anchors, anchor_time, steps, series, {summed: level}, slab))
                 parts |= level
                 results[name] = f"coalesce({name}_level, 0)"
             else:
@@ -74,8 +74,6 @@ def _read_totals(
     forward, backward, probes = {}, {}, []
     readings: dict[str, list[str]] = {}
     for span, parts in windows.items():
-        if span.first is None and span.last is None:
-            raise ValueError("a span needs at least one edge; aggregate by key instead")
         tile = slab_of(shifted(anchor_time, span.first), length) if length else "0L"
         next_tile = f"{tile} + 1" if length else tile
         for edge, edge_tile, totals in ((span.first, tile, backward), (span.last, next_tile, forward)):
@@ -98,11 +96,12 @@ def _read_totals(
     return totalled.where("_probe IS NOT NULL").selectExpr(*anchors.columns, *named(values))
 
 
-def _presence_steps(events: DataFrame, series: Sequence[str], value: str, span: Span) -> DataFrame:
-    """Steps of +1 and -1 whose sum up to ``T`` is the number of distinct values in the span around ``T``."""
+def _presence_steps(events: DataFrame, series: Sequence[str], value: str, span: Span) -> tuple[DataFrame, Span]:
+    """Steps of +1 and -1, and the span in which they add up to the number of distinct values in ``span``."""
     values = events.selectExpr(*series, "_at", f"{value} AS _value").where("_value IS NOT NULL")
     if span.length is None:
-        raise ValueError("a distinct count needs a bounded span")
+        outermost = F.min("_at") if span.first is None else F.max("_at")
+        return values.groupBy(*series, "_value").agg(outermost.alias("_at"), F.lit(1).alias("_step")), span
     # The occurrences of a value within one tile keep it in view without a break. That stretch begins where the
     # previous tile's ends, if that is later, so that the value never counts twice.
     stretches = (
@@ -115,4 +114,5 @@ def _presence_steps(events: DataFrame, series: Sequence[str], value: str, span:
         )
         .where("_enters IS NOT NULL")
     )
-    return stretches.selectExpr(*series, "stack(2, greatest(_enters, _left), 1, _leaves, -1) AS (_at, _step)")
+    steps = stretches.selectExpr(*series, "stack(2, greatest(_enters, _left), 1, _leaves, -1) AS (_at, _step)")
+    return steps, history(include_edge=True)

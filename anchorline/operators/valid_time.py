@@ -87,10 +87,15 @@ def attach_valid(
     """
     bounds = intervals.where(f"{start} < {end}").selectExpr(key, f"explode(array({start}, {end})) AS _bound")
     anchors = split_anchors(materialize(bounds.distinct(), "bounds"), "_bound", [key])
-    timeline = summarize_valid(anchors, intervals, [key], start, end, aggregates)
-    states = timeline.selectExpr(key, f"_bound AS {time}", f"struct(_bound, {', '.join(aggregates)}) AS _state")
-    filled = running(stack([events, states]), [key], [time], slab_of(time, DAY), backward={"_next": lowest("_state")})
-    return filled.where("_state IS NULL").selectExpr(*events.columns, *(f"_next.{name}" for name in aggregates))
+    parts, results = decompose(aggregates)
+    timeline = summarize_valid(anchors, intervals, [key], start, end, parts)
+    states = timeline.selectExpr(key, f"_bound AS {time}", f"struct(_bound, {', '.join(parts)}) AS _state")
+    return (
+        running(stack([events, states]), [key], [time], slab_of(time, DAY), backward={"_next": lowest("_state")})
+        .where("_state IS NULL")
+        .selectExpr(*events.columns, "_next.*")
+        .selectExpr(*events.columns, *named(results))
+    )
 
 
 def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:

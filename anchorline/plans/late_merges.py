@@ -43,7 +43,7 @@ def merge_cohort(
 ) -> None:
     """Add a batch of procedures to a stored cohort, and renumber the admissions that it has extubations for."""
     arrived = planned_extubations(decode_airway(procedures))
-    known = table.read().join(arrived, "hadm_id", "left_semi")
+    known = table.read_or_empty().join(arrived, "hadm_id", "left_semi")
     table.upsert(build_cohort(union_sources([known, arrived], ANCHOR), admissions, study), batch)
 
 

@@ -32,6 +32,20 @@ ORGAN_SCORES = (
     "renal_24hours",
     "sofa_24hours",
 )
+# The measures that each laboratory panel reports.
+PANEL_MEASURES = {
+    "chemistry": (
+        "albumin globulin total_protein aniongap bicarbonate bun calcium chloride creatinine glucose potassium"
+    ),
+    "enzyme": "alt ast alp bilirubin_total bilirubin_direct bilirubin_indirect",
+    "coagulation": "fibrinogen inr pt ptt",
+    "complete_blood_count": "hematocrit hemoglobin mch mchc mcv platelet rbc rdw wbc",
+    "lab_other": "nt_pro_bnp",
+    "bg": (
+        "ph po2 pco2 so2 totalco2 sodium lactate fio2_chartevents fio2 pao2fio2ratio baseexcess aado2_calc"
+        " bicarbonate calcium chloride glucose potassium hematocrit hemoglobin"
+    ),
+}
 
 _READING = typed("bigint", "subject_id") | typed(TIME, "charttime storetime")
 _STAY_INTERVAL = typed("bigint", "stay_id") | typed(TIME, "starttime endtime")
@@ -56,17 +70,7 @@ SOURCES: dict[str, Schema] = {
     "lab_results": (
         _READING
         | typed("string", "panel specimen_pred")
-        | typed(
-            "double",
-            """
-            albumin globulin total_protein aniongap bicarbonate bun calcium chloride creatinine glucose potassium
-            alt ast alp bilirubin_total bilirubin_direct bilirubin_indirect
-            fibrinogen inr pt ptt
-            hematocrit hemoglobin mch mchc mcv platelet rbc rdw wbc
-            nt_pro_bnp
-            ph po2 pco2 so2 totalco2 sodium lactate fio2_chartevents fio2 pao2fio2ratio baseexcess aado2_calc
-            """,
-        )
+        | typed("double", " ".join(PANEL_MEASURES.values()))
         | typed("string", "comments")
     ),
     "ventilator_setting": (

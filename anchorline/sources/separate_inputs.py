@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.functions.values import literal, named
-from anchorline.operators.assembly import attach_attributes
 from anchorline.operators.events import stack
-from anchorline.sources.schemas import COMORBIDITIES, SOURCES
+from anchorline.sources.schemas import COMORBIDITIES, PANEL_MEASURES, SOURCES
 from anchorline.sources.tables import SourceError, SourceFolder, Tables, conform
 
 
@@ -37,8 +36,10 @@ ROW_INPUTS = {
     "vital_other": Input("vital_signs", f"{_READING} cvp"),
     "gcs": Input("vital_signs", f"{_READING} gcs"),
     "height": Input("vital_signs", f"{_READING} height"),
-    **_each("chemistry enzyme coagulation complete_blood_count lab_other", "lab_results", _READING),
-    "bg": Input("lab_results", f"{_READING} specimen_pred"),
+    **{
+        panel: Input("lab_results", f"{_READING} {measures} {'specimen_pred' if panel == 'bg' else ''}")
+        for panel, measures in PANEL_MEASURES.items()
+    },
     "ventilator_setting": Input("ventilator_setting", f"{_READING} plateau_pressure tidal_volume_observed peep"),
     "ventilator_other": Input("ventilator_setting", f"{_READING} psv_level mean_airway_pressure mip"),
     "urine_output": Input("stay_events", "stay_id charttime urineoutput"),
@@ -96,7 +97,7 @@ def combine_inputs(inputs: Tables) -> dict[str, DataFrame]:
     for name, (source, columns) in COLUMN_INPUTS.items():
         key, *added = columns.split()
         attributes = conform(inputs[name], {column: SOURCES[source][column] for column in [key, *added]})
-        tables[source] = attach_attributes(tables[source].drop(*added), attributes, key, added).select(*SOURCES[source])
+        tables[source] = tables[source].drop(*added).join(attributes, key, "full").select(*SOURCES[source])
     return tables
 
 
