@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from anchorline.analyses.features import TIE_DECIMALS
 from anchorline.catalog import job
 from anchorline.features.bedside import indices_before
-from anchorline.functions.values import flag, ratio
-from anchorline.operators.assembly import assemble_features, attach_attributes, with_every
+from anchorline.functions.values import flag
+from anchorline.operators.assembly import assemble_features, attach_attributes, derive_ratios, with_every
 from anchorline.operators.events import long_form
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import failed_within, outcomes_after
@@ -22,7 +22,9 @@ def _scored_cases(spark: SparkSession, source: str) -> DataFrame:
     anchors, tables = open_study(spark, source)
     cases = assemble_features([indices_before(anchors, tables), outcomes_after(anchors, tables)], anchors.columns)
     return attach_attributes(cases, tables["icustays"], "stay_id", ["sapsii"]).selectExpr(
-        "subject_id", f"{failed_within()} AS failed", *(f"round({score}, {TIE_DECIMALS}) AS {score}" for score in SCORES)
+        "subject_id",
+        f"{failed_within()} AS failed",
+        *(f"round({score}, {TIE_DECIMALS}) AS {score}" for score in SCORES),
     )
 
 
@@ -32,13 +34,11 @@ def breathing_index_thresholds(spark: SparkSession, source: str) -> DataFrame:
 
     ``best`` marks the cutoff with the largest sum of the two, compared exactly, and the lowest of several.
     """
-    scores = _scored_cases(spark, source).selectExpr("failed", "floor(rsb) AS cutoff")
+    scores = materialize(_scored_cases(spark, source).selectExpr("failed", "floor(rsb) AS cutoff"), "scores")
     counts = roc_points(scores, [], "cutoff", "failed").drop("positives", "negatives")
     failures, others = "(true_pos + false_neg)", "(true_neg + false_pos)"
-    table = materialize(
-        counts.selectExpr("*", f"{ratio('true_pos', failures)} AS sensitivity", f"{ratio('true_neg', others)} AS specificity"),
-        "thresholds",
-    )
+    rates = {"sensitivity": ("true_pos", failures), "specificity": ("true_neg", others)}
+    table = materialize(derive_ratios(counts, rates), "thresholds")
     scaled_sum = F.expr(f"CAST(true_pos AS DECIMAL(17)) * {others} + CAST(true_neg AS DECIMAL(17)) * {failures}")
     best = table.where("sensitivity + specificity IS NOT NULL").orderBy(scaled_sum.desc(), "cutoff").first()
     return table.withColumn("best", F.expr(flag(f"cutoff = {best.cutoff}" if best else "FALSE")))
@@ -47,6 +47,7 @@ def breathing_index_thresholds(spark: SparkSession, source: str) -> DataFrame:
 @job
 def discrimination_bootstrap(spark: SparkSession, source: str, resamples: int = 1000) -> DataFrame:
     """The ROC area of three bedside scores, with 95% intervals from resampling patients with all their cases."""
-    values = long_form(materialize(_scored_cases(spark, source), "scores"), ["subject_id", "failed"], SCORES, "feature", "value")
+    scores = materialize(_scored_cases(spark, source), "scores")
+    values = long_form(scores, ["subject_id", "failed"], SCORES, "feature", "value")
     intervals = bootstrap_roc_area(values, "feature", "value", "failed", "subject_id", resamples)
     return with_every(intervals, "feature", SCORES, zero=["case_count"])

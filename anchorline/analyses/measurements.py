@@ -15,7 +15,7 @@ from anchorline.sources.tables import SourceFolder
 
 @job
 def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Pair each arterial saturation with the patient's nearest oximeter reading, to see if one can replace the other."""
+    """Pair each arterial saturation with the nearest oximeter reading, to see if one can stand in for the other."""
     tables = SourceFolder(spark, source)
     samples = distinct_events(
         tables["lab_results"],

@@ -10,7 +10,7 @@ from anchorline.features.baseline import CATEGORIES, attributes_of
 from anchorline.features.weaning import trials_before
 from anchorline.functions.aggregates import as_columns, count, total
 from anchorline.functions.times import DAY, MICROSECOND, micros_between
-from anchorline.functions.values import literal, named, only_if, ratio
+from anchorline.functions.values import any_of, literal, named, only_if, ratio
 from anchorline.operators.assembly import assemble_features
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import FAILURE_TIMES, outcomes_after, with_follow_up
@@ -40,7 +40,7 @@ def failure_rates(spark: SparkSession, source: str, horizon_days: Sequence[int]
         .selectExpr(*FAILURE_TIMES, f"stack({len(groups)}, {', '.join(groups)}) AS (dimension, category)")
         .withColumn("horizon_days", F.explode(F.lit(list(horizon_days))))
         .groupBy("dimension", "category", "horizon_days")
-        .agg(*as_columns({"case_count": count()} | counts | {"failure_count": count().where(" OR ".join(within.values()))}))
+        .agg(*as_columns({"case_count": count(), **counts, "failure_count": count().where(any_of(within.values()))}))
         .withColumn("failure_rate", F.expr("failure_count / case_count"))
     )
 
@@ -61,10 +61,11 @@ def first_outcome_incidence(spark: SparkSession, source: str) -> DataFrame:
         only_if(f"{time} >= extubate_time", f"struct({time} AS time, {place} AS place, '{name}' AS outcome)")
         for place, (name, time) in enumerate(COMPETING.items())
     ]
+    first_day = f"least({_whole_days_to('first.time')}, {HORIZON.days + 1})"
     firsts = (
         outcomes_after(*open_study(spark, source))
         .selectExpr("extubate_time", f"least({', '.join(candidates)}) AS first")
-        .selectExpr("first.outcome AS first_outcome", f"least({_whole_days_to('first.time')}, {HORIZON.days + 1}) AS day")
+        .selectExpr("first.outcome AS first_outcome", f"{first_day} AS day")
         .groupBy("first_outcome", "day")
         .count()
     )

@@ -59,7 +59,8 @@ def hourly_readiness_features(spark: SparkSession, source: str) -> DataFrame:
         (readings, "subject_id", LOOKBACK, of_patient),
     ):
         hours = summarize_on_grid(hours, "anchor_time", events, [key], "charttime", length, HOUR, measures)
-    return derive_ratios(hours, SHALLOW_BREATHING).select("stay_id", "anchor_time", "subject_id", *of_patient, "rsb", *of_stay)
+    features = derive_ratios(hours, SHALLOW_BREATHING)
+    return features.select("stay_id", "anchor_time", "subject_id", *of_patient, "rsb", *of_stay)
 
 
 @job
@@ -67,7 +68,13 @@ def lookback_sensitivity(spark: SparkSession, source: str, lookback_hours: Seque
     """The count, mean, range and spread of four vital signs over several lookbacks, to test the choice of window."""
     anchors, tables = open_study(spark, source)
     values = {name: vital.value for name, vital in (MONITORED | pick(VITALS, "mbp")).items()}
-    statistics = {"readings": count, "mean_value": mean, "min_value": lowest, "max_value": highest, "sd_value": deviation}
+    statistics = {
+        "readings": count,
+        "mean_value": mean,
+        "min_value": lowest,
+        "max_value": highest,
+        "sd_value": deviation,
+    }
     windows, rows = {}, []
     for hours in lookback_hours:
         for measure, value in values.items():

@@ -8,9 +8,8 @@ from anchorline.functions.aggregates import as_columns, count, exists_flag, lowe
 from anchorline.functions.times import DAY, HOUR, elapsed, in_units, shifted, slab_of
 from anchorline.functions.values import flag, one_of
 from anchorline.operators.assembly import attach_attributes
-from anchorline.operators.episodes import disjoint_pieces, merge_episodes, total_micros
+from anchorline.operators.episodes import disjoint_pieces, episode_join, merge_episodes, total_micros
 from anchorline.operators.events import stack
-from anchorline.operators.joins import episode_join
 from anchorline.operators.ordered import rank_events, running
 from anchorline.operators.spans import followup
 from anchorline.plans.airway import AIRWAY_PROCEDURES, INTUBATION
@@ -40,7 +39,7 @@ def ventilation_courses(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def intubation_spells(spark: SparkSession, source: str) -> DataFrame:
-    """Each admission's spells with a tube: its intubations, grouped by the extubation or tracheostomy that came next."""
+    """Each admission's spells with a tube: its intubations, grouped by the next extubation or tracheostomy."""
     charted = {
         "intubated": exists_flag(f"itemid = {INTUBATION}"),
         "end_itemid": lowest("itemid").where(f"itemid <> {INTUBATION}"),
@@ -81,7 +80,7 @@ def ventilator_free_days(spark: SparkSession, source: str) -> DataFrame:
     closing = shifted(anchors.time, HORIZON)
 
     def within_horizon(episodes: DataFrame, key: str) -> DataFrame:
-        if anchors.for_search([key]).crowded is not None:
+        if anchors.crowd([key], HORIZON):
             # A crowded key's episodes pile up. Merged first, each anchor meets only a few disjoint courses.
             episodes = materialize(merge_episodes(episodes, [key], "starttime", "endtime"), "courses")
         span = followup(HORIZON, include_anchor=True)

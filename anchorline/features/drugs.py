@@ -18,7 +18,7 @@ from anchorline.operators.events import distinct_events, stack
 from anchorline.operators.spans import history, lookback
 from anchorline.operators.summaries import summarize
 from anchorline.plans.cohort import open_study
-from anchorline.plans.study import IDS, LOOKBACK
+from anchorline.plans.study import LOOKBACK
 from anchorline.sources.tables import SourceFolder, Tables
 
 VASOACTIVE_DRUGS = ("dobutamine", "dopamine", "epinephrine", "norepinephrine", "phenylephrine", "vasopressin")
@@ -65,25 +65,12 @@ def vasoactive_episodes(spark: SparkSession, source: str) -> DataFrame:
     return distinct_events(medications, one_of("drug", VASOACTIVE_DRUGS), ["stay_id", "starttime", "endtime"])
 
 
-@job
-def drug_exposure_overlap(spark: SparkSession, source: str, length: timedelta = LOOKBACK) -> DataFrame:
-    """Each drug's exposure before extubation by the start-or-end rule, by true overlap, and in hours covered.
+def exposure_before(anchors: Anchors, episodes: DataFrame, key: str, length: timedelta = LOOKBACK) -> DataFrame:
+    """One row per anchor and drug whose episodes meet ``[T - length, T)`` by either rule, with the hours they cover.
 
-    The hours covered are the time a drug had run by the end of the window, less the time it had run by its start.
+    Those are the hours that the drug had run by the end of the window, less those it had run by its start.
     """
-    anchors, tables = open_study(spark, source)
-    owner = ["by_patient", "owner_id"]
-    owners = anchors.derive(
-        lambda rows: rows.selectExpr("*", "stack(2, TRUE, subject_id, FALSE, stay_id) AS (by_patient, owner_id)")
-    )
-    episodes = tables["medications"].selectExpr(
-        f"{IS_ANTIBIOTIC} AS by_patient",
-        f"IF({IS_ANTIBIOTIC}, subject_id, stay_id) AS owner_id",
-        "drug",
-        "starttime",
-        "endtime",
-    )
-    bounds = ([*owner, "drug"], "starttime", "endtime")
+    bounds = ([key, "drug"], "starttime", "endtime")
     steps = duration_steps(disjoint_pieces(episodes, *bounds), *bounds)
     events = stack([endpoints(episodes, "starttime", "endtime", "step_time"), steps])
 
@@ -92,18 +79,30 @@ def drug_exposure_overlap(spark: SparkSession, source: str, length: timedelta =
     by_anchor, run_at_anchor = time_run("anchor", anchors.time)
     windows = {
         history(until=-length): by_opening,
-        history(): by_anchor | {"reach": highest("endtime").where("step_time = starttime")},
-        lookback(length): {"endpoint_use": exists_flag("step IS NULL")},
+        history(): by_anchor
+        | {
+            "last_bound": highest("step_time").where("step IS NULL"),
+            "reach": highest("endtime").where("step_time = starttime"),
+        },
     }
     covered = f"coalesce({run_at_anchor}, 0) - coalesce({run_at_opening}, 0)"
     return (
-        summarize(owners, events, owner, "step_time", windows, by=["drug"])
+        summarize(anchors, events, [key], "step_time", windows, by=["drug"])
         .selectExpr(
-            *IDS,
+            *anchors.columns,
             "drug",
-            "endpoint_use",
+            f"{flag(f'last_bound >= {opening}')} AS endpoint_use",
             f"{flag(f'reach >= {opening}')} AS overlap_use",
             f"{in_units(covered, HOUR)} AS covered_hours",
         )
         .where("endpoint_use = 1 OR overlap_use = 1")
     )
+
+
+@job
+def drug_exposure_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Each drug's exposure before extubation by the start-or-end rule, by true overlap, and in hours covered."""
+    anchors, tables = open_study(spark, source)
+    antibiotics = exposure_before(anchors, tables["medications"].where(IS_ANTIBIOTIC), "subject_id")
+    infusions = exposure_before(anchors, tables["medications"].where(f"NOT {IS_ANTIBIOTIC}"), "stay_id")
+    return stack([antibiotics, infusions]).drop("extubate_time")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anchorline.catalog import job
 from anchorline.functions.aggregates import Aggregate, Aggregates, highest, mean, restricted
 from anchorline.functions.times import HOUR, elapsed
-from anchorline.functions.values import literal, only_if
+from anchorline.functions.values import literal
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import prefer_sources
 from anchorline.operators.events import long_form
@@ -106,17 +106,13 @@ def merged_labs(spark: SparkSession, source: str) -> DataFrame:
 def latest_labs_before_extubation(spark: SparkSession, source: str) -> DataFrame:
     """The last known value of every measure at extubation, and its age, since four hours hold few results.
 
-    Of several values at the same time the lowest is taken. The table is reduced in its wide form, and only the
-    result is turned into one row per measure.
+    Of several values at the same time the lowest is taken.
     """
     anchors, tables = open_study(spark, source)
     results = tables["lab_results"].where(f"panel <> 'bg' OR ({ARTERIAL})")
-    latest = {
-        measure: highest(only_if(f"{measure} IS NOT NULL", f"struct(charttime, -{measure} AS negated)"))
-        for measure in LAB_MEASURES
-    }
-    wide = summarize(anchors, results, ["subject_id"], "charttime", {history(): latest}, by=["panel"])
-    return long_form(wide, [*anchors.columns, "panel"], LAB_MEASURES, "measure", "result").selectExpr(
+    values = long_form(results, ["subject_id", "charttime", "panel"], LAB_MEASURES, "measure", "value")
+    latest = {history(): {"result": highest("struct(charttime, -value AS negated)")}}
+    return summarize(anchors, values, ["subject_id"], "charttime", latest, by=["panel", "measure"]).selectExpr(
         *IDS,
         "panel",
         "measure",

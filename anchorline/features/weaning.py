@@ -28,12 +28,14 @@ def judged_trials(tables: Tables) -> DataFrame:
 
 def trials_before(anchors: Anchors, tables: Tables) -> DataFrame:
     """The stay's passed and failed breathing trials before each anchor, and how recently one was passed."""
-    return recency_flags(anchors, judged_trials(tables), ["stay_id"], "charttime", "success", PASSED_WITHIN, TRIAL_COUNTS)
+    trials = judged_trials(tables)
+    return recency_flags(anchors, trials, ["stay_id"], "charttime", "success", PASSED_WITHIN, TRIAL_COUNTS)
 
 
 def ventilation_before(anchors: Anchors, tables: Tables) -> DataFrame:
     """The stay's hours of invasive ventilation up to each anchor, as charted: overlapping episodes count twice."""
-    return episode_duration(anchors, invasive_episodes(tables), ["stay_id"], "starttime", "endtime", HOUR, "vent_duration")
+    episodes = invasive_episodes(tables)
+    return episode_duration(anchors, episodes, ["stay_id"], "starttime", "endtime", HOUR, "vent_duration")
 
 
 @job

@@ -66,7 +66,8 @@ def odds_model_table(spark: SparkSession, target: str) -> StoredTable:
 @job
 def failure_odds_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit and store a logistic model of failure within 48 hours, and give its odds ratios per standard deviation."""
-    stored = save_model(fit_odds_model(bedside_cases(spark, source)), odds_model_table(spark, target_folder(spark, target)))
+    model = fit_odds_model(bedside_cases(spark, source))
+    stored = save_model(model, odds_model_table(spark, target_folder(spark, target)))
     return stored.selectExpr("term", "coefficient", "exp(coefficient) AS odds_ratio")
 
 

@@ -89,7 +89,12 @@ def model_selection(spark: SparkSession, source: str, target: str | None = None)
     areas = {row.candidate: row.auc for row in roc_area(risks, ["candidate"], "risk", "failed").collect()}
     best = max(CANDIDATES, key=lambda name: areas.get(name) or 0.0)
     report = [
-        {"candidate": name, "settings": f"{family.__name__} {settings}", "auc": areas.get(name), "chosen": int(name == best)}
+        {
+            "candidate": name,
+            "settings": f"{family.__name__} {settings}",
+            "auc": areas.get(name),
+            "chosen": int(name == best),
+        }
         for name, (family, settings) in CANDIDATES.items()
     ]
     logger.info("cross-validated candidates: %s", report)
@@ -102,7 +107,8 @@ def feature_weights(model: LogisticModel, features: Sequence[str]) -> dict[str,
     squares = dict.fromkeys(features, 0.0)
     for term, slope in model.coefficients.items():
         squares[term.feature] += slope**2
-    return {feature: squares[feature] ** 0.5 for feature in sorted(features, key=lambda name: -round(squares[name], 12))}
+    ranked = sorted(features, key=lambda feature: -round(squares[feature], 12))
+    return {feature: squares[feature] ** 0.5 for feature in ranked}
 
 
 @job
@@ -129,11 +135,13 @@ def compact_model_features(
 
     risks = {f"top_{size}": model.risk for size, model in models.items()}
     scored = materialize(cases.where("role <> 'training'").selectExpr("role", "failed", *named(risks)), "risks")
-    areas = roc_area(long_form(scored, ["role", "failed"], list(risks), "step", "risk"), ["step", "role"], "risk", "failed")
+    by_step = long_form(scored, ["role", "failed"], list(risks), "step", "risk")
+    areas = roc_area(by_step, ["step", "role"], "risk", "failed")
     auc = {(row.role, int(row.step.removeprefix("top_"))): row.auc for row in areas.collect()}
 
     full = auc.get(("validation", max(models)))
-    chosen = max(models) if full is None else min(size for size in models if auc["validation", size] >= full - allowed_loss)
+    good_enough = [size for size in models if full is not None and auc["validation", size] >= full - allowed_loss]
+    chosen = min(good_enough, default=max(models))
     rows = [
         {
             "feature_count": size,

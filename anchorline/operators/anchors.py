@@ -1,6 +1,10 @@
-"""Anchors: the moments that features look back from and outcomes look forward from."""
+"""Anchors: the moments that features look back from and outcomes look forward from.
+
+Most anchors share their key with only a few others, so joining them to events repeats an event only a few times. For
+a hot key the same join would be quadratic. Its anchors are *crowded*: they are set apart, and operators answer them by
+sweeping through the key's events in time order instead. Both ways give the same result.
+"""
 
-import functools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -11,83 +15,106 @@ from pyspark.sql import functions as F
 from anchorline.functions.times import DAY, MINUTE, slab_of
 from anchorline.sources.scratch import materialize
 
-# Up to this many anchors per key, joining each event to all of them is cheaper than sorting the events.
-JOIN_FANOUT = 32
+# Joining each event to this many anchors of its key, or this many near it in time, is still cheaper than a sweep.
+KEY_FANOUT = 32
+SPAN_FANOUT = 256
 
 
 @dataclass(frozen=True)
-class Anchors:
-    """Distinct rows with a non-null ``time``, in two parts that the operators treat differently.
-
-    ``sparse`` anchors share each of their keys with only a few others, so a join repeats an event only a few times.
-    ``crowded`` anchors may share a key with any number of others. A join would then be quadratic, so they are
-    answered from running totals, computed in parallel over stretches of time ``slab`` long. Both ways give the same
-    result. A part without rows is None, and costs nothing.
+class Crowd:
+    """The anchors that are crowded on one key column, and the ``others``.
 
-    Anchors may be crowded on one key only, or only over long periods. ``joinable`` gives, for each key that was
-    counted, the longest span within which even the crowded anchors are few.
+    Within a span of up to ``joinable`` even these are few enough to join. A sweep works in parallel on stretches of
+    time ``slab`` long.
     """
 
-    time: str
-    sparse: DataFrame | None = None
-    crowded: DataFrame | None = None
-    slab: timedelta = 15 * MINUTE
-    joinable: Mapping[str, timedelta] = field(default_factory=dict)
+    rows: DataFrame
+    others: DataFrame | None = None
+    joinable: timedelta = timedelta(0)
+    slab: timedelta = DAY
+
+    def own(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``events`` without those of the other anchors' keys."""
+        if self.others is None:
+            return events
+        return events.join(self.rows.select(*key).distinct(), list(key), "left_semi")
 
-    @property
-    def rows(self) -> DataFrame:
-        """All anchors."""
-        return self.answer(lambda rows: rows, lambda rows: rows)
+
+@dataclass(frozen=True)
+class Anchors:
+    """Distinct ``rows`` with a non-null ``time``, and the crowd on each key column that has one."""
+
+    rows: DataFrame
+    time: str
+    crowds: Mapping[str, Crowd] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         """The columns, which together identify an anchor."""
-        return (self.crowded if self.sparse is None else self.sparse).columns
+        return self.rows.columns
+
+    def crowd(self, key: Sequence[str], length: timedelta | None = None) -> Crowd | None:
+        """The anchors that must not be joined on ``key`` within a span of ``length``, or over all time."""
+        crowds = [self.crowds.get(column) for column in key]
+        if any(crowd is None or (length and length <= crowd.joinable) for crowd in crowds):
+            return None
+        return crowds[0]
 
     def answer(
-        self, for_sparse: Callable[[DataFrame], DataFrame], for_crowded: Callable[[DataFrame], DataFrame]
+        self,
+        key: Sequence[str],
+        length: timedelta | None,
+        by_join: Callable[[DataFrame], DataFrame],
+        by_sweep: Callable[[Crowd], DataFrame],
     ) -> DataFrame:
-        """Apply the fitting method to each part, and return the results together."""
-        parts = [(for_sparse, self.sparse), (for_crowded, self.crowded)]
-        return functools.reduce(DataFrame.unionByName, [method(rows) for method, rows in parts if rows is not None])
-
-    def for_search(self, key: Sequence[str], length: timedelta | None = None) -> "Anchors":
-        """These anchors, all as sparse if that is safe for a search by ``key`` over a span of ``length``."""
-        if any(self.joinable.get(column, timedelta(0)) >= (length or timedelta.max) for column in key):
-            return replace(self, sparse=self.rows, crowded=None)
-        return self
-
-    def derive(self, change: Callable[[DataFrame], DataFrame], time: str | None = None) -> "Anchors":
-        """Anchors made from these by a change that gives each of them a bounded number of rows."""
-        sparse, crowded = (None if rows is None else change(rows) for rows in (self.sparse, self.crowded))
-        return replace(self, time=time or self.time, sparse=sparse, crowded=crowded)
-
-    def of_crowded_keys(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``events`` without most of those that no crowded anchor can match."""
-        if self.sparse is None:
-            return events
-        return events.join(self.crowded.select(*key).distinct(), list(key), "left_semi")
+        """Apply to each anchor the method that suits a search by ``key`` over ``length``, and unite the results."""
+        crowd = self.crowd(key, length)
+        if crowd is None:
+            return by_join(self.rows)
+        return by_sweep(crowd) if crowd.others is None else by_join(crowd.others).unionByName(by_sweep(crowd))
+
+    def moved(self, name: str, time: str) -> "Anchors":
+        """The same anchors at another ``time``, which becomes the column ``name``."""
+
+        def timed(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else rows.withColumn(name, F.expr(time))
+
+        crowds = {
+            key: replace(crowd, rows=timed(crowd.rows), others=timed(crowd.others))
+            for key, crowd in self.crowds.items()
+        }
+        return Anchors(timed(self.rows), name, crowds)
 
 
 def dense_anchors(rows: DataFrame, time: str, slab: timedelta = DAY) -> Anchors:
-    """Anchors of which a typical key has many, such as every sample of a patient."""
-    return Anchors(time, crowded=rows, slab=slab)
+    """Anchors that are all crowded, because a typical key has many, such as every sample of a patient."""
+    return Anchors(rows, time, dict.fromkeys(rows.columns, Crowd(rows, slab=slab)))
 
 
-def split_anchors(rows: DataFrame, time: str, keys: Sequence[str], fanout: int = JOIN_FANOUT) -> Anchors:
-    """Count the anchors on each of ``keys``, and set apart those that share one with more than ``fanout``.
+def split_anchors(
+    rows: DataFrame, time: str, keys: Sequence[str], key_fanout: int = KEY_FANOUT, span_fanout: int = SPAN_FANOUT
+) -> Anchors:
+    """Count the anchors on each of ``keys``, and set apart those of the values that have more than ``key_fanout``.
 
     ``rows`` is read several times, so it should be a stored table.
     """
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
     uses = rows.selectExpr("*", f"posexplode(array({hashes})) AS (_key, _value)")
-    busy = uses.groupBy("_key", "_value").count().where(f"count > {fanout}")
+    busy = uses.groupBy("_key", "_value").count().where(f"count > {key_fanout}")
     if busy.isEmpty():
-        return Anchors(time, sparse=rows)
-
-    busy_uses = materialize(uses.join(busy, ["_key", "_value"], "left_semi"), "busy-keys")
-    daily = busy_uses.groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
-    joinable = dict.fromkeys(keys, timedelta.max)
-    joinable |= {keys[key]: fanout // most * DAY for key, most in daily.groupBy("_key").max("count").collect()}
-    crowded = materialize(busy_uses.select(*rows.columns).distinct(), "crowded-anchors")
-    return Anchors(time, materialize(rows.subtract(crowded), "sparse-anchors"), crowded, joinable=joinable)
+        return Anchors(rows, time)
+
+    marked = materialize(uses.join(busy, ["_key", "_value"], "left"), "split-anchors")
+    crowded, others = marked.where("count IS NOT NULL"), marked.where("count IS NULL")
+    daily = crowded.groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
+    crowds = {
+        keys[place]: Crowd(
+            rows=crowded.where(f"_key = {place}").select(*rows.columns),
+            others=others.where(f"_key = {place}").select(*rows.columns),
+            joinable=span_fanout // busiest_day * DAY,
+            # About eight anchors to a slab on the busiest day: the more crowded a key, the more tasks share it.
+            slab=min(DAY, max(5, 8 * DAY // busiest_day // MINUTE) * MINUTE),
+        )
+        for place, busiest_day in daily.groupBy("_key").max("count").collect()
+    }
+    return Anchors(rows, time, crowds)

@@ -1,9 +1,11 @@
-"""Comparing two versions of a table."""
+"""Working out the changes to a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from anchorline.functions.aggregates import Aggregates, as_columns, merging
+
 
 def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
     """The rows of ``after`` and the keys that it has lost, each with its ``change``.
@@ -11,7 +13,8 @@ def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], wa
     The change is ``inserted``, ``deleted``, ``updated`` if a ``watched`` column differs, or else ``unchanged``.
     """
     compared = f"struct({', '.join(watched)})"
-    both = after.selectExpr("*", f"{compared} AS _new").join(before.selectExpr(*key, f"{compared} AS _old"), list(key), "full")
+    old = before.selectExpr(*key, f"{compared} AS _old")
+    both = after.selectExpr("*", f"{compared} AS _new").join(old, list(key), "full")
     change = """
         CASE WHEN _old IS NULL THEN 'inserted'
              WHEN _new IS NULL THEN 'deleted'
@@ -19,3 +22,9 @@ def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], wa
              ELSE 'updated' END
     """
     return both.selectExpr(*after.columns, f"{change} AS change")
+
+
+def add_partials(stored: DataFrame, added: DataFrame, key: Sequence[str], parts: Aggregates) -> DataFrame:
+    """The partial results of the keys in ``added``, merged with those already ``stored`` for them."""
+    both = stored.join(added, list(key), "left_semi").unionByName(added)
+    return both.groupBy(*key).agg(*as_columns(merging(parts)))

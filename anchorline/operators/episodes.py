@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregate, as_columns, count, highest, total
-from anchorline.functions.times import DAY, in_units, instant, micros_between, slab_of, slab_start
+from anchorline.functions.times import DAY, in_units, instant, micros_between, shifted, slab_of, slab_start
 from anchorline.operators.anchors import Anchors
+from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import running
-from anchorline.operators.spans import history
+from anchorline.operators.spans import Span, history
 from anchorline.operators.summaries import summarize
+from anchorline.operators.valid_time import valid_at_join
 
 
 def total_micros(start: str, end: str) -> Aggregate:
@@ -24,6 +27,33 @@ def endpoints(episodes: DataFrame, start: str, end: str, out: str) -> DataFrame:
     return episodes.selectExpr("*", f"explode(array({start}, {end})) AS {out}")
 
 
+def episode_join(
+    anchors: Anchors,
+    episodes: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str,
+    span: Span,
+    mode: Literal["endpoints", "overlap"] = "endpoints",
+) -> DataFrame:
+    """Pair each anchor with its key's episodes that meet ``span``, each episode once.
+
+    By ``endpoints``, an episode matches if its start or its end lies in the span, so one that covers the whole span
+    doesn't. By ``overlap``, it matches if it starts no later than the span ends and ends no earlier than it starts.
+    """
+    starting = window_join(anchors.rows, anchors.time, episodes, key, start, span)
+    if mode == "endpoints":
+        ending = window_join(anchors.rows, anchors.time, episodes, key, end, span)
+        return starting.unionByName(ending.where(f"({span.holds(start, anchors.time)}) IS NOT TRUE"))
+    if mode != "overlap":
+        raise ValueError(f"unknown mode {mode!r}")
+    if span.first is None:
+        return starting.where(f"{end} IS NOT NULL")
+    opening = shifted(anchors.time, span.first)
+    under_way = valid_at_join(anchors.moved("_opening", opening), episodes, key, start, end).drop("_opening")
+    return starting.where(f"{end} >= {opening}").unionByName(under_way)
+
+
 def grid_points(episodes: DataFrame, key: Sequence[str], start: str, end: str, step: timedelta, out: str) -> DataFrame:
     """Each key's whole multiples of ``step`` in ``(start, end]``, once however many episodes hold them.
 

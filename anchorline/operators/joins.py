@@ -7,15 +7,12 @@ Anchors and events must have no column names in common apart from the key. To ag
 import math
 from collections.abc import Sequence
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anchorline.functions.times import DAY, shifted, slab_of
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.spans import Span, followup, history, lookback
-from anchorline.operators.valid_time import valid_at_join
 
 
 def window_join(
@@ -57,31 +54,3 @@ def followup_join(
 ) -> DataFrame:
     """Pair each anchor with its key's events in ``(T, T + horizon]``."""
     return window_join(anchors.rows, anchors.time, events, key, time, followup(horizon, include_anchor))
-
-
-def episode_join(
-    anchors: Anchors,
-    episodes: DataFrame,
-    key: Sequence[str],
-    start: str,
-    end: str,
-    span: Span,
-    mode: Literal["endpoints", "overlap"] = "endpoints",
-) -> DataFrame:
-    """Pair each anchor with its key's episodes that meet ``span``, each episode once.
-
-    By ``endpoints``, an episode matches if its start or its end lies in the span, so one that covers the whole span
-    doesn't. By ``overlap``, it matches if it starts no later than the span ends and ends no earlier than it starts.
-    """
-    starting = window_join(anchors.rows, anchors.time, episodes, key, start, span)
-    if mode == "endpoints":
-        ending = window_join(anchors.rows, anchors.time, episodes, key, end, span)
-        return starting.unionByName(ending.where(f"({span.holds(start, anchors.time)}) IS NOT TRUE"))
-    if mode != "overlap":
-        raise ValueError(f"unknown mode {mode!r}")
-    if span.first is None:
-        return starting.where(f"{end} IS NOT NULL")
-    opening = shifted(anchors.time, span.first)
-    openings = anchors.derive(lambda rows: rows.withColumn("_opening", F.expr(opening)), time="_opening")
-    under_way = valid_at_join(openings, episodes, key, start, end).drop("_opening")
-    return starting.where(f"{end} >= {opening}").unionByName(under_way)

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.functions.aggregates import Aggregates, as_columns, merging
+from anchorline.functions.aggregates import Aggregate, Aggregates, as_columns, merging
 from anchorline.functions.times import DAY, slab_of
-from anchorline.functions.values import any_of, named
+from anchorline.functions.values import any_of, named, only_if
 
 _THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -60,6 +60,44 @@ def running(
     )
 
 
+def totals_at(
+    probes: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    position: str,
+    tick: str,
+    forward: Aggregates,
+    backward: Aggregates,
+) -> DataFrame:
+    """Add to each probe the totals of its key's rows up to its ``position`` (``forward``) or from it on (``backward``).
+
+    ``tick`` is a non-negative whole number that never falls as the position rises, and 60 ticks make a slab. Rows
+    with no probe between them needn't be told apart. So each slab gets a bit mask of its ticks that hold a probe, and
+    the rows between those ticks are aggregated before anything is sorted.
+    """
+    parts = {total: f"_part{number}" for number, total in enumerate(dict.fromkeys({**forward, **backward}.values()))}
+
+    def ticked(frame: DataFrame) -> DataFrame:
+        ticks = frame.selectExpr("*", f"{tick} AS _tick")
+        return ticks.selectExpr("*", "_tick DIV 60 AS _slab", "shiftleft(1L, INT(_tick % 60)) AS _bit")
+
+    def over_parts(totals: Aggregates) -> Aggregates:
+        return {name: Aggregate(total.function, parts[total]) for name, total in totals.items()}
+
+    masks = ticked(probes).groupBy(*key, "_slab").agg(F.expr("bit_or(_bit) AS _mask"))
+    stretch = [F.expr("bit_count(_mask & (_bit - 1))"), F.expr(only_if("_mask & _bit <> 0", position))]
+    stretches = (
+        ticked(rows)
+        .join(masks, [*key, "_slab"], "left")
+        .groupBy(*key, "_slab", *stretch)
+        .agg(F.min(position).alias(position), *as_columns({name: total for total, name in parts.items()}))
+        .selectExpr(*key, position, *parts.values())
+    )
+    both = stretches.unionByName(probes.selectExpr("*", "TRUE AS _probing"), allowMissingColumns=True)
+    totalled = running(both, key, [position], f"{tick} DIV 60", over_parts(forward), over_parts(backward))
+    return totalled.where("_probing").selectExpr(*probes.columns, *forward, *backward)
+
+
 def _partition_by(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(columns)}" if columns else ""
 

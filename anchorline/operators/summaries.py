@@ -13,12 +13,12 @@ from anchorline.functions.aggregates import (
     decompose,
     highest,
     lowest,
-    merging,
     relevant_rows,
+    restricted,
 )
 from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of
-from anchorline.functions.values import named, only_if
-from anchorline.operators.anchors import Anchors
+from anchorline.functions.values import any_of, named
+from anchorline.operators.anchors import Anchors, Crowd
 from anchorline.operators.events import stack
 from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import top_per_group
@@ -38,36 +38,31 @@ def summarize(
     aggregates = {name: aggregate for group in windows.values() for name, aggregate in group.items()}
     events = events.where(relevant_rows(aggregates))
     widest = enclosing(windows)
-    return anchors.for_search(key, widest and widest.length).answer(
-        lambda rows: _join_and_group(rows, anchors.time, events, key, time, windows, by),
-        lambda rows: sweep(rows, anchors.time, anchors.of_crowded_keys(events, key), key, time, windows, by, anchors.slab),
-    )
 
+    def by_join(rows: DataFrame) -> DataFrame:
+        own = _set_apart(rows, key)
+        anchor_time = own.columns[rows.columns.index(anchors.time)]
+        matches = window_join(own, anchor_time, events, key, time, widest) if widest else events.join(own, list(key))
+        narrower = {span: span.holds(time, anchor_time) for span in windows if span != widest}
+        if not by:
+            # An inner join lets Spark broadcast small anchors. Adding them as empty rows stands in for the outer join.
+            matches = stack([matches, own])
+        elif widest not in windows:
+            matches = matches.where(any_of(narrower.values()))
+        within = {}
+        for span, group in windows.items():
+            within |= restricted(group, narrower.get(span, f"{time} IS NOT NULL"))
+        return matches.groupBy(*own.columns, *by).agg(*as_columns(within)).toDF(*rows.columns, *by, *within)
 
-def _join_and_group(
-    anchors: DataFrame,
-    anchor_time: str,
-    events: DataFrame,
-    key: Sequence[str],
-    time: str,
-    windows: Windows,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    widest = enclosing(windows)
-    inputs: dict[str, str] = {}
-    results = {}
-    for span, aggregates in windows.items():
-        for name, aggregate in aggregates.items():
-            column = inputs.setdefault(aggregate.input, f"_input{len(inputs)}")
-            results[name] = aggregate.of(column if span == widest else only_if(span.holds("_at", anchor_time), column))
-    narrow = events.selectExpr(*key, *by, f"{time} AS _at", *(f"{sql} AS {column}" for sql, column in inputs.items()))
-    matches = window_join(anchors, anchor_time, narrow, key, "_at", widest) if widest else narrow.join(anchors, [*key])
-    if not by:
-        # An inner join lets Spark broadcast small anchors. Adding them as empty rows stands in for the outer join.
-        matches = stack([matches, anchors])
-    elif widest not in windows:
-        matches = matches.where(" OR ".join(f"({span.holds('_at', anchor_time)})" for span in windows))
-    return matches.groupBy(*anchors.columns, *by).agg(*map(F.expr, named(results)))
+    def by_sweep(crowd: Crowd) -> DataFrame:
+        return sweep(crowd.rows, anchors.time, crowd.own(events, key), key, time, windows, by, crowd.slab)
+
+    return anchors.answer(key, widest and widest.length, by_join, by_sweep)
+
+
+def _set_apart(anchors: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The anchors with all but the key renamed, so that none of their columns can be taken for an event's."""
+    return anchors.toDF(*(column if column in key else f"_anchor_{column}" for column in anchors.columns))
 
 
 def summarize_by_step(
@@ -85,18 +80,19 @@ def summarize_by_step(
 
     def by_join(rows: DataFrame) -> DataFrame:
         span = Span(offsets.start * step, offsets.stop * step - MICROSECOND)
-        offset = f"{micros_between(shifted(anchors.time, span.first), time)} DIV {step // MICROSECOND} + {offsets.start}"
+        into_span = micros_between(shifted(anchors.time, span.first), time)
+        offset = f"{into_span} DIV {step // MICROSECOND} + {offsets.start}"
         matches = window_join(rows, anchors.time, events, key, time, span)
         return matches.groupBy(*rows.columns, F.expr(f"INT({offset}) AS {out}")).agg(*as_columns(aggregates))
 
-    def by_sweep(rows: DataFrame) -> DataFrame:
-        stepped = rows.selectExpr("*", f"explode(sequence({offsets.start}, {offsets.stop - 1})) AS {out}")
+    def by_sweep(crowd: Crowd) -> DataFrame:
+        stepped = crowd.rows.selectExpr("*", f"explode(sequence({offsets.start}, {offsets.stop - 1})) AS {out}")
         starts = stepped.selectExpr("*", f"{anchors.time} + {out} * {interval(step)} AS _start")
         windows = {Span(timedelta(0), step - MICROSECOND): {**aggregates, "_events": count()}}
-        swept = sweep(starts, "_start", anchors.of_crowded_keys(events, key), key, time, windows, (), anchors.slab)
+        swept = sweep(starts, "_start", crowd.own(events, key), key, time, windows, (), crowd.slab)
         return swept.where("_events > 0").drop("_start", "_events")
 
-    return anchors.for_search(key, len(offsets) * step).answer(by_join, by_sweep)
+    return anchors.answer(key, len(offsets) * step, by_join, by_sweep)
 
 
 def summarize_on_grid(
@@ -126,7 +122,8 @@ def summarize_on_grid(
         .agg(*as_columns(parts))
         .selectExpr("*", f"explode(sequence((_step + 1) DIV {tile}, (_step + {steps}) DIV {tile})) AS _tile")
     )
-    probes = anchors.selectExpr("*", f"{slab_of(anchor_time, step)} AS _step").selectExpr("*", f"_step DIV {tile} AS _tile")
+    anchor_step = slab_of(anchor_time, step)
+    probes = anchors.selectExpr("*", f"{anchor_step} AS _step", f"{anchor_step} DIV {tile} AS _tile")
     frame = f"PARTITION BY {', '.join(key)}, _tile ORDER BY _step RANGE BETWEEN {steps} PRECEDING AND 1 PRECEDING"
     merged = {name: f"{part.function}({name}) OVER ({frame})" for name, part in parts.items()}
     return (
@@ -150,17 +147,18 @@ def nearest_join(
         candidates = stack([rows, events.join(rows, list(key))])
         return top_per_group(candidates, rows.columns, [f"abs({time} - {anchors.time})", time, *values])
 
-    def by_sweep(rows: DataFrame) -> DataFrame:
+    def by_sweep(crowd: Crowd) -> DataFrame:
         # Only times are swept. The values are fetched afterwards, for the few events that turn out to be nearest.
-        candidates = anchors.of_crowded_keys(events, key)
+        candidates = crowd.own(events, key)
         sides = {history(include_edge=True): {"_before": highest(time)}, followup(): {"_after": lowest(time)}}
         after_is_nearer = f"_before IS NULL OR _after - {anchors.time} < {anchors.time} - _before"
-        neighbours = sweep(rows, anchors.time, candidates, key, time, sides, (), anchors.slab)
-        nearest = neighbours.selectExpr(*rows.columns, f"IF({after_is_nearer}, _after, _before) AS {time}")
+        neighbours = sweep(crowd.rows, anchors.time, candidates, key, time, sides, (), crowd.slab)
+        nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS {time}")
         nearest, moment = materialize(nearest, "nearest"), [*key, time]
-        return nearest.join(top_per_group(candidates.join(nearest, moment, "left_semi"), moment, values), moment, "left")
+        partners = top_per_group(candidates.join(nearest, moment, "left_semi"), moment, values)
+        return nearest.join(partners, moment, "left")
 
-    return anchors.for_search(key).answer(by_join, by_sweep).select(*anchors.columns, time, *values)
+    return anchors.answer(key, None, by_join, by_sweep).select(*anchors.columns, time, *values)
 
 
 def recency_flags(

@@ -16,7 +16,7 @@ from anchorline.functions.aggregates import Aggregate, Aggregates, as_columns, c
 from anchorline.functions.times import shifted, slab_of
 from anchorline.functions.values import any_of, named
 from anchorline.operators.events import stack
-from anchorline.operators.ordered import running
+from anchorline.operators.ordered import totals_at
 from anchorline.operators.spans import Span, history
 
 Windows = Mapping[Span, Aggregates]
@@ -71,29 +71,32 @@ def _read_totals(
 ) -> DataFrame:
     """Partial results for spans of one length: a row for each anchor and bounded edge of a span."""
     length = next(iter(windows)).length
-    forward, backward, probes = {}, {}, []
+    forward: dict[Aggregate, str] = {}
+    backward: dict[Aggregate, str] = {}
     readings: dict[str, list[str]] = {}
+    probes = []
     for span, parts in windows.items():
         tile = slab_of(shifted(anchor_time, span.first), length) if length else "0L"
         next_tile = f"{tile} + 1" if length else tile
         for edge, edge_tile, totals in ((span.first, tile, backward), (span.last, next_tile, forward)):
             if edge is None:
                 continue
-            probe = len(probes)
-            probes.append(f"{probe}, {edge_tile}, {shifted(anchor_time, edge)}")
             for name, part in parts.items():
-                totals[f"_{probe}_{name}"] = Aggregate(part.function, name)
-                readings.setdefault(name, []).append(f"WHEN {probe} THEN _{probe}_{name}")
+                column = totals.setdefault(part, f"_total{len(forward) + len(backward)}")
+                readings.setdefault(name, []).append(f"WHEN {len(probes)} THEN {column}")
+            probes.append(f"{len(probes)}, {edge_tile}, {shifted(anchor_time, edge)}")
 
-    instants = (
-        events.withColumn("_tile", F.expr(slab_of("_at", length) if length else "0L"))
-        .groupBy(*series, "_tile", "_at")
-        .agg(*(column for parts in windows.values() for column in as_columns(parts)))
+    totalled = totals_at(
+        anchors.selectExpr("*", f"stack({len(probes)}, {', '.join(probes)}) AS (_probe, _tile, _at)"),
+        events.selectExpr("*", f"{slab_of('_at', length) if length else '0L'} AS _tile"),
+        [*series, "_tile"],
+        "_at",
+        slab_of("_at", slab / 60),
+        forward={column: part for part, column in forward.items()},
+        backward={column: part for part, column in backward.items()},
     )
-    probing = anchors.selectExpr("*", f"stack({len(probes)}, {', '.join(probes)}) AS (_probe, _tile, _at)")
-    totalled = running(stack([instants, probing]), [*series, "_tile"], ["_at"], slab_of("_at", slab), forward, backward)
     values = {name: f"CASE _probe {' '.join(cases)} END" for name, cases in readings.items()}
-    return totalled.where("_probe IS NOT NULL").selectExpr(*anchors.columns, *named(values))
+    return totalled.selectExpr(*anchors.columns, *named(values))
 
 
 def _presence_steps(events: DataFrame, series: Sequence[str], value: str, span: Span) -> tuple[DataFrame, Span]:

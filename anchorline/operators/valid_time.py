@@ -1,11 +1,12 @@
 """Looking up values that hold over ``(start, end]``.
 
-Sparse anchors simply join their key's intervals. For crowded anchors, each interval is filed under its *cell*: the
+Most anchors simply join their key's intervals. For crowded anchors, each interval is filed under its *cell*: the
 smallest stretch of ``2 ** level`` microseconds, aligned to its own length, that holds it. An anchor lies in one cell
 per level, which turns the search into an equi-join whatever the lengths of the intervals.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
 from anchorline.functions.times import DAY, MICROSECOND, instant, slab_of
 from anchorline.functions.values import named
-from anchorline.operators.anchors import Anchors, split_anchors
+from anchorline.operators.anchors import Anchors, Crowd, split_anchors
 from anchorline.operators.events import stack
-from anchorline.operators.ordered import running
+from anchorline.operators.joins import window_join
+from anchorline.operators.ordered import running, totals_at
+from anchorline.operators.spans import history, lookback
 from anchorline.sources.scratch import materialize
 
 _CELL = ["_level", "_cell"]
@@ -27,50 +30,57 @@ def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], st
     usable = intervals.where(f"{start} < {end}")
     valid = f"{start} < {anchors.time} AND {anchors.time} <= {end}"
 
-    def by_key(rows: DataFrame) -> DataFrame:
+    def by_join(rows: DataFrame) -> DataFrame:
         return usable.join(rows, list(key)).where(valid).selectExpr(*columns)
 
-    def by_cell(rows: DataFrame) -> DataFrame:
-        filed = _filed(anchors.of_crowded_keys(usable, key), start, end)
-        visits = _visits(rows, anchors.time, filed, key)
+    def by_cell(crowd: Crowd) -> DataFrame:
+        filed = _filed(crowd.own(usable, key), start, end)
+        visits = _visits(crowd.rows, anchors.time, filed, key)
         return filed.join(visits, [*key, *_CELL]).where(valid).selectExpr(*columns)
 
-    return anchors.for_search(key).answer(by_key, by_cell)
+    return anchors.answer(key, None, by_join, by_cell)
 
 
 def summarize_valid(
-    anchors: Anchors, intervals: DataFrame, key: Sequence[str], start: str, end: str, aggregates: Aggregates
+    anchors: Anchors,
+    intervals: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str,
+    aggregates: Aggregates,
+    longest: timedelta | None = None,
 ) -> DataFrame:
-    """One row per anchor, with aggregates over the intervals of its key that are valid at its time."""
-    usable = intervals.where(f"{start} < {end}")
+    """One row per anchor, with aggregates over the intervals of its key that are valid at its time.
+
+    If no interval can be longer than ``longest``, saying so narrows the search.
+    """
     parts, results = decompose(aggregates)
-    inputs = usable.selectExpr(*key, start, end, *named({name: part.input for name, part in parts.items()}))
+    contributions = named({name: part.input for name, part in parts.items()})
+    inputs = intervals.where(f"{start} < {end}").selectExpr(*key, start, end, *contributions)
 
-    def by_key(rows: DataFrame) -> DataFrame:
-        matches = valid_at_join(Anchors(anchors.time, sparse=rows), inputs, key, start, end)
-        return matches.selectExpr(*anchors.columns, *parts)
+    def by_join(rows: DataFrame) -> DataFrame:
+        begun = window_join(rows, anchors.time, inputs, key, start, lookback(longest) if longest else history())
+        return begun.where(f"{anchors.time} <= {end}").selectExpr(*anchors.columns, *parts)
 
-    def by_cell(rows: DataFrame) -> DataFrame:
+    def by_cell(crowd: Crowd) -> DataFrame:
         # Every interval reaches the middle of its cell. In the first half it is therefore valid from its first
         # instant on, and in the second half up to its last one: a running total from either edge inwards.
-        filed = _filed(anchors.of_crowded_keys(inputs, key), start, end)
-        half = [*key, *_CELL, "_half"]
-        edges = (
-            filed.selectExpr("*", "stack(2, 0L, _first, 1L, -_last) AS (_half, _position)")
-            .groupBy(*half, "_position")
-            .agg(*as_columns(merging(parts)))
-        )
-        visits = (
-            _visits(rows, anchors.time, filed, key)
-            .selectExpr("*", "shiftright(_instant, _level - 1) & 1 AS _half")
-            .selectExpr("*", "IF(_half = 0, _instant, -_instant) AS _position")
-        )
-        forward = {f"_{name}": part for name, part in merging(parts).items()}
-        totals = running(stack([edges, visits]), half, ["_position"], f"_position DIV {anchors.slab // MICROSECOND}", forward)
-        return totals.where("_instant IS NOT NULL").selectExpr(*anchors.columns, *(f"_{name} AS {name}" for name in parts))
+        filed = _filed(crowd.own(inputs, key), start, end)
+        from_edge = "IF(_half = 0, _instant, ~_instant) & (shiftleft(1L, _level) - 1) AS _inwards"
+        bounds = filed.selectExpr("*", "stack(2, 0L, _first, 1L, _last) AS (_half, _instant)")
+        visits = _visits(crowd.rows, anchors.time, filed, key)
+        return totals_at(
+            visits.selectExpr("*", "shiftright(_instant, _level - 1) & 1 AS _half").selectExpr("*", from_edge),
+            bounds.selectExpr("*", from_edge),
+            [*key, *_CELL, "_half"],
+            "_inwards",
+            f"(_inwards DIV {crowd.slab // 60 // MICROSECOND})",
+            forward=merging(parts),
+            backward={},
+        ).selectExpr(*anchors.columns, *parts)
 
     return (
-        stack([anchors.for_search(key).answer(by_key, by_cell), anchors.rows])
+        stack([anchors.answer(key, longest, by_join, by_cell), anchors.rows])
         .groupBy(*anchors.columns)
         .agg(*as_columns(merging(parts)))
         .selectExpr(*anchors.columns, *named(results))
@@ -110,8 +120,7 @@ def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
 def _visits(anchors: DataFrame, time: str, filed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Repeat each anchor for the cell it lies in on each level that its key uses, of which there are at most 64."""
     levels = filed.groupBy(*key).agg(F.collect_set("_level").alias("_levels"))
-    return (
-        anchors.join(levels, list(key))
-        .selectExpr(*anchors.columns, f"{instant(time)} AS _instant", "explode(_levels) AS _level")
-        .selectExpr("*", "shiftright(_instant, _level) AS _cell")
+    visits = anchors.join(levels, list(key)).selectExpr(
+        *anchors.columns, f"{instant(time)} AS _instant", "explode(_levels) AS _level"
     )
+    return materialize(visits.selectExpr("*", "shiftright(_instant, _level) AS _cell"), "visits")

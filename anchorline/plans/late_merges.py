@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
-from anchorline.functions.aggregates import as_columns, count, decompose, merging
+from anchorline.functions.aggregates import count, decompose
 from anchorline.functions.times import HOUR, shifted
 from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors
-from anchorline.operators.changes import compare_versions
+from anchorline.operators.changes import add_partials, compare_versions
 from anchorline.operators.events import stack, union_sources
 from anchorline.plans.airway import decode_airway, intubations, planned_extubations
 from anchorline.plans.cohort import as_anchors, build_cohort, cohort_table, included_anchors, included_extubations
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, outcomes_after
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, Study
+from anchorline.sources.schemas import part_types
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder, Tables
@@ -69,13 +70,14 @@ def merge_labels(table: StoredTable, procedures: DataFrame, tables: Tables, batc
 
 
 # Means are stored as sums and counts, so that a batch can be added without reading any earlier reading again.
-_VITAL_PARTS, _VITAL_RESULTS = decompose({"readings": count(), "late_readings": count().where(is_late("charttime"))} | VITALS)
+_VITAL_PARTS, _VITAL_RESULTS = decompose(
+    {"readings": count(), "late_readings": count().where(is_late("charttime"))} | VITALS
+)
 
 
 def vital_sum_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored sums, counts and minima behind the bedside features. :func:`finish_vitals` turns them into those."""
-    parts = {name: "bigint" if name.endswith("_count") else "double" for name in _VITAL_PARTS}
-    return StoredTable(spark, f"{target}/bedside_vital_sums", ANCHOR_SCHEMA | parts, key=IDS)
+    return StoredTable(spark, f"{target}/bedside_vital_sums", ANCHOR_SCHEMA | part_types(_VITAL_PARTS), key=IDS)
 
 
 def vital_sums(anchors: Anchors, readings: DataFrame) -> DataFrame:
@@ -91,9 +93,9 @@ def finish_vitals(sums: DataFrame) -> DataFrame:
 def merge_vitals(table: StoredTable, readings: DataFrame, batch: str) -> None:
     """Add a batch of bedside readings to the anchors whose window they fall in."""
     stored = table.read()
-    added = materialize(vital_sums(as_anchors(stored.select(*ANCHOR)), readings).where("readings_count > 0"), "added")
-    both = stack([stored.join(added, IDS, "left_semi"), added])
-    table.upsert(both.groupBy(*ANCHOR).agg(*as_columns(merging(_VITAL_PARTS))), batch)
+    sums = vital_sums(as_anchors(stored.select(*ANCHOR)), readings)
+    added = materialize(sums.where("readings_count > 0"), "added")
+    table.upsert(add_partials(stored, added, ANCHOR, _VITAL_PARTS), batch)
 
 
 @job

@@ -4,9 +4,13 @@ Each source is reduced to one row per anchor before anything is joined, and feat
 window come out of one scan.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
+from anchorline.concurrency import in_parallel
 from anchorline.features import baseline, bedside, drugs, fluids, labs, weaning
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import assemble_features, derive_ratios, fill_defaults
@@ -19,6 +23,8 @@ from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import Tables, conform
 
+Block = Callable[[Anchors, Tables], DataFrame]
+
 KEY_SCHEMA = typed("bigint", IDS) | typed(TIME, "starttime endtime extubate_time")
 # The 106 features in the order of the matrix.
 FEATURE_SCHEMA = (
@@ -47,36 +53,32 @@ NUMERIC_FEATURES = [name for name in FEATURE_SCHEMA if name not in baseline.CATE
 def build_matrix(
     anchors: Anchors,
     tables: Tables,
-    outcomes: DataFrame | None = None,
+    outcomes: Block | None = None,
     study: Study = Study(),
     one_row_each: bool = False,
 ) -> DataFrame:
-    """The 121 columns of the feature matrix. ``outcomes`` has one row per anchor, and is computed if not given.
+    """The 121 columns of the feature matrix. ``outcomes`` may supply stored labels in place of computing them.
 
     Overlapping weight or organ score intervals repeat an anchor, once for each combination. With ``one_row_each``
     they don't, and each of those features takes its highest value instead.
     """
-    if outcomes is None:
-        outcomes = outcomes_after(anchors, tables, horizon=study.horizon)
-    if one_row_each:
-        valid_then = [baseline.highest_weight_at, baseline.highest_organ_scores_at]
-    else:
-        valid_then = [baseline.weights_at, baseline.organ_scores_at]
     blocks = [
-        bedside.vitals_before(anchors, tables, length=study.lookback),
-        bedside.ventilator_before(anchors, tables, length=study.lookback),
-        fluids.stay_events_before(anchors, tables, fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS),
-        drugs.infusions_before(anchors, tables, study.lookback),
-        drugs.antibiotics_before(anchors, tables, study.lookback),
-        weaning.trials_before(anchors, tables),
-        weaning.ventilation_before(anchors, tables),
-        baseline.height_near(anchors, tables),
-        *(block(anchors, tables) for block in valid_then),
-        baseline.attributes_of(anchors, tables),
-        outcomes,
-        labs.merged_labs_before(anchors, tables, labs.PANEL_MEANS | labs.BLOOD_GAS, study.lookback),
+        partial(bedside.vitals_before, length=study.lookback),
+        partial(bedside.ventilator_before, length=study.lookback),
+        partial(fluids.stay_events_before, measures=fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS),
+        partial(drugs.infusions_before, length=study.lookback),
+        partial(drugs.antibiotics_before, length=study.lookback),
+        weaning.trials_before,
+        weaning.ventilation_before,
+        baseline.height_near,
+        baseline.highest_weight_at if one_row_each else baseline.weights_at,
+        baseline.highest_organ_scores_at if one_row_each else baseline.organ_scores_at,
+        baseline.attributes_of,
+        outcomes or partial(outcomes_after, horizon=study.horizon),
+        partial(labs.merged_labs_before, others=labs.PANEL_MEANS | labs.BLOOD_GAS, length=study.lookback),
     ]
-    wide = assemble_features(blocks, anchors.columns)
+    planned = in_parallel(anchors.rows.sparkSession, lambda block: block(anchors, tables), blocks)
+    wide = assemble_features(planned, anchors.columns)
     wide = derive_ratios(wide, baseline.BODY_MASS_INDEX | bedside.SHALLOW_BREATHING | bedside.OXYGENATION)
     wide = fill_defaults(wide, baseline.NO_ORGAN_FAILURE)
     return conform(anchor_window(wide, anchors.time, study.lookback), MATRIX_SCHEMA)

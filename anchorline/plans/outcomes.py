@@ -60,7 +60,9 @@ def with_follow_up(outcomes: DataFrame, horizon: timedelta = HORIZON) -> DataFra
     """
     end = f"least(reintubate_time, deathtime, dischtime, {shifted('extubate_time', horizon)})"
     return outcomes.selectExpr(
-        "*", f"{micros_between('extubate_time', end)} AS follow_up", f"{flag(f'reintubate_time = {end}')} AS reintubated"
+        "*",
+        f"{micros_between('extubate_time', end)} AS follow_up",
+        f"{flag(f'reintubate_time = {end}')} AS reintubated",
     ).where("follow_up > 0")
 
 

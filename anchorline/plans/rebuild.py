@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.catalog import job
+from anchorline.operators.anchors import Anchors
 from anchorline.operators.events import stack
 from anchorline.plans.airway import airway_table, decode_airway, planned_extubations
 from anchorline.plans.cohort import build_cohort, cohort_anchors, cohort_table
@@ -13,7 +14,7 @@ from anchorline.plans.matrix import build_matrix, matrix_table
 from anchorline.plans.outcomes import label_table, outcomes_after
 from anchorline.plans.study import Study
 from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.sources.tables import SourceFolder
+from anchorline.sources.tables import SourceFolder, Tables
 
 
 def study_tables(spark: SparkSession, target: str) -> dict[str, StoredTable]:
@@ -42,17 +43,15 @@ def study_rebuild(
     stored = study_tables(spark, target_folder(spark, target))
     events, cohort, labels, matrix = stages = list(stored.values())
 
-    def matrix_from_stored() -> DataFrame:
-        anchors = cohort_anchors(cohort.read())
+    def stored_outcomes(anchors: Anchors, _: Tables) -> DataFrame:
         # Labels carry no patient id. Two anchors that differ only in it have equal labels, which must count once.
-        outcomes = anchors.rows.join(labels.read().distinct(), ["hadm_id", "stay_id"])
-        return build_matrix(anchors, tables, outcomes, study)
+        return anchors.rows.join(labels.read().distinct(), ["hadm_id", "stay_id"])
 
     builders = {
         events: lambda: decode_airway(tables["procedureevents"]),
         cohort: lambda: build_cohort(planned_extubations(events.read()), tables["admissions"], study),
         labels: lambda: outcomes_after(cohort_anchors(cohort.read()), tables, events.read(), study.horizon),
-        matrix: matrix_from_stored,
+        matrix: lambda: build_matrix(cohort_anchors(cohort.read()), tables, stored_outcomes, study),
     }
     inputs = f"{tables.fingerprint()} {study.lookback} {float(study.min_age)} {study.horizon}"
     for place, table in enumerate(stages):
@@ -68,14 +67,13 @@ def study_rebuild(
 def describe_study(spark: SparkSession, stored: dict[str, StoredTable]) -> DataFrame:
     """One row per stored table, with its numbers of columns, rows, admissions and stays."""
     listed = ", ".join(f"({stage}, '{name}', {len(stored[name].schema)})" for stage, name in enumerate(stored, 1))
-    counts = (
-        stack(table.read().select(F.lit(name).alias("table_name"), "hadm_id", "stay_id") for name, table in stored.items())
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("hadm_id").alias("admission_count"),
-            F.count_distinct("stay_id").alias("stay_count"),
-        )
+    ids = stack(
+        table.read().selectExpr(f"'{name}' AS table_name", "hadm_id", "stay_id") for name, table in stored.items()
+    )
+    counts = ids.groupBy("table_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("hadm_id").alias("admission_count"),
+        F.count_distinct("stay_id").alias("stay_count"),
     )
     stages = spark.sql(f"VALUES {listed} AS stages(stage, table_name, column_count)")
     return stages.join(counts, "table_name", "left").fillna(0).select(*stages.columns, *counts.columns[1:])

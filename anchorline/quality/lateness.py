@@ -44,7 +44,7 @@ def charting_delays(anchors: Anchors, tables: Tables, name: str) -> DataFrame:
         "undated_rows": count().where("storetime IS NULL"),
         "complete_time": highest("storetime"),
     }
-    counted = summarize_valid(anchors, periods, [key], "since", "until", counts)
+    counted = summarize_valid(anchors, periods, [key], "since", "until", counts, longest=length)
     return counted.selectExpr(*IDS, f"'{name}' AS table_name", *counts)
 
 

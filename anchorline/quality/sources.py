@@ -7,7 +7,7 @@ from anchorline.catalog import job
 from anchorline.functions.aggregates import as_columns, count, total
 from anchorline.functions.times import HOUR, in_units
 from anchorline.functions.values import any_of, literal, only_if
-from anchorline.operators.assembly import attach_attributes
+from anchorline.operators.assembly import attach_attributes, with_every
 from anchorline.operators.episodes import overlap_profile
 from anchorline.operators.events import stack
 from anchorline.plans.airway import PLANNED_EXTUBATION
@@ -21,41 +21,41 @@ EVENT_TIMES = ("charttime", "starttime")
 INTERVALS = {"starttime": "endtime", "admittime": "dischtime", "intime": "outtime"}
 VALID_TIME_TABLES = ("sofa", "weight_durations")
 
-_FAULT_COUNTS = {
-    "row_count": total("copies", default=0),
-    "repeated_rows": total("copies - 1", default=0),
-    "orphan_rows": total("copies", default=0).where("orphan"),
-    "untimed_rows": total("copies", default=0).where("untimed"),
-    "reversed_rows": total("copies", default=0).where("reversed"),
-}
-VALIDATION_SCHEMA = {"table_name": "string"} | typed("bigint", _FAULT_COUNTS)
+COUNTS = ("row_count", "repeated_rows", "orphan_rows", "untimed_rows", "reversed_rows")
+VALIDATION_SCHEMA = {"table_name": "string"} | typed("bigint", COUNTS)
 
 
-def judged_rows(tables: Tables, name: str) -> DataFrame:
-    """A table's distinct rows, each with its number of ``copies`` and whether it is orphaned, untimed or reversed."""
+def faults_by_id(tables: Tables, name: str) -> DataFrame:
+    """A table's counts of rows and faults for each combination of the ids that it takes from other tables.
+
+    Ids are looked up only after the rows are counted, so a hot id is looked up once.
+    """
     columns = list(SOURCES[name])
-    rows = tables[name].groupBy(*columns).agg(F.count("*").alias("copies"))
-    foreign_keys = {key: home for key, home in HOME_TABLES.items() if key in columns and home != name}
-    for key, home in foreign_keys.items():
-        rows = rows.join(tables[home].selectExpr(key, f"TRUE AS known_{key}"), key, "left")
-    orphan = any_of(f"{key} IS NOT NULL AND known_{key} IS NULL" for key in foreign_keys)
-    untimed = any_of(f"{time} IS NULL" for time in EVENT_TIMES if time in columns)
-    backwards = any_of(f"{end} < {start}" for start, end in INTERVALS.items() if end in columns)
-    return rows.selectExpr(*columns, "copies", f"{orphan} AS orphan", f"{untimed} AS untimed", f"{backwards} AS reversed")
+    foreign_keys = [key for key, home in HOME_TABLES.items() if key in columns and home != name]
+    rows = total("copies")
+    counts = {
+        "row_count": rows,
+        "repeated_rows": total("copies - 1"),
+        "untimed_rows": rows.where(any_of(f"{time} IS NULL" for time in EVENT_TIMES if time in columns)),
+        "reversed_rows": rows.where(any_of(f"{end} < {start}" for start, end in INTERVALS.items() if end in columns)),
+    }
+    distinct = tables[name].groupBy(*columns).agg(F.count("*").alias("copies"))
+    faults = distinct.groupBy(*foreign_keys).agg(*as_columns(counts))
+    for key in foreign_keys:
+        faults = faults.join(tables[HOME_TABLES[key]].selectExpr(key, f"TRUE AS known_{key}"), key, "left")
+    orphans = only_if(any_of(f"{key} IS NOT NULL AND known_{key} IS NULL" for key in foreign_keys), "row_count")
+    return faults.selectExpr(f"'{name}' AS table_name", *foreign_keys, *counts, f"{orphans} AS orphan_rows")
 
 
 @job
 def source_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check each table's schema, then count and store its repeats, unknown ids, missing times and reversed intervals."""
+    """Check each table's schema, then store its counts of repeats, unknown ids, missing times and reversed bounds."""
     tables = SourceFolder(spark, source)
     tables.check()
-    judged = [
-        judged_rows(tables, name).selectExpr(f"'{name}' AS table_name", "copies", "orphan", "untimed", "reversed")
-        for name in SOURCES
-    ]
-    every_table = spark.sql(f"SELECT explode(array({', '.join(map(literal, SOURCES))})) AS table_name")
-    report = stack([*judged, every_table]).groupBy("table_name").agg(*as_columns(_FAULT_COUNTS))
-    return StoredTable(spark, f"{target_folder(spark, target)}/source_validation", VALIDATION_SCHEMA).replace(report)
+    faults = stack(faults_by_id(tables, name) for name in SOURCES)
+    totals = faults.groupBy("table_name").agg(*as_columns({name: total(name) for name in COUNTS}))
+    table = StoredTable(spark, f"{target_folder(spark, target)}/source_validation", VALIDATION_SCHEMA)
+    return table.replace(with_every(totals, "table_name", SOURCES, zero=COUNTS))
 
 
 @job

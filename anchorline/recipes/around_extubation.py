@@ -12,9 +12,8 @@ from anchorline.functions.aggregates import distinct_count, exists_flag, lowest,
 from anchorline.functions.times import DAY, HOUR
 from anchorline.functions.values import one_of
 from anchorline.models.bedside import inputs_at
-from anchorline.operators.episodes import disjoint_pieces, episode_duration
-from anchorline.operators.events import select_events
-from anchorline.operators.joins import episode_join, followup_join, history_join, lookback_join
+from anchorline.operators.episodes import disjoint_pieces, episode_duration, episode_join
+from anchorline.operators.joins import followup_join, history_join, lookback_join
 from anchorline.operators.spans import followup, history, lookback
 from anchorline.operators.summaries import nearest_join, recency_flags, summarize
 from anchorline.operators.sweep import Windows
@@ -53,7 +52,7 @@ def airway_events_after_extubation(spark: SparkSession, source: str) -> DataFram
 def infusions_before_extubation(spark: SparkSession, source: str) -> DataFrame:
     """Every heparin or vasoactive episode that started or ended in the four hours before an included extubation."""
     anchors, tables = open_study(spark, source)
-    infusions = select_events(tables["medications"], relevant_rows(INFUSIONS), ["stay_id", "drug", "starttime", "endtime"])
+    infusions = tables["medications"].where(relevant_rows(INFUSIONS)).select("stay_id", "drug", "starttime", "endtime")
     return episode_join(anchors, infusions, *_STAY_EPISODE, lookback(LOOKBACK))
 
 

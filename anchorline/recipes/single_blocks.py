@@ -155,7 +155,8 @@ def nearest_height(spark: SparkSession, source: str) -> DataFrame:
 def weight_at_anchor(spark: SparkSession, source: str) -> DataFrame:
     """Each weight valid at an included extubation, or null if there is none."""
     anchors, tables = open_study(spark, source)
-    return assemble_features([anchors.rows, baseline.weights_at(anchors, tables)], anchors.columns).drop("extubate_time")
+    weights = assemble_features([anchors.rows, baseline.weights_at(anchors, tables)], anchors.columns)
+    return weights.drop("extubate_time")
 
 
 @job

@@ -70,7 +70,7 @@ def stay_demographics(spark: SparkSession, source: str) -> DataFrame:
 @job
 def admission_weights(spark: SparkSession, source: str) -> DataFrame:
     """The first positive weight of each stay, before fluids change it."""
-    weights = select_events(SourceFolder(spark, source)["weight_durations"], "weight > 0", ["stay_id", "starttime", "weight"])
+    weights = SourceFolder(spark, source)["weight_durations"].where("weight > 0").drop("endtime")
     return top_per_group(weights, ["stay_id"], ["starttime", "weight"])
 
 

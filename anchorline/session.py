@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One feature matrix alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streaming state has no watermark to bound it, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,8 +28,11 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
+        # Every sort and aggregation of a task clears a page of memory first, by default up to 64 MB.
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = SparkSession.builder.master(f"local[{cores}]").appName("anchorline").config(map=SETTINGS | local).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("anchorline")
+    spark = builder.config(map=SETTINGS | local).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -12,6 +12,11 @@ def typed(data_type: str, names: str | Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names.split() if isinstance(names, str) else names, data_type)
 
 
+def part_types(parts: Iterable[str]) -> dict[str, str]:
+    """The columns that store decomposed aggregates of floating-point measures."""
+    return {name: "bigint" if name.endswith("_count") else "double" for name in parts}
+
+
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())

@@ -48,7 +48,8 @@ ROW_INPUTS = {
     "sbt": Input("stay_events", "stay_id charttime success"),
     "crrt": Input("stay_events", "stay_id charttime system_active"),
     "antibiotic": Input("medications", "subject_id starttime stoptime antibiotic"),
-    **_each("heparin dobutamine dopamine epinephrine norepinephrine phenylephrine vasopressin", "medications", _EPISODE),
+    "heparin": Input("medications", _EPISODE),
+    **_each("dobutamine dopamine epinephrine norepinephrine phenylephrine vasopressin", "medications", _EPISODE),
     "ventilation_durations": Input("ventilation_durations", f"{_EPISODE} ventilation_status"),
     "sofa": Input("sofa", " ".join(SOURCES["sofa"])),
     "weight_durations": Input("weight_durations", f"{_EPISODE} weight"),
@@ -70,7 +71,8 @@ def _missing(inputs: Tables) -> Iterable[str]:
         if name not in inputs:
             yield f"input {name} is missing"
         else:
-            yield from (f"{name}.{column} is missing" for column in declared.columns.split() if column not in inputs[name].columns)
+            absent = [column for column in declared.columns.split() if column not in inputs[name].columns]
+            yield from (f"{name}.{column} is missing" for column in absent)
 
 
 def _as_source_rows(name: str, rows: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def combine_inputs(inputs: Tables) -> dict[str, DataFrame]:
     if problems := list(_missing(inputs)):
         raise SourceError("; ".join(problems))
     tables = {
-        source: stack(_as_source_rows(name, inputs[name]) for name, declared in ROW_INPUTS.items() if declared.source == source)
+        source: stack(_as_source_rows(name, inputs[name]) for name in ROW_INPUTS if ROW_INPUTS[name].source == source)
         for source in SOURCES
     }
     for name, (source, columns) in COLUMN_INPUTS.items():

@@ -131,11 +131,8 @@ class StoredTable:
 
     def _since(self, *kinds: str) -> list[_Write]:
         """The finished, valid writes from the last one of ``kinds`` on."""
-        file_system = self._file_system()
         writes = []
-        for write in reversed(self._writes()):
-            if not file_system.exists(self._hadoop_path(f"{self.path}/{write.folder}/_SUCCESS")):
-                continue
+        for write in reversed(self._writes(holding="/_SUCCESS")):
             if write.kind == "invalid":
                 break
             writes.append(write)
@@ -143,13 +140,11 @@ class StoredTable:
                 break
         return writes[::-1]
 
-    def _writes(self) -> list[_Write]:
-        """Every write that was started, in order."""
-        file_system, root = self._file_system(), self._hadoop_path(self.path)
-        if not file_system.exists(root):
-            return []
-        names = [status.getPath().getName().split("-", 2) for status in file_system.listStatus(root)]
-        return sorted(_Write(int(name[0]), *name[1:]) for name in names if len(name) == 3 and name[0].isdigit())
+    def _writes(self, holding: str = "") -> list[_Write]:
+        """Every write that was started, in order, or only those whose folder is ``holding`` a given file."""
+        found = self._file_system().globStatus(self._hadoop_path(f"{self.path}/{'[0-9]' * 8}-*-*{holding}"))
+        folders = (status.getPath().toString().removesuffix(holding).rpartition("/")[2] for status in found or ())
+        return sorted(_Write(int(number), kind, tag) for number, kind, tag in (name.split("-", 2) for name in folders))
 
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1

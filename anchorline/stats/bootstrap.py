@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_AT_ONCE = 256
-# The Poisson(1) distribution function, scaled to 32-bit integers.
-_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]) * 2**32).astype(np.uint32)
+# The Poisson(1) variate for each 16-bit uniform number.
+_POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
 
 def bootstrap_roc_area(
@@ -51,7 +53,9 @@ def bootstrap_roc_area(
         "`group` string, ties_win boolean, score double, place boolean, `cluster` bigint,"
         " resample int, positives double, negatives double, wins double",
     )
-    below = Window.partitionBy("group", "resample", "ties_win").orderBy(*order[2:]).rowsBetween(Window.unboundedPreceding, -1)
+    # This window sees one row per partition of the sort, and the last aggregation one per resample.
+    lane = Window.partitionBy("group", "resample", "ties_win")
+    below = lane.orderBy("score", "place", "cluster").rowsBetween(Window.unboundedPreceding, -1)
     areas = (
         stretches.withColumn("negatives_below", F.sum("negatives").over(below))
         .groupBy("group", "resample")
@@ -72,16 +76,11 @@ def bootstrap_roc_area(
 
 def _weights(clusters: np.ndarray, resamples: int) -> np.ndarray:
     """One row per cluster and one column per resample. Column 0 is the sample itself, with all weights 1."""
-    # The SplitMix64 generator of Steele, Lea and Flood, seeded by the cluster's hash.
-    state = clusters.view(np.uint64)[:, None] + np.arange(resamples + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
-    state ^= state >> 30
-    state *= 0xBF58476D1CE4E5B9
-    state ^= state >> 27
-    state *= 0x94D049BB133111EB
-    uniform = (state >> 32).astype(np.uint32)
-    weights = np.zeros(uniform.shape, dtype=np.uint8)
-    for step in _POISSON_STEPS:
-        weights += uniform >= step
+    # The SplitMix64 generator of Steele, Lea and Flood, seeded by the cluster's hash. One output makes four weights.
+    state = clusters.view(np.uint64)[:, None] + np.arange(resamples // 4 + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    weights = _POISSON.take((state ^ (state >> 31)).view(np.uint16)[:, : resamples + 1])
     weights[:, 0] = 1
     return weights
 

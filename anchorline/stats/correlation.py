@@ -57,27 +57,39 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str], flat: float =
     )
 
 
+def _extremes(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum and maximum of column i over the rows where column j is present."""
+    width = values.shape[1]
+    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+    for i in np.flatnonzero(present.any(axis=0)):
+        ascending = np.argsort(values[:, i])[: present[:, i].sum()]
+        column, partners = values[ascending, i], present[ascending]
+        shared = partners.any(axis=0)
+        low[i, shared] = column[partners.argmax(axis=0)][shared]
+        high[i, shared] = column[::-1][partners[::-1].argmax(axis=0)][shared]
+    return low, high
+
+
 def _batch_moments(values: np.ndarray) -> np.ndarray:
     """Count, mean, squares, products, minimum and maximum: six matrices that describe column i where j is present."""
-    width = values.shape[1]
-    moments = np.zeros((6, width, width))
-    for j in range(width):
-        shared = values[~np.isnan(values[:, j])]
-        present = ~np.isnan(shared)
-        n = present.sum(axis=0)
-        mean = np.add.reduce(shared, axis=0, where=present) / np.maximum(n, 1)
-        centred = np.where(present, shared - mean, 0.0)
-        partner = shared[:, j]
-        partner_mean = np.einsum("r,ri->i", partner, present) / np.maximum(n, 1)
-        moments[:, :, j] = (
-            n,
-            mean,
-            np.einsum("ri,ri->i", centred, centred),
-            np.einsum("ri,ri->i", centred, partner[:, None] - partner_mean),
-            np.fmin.reduce(shared, axis=0, initial=np.inf),
-            np.fmax.reduce(shared, axis=0, initial=-np.inf),
-        )
-    return moments
+    present = ~np.isnan(values)
+    ones = present.astype(float)
+    centre = np.nansum(values, axis=0) / np.maximum(ones.sum(axis=0), 1)
+    x = np.where(present, values - centre, 0.0)
+    n, sums, raw_squares = ones.T @ ones, x.T @ ones, (x * x).T @ ones
+    offset = sums / np.maximum(n, 1)
+    mean, squares, products = centre[:, None] + offset, raw_squares - sums * offset, x.T @ x - sums * offset.T
+    low, high = _extremes(values, present)
+
+    # Where a pair's rows lie far from the column's centre, the subtractions above cancel. Those few are redone.
+    cancelled = squares < 1e-5 * raw_squares
+    for i, j in np.argwhere(np.triu(cancelled | cancelled.T, 1)):
+        both = present[:, i] & present[:, j]
+        a, b = values[both, i], values[both, j]
+        mean[i, j], mean[j, i] = a.mean(), b.mean()
+        a, b = a - mean[i, j], b - mean[j, i]
+        squares[i, j], squares[j, i], products[i, j] = a @ a, b @ b, a @ b
+    return np.stack([n, mean, squares, products, low, high])
 
 
 def _merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -40,13 +40,16 @@ class Term:
             return "0D"
         raw = f"`{self.feature}`" if self.level is None else flag(f"`{self.feature}` = {literal(self.level)}")
         scaled = f"coalesce(({raw} - {literal(self.mean)}) * {literal(1 / self.deviation)}, 0D)"
-        return scaled if self.clip is None else f"least(greatest({scaled}, {literal(-self.clip)}), {literal(self.clip)})"
+        if self.clip is None:
+            return scaled
+        return f"least(greatest({scaled}, {literal(-self.clip)}), {literal(self.clip)})"
 
 
 def numeric_terms(rows: DataFrame, features: Sequence[str], clip: float | None = None) -> list[Term]:
     """Learn the mean and population deviation of each feature's non-null values."""
     values = long_form(rows, [], features, "feature", "value")
-    learned = {row[0]: row[1:] for row in values.groupBy("feature").agg(F.avg("value"), F.stddev_pop("value")).collect()}
+    moments = values.groupBy("feature").agg(F.avg("value"), F.stddev_pop("value"))
+    learned = {feature: (mean, deviation) for feature, mean, deviation in moments.collect()}
     terms = [Term(feature, None, *learned.get(feature, (0.0, 0.0)), clip) for feature in features]
     # A spread this small is rounding error in equal values, which standardising would blow up to look like signal.
     return [replace(term, deviation=0.0) if term.deviation <= 1e-12 * abs(term.mean) else term for term in terms]
@@ -101,7 +104,8 @@ def save_model(model: LogisticModel | None, table: StoredTable) -> DataFrame:
     rows = []
     if model is not None:
         rows.append({"term": "intercept", "coefficient": model.intercept})
-        rows += [{"term": term.name, **asdict(term), "coefficient": slope} for term, slope in model.coefficients.items()]
+        for term, slope in model.coefficients.items():
+            rows.append({"term": term.name, **asdict(term), "coefficient": slope})
     return table.replace(small_table(table.spark, rows, MODEL_SCHEMA))
 
 

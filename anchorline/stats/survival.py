@@ -65,7 +65,7 @@ def cox_regression(
     tolerance: float = 1e-6,
     max_steps: int = 100,
 ) -> np.ndarray:
-    """The coefficients that maximise the partial log-likelihood, with Breslow ties, less ``ridge / 2`` times their squares.
+    """Maximise the partial log-likelihood, with Breslow ties, less ``ridge / 2`` times the squared coefficients.
 
     The rows are sorted once, longest duration first, so that every risk set is a prefix. Each Newton step is then two
     scans without a shuffle: one totals the partitions, and one accumulates within them from those totals. Only a

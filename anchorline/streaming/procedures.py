@@ -17,7 +17,7 @@ from anchorline.plans.airway import AIRWAY_SCHEMA, INTUBATION, PLANNED_EXTUBATIO
 from anchorline.plans.cohort import as_anchors, included_extubations
 from anchorline.plans.outcomes import reintubation_after
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, HORIZON, IDS, LOOKBACK
-from anchorline.sources.schemas import TIME, typed
+from anchorline.sources.schemas import TIME
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder
@@ -25,7 +25,12 @@ from anchorline.stats.logistic import load_model
 from anchorline.streaming.jobs import Period, StreamJob, arriving, unseen
 
 LIVE_COHORT_SCHEMA = ANCHOR_SCHEMA | {"age": "double", "extubation_count": "bigint"}
-REINTUBATION_SCHEMA = {"hadm_id": "bigint"} | typed(TIME, "extubate_time reintubate_time") | {"time_to_reintubation": "double"}
+REINTUBATION_SCHEMA = {
+    "hadm_id": "bigint",
+    "extubate_time": TIME,
+    "reintubate_time": TIME,
+    "time_to_reintubation": "double",
+}
 RISK_SCHEMA = ANCHOR_SCHEMA | {"missing_inputs": "int", "risk": "double"}
 
 

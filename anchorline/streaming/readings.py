@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
-from anchorline.functions.aggregates import as_columns, category_totals, count, pick, relevant_rows
-from anchorline.functions.times import HOUR, shifted, slab_of
+from anchorline.functions.aggregates import as_columns, category_totals, count, decompose, pick, relevant_rows
+from anchorline.functions.times import DAY, HOUR, shifted, slab_of
+from anchorline.functions.values import named
+from anchorline.operators.changes import add_partials
 from anchorline.operators.events import stack
 from anchorline.plans.cohort import as_anchors
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, LOOKBACK
-from anchorline.sources.schemas import TIME, typed
+from anchorline.sources.schemas import TIME, part_types, typed
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.streaming.jobs import Period, StreamJob, arriving, upserting
@@ -20,6 +22,7 @@ _MEANS = pick(VITALS, "heart_rate", "resp_rate", "spo2", "mbp")
 _MEASURES = typed("double", [*_MEANS, "mbp_ni"])
 _SUMMARY = {"readings": count()} | _MEANS
 _SUMMARY_SCHEMA = {"readings": "bigint"} | typed("double", _MEANS)
+_ROLLING_PARTS, _ROLLING_RESULTS = decompose(_SUMMARY | pick(VITALS, "gcs"))
 _VOLUMES = category_totals(
     "kind",
     "amount",
@@ -36,20 +39,18 @@ def extubation_vitals_job(spark: SparkSession, source: str, target: str) -> Stre
     """Keep the four-hour vital signs of every planned extubation, whichever of the two streams is ahead.
 
     A stream-to-stream join without a watermark would hold every reading in its state for ever. Both streams go to a
-    Parquet history instead, and a batch recomputes only the extubations that it adds or has readings shortly before.
+    Parquet history instead, and a batch recomputes only the extubations on the patients' days that it adds to.
     """
     table = StoredTable(spark, f"{target}/stream_extubation_vitals", ANCHOR_SCHEMA | _SUMMARY_SCHEMA, key=ANCHOR)
     history = StoredTable(spark, f"{table.path}/history", ANCHOR_SCHEMA | {"charttime": TIME} | _MEASURES)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        new = history.append(batch, tag).selectExpr("subject_id", "coalesce(charttime, extubate_time) AS time")
-        tiles = ", ".join(slab_of(time, LOOKBACK) for time in ("time", shifted("time", LOOKBACK)))
-        reached = new.selectExpr("subject_id", f"explode(array({tiles})) AS tile").distinct()
+        day_charted = slab_of("coalesce(charttime, extubate_time)", DAY)
+        days = history.append(batch, tag).selectExpr("subject_id", f"{day_charted} AS day").distinct()
         known = history.read()
-        extubations = known.where("extubate_time IS NOT NULL").selectExpr(
-            *ANCHOR, f"{slab_of('extubate_time', LOOKBACK)} AS tile"
-        )
-        touched = materialize(extubations.join(reached, ["subject_id", "tile"]).select(*ANCHOR).distinct(), "anchors")
+        window_days = ", ".join(slab_of(edge, DAY) for edge in (shifted("extubate_time", -LOOKBACK), "extubate_time"))
+        windows = known.where("extubate_time IS NOT NULL").selectExpr("*", f"explode(sequence({window_days})) AS day")
+        touched = materialize(windows.join(days, ["subject_id", "day"]).select(*ANCHOR).distinct(), "anchors")
         readings = known.where(Period.of(touched, "extubate_time").covers("charttime", before=LOOKBACK))
         table.upsert(vitals_before(as_anchors(touched), {"vital_signs": readings}, _SUMMARY), tag)
 
@@ -59,19 +60,34 @@ def extubation_vitals_job(spark: SparkSession, source: str, target: str) -> Stre
 
 
 def rolling_vitals_job(spark: SparkSession, source: str, target: str) -> StreamJob:
-    """Keep each patient's four-hour summary at every whole hour."""
-    schema = {"subject_id": "bigint", "window_end": TIME} | _SUMMARY_SCHEMA | {"gcs": "double"}
-    summaries = (
-        arriving(spark, source, "vital_signs")
-        .groupBy("subject_id", F.window("charttime", f"{LOOKBACK // HOUR} hours", "1 hour").end.alias("window_end"))
-        .agg(*as_columns(_SUMMARY | pick(VITALS, "gcs")))
-    )
-    table = StoredTable(spark, f"{target}/stream_rolling_vitals", schema, key=["subject_id", "window_end"])
-    return upserting(summaries, table)
+    """Keep the sums, counts and minima of each patient's four hours before every whole hour.
+
+    There are about as many windows as readings, and none ever closes. They are therefore kept in the table alone,
+    not in streaming state, and a batch reads back only the hours that it adds to.
+    """
+    key = {"subject_id": "bigint", "window_end": TIME}
+    table = StoredTable(spark, f"{target}/stream_rolling_vitals", key | part_types(_ROLLING_PARTS), key=list(key))
+    window_end = F.window("charttime", f"{LOOKBACK // HOUR} hours", "1 hour").end.alias("window_end")
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        sums = batch.groupBy("subject_id", window_end).agg(*as_columns(_ROLLING_PARTS))
+        if table.version is not None:
+            added = materialize(sums, "added", spark)
+            stored = table.read().where(Period.of(added, "window_end").covers("window_end"))
+            sums = add_partials(stored, added, table.key, _ROLLING_PARTS)
+        table.upsert(sums, tag)
+
+    readings = arriving(spark, source, "vital_signs").select("subject_id", "charttime", *_MEASURES, "gcs")
+    return StreamJob(readings, table, apply)
+
+
+def finish_rolling_vitals(sums: DataFrame) -> DataFrame:
+    """The summaries that the table of :func:`rolling_vitals_job` stands for."""
+    return sums.selectExpr("subject_id", "window_end", *named(_ROLLING_RESULTS))
 
 
 def fluid_balance_job(spark: SparkSession, source: str, target: str) -> StreamJob:
-    """Keep each stay's intake, urine output and balance for each calendar day."""
+    """Keep each stay's intake, urine output and balance for each calendar day. The state is one row per day."""
     schema = {"stay_id": "bigint", "chart_date": "date"} | typed("double", [*_VOLUMES, "balance"])
     days = (
         arriving(spark, source, "stay_events")
@@ -92,7 +108,7 @@ def stream_extubation_vitals(spark: SparkSession, source: str, target: str | Non
 @job
 def stream_rolling_vitals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving readings, and return every patient's four-hour summary at each whole hour."""
-    return rolling_vitals_job(spark, source, target_folder(spark, target)).catch_up()
+    return finish_rolling_vitals(rolling_vitals_job(spark, source, target_folder(spark, target)).catch_up())
 
 
 @job

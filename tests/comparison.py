@@ -47,7 +47,8 @@ def assert_rows(actual, expected, tolerance=1e-9):
     )
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
-        differing = [(place, *pair) for place, pair in enumerate(zip(got, wanted, strict=True)) if not _same(*pair, tolerance)]
+        pairs = enumerate(zip(got, wanted, strict=True))
+        differing = [(place, *pair) for place, pair in pairs if not _same(*pair, tolerance)]
         assert not differing, f"(column, actual, expected) {differing} in row {got}"
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from anchorline.operators.anchors import SPAN_FANOUT
 from anchorline.sources.schemas import EVENT_LOG, SOURCES
 
 SCHEMAS = SOURCES | {"events": EVENT_LOG}
@@ -44,7 +45,7 @@ _LABELS = {
     "panel": ["bg", "bg", "bg", "chemistry", "enzyme", "coagulation", "complete_blood_count", "lab_other", "BG", ""],
     "specimen_pred": ["ART.", "ART.", "ART", "art", "ART ", "VEN."],
     "comments": ["", 'a "quoted", broken\nline', " padded "],
-    "kind": ["urine_output", "urine_output", "crystalloid_bolus", "colloid_bolus", "blood_products", "sbt", "crrt", "SBT"],
+    "kind": ["urine_output"] * 2 + ["crystalloid_bolus", "colloid_bolus", "blood_products", "sbt", "crrt", "SBT"],
     "blood_products": ["RBC", "FFP", "platelet", "Platelet", "RBC "],
     "drug": ["antibiotic", "antibiotic", "antibiotic", "heparin", "dopamine", "vasopressin", "Heparin", "other"],
     "antibiotic": ["Vancomycin", "oral VANCOMYCIN", "VANCOMYCİN", "Linezolid", "Céfa", "Céfa", "", "vanco"],
@@ -60,7 +61,7 @@ _LABELS = {
 }
 _REQUIRED = {"subject_id", "hadm_id", "stay_id", "event_id", "admittime", "itemid", "panel", "kind", "drug"}
 _SIZES = {"procedureevents": 2400, "vital_signs": 4000, "lab_results": 3000, "ventilator_setting": 2500}
-_SIZES |= {"stay_events": 2500, "medications": 1500, "events": 700}
+_SIZES |= {"stay_events": 2500, "medications": 1500, "events": 700, "sofa": 300, "weight_durations": 300}
 
 
 def awkward_tables(seed=7, ids=300):
@@ -106,4 +107,10 @@ def awkward_tables(seed=7, ids=300):
         else:
             rows = [row(name) for _ in range(_SIZES.get(name, 500))]
             tables[name] = rows + rng.choices(rows, k=len(rows) // 10)
+    # So many admissions of the busy patient and stay in one day that not even a short window may be joined.
+    tables["procedureevents"] += [
+        {"subject_id": BUSY, "hadm_id": -n, "stay_id": BUSY, "itemid": 227194}
+        | {"starttime": START + timedelta(days=2, minutes=5 * n), "storetime": moment()}
+        for n in range(1, SPAN_FANOUT + 2)
+    ]
     return tables

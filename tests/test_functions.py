@@ -56,7 +56,8 @@ def test_magnitude_slabs_keep_the_order(spark, values):
 
 
 def test_limits_are_included_unless_open(spark):
-    masks = [mask_range("5", 5, 9), mask_range("5", 5, 9, closed=False), mask_range("-70", high=9), mask_range("10", 5, 9)]
+    masks = [mask_range("5", 5, 9), mask_range("5", 5, 9, closed=False)]
+    masks += [mask_range("-70", high=9), mask_range("10", 5, 9)]
     assert evaluate(spark, *masks) == [5, None, -70, None]
 
 

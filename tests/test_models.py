@@ -114,14 +114,16 @@ def test_calibration_summarises_the_held_out_risks(results):
         observed_rate=("failed", "mean"),
         brier_score=("error", "mean"),
     )
-    pd.testing.assert_frame_equal(results["risk_calibration"].set_index("decile").sort_index(), expected, atol=1e-7, rtol=0)
+    deciles = results["risk_calibration"].set_index("decile").sort_index()
+    pd.testing.assert_frame_equal(deciles, expected, atol=1e-7, rtol=0)
 
 
 def test_contributions_add_up_to_each_risk(results):
     explained = results["risk_explanations"]
     assert set(explained.feature) == set(FEATURE_SCHEMA)
     log_odds = explained.contribution.groupby(IDS).sum() + explained.base_log_odds.iloc[0]
-    assert (1 / (1 + np.exp(-log_odds))).tolist() == pytest.approx(results["failure_risk_model"].risk.tolist(), abs=1e-7)
+    risks = 1 / (1 + np.exp(-log_odds))
+    assert risks.tolist() == pytest.approx(results["failure_risk_model"].risk.tolist(), abs=1e-7)
     ranking = explained.groupby("influence_rank").agg(
         stated=("influence", "first"), actual=("contribution", lambda shares: shares.abs().mean())
     )

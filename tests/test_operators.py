@@ -11,8 +11,15 @@ from anchorline.functions import aggregates as agg
 from anchorline.functions.times import DAY, HOUR, MICROSECOND, MINUTE
 from anchorline.operators.anchors import Anchors, dense_anchors, split_anchors
 from anchorline.operators.changes import compare_versions
-from anchorline.operators.episodes import disjoint_pieces, episode_duration, grid_points, merge_episodes, overlap_profile
-from anchorline.operators.joins import episode_join, window_join
+from anchorline.operators.episodes import (
+    disjoint_pieces,
+    episode_duration,
+    episode_join,
+    grid_points,
+    merge_episodes,
+    overlap_profile,
+)
+from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import first_events, rank_events, running, top_per_group
 from anchorline.operators.spans import Span, followup, history, lookback
 from anchorline.operators.summaries import nearest_join, summarize, summarize_by_step, summarize_on_grid
@@ -69,10 +76,10 @@ def episodes(spark):
 @pytest.fixture(scope="module", params=["sparse", "crowded", "split"])
 def anchors(request, anchor_rows):
     if request.param == "sparse":
-        return Anchors("t", sparse=anchor_rows)
+        return Anchors(anchor_rows, "t")
     if request.param == "crowded":
         return dense_anchors(anchor_rows, "t", slab=90 * MINUTE)
-    return split_anchors(anchor_rows, "t", ["k"], fanout=8)
+    return split_anchors(anchor_rows, "t", ["k"], key_fanout=8, span_fanout=8)
 
 
 def inside(span, time, anchor):
@@ -94,13 +101,14 @@ def valid_at(k, t):
 
 
 def test_only_the_anchors_of_busy_keys_are_set_apart(anchor_rows):
-    split = split_anchors(anchor_rows.selectExpr("*", "xxhash64(k, t) AS own"), "t", ["k", "own"], fanout=30)
-    assert {row.k for row in split.crowded.collect()} == {0}
-    assert_rows(split.rows.drop("own"), ANCHORS)
-    assert split.for_search(["own"]).crowded is None
-    assert split.for_search(["k"], 4 * HOUR).crowded is None
-    assert split.for_search(["k"], 28 * DAY).crowded is not None
-    assert split_anchors(anchor_rows, "t", ["k"], fanout=100).crowded is None
+    rows = anchor_rows.selectExpr("*", "xxhash64(k, t) AS own")
+    split = split_anchors(rows, "t", ["k", "own"], key_fanout=30, span_fanout=30)
+    crowd = split.crowd(["k"], 28 * DAY)
+    assert {row.k for row in crowd.rows.collect()} == {0}
+    assert_rows(crowd.rows.union(crowd.others).drop("own"), ANCHORS)
+    assert split.crowd(["own"]) is None
+    assert split.crowd(["k"], 4 * HOUR) is None
+    assert not split_anchors(anchor_rows, "t", ["k"], key_fanout=100).crowds
 
 
 @pytest.mark.parametrize("span", [lookback(4 * HOUR), followup(2 * DAY), Span(-HOUR, HOUR), history(), followup()])
@@ -133,7 +141,8 @@ def test_summarize_by_category_lists_only_categories_in_a_span(anchors, events):
         (k, t, kind, *(sum(event[3] == kind for event in matches(span, k, t)) for span in (before, after)))
         for (k, t), kind in itertools.product(ANCHORS, "ab")
     ]
-    summary = summarize(anchors, events, ["k"], "seen", {before: {"m": agg.count()}, after: {"n": agg.count()}}, ["kind"])
+    windows = {before: {"m": agg.count()}, after: {"n": agg.count()}}
+    summary = summarize(anchors, events, ["k"], "seen", windows, by=["kind"])
     assert_rows(summary, [row for row in counts if row[3] or row[4]])
 
 
@@ -150,7 +159,8 @@ def test_summarize_on_grid(spark, events):
     grid = [(k, START + hour * HOUR) for k in (0, 3, None) for hour in range(100)]
     rows = spark.createDataFrame(grid, "k int, t timestamp_ntz")
     summary = summarize_on_grid(rows, "t", events, ["k"], "seen", 2 * HOUR, HOUR, {"x": agg.total("x", default=0.0)})
-    assert_rows(summary, [(k, t, sum(values(matches(lookback(2 * HOUR), k, t)), 0.0) * (k is not None)) for k, t in grid])
+    expected = [(k, t, 0.0 if k is None else sum(values(matches(lookback(2 * HOUR), k, t)), 0.0)) for k, t in grid]
+    assert_rows(summary, expected)
 
 
 def test_nearest_join(anchors, events):
@@ -248,7 +258,8 @@ def test_running_totals_do_not_depend_on_the_slabs(spark, slab):
     def others(k, keep):
         return [x for own, place, x in rows if own == k and keep(place) and x is not None]
 
-    assert_rows(totals, [(k, p, x, sum(others(k, p.__ge__)), min(others(k, p.__le__), default=None)) for k, p, x in rows])
+    expected = [(k, p, x, sum(others(k, p.__ge__)), min(others(k, p.__le__), default=None)) for k, p, x in rows]
+    assert_rows(totals, expected)
 
 
 def test_ranks_and_first_events_keep_ties(events):

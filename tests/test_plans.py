@@ -59,7 +59,8 @@ def test_ordered_jobs_sort_no_key_in_one_task(spark, sample, job):
 
 def test_later_extubations_are_dropped_before_the_shuffle_by_admission(spark, sample):
     tables = SourceFolder(spark, sample)
-    plan = plan_of(included_extubations(planned_extubations(decode_airway(tables["procedureevents"])), tables["admissions"]))
+    extubations = planned_extubations(decode_airway(tables["procedureevents"]))
+    plan = plan_of(included_extubations(extubations, tables["admissions"]))
     assert re.search(r"rank\(.*\), 1, Partial", plan)
     assert "itemid" in re.search("PushedFilters: .*", *scans(plan, "procedureevents")).group()
 

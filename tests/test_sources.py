@@ -11,14 +11,14 @@ from anchorline.plans.cohort import included_anchors
 from anchorline.plans.matrix import build_matrix
 from anchorline.sources import separate_inputs
 from anchorline.sources.lab_extract import LAB_SCHEMA, load_lab_extract, loaded_panel, quarantined
-from anchorline.sources.schemas import SOURCES
 from anchorline.sources.tables import SourceError, SourceFolder, catalog_tables
 from anchorline.specs import specification
 from tests.comparison import assert_matches_sql, assert_rows
 
 # Comments made up for the test, each with something that CSV tends to lose.
-COMMENTS = [None, "", " ", " padded ", '"', '""', 'say "no", twice', "back\\slash\\", '\\"', "two\nlines\n", "dos\r\nline"]
-COMMENTS += ["bare\rreturn", "\n", "#hash", "検体 🧪", "n/a", "null", "\\N", "nul\0byte", "\ttab\t", "x" * 40_000]
+COMMENTS = [None, "", " ", " padded ", '"', '""', 'say "no", twice', "back\\slash\\", '\\"']
+COMMENTS += ["two\nlines\n", "dos\r\nline", "bare\rreturn", "\n"]
+COMMENTS += ["#hash", "検体 🧪", "n/a", "null", "\\N", "nul\0byte", "\ttab\t", "x" * 40_000]
 TIME = datetime(2024, 3, 10, 2, 30, 0, 123456)
 
 
@@ -40,7 +40,8 @@ def test_text_and_numbers_survive_exactly(spark, tmp_path):
 
 def test_any_panel_name_gets_a_table_of_its_own(spark, tmp_path):
     panels = ["bg", "BG", "bg\n", "", "../up", "é" * 300, hashlib.sha256(b"BG").hexdigest()]
-    report = load_lab_extract(spark, write_extract(tmp_path / "labs.csv", [result(p).values() for p in panels]), str(tmp_path))
+    extract = write_extract(tmp_path / "labs.csv", [result(panel).values() for panel in panels])
+    report = load_lab_extract(spark, extract, str(tmp_path))
     assert_rows(report.select("panel", "loaded_rows"), [(panel, 1) for panel in panels])
     for panel in panels:
         assert [row.panel for row in loaded_panel(spark, str(tmp_path), panel).collect()] == [panel]
@@ -89,6 +90,6 @@ def test_tables_can_come_from_a_catalog_or_from_orc(spark, sample, tmp_path):
     for name, rows in folder.items():
         rows.createOrReplaceGlobalTempView(name)
     folder["icustays"].write.orc(f"{tmp_path}/icustays.orc")
-    stays = [row.values() for row in pq.read_table(folder.location("icustays"), columns=list(SOURCES["icustays"])).to_pylist()]
+    stays = [row.values() for row in pq.read_table(folder.location("icustays")).to_pylist()]
     assert_rows(catalog_tables(spark, "global_temp")["icustays"], stays)
     assert_rows(SourceFolder(spark, str(tmp_path), "orc")["icustays"], stays)

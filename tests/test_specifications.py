@@ -36,5 +36,4 @@ def test_job_meets_its_sql(comparisons, name, folder):
 def test_awkward_sources_need_both_the_join_and_the_sweep(spark, awkward):
     anchors, _ = open_study(spark, awkward)
     for key in ("subject_id", "stay_id"):
-        parts = anchors.for_search([key], LOOKBACK)
-        assert parts.sparse.count() > 30 and parts.crowded.count() > 30
+        assert anchors.crowd([key], LOOKBACK).others.count() > 30

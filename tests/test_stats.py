@@ -38,7 +38,8 @@ def test_quantiles_are_exact_across_signs_and_ties(table, rng):
 def test_roc_area_counts_ties_half_and_needs_both_classes(table, rng):
     y, x = rng.integers(0, 2, 200), np.where(rng.random(200) < 0.1, np.nan, rng.integers(-5, 5, 200))
     rows = table(g=["mixed"] * 200 + ["pure"], x=[*x, 1.0], y=[*y, 1])
-    assert_rows(roc_area(rows, ["g"], "x", "y").select("g", "auc"), [("mixed", brute_force.roc_area(x, y)), ("pure", None)])
+    expected = [("mixed", brute_force.roc_area(x, y)), ("pure", None)]
+    assert_rows(roc_area(rows, ["g"], "x", "y").select("g", "auc"), expected)
 
 
 def test_equal_groups_split_ties_by_the_tie_breaker(table):
@@ -106,7 +107,8 @@ def test_logistic_model_copes_with_nulls_constants_and_unseen_categories(table,
 
     model = LogisticModel.fit(rows, terms, "y", ridge=1 / 200)
     inputs = brute_force.standardised(pd.DataFrame({"x": x, "same": 0, "b": wards == "b", "its": wards == "it's"}))
-    assert [model.intercept, *model.coefficients.values()] == pytest.approx(brute_force.logistic_fit(inputs, y), abs=1e-6)
+    fitted = [model.intercept, *model.coefficients.values()]
+    assert fitted == pytest.approx(brute_force.logistic_fit(inputs, y), abs=1e-6)
     (risk,) = table(x=[np.nan], same=[9.0], ward=["new"]).selectExpr(model.risk).first()
     assert 0 < risk < 1
 

@@ -1,5 +1,6 @@
 """Streams give the batch result for any arrival order, across restarts and replayed batches."""
 
+import functools
 import os
 import random
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from anchorline.catalog import all_jobs
 from anchorline.concurrency import in_parallel
 from anchorline.models.bedside import odds_model_table
 from anchorline.specs import specification
@@ -61,8 +63,8 @@ def final_tables(spark, sample, tmp_path_factory):
     for part, tables in enumerate(deliveries(sample, ["procedureevents", "vital_signs", "stay_events"])):
         deliver(source, tables, part)
         jobs = [make(spark, source, target) for make in JOBS.values()]
-        results = in_parallel(spark, lambda job, crash=part == 1: catch_up(job, crash), jobs)
-    return dict(zip(JOBS, results))
+        in_parallel(spark, functools.partial(catch_up, crash_first=part == 1), jobs)
+    return {name: all_jobs()[name](spark, source, target) for name in JOBS}
 
 
 @pytest.mark.parametrize("name", JOBS)
