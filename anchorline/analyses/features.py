@@ -20,9 +20,9 @@ def _feature_values(cases: DataFrame) -> DataFrame:
 
 
 @job
-def feature_profile(spark: SparkSession, source: str) -> DataFrame:
+def feature_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The missing share, range and exact quartiles of every numeric feature."""
-    cases = study_cases(spark, source)
+    cases = study_cases(spark, source, target)
     case_count = cases.count()
     fractions = {"min_value": 0, "q1": 0.25, "median_value": 0.5, "q3": 0.75, "max_value": 1}
     quantiles = exact_quantiles(_feature_values(cases), ["feature"], "value", fractions)
@@ -37,14 +37,14 @@ def feature_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def baseline_comparison(spark: SparkSession, source: str) -> DataFrame:
+def baseline_comparison(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every numeric feature among failed and other extubations, with the standardised difference between them."""
     statistics = {
         f"{group}_{name}": statistic("value").where(f"failed = {failed}")
         for group, failed in (("failed", 1), ("other", 0))
         for name, statistic in (("count", count), ("mean", mean), ("sd", deviation))
     }
-    compared = _feature_values(study_cases(spark, source)).groupBy("feature").agg(*as_columns(statistics))
+    compared = _feature_values(study_cases(spark, source, target)).groupBy("feature").agg(*as_columns(statistics))
     spread = "sqrt((failed_sd * failed_sd + other_sd * other_sd) / 2)"
     difference = only_if(f"{spread} >= 1e-9", ratio("failed_mean - other_mean", spread))
     complete = with_every(compared, "feature", NUMERIC_FEATURES, zero=["failed_count", "other_count"])
@@ -52,16 +52,16 @@ def baseline_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The correlation of every pair of numeric features over the cases that have both, to find redundant ones."""
-    pairs = pairwise_correlations(study_cases(spark, source), NUMERIC_FEATURES)
+    pairs = pairwise_correlations(study_cases(spark, source, target), NUMERIC_FEATURES)
     return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
 
 
 @job
-def feature_discrimination(spark: SparkSession, source: str) -> DataFrame:
+def feature_discrimination(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The exact area under the ROC curve of each feature on its own. Below 0.5, low values go with failure."""
-    values = _feature_values(study_cases(spark, source))
+    values = _feature_values(study_cases(spark, source, target))
     rounded = values.selectExpr("feature", "failed", f"round(value, {TIE_DECIMALS}) AS value")
     areas = roc_area(rounded, ["feature"], "value", "failed")
     complete = with_every(areas, "feature", NUMERIC_FEATURES, zero=["positives", "negatives"])

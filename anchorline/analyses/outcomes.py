@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.catalog import job
-from anchorline.features.baseline import CATEGORIES, attributes_of
+from anchorline.features.baseline import CATEGORIES, attributes_of, in_subgroups
 from anchorline.features.weaning import trials_before
 from anchorline.functions.aggregates import as_columns, count, total
 from anchorline.functions.times import DAY, MICROSECOND, micros_between
@@ -32,12 +32,11 @@ def failure_rates(spark: SparkSession, source: str, horizon_days: Sequence[int]
     """Reintubation, non-invasive ventilation and death after extubation at several horizons, overall and by group."""
     anchors, tables = open_study(spark, source)
     cases = assemble_features([outcomes_after(anchors, tables), attributes_of(anchors, tables)], anchors.columns)
-    groups = ["'all', 'all'", *(f"'{name}', coalesce({name}, '(missing)')" for name in CATEGORIES)]
     within = {name: f"{name} <= horizon_days" for name in FAILURE_TIMES}
     counts = {f"{name}_count": count().where(condition) for name, condition in within.items()}
     return (
         cases.selectExpr(*CATEGORIES, *named({name: _whole_days_to(time) for name, time in FAILURE_TIMES.items()}))
-        .selectExpr(*FAILURE_TIMES, f"stack({len(groups)}, {', '.join(groups)}) AS (dimension, category)")
+        .transform(in_subgroups)
         .withColumn("horizon_days", F.explode(F.lit(list(horizon_days))))
         .groupBy("dimension", "category", "horizon_days")
         .agg(*as_columns({"case_count": count(), **counts, "failure_count": count().where(any_of(within.values()))}))

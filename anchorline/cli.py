@@ -5,13 +5,14 @@ import inspect
 import itertools
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from anchorline.catalog import all_jobs
 from anchorline.functions.times import DAY, HOUR
 from anchorline.plans.rebuild import study_rebuild
 from anchorline.plans.study import HORIZON, LOOKBACK, MIN_AGE, Study
 from anchorline.session import cluster_session
+from anchorline.sources.formats import write_options
 from anchorline.sources.lab_extract import load_lab_extract
 from anchorline.sources.separate_inputs import import_separate_inputs
 from anchorline.sources.tables import SourceError
@@ -48,11 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs() -> None:
+def _job_list() -> Iterator[str]:
     for module, jobs in itertools.groupby(all_jobs().values(), lambda job: job.__module__):
-        print(module)
+        yield module
         for job in jobs:
-            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}")
+            yield f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}"
 
 
 def _execute(arguments: argparse.Namespace) -> None:
@@ -68,7 +69,7 @@ def _execute(arguments: argparse.Namespace) -> None:
         options = {"target": arguments.target} if arguments.target else {}
         result = all_jobs()[arguments.job](spark, arguments.source, **options)
         if arguments.output:
-            result.write.format(arguments.format).save(arguments.output, header=True)
+            result.write.save(arguments.output, arguments.format, **write_options(arguments.format))
         else:
             result.show()
 
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        sys.stdout.write("".join(f"{line}\n" for line in _job_list()))
         return 0
     if arguments.command == "run" and arguments.target:
         if "target" not in inspect.signature(all_jobs()[arguments.job]).parameters:

@@ -42,6 +42,12 @@ def attributes_of(anchors: Anchors, tables: Tables) -> DataFrame:
     return observed.selectExpr(*anchors.columns, *ATTRIBUTES)
 
 
+def in_subgroups(cases: DataFrame) -> DataFrame:
+    """Each case once as a member of ``all``, and once per text attribute, as ``dimension`` and ``category``."""
+    groups = ["'all', 'all'", *(f"'{name}', coalesce({name}, '(missing)')" for name in CATEGORIES)]
+    return cases.selectExpr("*", f"stack({len(groups)}, {', '.join(groups)}) AS (dimension, category)")
+
+
 def height_near(anchors: Anchors, tables: Tables) -> DataFrame:
     """The patient's height charted nearest each anchor. A height without a time serves only if there is no other."""
     heights = tables["vital_signs"].where("height IS NOT NULL")

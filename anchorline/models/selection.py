@@ -84,7 +84,7 @@ def model_selection(spark: SparkSession, source: str, target: str | None = None)
 
     Each candidate's settings and area are logged and stored.
     """
-    wide = materialize(cross_validate(with_folds(study_cases(spark, source))), "out-of-fold")
+    wide = materialize(cross_validate(with_folds(study_cases(spark, source, target))), "out-of-fold")
     risks = long_form(wide, [*IDS, "failed", "fold"], list(CANDIDATES), "candidate", "risk")
     areas = {row.candidate: row.auc for row in roc_area(risks, ["candidate"], "risk", "failed").collect()}
     best = max(CANDIDATES, key=lambda name: areas.get(name) or 0.0)
@@ -113,7 +113,11 @@ def feature_weights(model: LogisticModel, features: Sequence[str]) -> dict[str,
 
 @job
 def compact_model_features(
-    spark: SparkSession, source: str, feature_counts: Sequence[int] = FEATURE_COUNTS, allowed_loss: float = 0.01
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    feature_counts: Sequence[int] = FEATURE_COUNTS,
+    allowed_loss: float = 0.01,
 ) -> DataFrame:
     """Drop the features of least weight and retrain, step by step, to find a small set that predicts nearly as well.
 
@@ -122,7 +126,7 @@ def compact_model_features(
     training or choosing, so ``held_out_auc`` is an honest estimate.
     """
     role = "CASE WHEN held_out = 1 THEN 'held_out' WHEN fold = 0 THEN 'validation' ELSE 'training' END"
-    cases = with_folds(with_holdout(study_cases(spark, source))).withColumn("role", F.expr(role))
+    cases = with_folds(with_holdout(study_cases(spark, source, target))).withColumn("role", F.expr(role))
     training = cases.where("role = 'training'")
     terms = learn_terms(training)
 

@@ -18,6 +18,8 @@ from anchorline.sources.scratch import materialize
 # Joining each event to this many anchors of its key, or this many near it in time, is still cheaper than a sweep.
 KEY_FANOUT = 32
 SPAN_FANOUT = 256
+# The most crowded key values that may be broadcast, a few tens of megabytes.
+BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -25,19 +27,20 @@ class Crowd:
     """The anchors that are crowded on one key column, and the ``others``.
 
     Within a span of up to ``joinable`` even these are few enough to join. A sweep works in parallel on stretches of
-    time ``slab`` long.
+    time ``slab`` long. ``values`` holds the crowded values of the key, if they were counted and are few.
     """
 
     rows: DataFrame
     others: DataFrame | None = None
     joinable: timedelta = timedelta(0)
     slab: timedelta = DAY
+    values: DataFrame | None = None
 
-    def own(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``events`` without those of the other anchors' keys."""
-        if self.others is None:
+    def own(self, events: DataFrame) -> DataFrame:
+        """The events that a sweep has to read: those of the crowded keys, if that takes no shuffle, or else all."""
+        if self.values is None:
             return events
-        return events.join(self.rows.select(*key).distinct(), list(key), "left_semi")
+        return events.join(F.broadcast(self.values), self.values.columns, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -105,16 +108,17 @@ def split_anchors(
         return Anchors(rows, time)
 
     marked = materialize(uses.join(busy, ["_key", "_value"], "left"), "split-anchors")
-    crowded, others = marked.where("count IS NOT NULL"), marked.where("count IS NULL")
-    daily = crowded.groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
-    crowds = {
-        keys[place]: Crowd(
-            rows=crowded.where(f"_key = {place}").select(*rows.columns),
-            others=others.where(f"_key = {place}").select(*rows.columns),
+    daily = marked.where("count IS NOT NULL").groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
+    crowds = {}
+    for place, busiest_day, values in daily.groupBy("_key").agg(F.max("count"), F.count_distinct("_value")).collect():
+        key, on_key = keys[place], marked.where(f"_key = {place}")
+        crowded = on_key.where("count IS NOT NULL").select(*rows.columns)
+        crowds[key] = Crowd(
+            rows=crowded,
+            others=on_key.where("count IS NULL").select(*rows.columns),
             joinable=span_fanout // busiest_day * DAY,
             # About eight anchors to a slab on the busiest day: the more crowded a key, the more tasks share it.
             slab=min(DAY, max(5, 8 * DAY // busiest_day // MINUTE) * MINUTE),
+            values=crowded.select(key).distinct() if values <= BROADCAST_KEYS else None,
         )
-        for place, busiest_day in daily.groupBy("_key").max("count").collect()
-    }
     return Anchors(rows, time, crowds)

@@ -1,6 +1,7 @@
 """Aggregates of the events around each anchor."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -55,7 +56,7 @@ def summarize(
         return matches.groupBy(*own.columns, *by).agg(*as_columns(within)).toDF(*rows.columns, *by, *within)
 
     def by_sweep(crowd: Crowd) -> DataFrame:
-        return sweep(crowd.rows, anchors.time, crowd.own(events, key), key, time, windows, by, crowd.slab)
+        return sweep(crowd, anchors.time, events, key, time, windows, by)
 
     return anchors.answer(key, widest and widest.length, by_join, by_sweep)
 
@@ -89,7 +90,7 @@ def summarize_by_step(
         stepped = crowd.rows.selectExpr("*", f"explode(sequence({offsets.start}, {offsets.stop - 1})) AS {out}")
         starts = stepped.selectExpr("*", f"{anchors.time} + {out} * {interval(step)} AS _start")
         windows = {Span(timedelta(0), step - MICROSECOND): {**aggregates, "_events": count()}}
-        swept = sweep(starts, "_start", crowd.own(events, key), key, time, windows, (), crowd.slab)
+        swept = sweep(replace(crowd, rows=starts), "_start", events, key, time, windows)
         return swept.where("_events > 0").drop("_start", "_events")
 
     return anchors.answer(key, len(offsets) * step, by_join, by_sweep)
@@ -149,13 +150,12 @@ def nearest_join(
 
     def by_sweep(crowd: Crowd) -> DataFrame:
         # Only times are swept. The values are fetched afterwards, for the few events that turn out to be nearest.
-        candidates = crowd.own(events, key)
         sides = {history(include_edge=True): {"_before": highest(time)}, followup(): {"_after": lowest(time)}}
         after_is_nearer = f"_before IS NULL OR _after - {anchors.time} < {anchors.time} - _before"
-        neighbours = sweep(crowd.rows, anchors.time, candidates, key, time, sides, (), crowd.slab)
+        neighbours = sweep(crowd, anchors.time, events, key, time, sides)
         nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS {time}")
         nearest, moment = materialize(nearest, "nearest"), [*key, time]
-        partners = top_per_group(candidates.join(nearest, moment, "left_semi"), moment, values)
+        partners = top_per_group(crowd.own(events).join(nearest, moment, "left_semi"), moment, values)
         return nearest.join(partners, moment, "left")
 
     return anchors.answer(key, None, by_join, by_sweep).select(*anchors.columns, time, *values)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from anchorline.functions.aggregates import Aggregate, Aggregates, as_columns, count, decompose, merging, total
 from anchorline.functions.times import shifted, slab_of
 from anchorline.functions.values import any_of, named
+from anchorline.operators.anchors import Crowd
 from anchorline.operators.events import stack
 from anchorline.operators.ordered import totals_at
 from anchorline.operators.spans import Span, history
@@ -23,47 +24,50 @@ Windows = Mapping[Span, Aggregates]
 
 
 def sweep(
-    anchors: DataFrame,
+    crowd: Crowd,
     anchor_time: str,
     events: DataFrame,
     key: Sequence[str],
     time: str,
     windows: Windows,
-    by: Sequence[str],
-    slab: timedelta,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """What :func:`anchorline.operators.summaries.summarize` returns, computed without listing any matches."""
-    events = events.where(f"{time} IS NOT NULL").withColumn("_at", F.col(time))
-    if by:
-        anchors = anchors.join(events.select(*key, *by).distinct(), list(key)).select(*anchors.columns, *by)
-    series = [*key, *by]
-    matched = [f"_matched{number}" for number in range(len(windows))] if by else []
+    events = crowd.own(events).where(f"{time} IS NOT NULL").withColumn("_at", F.col(time))
+    if not by:
+        return _aggregate(crowd.rows, anchor_time, events, key, windows, crowd.slab)
+    # Each category is a series of its own. An anchor asks about all of its key's, and keeps those with an event.
+    asking = crowd.rows.join(events.select(*key, *by).distinct(), list(key)).select(*crowd.rows.columns, *by)
+    counters = {span: f"_events{number}" for number, span in enumerate(windows)}
+    counted = {span: {**aggregates, counters[span]: count()} for span, aggregates in windows.items()}
+    answers = _aggregate(asking, anchor_time, events, [*key, *by], counted, crowd.slab)
+    return answers.where(any_of(f"{counter} > 0" for counter in counters.values())).drop(*counters.values())
 
-    parts, results, partials = {}, {}, []
-    by_length: dict[timedelta | None, dict[Span, Aggregates]] = {}
-    for number, (span, aggregates) in enumerate(windows.items()):
-        mergeable = {matched[number]: count()} if by else {}
+
+def _aggregate(
+    anchors: DataFrame, anchor_time: str, events: DataFrame, series: Sequence[str], windows: Windows, slab: timedelta
+) -> DataFrame:
+    """Run one pass for each length of span and one for each distinct count, and merge their partial results."""
+    parts, results, passes = {}, {}, []
+    by_length: dict[timedelta | None, dict[Span, dict[str, Aggregate]]] = {}
+    for span, aggregates in windows.items():
         for name, aggregate in aggregates.items():
             if aggregate.function == "count_distinct":
                 steps, summed = _presence_steps(events, series, aggregate.input, span)
-                level = {f"{name}_level": total("_step")}
-                partials.append(_read_totals(anchors, anchor_time, steps, series, {summed: level}, slab))
-                parts |= level
-                results[name] = f"coalesce({name}_level, 0)"
+                own_parts, result = decompose({name: total("_step", default=0)})
+                passes.append((steps, {summed: own_parts}))
             else:
-                mergeable[name] = aggregate
-        if mergeable:
-            span_parts, span_results = decompose(mergeable)
-            by_length.setdefault(span.length, {})[span] = span_parts
-            parts |= span_parts
-            results |= span_results
-    partials += [_read_totals(anchors, anchor_time, events, series, spans, slab) for spans in by_length.values()]
-
-    merged = stack(partials).groupBy(*anchors.columns).agg(*as_columns(merging(parts)))
-    if by:
-        merged = merged.where(any_of(f"{results[name]} > 0" for name in matched))
-    wanted = {name: results[name] for aggregates in windows.values() for name in aggregates}
-    return merged.selectExpr(*anchors.columns, *named(wanted))
+                own_parts, result = decompose({name: aggregate})
+                by_length.setdefault(span.length, {}).setdefault(span, {}).update(own_parts)
+            parts |= own_parts
+            results |= result
+    passes += [(events, spans) for spans in by_length.values()]
+    return (
+        stack(_read_totals(anchors, anchor_time, rows, series, spans, slab) for rows, spans in passes)
+        .groupBy(*anchors.columns)
+        .agg(*as_columns(merging(parts)))
+        .selectExpr(*anchors.columns, *named(results))
+    )
 
 
 def _read_totals(

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
 from anchorline.functions.times import DAY, MICROSECOND, instant, slab_of
@@ -34,8 +33,8 @@ def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], st
         return usable.join(rows, list(key)).where(valid).selectExpr(*columns)
 
     def by_cell(crowd: Crowd) -> DataFrame:
-        filed = _filed(crowd.own(usable, key), start, end)
-        visits = _visits(crowd.rows, anchors.time, filed, key)
+        filed = _filed(crowd.own(usable), start, end)
+        visits = _visits(crowd.rows, anchors.time, filed)
         return filed.join(visits, [*key, *_CELL]).where(valid).selectExpr(*columns)
 
     return anchors.answer(key, None, by_join, by_cell)
@@ -65,10 +64,10 @@ def summarize_valid(
     def by_cell(crowd: Crowd) -> DataFrame:
         # Every interval reaches the middle of its cell. In the first half it is therefore valid from its first
         # instant on, and in the second half up to its last one: a running total from either edge inwards.
-        filed = _filed(crowd.own(inputs, key), start, end)
+        filed = _filed(crowd.own(inputs), start, end)
         from_edge = "IF(_half = 0, _instant, ~_instant) & (shiftleft(1L, _level) - 1) AS _inwards"
         bounds = filed.selectExpr("*", "stack(2, 0L, _first, 1L, _last) AS (_half, _instant)")
-        visits = _visits(crowd.rows, anchors.time, filed, key)
+        visits = _visits(crowd.rows, anchors.time, filed)
         return totals_at(
             visits.selectExpr("*", "shiftright(_instant, _level - 1) & 1 AS _half").selectExpr("*", from_edge),
             bounds.selectExpr("*", from_edge),
@@ -117,10 +116,12 @@ def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def _visits(anchors: DataFrame, time: str, filed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Repeat each anchor for the cell it lies in on each level that its key uses, of which there are at most 64."""
-    levels = filed.groupBy(*key).agg(F.collect_set("_level").alias("_levels"))
-    visits = anchors.join(levels, list(key)).selectExpr(
-        *anchors.columns, f"{instant(time)} AS _instant", "explode(_levels) AS _level"
+def _visits(anchors: DataFrame, time: str, filed: DataFrame) -> DataFrame:
+    """Repeat each anchor for the cell it lies in on each level in use, of which there are at most 64."""
+    levels = ", ".join(str(level) for (level,) in filed.select("_level").distinct().collect())
+    return (
+        anchors.repartition(*anchors.columns)
+        .selectExpr("*", f"{instant(time)} AS _instant")
+        .selectExpr("*", f"explode(CAST(array({levels}) AS ARRAY<INT>)) AS _level")
+        .selectExpr("*", "shiftright(_instant, _level) AS _cell")
     )
-    return materialize(visits.selectExpr("*", "shiftright(_instant, _level) AS _cell"), "visits")

@@ -13,20 +13,31 @@ from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
 from anchorline.functions.aggregates import count, decompose
 from anchorline.functions.times import HOUR, shifted
-from anchorline.functions.values import named
+from anchorline.functions.values import any_of, named
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.changes import add_partials, compare_versions
 from anchorline.operators.events import stack, union_sources
+from anchorline.operators.spans import followup, history, lookback
+from anchorline.operators.summaries import summarize
 from anchorline.plans.airway import decode_airway, intubations, planned_extubations
 from anchorline.plans.cohort import as_anchors, build_cohort, cohort_table, included_anchors, included_extubations
+from anchorline.plans.matrix import build_matrix, matrix_table
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, outcomes_after
-from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, Study
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, FLUID_LOOKBACK, IDS, Study
 from anchorline.sources.schemas import part_types
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder, Tables
 
 GRACE = 24 * HOUR
+# The tables that say when a row was recorded, each with the column that says when it happened.
+CHARTED = {
+    "procedureevents": "starttime",
+    "vital_signs": "charttime",
+    "lab_results": "charttime",
+    "ventilator_setting": "charttime",
+    "stay_events": "charttime",
+}
 
 
 def is_late(time: str, grace: timedelta = GRACE) -> str:
@@ -58,13 +69,17 @@ def _labels_of(airway: DataFrame, tables: Tables, study: Study) -> DataFrame:
     return outcomes_after(as_anchors(materialize(included, "anchors")), tables, airway, study.horizon)
 
 
+def _admissions_with_airway_changes(airway: DataFrame) -> DataFrame:
+    return union_sources([planned_extubations(airway), intubations(airway)], ["hadm_id"])
+
+
 def merge_labels(table: StoredTable, procedures: DataFrame, tables: Tables, batch: str, study: Study = Study()) -> None:
     """Relabel the admissions in which a batch of procedures may add a reintubation or move the first extubation.
 
     The batch may or may not be part of ``tables`` yet.
     """
     arrived = decode_airway(procedures)
-    touched = union_sources([planned_extubations(arrived), intubations(arrived)], ["hadm_id"])
+    touched = _admissions_with_airway_changes(arrived)
     airway = stack([decode_airway(tables["procedureevents"]), arrived]).join(touched, "hadm_id", "left_semi")
     table.upsert(_labels_of(materialize(airway, "touched-airway"), tables, study), batch, touched)
 
@@ -98,6 +113,37 @@ def merge_vitals(table: StoredTable, readings: DataFrame, batch: str) -> None:
     table.upsert(add_partials(stored, added, ANCHOR, _VITAL_PARTS), batch)
 
 
+def merge_matrix(table: StoredTable, arrived: Tables, tables: Tables, batch: str, study: Study = Study()) -> None:
+    """Recompute the feature matrix for the admissions that newly charted rows can affect.
+
+    ``arrived`` holds the new rows of any of the tables in ``CHARTED``, and ``tables`` must already include them.
+    """
+    if table.has_applied(batch):
+        return
+    anchors = as_anchors(materialize(table.read().select(*ANCHOR).distinct(), "anchors"))
+    recent, is_height = {lookback(study.lookback): "TRUE"}, "height IS NOT NULL"
+    # For each table: its key, and which of its rows matter in which span around an anchor.
+    reach = {
+        "vital_signs": ("subject_id", recent | {history(): is_height, followup(include_anchor=True): is_height}),
+        "lab_results": ("subject_id", recent),
+        "ventilator_setting": ("subject_id", recent),
+        "stay_events": ("stay_id", {lookback(FLUID_LOOKBACK): "TRUE", history(): "kind = 'sbt'"}),
+    }
+
+    def affected(name: str) -> DataFrame:
+        if name == "procedureevents":
+            return _admissions_with_airway_changes(decode_airway(arrived[name]))
+        key, spans = reach[name]
+        windows = {span: {f"rows{place}": count().where(rows)} for place, (span, rows) in enumerate(spans.items())}
+        found = summarize(anchors, arrived[name], [key], CHARTED[name], windows)
+        return found.where(any_of(f"rows{place} > 0" for place in range(len(spans))))
+
+    touched = materialize(union_sources(map(affected, arrived), ["hadm_id"]), "touched")
+    procedures = tables["procedureevents"].join(touched, "hadm_id", "left_semi")
+    redone = included_anchors({**tables, "procedureevents": procedures}, study.min_age)
+    table.upsert(build_matrix(redone, tables, study=study), batch, touched)
+
+
 @job
 def cohort_late_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the cohort as charted on time, merge the late procedures, and return it with each row's ``change``."""
@@ -130,3 +176,16 @@ def vitals_late_merge(spark: SparkSession, source: str, target: str | None = Non
     table.replace(vital_sums(included_anchors(tables), on_time))
     merge_vitals(table, late, batch="late")
     return finish_vitals(table.read())
+
+
+@job
+def matrix_late_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the feature matrix of the rows charted on time, merge the late rows of five tables, and return it."""
+    tables = SourceFolder(spark, source)
+    on_time, late = dict(tables), {}
+    for name, time in CHARTED.items():
+        on_time[name], late[name] = split_by_lateness(tables[name], time)
+    table = matrix_table(spark, target_folder(spark, target))
+    table.replace(build_matrix(included_anchors(on_time), on_time))
+    merge_matrix(table, late, tables, batch="late")
+    return table.read()

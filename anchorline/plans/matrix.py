@@ -17,11 +17,10 @@ from anchorline.operators.assembly import assemble_features, derive_ratios, fill
 from anchorline.operators.events import anchor_window
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, failed_within, outcomes_after
-from anchorline.plans.study import ANCHOR, IDS, Study
+from anchorline.plans.study import ANCHOR_SCHEMA, IDS, Study
 from anchorline.sources.schemas import COMORBIDITIES, ORGAN_SCORES, TIME, typed
-from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.sources.tables import Tables, conform
+from anchorline.sources.tables import SourceFolder, Tables, conform
 
 Block = Callable[[Anchors, Tables], DataFrame]
 
@@ -47,6 +46,7 @@ FEATURE_SCHEMA = (
     | typed("double", "vent_duration")
 )
 MATRIX_SCHEMA = KEY_SCHEMA | FEATURE_SCHEMA | OUTCOME_SCHEMA
+CASE_SCHEMA = ANCHOR_SCHEMA | FEATURE_SCHEMA | {"failed": "int"}
 NUMERIC_FEATURES = [name for name in FEATURE_SCHEMA if name not in baseline.CATEGORIES]
 
 
@@ -86,7 +86,7 @@ def build_matrix(
 
 def matrix_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored feature matrix."""
-    return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA)
+    return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA, key=["hadm_id"])
 
 
 @job
@@ -95,10 +95,15 @@ def feature_matrix(spark: SparkSession, source: str, target: str | None = None)
     return matrix_table(spark, target_folder(spark, target)).replace(build_matrix(*open_study(spark, source)))
 
 
-def study_cases(spark: SparkSession, source: str) -> DataFrame:
+def study_cases(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Exactly one row per included extubation, with its 106 features and whether it ``failed`` within 48 hours.
 
-    The result is a written table, since statistics and models read it several times.
+    The result is a written table, since statistics and models read it several times. Under a ``target`` it is kept,
+    and later jobs reuse it for as long as the source files stay the same.
     """
-    matrix = build_matrix(*open_study(spark, source), one_row_each=True)
-    return materialize(matrix.selectExpr(*ANCHOR, *FEATURE_SCHEMA, f"{failed_within()} AS failed"), "cases")
+    table = StoredTable(spark, f"{target_folder(spark, target)}/study_cases", CASE_SCHEMA)
+    tag = SourceFolder(spark, source).fingerprint() if target else "scratch"
+    if not table.has_applied(tag):
+        matrix = build_matrix(*open_study(spark, source), one_row_each=True)
+        table.replace(matrix.selectExpr("*", f"{failed_within()} AS failed"), tag)
+    return table.read()

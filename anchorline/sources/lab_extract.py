@@ -1,11 +1,10 @@
 """Landing a CSV extract of the laboratory results as typed tables, one per panel."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.functions.aggregates import as_columns, count, distinct_count, highest, lowest, restricted, total
 from anchorline.functions.values import literal
+from anchorline.sources.formats import read_options
 from anchorline.sources.schemas import SOURCES, Schema, ddl, typed
 from anchorline.sources.stored import StoredTable, target_folder
 
@@ -14,22 +13,9 @@ _LOADED, _REJECTED = "status = 'loaded'", "status = 'rejected'"
 
 
 def read_extract(spark: SparkSession, location: str, schema: Schema, line_end: str = "\n") -> DataFrame:
-    """Parse CSV files with headers and doubled quotes. A record that doesn't fit keeps its text in ``raw_record``.
-
-    Text survives exactly. An empty field is null, and a quoted empty field is the empty string. A quoted field may
-    hold line breaks, so a file is read by one task, and a large extract should come as many files.
-    """
-    return spark.read.schema(ddl({**schema, "raw_record": "string"})).csv(
-        location,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep=line_end,
-        escape='"',
-        # Spark reads every field equal to this as null. By default that is the empty string, even in quotes.
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="raw_record",
-    )
+    """Parse CSV files with a declared schema. A record that doesn't fit it keeps its text in ``raw_record``."""
+    reader = spark.read.schema(ddl({**schema, "raw_record": "string"})).options(**read_options("csv"))
+    return reader.csv(location, lineSep=line_end, columnNameOfCorruptRecord="raw_record")
 
 
 def _panel_folder(panel: str) -> str:

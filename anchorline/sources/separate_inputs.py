@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.functions.values import literal, named
 from anchorline.operators.events import stack
+from anchorline.sources.formats import read_options
 from anchorline.sources.schemas import COMORBIDITIES, PANEL_MEASURES, SOURCES
 from anchorline.sources.tables import SourceError, SourceFolder, Tables, conform
 
@@ -104,8 +105,8 @@ def combine_inputs(inputs: Tables) -> dict[str, DataFrame]:
 
 
 def import_separate_inputs(spark: SparkSession, inputs: str, source: str, file_format: str = "parquet") -> None:
-    """Write a new source folder from the files ``<input>.<format>``. CSV files need headers."""
-    reader = spark.read.format(file_format).options(header=True, escape='"')
+    """Write a new source folder from the files ``<input>.<format>``."""
+    reader = spark.read.format(file_format).options(**read_options(file_format))
     separate = {name: reader.load(f"{inputs}/{name}.{file_format}") for name in ROW_INPUTS | COLUMN_INPUTS}
     for name, rows in combine_inputs(separate).items():
         rows.write.parquet(SourceFolder(spark, source).location(name))

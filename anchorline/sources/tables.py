@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.concurrency import in_parallel
+from anchorline.sources.formats import read_options
 from anchorline.sources.schemas import SOURCES, Schema, ddl
 
 Tables = Mapping[str, DataFrame]
@@ -31,7 +32,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
 
 def scan_table(spark: SparkSession, location: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
     """Read the declared columns of the files at ``location``, without a pass to infer their types."""
-    return spark.read.schema(ddl(schema)).format(file_format).load(location)
+    return spark.read.schema(ddl(schema)).load(location, file_format, **read_options(file_format))
 
 
 def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows and with their SQL specifications."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -42,11 +43,11 @@ def _same(actual, expected, tolerance):
 def assert_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order, with doubles equal up to rounding."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_sort_key)
-        for rows in (actual, expected)
+        Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows)) for rows in (actual, expected)
     )
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for got, wanted in zip(actual, expected):
+    assert actual.total() == expected.total(), f"{actual.total()} rows, expected {expected.total()}"
+    inexact = (sorted(rows.elements(), key=_sort_key) for rows in (actual - expected, expected - actual))
+    for got, wanted in zip(*inexact):
         pairs = enumerate(zip(got, wanted, strict=True))
         differing = [(place, *pair) for place, pair in pairs if not _same(*pair, tolerance)]
         assert not differing, f"(column, actual, expected) {differing} in row {got}"
@@ -59,5 +60,5 @@ def assert_matches_sql(result, folder, sql):
     assert_rows(result, rows)
 
 
-def assert_meets_specification(spark, job, folder):
-    assert_matches_sql(job(spark, str(folder)), folder, specification(job.__name__))
+def assert_meets_specification(spark, job, folder, **options):
+    assert_matches_sql(job(spark, folder, **options), folder, specification(job.__name__))

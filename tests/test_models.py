@@ -8,7 +8,7 @@ from anchorline.catalog import all_jobs
 from anchorline.concurrency import in_parallel
 from anchorline.models.bedside import INPUTS
 from anchorline.models.risk import failure_risk_model, validation_table
-from anchorline.plans.matrix import FEATURE_SCHEMA
+from anchorline.plans.matrix import FEATURE_SCHEMA, study_cases
 from anchorline.plans.study import IDS
 from anchorline.sources.schemas import SOURCES, measures_of
 from anchorline.specs import has_specification, specification
@@ -19,9 +19,12 @@ UNSTATED = {name: job for name, job in all_jobs().items() if not has_specificati
 X = list(INPUTS)
 
 
-def run_all(spark, source):
+def run_all(spark, source, target):
+    study_cases(spark, source, str(target))
+
     def run(job):
-        result = job(spark, source)
+        reads_cases = job.__module__ in ("anchorline.models.risk", "anchorline.models.selection")
+        result = job(spark, source, str(target)) if reads_cases else job(spark, source)
         frame = pd.DataFrame(result.collect(), columns=result.columns)
         return frame.set_index(IDS).sort_index() if "stay_id" in frame else frame
 
@@ -34,8 +37,8 @@ def query(source, sql):
 
 
 @pytest.fixture(scope="module")
-def results(spark, large_sample):
-    return run_all(spark, large_sample)
+def results(spark, large_sample, tmp_path_factory):
+    return run_all(spark, large_sample, tmp_path_factory.mktemp("models"))
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +48,7 @@ def cases(large_sample):
         "anchor_failures": ["failed"],
         "follow_up": ["duration", "event"],
         "respiratory_indices": ["rox_index"],
+        "demographics": ["admission_type"],
     }
     frames = [query(large_sample, specification(name)).set_index(IDS)[columns] for name, columns in parts.items()]
     return pd.concat(frames, axis=1).sort_index()
@@ -118,6 +122,16 @@ def test_calibration_summarises_the_held_out_risks(results):
     pd.testing.assert_frame_equal(deciles, expected, atol=1e-7, rtol=0)
 
 
+def test_subgroups_summarise_the_held_out_risks(results, cases):
+    held_out = results["failure_risk_model"].join(cases.admission_type.fillna("(missing)")).query("held_out == 1")
+    reported = results["risk_by_subgroup"].query("dimension == 'admission_type'").set_index("category")
+    assert set(reported.index) == set(held_out.admission_type)
+    for category, rows in held_out.groupby("admission_type"):
+        area = brute_force.roc_area(rows.risk, rows.failed)
+        expected = [len(rows), rows.risk.mean(), rows.failed.mean(), np.nan if area is None else area]
+        assert reported.loc[category, "case_count":].tolist() == pytest.approx(expected, nan_ok=True)
+
+
 def test_contributions_add_up_to_each_risk(results):
     explained = results["risk_explanations"]
     assert set(explained.feature) == set(FEATURE_SCHEMA)
@@ -181,8 +195,8 @@ def test_estimated_patient_counts_are_within_five_percent(results, large_sample)
     assert ((both.patient_estimate - both.patients).abs() <= np.maximum(0.05 * both.patients, 2)).all()
 
 
-def test_empty_sources_give_no_cases_and_no_effects(spark, empty):
-    results = run_all(spark, empty)
+def test_empty_sources_give_no_cases_and_no_effects(spark, empty, tmp_path):
+    results = run_all(spark, empty, tmp_path)
     assert results.pop("reintubation_hazard_model").coefficient.tolist() == [0] * 8
     assert results.pop("discrimination_bootstrap").case_count.tolist() == [0] * 3
     results.pop("compact_model_features")

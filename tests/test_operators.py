@@ -111,6 +111,14 @@ def test_only_the_anchors_of_busy_keys_are_set_apart(anchor_rows):
     assert not split_anchors(anchor_rows, "t", ["k"], key_fanout=100).crowds
 
 
+def test_too_many_crowded_keys_are_not_broadcast(anchor_rows, events, monkeypatch):
+    monkeypatch.setattr("anchorline.operators.anchors.BROADCAST_KEYS", 1)
+    split = split_anchors(anchor_rows, "t", ["k"], key_fanout=2)
+    assert split.crowd(["k"]).values is None
+    summary = summarize(split, events, ["k"], "seen", {history(): {"n": agg.count()}})
+    assert_rows(summary, [(k, t, len(matches(history(), k, t))) for k, t in ANCHORS])
+
+
 @pytest.mark.parametrize("span", [lookback(4 * HOUR), followup(2 * DAY), Span(-HOUR, HOUR), history(), followup()])
 def test_window_join(anchor_rows, events, span):
     expected = [(k, t, *event[1:]) for k, t in ANCHORS for event in matches(span, k, t)]

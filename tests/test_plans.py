@@ -9,7 +9,10 @@ import pytest
 from anchorline.analyses.sensitivity import hourly_readiness_features
 from anchorline.analyses.ventilation import ventilation_courses
 from anchorline.features.fluids import renal_replacement
-from anchorline.operators.anchors import dense_anchors
+from anchorline.functions.aggregates import count
+from anchorline.operators.anchors import Anchors, dense_anchors
+from anchorline.operators.spans import followup
+from anchorline.operators.summaries import summarize
 from anchorline.plans.airway import decode_airway, planned_extubations
 from anchorline.plans.cohort import cohort, included_extubations, open_study
 from anchorline.plans.matrix import build_matrix
@@ -65,6 +68,20 @@ def test_later_extubations_are_dropped_before_the_shuffle_by_admission(spark, sa
     assert "itemid" in re.search("PushedFilters: .*", *scans(plan, "procedureevents")).group()
 
 
+def test_adaptive_execution_can_split_the_events_of_a_hot_key(spark):
+    settings = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "advisoryPartitionSizeInBytes": "10k"}
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in (settings | {"forceOptimizeSkewedJoin": False}).items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    time = "TIMESTAMP_NTZ'2024-01-01' + id * INTERVAL 1 SECOND"
+    anchors = Anchors(session.range(50).selectExpr("id AS k", f"{time} AS t"), "t")
+    events = session.range(100_000).selectExpr("IF(id < 500, id, 0) AS k", f"{time} AS seen")
+    summary = summarize(anchors, events, ["k"], "seen", {followup(): {"n": count()}})
+    summary.collect()
+    assert "skew=true" in plan_of(summary)
+
+
 def test_a_block_reads_only_its_columns_and_joins_on_key_and_tile(spark, sample):
     plan = plan_of(coma_score(spark, sample))
     assert "ReadSchema: struct<subject_id:bigint,charttime:timestamp_ntz,gcs:double>" in scans(plan, "vital_signs")[0]

@@ -4,7 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from anchorline.models.risk import failure_risk_model
 from anchorline.plans import rebuild
+from anchorline.plans.matrix import study_cases
 from anchorline.plans.rebuild import study_rebuild, study_tables
 from anchorline.plans.study import Study
 from anchorline.sources.schemas import SOURCES
@@ -61,6 +63,14 @@ def test_other_parameters_or_force_rebuild_a_finished_stage(spark, tmp_path, mon
     assert len(cohorts) == 3
 
 
+def test_stored_cases_are_reused_until_the_sources_change(spark, tmp_path):
+    source, target = write_tables(tmp_path / "source", extubation(1)), str(tmp_path / "target")
+    assert study_cases(spark, source, target).inputFiles() == study_cases(spark, source, target).inputFiles()
+    write_tables(source, extubation(2), part=1)
+    # Nobody failed, which leaves the model one class to learn from.
+    assert [row.risk for row in failure_risk_model(spark, source, target).collect()] == [0, 0]
+
+
 def test_bad_sources_are_refused_before_anything_is_written(spark, tmp_path):
     tables = {name: arrow_table(name, []) for name in SOURCES if name != "sofa"}
     tables["patients"] = tables["patients"].drop_columns("gender")

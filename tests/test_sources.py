@@ -7,13 +7,16 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from anchorline.concurrency import in_parallel
 from anchorline.plans.cohort import included_anchors
 from anchorline.plans.matrix import build_matrix
 from anchorline.sources import separate_inputs
+from anchorline.sources.formats import write_options
 from anchorline.sources.lab_extract import LAB_SCHEMA, load_lab_extract, loaded_panel, quarantined
 from anchorline.sources.tables import SourceError, SourceFolder, catalog_tables
 from anchorline.specs import specification
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.made_up import write_tables
 
 # Comments made up for the test, each with something that CSV tends to lose.
 COMMENTS = [None, "", " ", " padded ", '"', '""', 'say "no", twice', "back\\slash\\", '\\"']
@@ -77,6 +80,21 @@ def test_the_37_separate_inputs_give_the_same_matrix(spark, sample):
     assert_matches_sql(build_matrix(included_anchors(tables), tables), sample, specification("feature_matrix"))
 
 
+def test_inputs_imported_from_csv_keep_their_text_and_times(spark, tmp_path):
+    orders = [{"subject_id": 1, "drug": "antibiotic", "antibiotic": name, "starttime": TIME} for name in COMMENTS]
+    tables = SourceFolder(spark, write_tables(tmp_path / "original", {"medications": orders}))
+    inputs = split_into_inputs(tables)
+
+    def export(name):
+        inputs[name].write.save(f"{tmp_path}/{name}.csv", "csv", **write_options("csv"))
+
+    in_parallel(spark, export, inputs)
+    separate_inputs.import_separate_inputs(spark, str(tmp_path), f"{tmp_path}/imported", "csv")
+    imported = SourceFolder(spark, f"{tmp_path}/imported")
+    imported.check()
+    assert_rows(imported["medications"], tables["medications"])
+
+
 def test_incomplete_inputs_are_refused(spark, sample):
     inputs = split_into_inputs(SourceFolder(spark, sample))
     inputs["chemistry"] = inputs["chemistry"].drop("bun")

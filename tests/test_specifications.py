@@ -14,17 +14,24 @@ STATED = {name: job for name, job in all_jobs().items() if has_specification(nam
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, started together: on small tables a job mostly waits for its plans."""
+def comparisons(request, spark, tmp_path_factory):
+    """The selected comparisons, started together: on small tables a job mostly waits for its plans.
+
+    The feature statistics of a folder take turns on one target, so that they share its table of cases.
+    """
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_meets_its_sql"]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            assert_meets_specification, spark, STATED[case["name"]], request.getfixturevalue(case["folder"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    together, in_turn = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    targets = tmp_path_factory.mktemp("targets")
+
+    def start(name, folder):
+        comparison = (assert_meets_specification, spark, STATED[name], request.getfixturevalue(folder))
+        if STATED[name].__module__ == "anchorline.analyses.features":
+            return in_turn.submit(*comparison, target=str(targets / folder))
+        return together.submit(*comparison)
+
+    yield {(case["name"], case["folder"]): start(**case) for case in selected}
+    for pool in (together, in_turn):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
