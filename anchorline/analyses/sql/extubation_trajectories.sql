@@ -3,7 +3,8 @@
 WITH hourly AS (
     SELECT subject_id, hadm_id, stay_id, failed, floor(epoch_us(charttime - t) / 36e8)::INT AS hour_offset, measure,
         avg(value) AS own_mean
-    FROM anchor_failures JOIN (FROM vital_signs UNPIVOT (value FOR measure IN (heart_rate, resp_rate, spo2))) USING (subject_id)
+    FROM anchor_failures JOIN (FROM vital_signs UNPIVOT (value FOR measure IN (heart_rate, resp_rate, spo2)))
+        USING (subject_id)
     WHERE charttime >= t - INTERVAL 24 HOUR AND charttime < t + INTERVAL 48 HOUR
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@
 -- uses: numeric_features, case_values
 WITH ranked AS (
     SELECT feature, failed,
-        rank() OVER (PARTITION BY feature ORDER BY score) + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS mid_rank
+        rank() OVER (PARTITION BY feature ORDER BY score) + (count(*) OVER (PARTITION BY feature, score) - 1) / 2
+            AS mid_rank
     FROM (SELECT *, round(value, 6) AS score FROM case_values WHERE value IS NOT NULL)
 )
 SELECT feature, count(*) FILTER (failed = 1) AS failed_count, count(*) FILTER (failed = 0) AS other_count,

@@ -12,6 +12,7 @@ WITH candidates AS (
     FROM (SELECT *, unnest(range(1, 29))::INT AS day_num FROM anchor_outcomes NATURAL LEFT JOIN firsts)
 )
 SELECT day_num, outcome, count(t) AS anchor_count, count(t) / nullif((SELECT count(*) FROM anchor_outcomes), 0) AS share
-FROM (SELECT range::INT AS day_num, unnest(['death', 'reintubation', 'niv', 'discharge', 'none']) AS outcome FROM range(1, 29))
+FROM (SELECT range::INT AS day_num, unnest(['death', 'reintubation', 'niv', 'discharge', 'none']) AS outcome
+    FROM range(1, 29))
 LEFT JOIN states USING (day_num, outcome)
 GROUP BY day_num, outcome

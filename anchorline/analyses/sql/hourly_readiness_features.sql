@@ -1,7 +1,8 @@
 -- Every ventilated clock hour looks back at the raw readings.
 WITH hours AS (
     SELECT DISTINCT stay_id, anchor_time, subject_id FROM (
-        SELECT stay_id, unnest(generate_series(date_trunc('hour', starttime) + INTERVAL 1 HOUR, endtime, INTERVAL 1 HOUR)) AS anchor_time
+        SELECT stay_id, unnest(generate_series(date_trunc('hour', starttime) + INTERVAL 1 HOUR, endtime,
+            INTERVAL 1 HOUR)) AS anchor_time
         FROM ventilation_durations WHERE ventilation_status = 'InvasiveVent'
     ) LEFT JOIN icustays USING (stay_id)
 )
@@ -11,7 +12,8 @@ FROM hours h, LATERAL (
     FROM vital_signs v
     WHERE v.subject_id = h.subject_id AND charttime >= anchor_time - INTERVAL 4 HOUR AND charttime < anchor_time
 ), LATERAL (
-    SELECT avg(peep) AS peep, avg(tidal_volume_observed) FILTER (tidal_volume_observed BETWEEN 100 AND 1000) AS tidal_volume
+    SELECT avg(peep) AS peep, avg(tidal_volume_observed) FILTER (tidal_volume_observed BETWEEN 100 AND 1000)
+        AS tidal_volume
     FROM ventilator_setting v
     WHERE v.subject_id = h.subject_id AND charttime >= anchor_time - INTERVAL 4 HOUR AND charttime < anchor_time
 ), LATERAL (

@@ -10,5 +10,6 @@ WITH readings AS (
 SELECT w.* EXCLUDE (t), count(value) AS readings, avg(value) AS mean_value, min(value) AS min_value,
     max(value) AS max_value, stddev_samp(value) AS sd_value
 FROM wanted w LEFT JOIN readings r
-    ON r.subject_id = w.subject_id AND r.measure = w.measure AND charttime >= t - to_hours(lookback_hours) AND charttime < t
+    ON r.subject_id = w.subject_id AND r.measure = w.measure AND charttime >= t - to_hours(lookback_hours)
+        AND charttime < t
 GROUP BY ALL

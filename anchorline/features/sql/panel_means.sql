@@ -5,8 +5,10 @@ WITH usable AS (
     WHERE panel <> 'bg' OR specimen_pred IN ('ART.', 'ART')
 ), matched AS (
     SELECT a.* EXCLUDE (t), r.* EXCLUDE (subject_id, charttime, storetime, panel, specimen_pred, comments)
-    FROM (SELECT *, unnest(['chemistry', 'coagulation', 'complete_blood_count', 'enzyme', 'lab_other', 'bg']) AS panel FROM anchors) a
-    LEFT JOIN usable r ON r.subject_id = a.subject_id AND r.panel = a.panel AND charttime >= t - INTERVAL 4 HOUR AND charttime < t
+    FROM (SELECT *, unnest(['chemistry', 'coagulation', 'complete_blood_count', 'enzyme', 'lab_other', 'bg']) AS panel
+        FROM anchors) a
+    LEFT JOIN usable r ON r.subject_id = a.subject_id AND r.panel = a.panel AND charttime >= t - INTERVAL 4 HOUR
+        AND charttime < t
 )
 SELECT subject_id, hadm_id, stay_id, panel, avg(COLUMNS(* EXCLUDE (subject_id, hadm_id, stay_id, panel)))
 FROM matched GROUP BY subject_id, hadm_id, stay_id, panel

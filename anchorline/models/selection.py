@@ -133,7 +133,7 @@ def compact_model_features(
     ranked, models, weights = list(FEATURE_SCHEMA), {}, {}
     for size in sorted(feature_counts, reverse=True):
         kept = ranked[:size]
-        models[size] = fit_risk_model(training, [term for term in terms if term.feature in kept], tolerance=1e-6)
+        models[size] = fit_risk_model(training, [term for term in terms if term.feature in kept])
         weights[size] = feature_weights(models[size], kept)
         ranked = list(weights[size])
 

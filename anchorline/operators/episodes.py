@@ -18,7 +18,7 @@ from anchorline.operators.valid_time import valid_at_join
 
 
 def total_micros(start: str, end: str) -> Aggregate:
-    """The summed, signed length of episodes in microseconds, as a decimal that neither rounds nor overflows."""
+    """The summed, signed length of episodes in microseconds, as a decimal so that it stays exact."""
     return total(f"CAST({micros_between(start, end)} AS DECIMAL(28, 0))")
 
 

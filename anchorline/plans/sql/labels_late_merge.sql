@@ -18,7 +18,8 @@ WITH old_anchors AS (
 SELECT subject_id, hadm_id, stay_id, CASE
     WHEN old_t IS NULL THEN 'inserted'
     WHEN t IS NULL THEN 'deleted'
-    WHEN old_t <> t OR old_reintubation IS DISTINCT FROM reintubate_time OR old_niv IS DISTINCT FROM niv_time THEN 'updated'
+    WHEN old_t <> t OR old_reintubation IS DISTINCT FROM reintubate_time OR old_niv IS DISTINCT
+    FROM niv_time THEN 'updated'
     ELSE 'unchanged'
 END AS change, t AS extubate_time, anchor_outcomes.* EXCLUDE (subject_id, hadm_id, stay_id, t)
 FROM anchor_outcomes FULL JOIN old_labels USING (subject_id, hadm_id, stay_id)

@@ -8,7 +8,8 @@ WITH stored AS (
 )
 SELECT stage, table_name, column_count, count(hadm_id) AS row_count, count(DISTINCT hadm_id) AS admission_count,
     count(DISTINCT stay_id) AS stay_count
-FROM (VALUES (1, 'airway_events', 5), (2, 'extubation_cohort', 9), (3, 'outcome_labels', 11), (4, 'feature_matrix', 121))
+FROM (VALUES (1, 'airway_events', 5), (2, 'extubation_cohort', 9), (3, 'outcome_labels', 11),
+    (4, 'feature_matrix', 121))
     AS stages(stage, table_name, column_count)
 LEFT JOIN stored USING (stage)
 GROUP BY ALL

@@ -14,5 +14,6 @@ WITH charted AS (
 SELECT subject_id, hadm_id, stay_id, w.table_name, count(charttime) AS window_rows,
     count(*) FILTER (storetime < t) AS known_rows, count(*) FILTER (storetime >= t) AS late_rows,
     count(charttime) - count(storetime) AS undated_rows, max(storetime) AS complete_time
-FROM windows w LEFT JOIN charted c ON c.table_name = w.table_name AND c.id = w.id AND charttime >= opening AND charttime < t
+FROM windows w LEFT JOIN charted c ON c.table_name = w.table_name AND c.id = w.id AND charttime >= opening
+    AND charttime < t
 GROUP BY ALL

@@ -16,13 +16,16 @@ WITH judged AS (
     FROM (SELECT *, count(*) AS copies FROM ventilator_setting GROUP BY ALL) UNION ALL BY NAME
     SELECT 'stay_events' AS table_name, copies, stay_id, charttime IS NULL AS untimed
     FROM (SELECT *, count(*) AS copies FROM stay_events GROUP BY ALL) UNION ALL BY NAME
-    SELECT 'medications' AS table_name, copies, subject_id, stay_id, starttime IS NULL AS untimed, endtime < starttime AS reversed
+    SELECT 'medications' AS table_name, copies, subject_id, stay_id, starttime IS NULL AS untimed,
+        endtime < starttime AS reversed
     FROM (SELECT *, count(*) AS copies FROM medications GROUP BY ALL) UNION ALL BY NAME
-    SELECT 'ventilation_durations' AS table_name, copies, stay_id, starttime IS NULL AS untimed, endtime < starttime AS reversed
+    SELECT 'ventilation_durations' AS table_name, copies, stay_id, starttime IS NULL AS untimed,
+        endtime < starttime AS reversed
     FROM (SELECT *, count(*) AS copies FROM ventilation_durations GROUP BY ALL) UNION ALL BY NAME
     SELECT 'sofa' AS table_name, copies, stay_id, starttime IS NULL AS untimed, endtime < starttime AS reversed
     FROM (SELECT *, count(*) AS copies FROM sofa GROUP BY ALL) UNION ALL BY NAME
-    SELECT 'weight_durations' AS table_name, copies, stay_id, starttime IS NULL AS untimed, endtime < starttime AS reversed
+    SELECT 'weight_durations' AS table_name, copies, stay_id, starttime IS NULL AS untimed,
+        endtime < starttime AS reversed
     FROM (SELECT *, count(*) AS copies FROM weight_durations GROUP BY ALL) UNION ALL BY NAME
     SELECT unnest([
         'patients', 'admissions', 'icustays', 'procedureevents', 'vital_signs', 'lab_results', 'ventilator_setting',

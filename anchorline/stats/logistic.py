@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from anchorline.functions.values import flag, literal, sum_of
 from anchorline.operators.events import long_form
 from anchorline.sources.schemas import typed
+from anchorline.sources.scratch import checkpoint
 from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import small_table
 
@@ -82,7 +83,8 @@ class LogisticModel:
         estimator = LogisticRegression(
             labelCol=label, family="binomial", regParam=ridge, standardization=False, maxIter=500, tol=tolerance
         )
-        fitted = estimator.fit(with_inputs(rows, terms, [label]))
+        # Without the checkpoint, every iteration would ship the plan of all the terms to its tasks again.
+        fitted = estimator.fit(checkpoint(with_inputs(rows, terms, [label])))
         return cls(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @property
