@@ -5,8 +5,8 @@ WITH grouped AS (
     UNPIVOT INCLUDE NULLS (label FOR dimension IN ("all", gender, anchor_year_group, admission_type, ethnicity))
 ), judged AS (
     SELECT *, reintubate_time BETWEEN t AND t + to_days(horizon_days) AS reintubated,
-        niv_time BETWEEN t AND t + to_days(horizon_days) AS supported, deathtime BETWEEN t
-            AND t + to_days(horizon_days) AS died
+        niv_time BETWEEN t AND t + to_days(horizon_days) AS supported,
+        deathtime BETWEEN t AND t + to_days(horizon_days) AS died
     FROM (SELECT *, unnest([2, 7, 28]) AS horizon_days FROM grouped)
 )
 SELECT dimension, ifnull(label, '(missing)') AS category, horizon_days, count(*) AS case_count,

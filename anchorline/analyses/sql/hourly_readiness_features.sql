@@ -1,8 +1,9 @@
 -- Every ventilated clock hour looks back at the raw readings.
 WITH hours AS (
     SELECT DISTINCT stay_id, anchor_time, subject_id FROM (
-        SELECT stay_id, unnest(generate_series(date_trunc('hour', starttime) + INTERVAL 1 HOUR, endtime,
-            INTERVAL 1 HOUR)) AS anchor_time
+        SELECT stay_id, unnest(
+            generate_series(date_trunc('hour', starttime) + INTERVAL 1 HOUR, endtime, INTERVAL 1 HOUR)
+        ) AS anchor_time
         FROM ventilation_durations WHERE ventilation_status = 'InvasiveVent'
     ) LEFT JOIN icustays USING (stay_id)
 )

@@ -6,8 +6,9 @@ WITH stays AS (
 ), pieces AS (
     SELECT s.* EXCLUDE (counted), least(endtime, t + INTERVAL 28 DAY) AS piece_end,
         greatest(starttime, t, max(endtime) OVER (
-        PARTITION BY subject_id, hadm_id, s.stay_id ORDER BY starttime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )) AS piece_start
+            PARTITION BY subject_id, hadm_id, s.stay_id
+            ORDER BY starttime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )) AS piece_start
     FROM stays s JOIN ventilation_durations v ON v.stay_id = counted
     WHERE ventilation_status = 'InvasiveVent' AND starttime < endtime
 ), covered AS (

@@ -2,9 +2,9 @@
 -- uses: feature_matrix, anchor_failures
 WITH numeric_features AS (
     SELECT * EXCLUDE (
-        starttime, endtime, extubate_time, gender, anchor_year_group, admission_type, ethnicity, deathtime,
-        time_to_death, dischtime, time_to_disch, reintubate_time, time_to_reintubation, niv_time, niv_duration,
-            time_to_niv
+        starttime, endtime, extubate_time, gender, anchor_year_group, admission_type, ethnicity,
+        deathtime, time_to_death, dischtime, time_to_disch, reintubate_time, time_to_reintubation,
+        niv_time, niv_duration, time_to_niv
     ) FROM feature_matrix
 ), cases AS (
     SELECT subject_id, hadm_id, stay_id, max(COLUMNS(* EXCLUDE (subject_id, hadm_id, stay_id)))::DOUBLE
