@@ -119,8 +119,10 @@ def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
 def _visits(anchors: DataFrame, time: str, filed: DataFrame) -> DataFrame:
     """Repeat each anchor for the cell it lies in on each level in use, of which there are at most 64."""
     levels = ", ".join(str(level) for (level,) in filed.select("_level").distinct().collect())
+    # A fixed number of partitions, or Spark would size them by the anchors and not by their many visits.
+    partitions = anchors.sparkSession.sparkContext.defaultParallelism
     return (
-        anchors.repartition(*anchors.columns)
+        anchors.repartition(partitions, *anchors.columns)
         .selectExpr("*", f"{instant(time)} AS _instant")
         .selectExpr("*", f"explode(CAST(array({levels}) AS ARRAY<INT>)) AS _level")
         .selectExpr("*", "shiftright(_instant, _level) AS _cell")
