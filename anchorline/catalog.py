@@ -6,10 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import anchorline
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = ("analyses", "features", "models", "plans", "quality", "recipes", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,7 +20,9 @@ def job[J: Job](function: J) -> J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(anchorline.__path__, "anchorline."):
-        importlib.import_module(module.name)
+    """Every job of the study, by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"anchorline.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda item: item[1].__module__))
