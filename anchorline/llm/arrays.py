@@ -51,6 +51,12 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, the eight bytes from there on as an integer, with zeros past the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and the offsets of its rows in them."""
     texts = texts.cast(pa.large_binary())

@@ -7,8 +7,27 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from anchorline.sources.scratch import materialize
+
 SALTS = 1024
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, and have Spark release the shuffle files of that write as soon as it ends.
+
+    They would otherwise stay until the next garbage collection, and a chain of steps would need disk for all of them.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, purpose)
+    finally:
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP, before)
+
 
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, one for each.
@@ -38,6 +57,11 @@ def texts_by_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return one_per_id(rows.select(F.col(id_column).cast("long"), clean_text().alias("text")), id_column)
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes of the SHA-256 of a text, which stand for it wherever only equality matters."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def bucket_of(count: Column | int, *columns: Column | str) -> Column:
     """A number below ``count`` that depends only on ``columns``, and so is the same in a repeated task."""
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")

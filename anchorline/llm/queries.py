@@ -10,14 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.llm.decontamination import benchmark_matches
+from anchorline.llm.line_dedup import remove_duplicate_lines
+from anchorline.llm.near_dedup import near_duplicate_classes
+from anchorline.llm.neighbours import build_index
 from anchorline.llm.packing import cut_pieces, pack
+from anchorline.llm.substring_dedup import remove_repeated_words
+from anchorline.llm.suffix_array_dedup import remove_repeated_bytes
 from anchorline.llm.token_store import write_token_store
 from anchorline.llm.tokenizing import ID_TYPE, tokenizer_file
+from anchorline.llm.toxicity import ClassifierChain, classify, fit_chain
 from anchorline.llm.warc import read_payloads, resolve_revisits, write_archives
 from anchorline.sources.scratch import scratch_path
 
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 2
+CATEGORIES = ("quality", "toxic")
+TOXIC_FROM = 0.5
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -50,3 +59,57 @@ def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sums = [zlib.crc32(ids.values.to_numpy().astype(ID_TYPE)) for ids in batch["ids"]]
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Remove the 50-word windows that an earlier document has, and report a checksum of the words that are kept."""
+    cleaned = remove_repeated_words(table(spark, source, "documents"))
+    words = F.trim(F.regexp_replace("text", r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Remove the 100-byte strings that occur earlier, and report a checksum of the bytes that are kept."""
+    cleaned = remove_repeated_bytes(table(spark, source, "documents"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without its lines that are at most one edit from an earlier line."""
+    cleaned = remove_duplicate_lines(table(spark, source, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "text")
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    embeddings = table(spark, source, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and the item that it aligns with best."""
+    documents = table(spark, source, "documents")
+    matches = benchmark_matches(documents, table(spark, source, "benchmark"))
+    closest = F.min_by(F.struct("item_id", "score", "similarity"), F.struct(-F.col("score"), "item_id"))
+    found = matches.groupBy("doc_id").agg(closest.alias("closest"))
+    every = documents.select("doc_id").dropna().distinct().join(found, "doc_id", "left")
+    return every.select("doc_id", F.col("closest").isNotNull().alias("contaminated"), "closest.*")
+
+
+def toxicity_chain(spark: SparkSession, source: str) -> ClassifierChain:
+    """The chain over the categories that the source's labels have."""
+    return fit_chain(table(spark, source, "documents"), table(spark, source, "labels"), CATEGORIES)
+
+
+def toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is enough to reject it."""
+    scored = classify(table(spark, source, "documents"), toxicity_chain(spark, source))
+    probability = F.col("probabilities.toxic")
+    return scored.select("doc_id", (probability >= TOXIC_FROM).alias("toxic"), probability.alias("toxic_probability"))
+
+
+def near_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one of them to keep."""
+    classes = near_duplicate_classes(table(spark, source, "documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))

@@ -6,15 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from anchorline.llm.arrays import mix, offsets_of, ranges, text_bytes
+from anchorline.llm.arrays import eight_bytes, mix, offsets_of, ranges, text_bytes
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Units(Protocol):
-    """Texts laid end to end. Text ``i`` has the units ``first[i]:first[i + 1]``."""
+    """Texts laid end to end in ``data``. Text ``i`` starts at byte ``offsets[i]`` and at unit ``first[i]``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     first: np.ndarray
 
     def grams(self, length: int, seed: int = 0) -> np.ndarray:
@@ -28,11 +29,12 @@ class Bytes:
     """Texts as their UTF-8 bytes."""
 
     def __init__(self, texts: pa.Array):
-        self.data, self.first = text_bytes(texts)
+        self.data, self.offsets = text_bytes(texts)
+        self.first = self.offsets
 
     def grams(self, length: int, seed: int = 0) -> np.ndarray:
         width = min(length, 8)
-        loads = _eight_bytes(self.data)[: max(len(self.data) - width + 1, 0)]
+        loads = eight_bytes(self.data)[: max(len(self.data) - width + 1, 0)]
         return _widen(mix(loads if width == 8 else loads & _LOW_BYTES[width], seed), width, length)
 
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,7 @@ class Words:
 
     def prefixes(self, length: int) -> np.ndarray:
         """The first ``length`` bytes of each word, at most eight, as an integer."""
-        return _eight_bytes(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.stops - self.starts, length)]
+        return eight_bytes(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.stops - self.starts, length)]
 
     def hashes(self) -> np.ndarray:
         """A hash of each whole word."""
@@ -88,7 +90,7 @@ class Terms(Words):
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes in each range of ``data``."""
-    loads, lengths = _eight_bytes(data), stops - starts
+    loads, lengths = eight_bytes(data), stops - starts
     hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     counts = (lengths[long] - 1) // 8
@@ -122,9 +124,3 @@ def _widen(hashes: np.ndarray, width: int, length: int) -> np.ndarray:
 
 def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return data - np.uint8(low) <= high - low
-
-
-def _eight_bytes(data: np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there on as an integer, with zeros past the end."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), "<u8", padded, strides=(1,))
