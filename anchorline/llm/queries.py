@@ -28,6 +28,40 @@ STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 2
 CATEGORIES = ("quality", "toxic")
 TOXIC_FROM = 0.5
 
+# DuckDB statements of two of the results, which the tests hold the jobs to.
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex, min(page_id) OVER (PARTITION BY payload) AS first
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31)]
+        FOR i IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = first, 'response', 'revisit') AS record_type, nullif(first, page_id) AS refers_to,
+    NULL::VARCHAR AS problem
+FROM payloads
+"""
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER next_words AS ahead FROM words
+    WINDOW next_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), repeats AS (
+    SELECT *, place + 50 <= n_words AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS repeated FROM windows
+), judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of a source folder."""
