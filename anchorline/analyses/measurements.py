@@ -6,7 +6,7 @@ from anchorline.catalog import job
 from anchorline.features.labs import ARTERIAL
 from anchorline.functions.aggregates import as_columns, count, highest, total
 from anchorline.functions.times import MINUTE, elapsed
-from anchorline.operators.anchors import dense_anchors
+from anchorline.operators.anchors import dense_anchors, fitting_slab
 from anchorline.operators.events import distinct_events, select_events
 from anchorline.operators.summaries import nearest_join
 from anchorline.operators.valid_time import attach_valid
@@ -25,7 +25,8 @@ def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
     readings = select_events(
         tables["vital_signs"], "spo2 IS NOT NULL", ["subject_id", "charttime AS reading_time", "spo2"]
     )
-    pairs = nearest_join(dense_anchors(samples, "charttime"), readings, ["subject_id"], "reading_time", ["spo2"])
+    anchors = dense_anchors(samples, "charttime", fitting_slab(samples, "charttime", ["subject_id"]))
+    pairs = nearest_join(anchors, readings, ["subject_id"], "reading_time", ["spo2"])
     gap = elapsed("charttime", "reading_time", MINUTE)
     return pairs.selectExpr("*", f"{gap} AS gap_minutes", "spo2 - so2 AS difference")
 

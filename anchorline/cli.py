@@ -9,13 +9,13 @@ from collections.abc import Iterator, Sequence
 
 from anchorline.catalog import all_jobs
 from anchorline.functions.times import DAY, HOUR
-from anchorline.plans.rebuild import study_rebuild
-from anchorline.plans.study import HORIZON, LOOKBACK, MIN_AGE, Study
+from anchorline.plans.stages import STAGES, StaleStageError, StoredStudy, study_rebuild
+from anchorline.plans.study import HORIZON, LOOKBACK, MIN_AGE, NONINVASIVE, Study
 from anchorline.session import cluster_session
 from anchorline.sources.formats import write_options
 from anchorline.sources.lab_extract import load_lab_extract
 from anchorline.sources.separate_inputs import import_separate_inputs
-from anchorline.sources.tables import SourceError
+from anchorline.sources.tables import SourceError, SourceFolder
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--lookback-hours", type=float, default=LOOKBACK / HOUR)
     rebuild.add_argument("--min-age", type=float, default=MIN_AGE)
     rebuild.add_argument("--horizon-days", type=float, default=HORIZON / DAY)
+    rebuild.add_argument("--support", nargs="+", default=[NONINVASIVE], help="statuses of non-invasive support")
+    rebuild.add_argument("--only", choices=STAGES, help="run just this stage, from the stored stages before it")
     rebuild.add_argument("--force", action="store_true", help="rebuild stages that are up to date too")
 
     load = commands.add_parser("load-labs", help="land a CSV extract of laboratory results")
@@ -63,8 +65,12 @@ def _execute(arguments: argparse.Namespace) -> None:
     elif arguments.command == "load-labs":
         load_lab_extract(spark, arguments.extract, arguments.target).show(truncate=False)
     elif arguments.command == "rebuild":
-        study = Study(arguments.lookback_hours * HOUR, arguments.min_age, arguments.horizon_days * DAY)
-        study_rebuild(spark, arguments.source, arguments.target, study, arguments.force).orderBy("stage").show()
+        lookback, horizon = arguments.lookback_hours * HOUR, arguments.horizon_days * DAY
+        study = Study(lookback, arguments.min_age, horizon, tuple(arguments.support))
+        if arguments.only:
+            StoredStudy(spark, SourceFolder(spark, arguments.source), arguments.target, study).run_stage(arguments.only)
+        else:
+            study_rebuild(spark, arguments.source, arguments.target, study, arguments.force).orderBy("stage").show()
     else:
         options = {"target": arguments.target} if arguments.target else {}
         result = all_jobs()[arguments.job](spark, arguments.source, **options)
@@ -88,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("anchorline").setLevel(logging.INFO)
     try:
         _execute(arguments)
-    except SourceError as error:
+    except (SourceError, StaleStageError) as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1
     return 0

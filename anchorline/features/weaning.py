@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
-from anchorline.functions.aggregates import outcome_counts
+from anchorline.functions.aggregates import outcome_counts, restricted
 from anchorline.functions.times import HOUR
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.episodes import episode_duration
+from anchorline.operators.spans import history
 from anchorline.operators.summaries import recency_flags
+from anchorline.operators.sweep import Windows
 from anchorline.plans.cohort import open_study
 from anchorline.sources.tables import Tables
 
 TRIAL_COUNTS = outcome_counts("success", passed="sbt_success_times", failed="sbt_failure_times")
 PASSED_WITHIN = {"sbt_24h": 24 * HOUR, "sbt_12h": 12 * HOUR, "sbt_4h": 4 * HOUR}
 
+_JUDGED_TRIAL = "kind = 'sbt' AND success IS NOT NULL"
+
 
 def invasive_episodes(tables: Tables) -> DataFrame:
     """The stay and bounds of each episode of invasive ventilation."""
@@ -23,13 +27,17 @@ def invasive_episodes(tables: Tables) -> DataFrame:
 
 def judged_trials(tables: Tables) -> DataFrame:
     """The spontaneous breathing trials whose result was charted."""
-    return tables["stay_events"].where("kind = 'sbt' AND success IS NOT NULL").select("stay_id", "charttime", "success")
+    return tables["stay_events"].where(_JUDGED_TRIAL).select("stay_id", "charttime", "success")
+
 
+def trials_before(anchors: Anchors, tables: Tables, others: Windows | None = None) -> DataFrame:
+    """The stay's passed and failed breathing trials before each anchor, and how recently one was passed.
 
-def trials_before(anchors: Anchors, tables: Tables) -> DataFrame:
-    """The stay's passed and failed breathing trials before each anchor, and how recently one was passed."""
-    trials = judged_trials(tables)
-    return recency_flags(anchors, trials, ["stay_id"], "charttime", "success", PASSED_WITHIN, TRIAL_COUNTS)
+    ``others`` are aggregates of any of the stay's events in bounded spans, which then need no scan of their own.
+    """
+    windows = {history(): restricted(TRIAL_COUNTS, _JUDGED_TRIAL), **(others or {})}
+    events = tables["stay_events"]
+    return recency_flags(anchors, events, ["stay_id"], "charttime", "success", PASSED_WITHIN, windows, _JUDGED_TRIAL)
 
 
 def ventilation_before(anchors: Anchors, tables: Tables) -> DataFrame:

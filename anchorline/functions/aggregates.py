@@ -120,19 +120,16 @@ def as_columns(aggregates: Aggregates) -> list[Column]:
 _PARTS = {
     "sum": ("sum", "{}"),
     "count": ("sum", "IF(({}) IS NULL, NULL, 1L)"),
-    "squares": ("sum", "pow({}, 2)"),
     "min": ("min", "{}"),
     "max": ("max", "{}"),
 }
-# Each aggregate function in terms of its parts. Comparing the extremes keeps the deviation of equal values at 0.
+# Each aggregate function in terms of its parts. A deviation has none: raw sums of squares would cancel.
 _FROM_PARTS = {
     "sum": "{sum}",
     "min": "{min}",
     "max": "{max}",
     "count": "coalesce({count}, 0)",
     "avg": "{sum} / {count}",
-    "stddev_samp": "IF({count} > 1, IF({min} = {max}, 0D,"
-    " sqrt(greatest({squares} - pow({sum}, 2) / {count}, 0D) / ({count} - 1))), NULL)",
 }
 
 

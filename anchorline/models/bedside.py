@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.catalog import job
-from anchorline.features.bedside import SHALLOW_BREATHING, VENTILATOR, VITALS, ventilator_before, vitals_before
+from anchorline.features.bedside import SHALLOW_BREATHING, VENTILATOR, VITALS
 from anchorline.features.weaning import ventilation_before
-from anchorline.functions.aggregates import pick
+from anchorline.functions.aggregates import Aggregates, pick
 from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import assemble_features, attach_attributes, derive_ratios
+from anchorline.operators.spans import lookback
+from anchorline.operators.summaries import summarize
+from anchorline.operators.valid_time import summarize_known
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import failed_within, outcomes_after, with_follow_up
-from anchorline.plans.study import IDS
+from anchorline.plans.study import IDS, LOOKBACK
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import Tables, small_table
@@ -23,11 +26,17 @@ from anchorline.stats.survival import cox_regression
 INPUTS = ("age", "sapsii", "gcs", "resp_rate", "spo2", "rsb", "peep", "vent_duration")
 
 
-def inputs_at(anchors: Anchors, tables: Tables) -> DataFrame:
-    """The eight inputs at each anchor, defined as in the feature matrix."""
+def inputs_at(anchors: Anchors, tables: Tables, live: bool = False) -> DataFrame:
+    """The eight inputs at each anchor as in the feature matrix, or if ``live`` from the readings recorded by then."""
+
+    def readings(name: str, measures: Aggregates) -> DataFrame:
+        if live:
+            return summarize_known(anchors, tables[name], ["subject_id"], "charttime", "storetime", LOOKBACK, measures)
+        return summarize(anchors, tables[name], ["subject_id"], "charttime", {lookback(LOOKBACK): measures})
+
     blocks = [
-        vitals_before(anchors, tables, pick(VITALS, "gcs", "resp_rate", "spo2")),
-        ventilator_before(anchors, tables, pick(VENTILATOR, "tidal_volume", "peep")),
+        readings("vital_signs", pick(VITALS, "gcs", "resp_rate", "spo2")),
+        readings("ventilator_setting", pick(VENTILATOR, "tidal_volume", "peep")),
         ventilation_before(anchors, tables),
     ]
     rows = derive_ratios(assemble_features(blocks, anchors.columns), SHALLOW_BREATHING)
@@ -35,27 +44,30 @@ def inputs_at(anchors: Anchors, tables: Tables) -> DataFrame:
     return attach_attributes(rows, tables["admissions"], "hadm_id", ["age"]).select(*anchors.columns, *INPUTS)
 
 
+def cases_at(anchors: Anchors, tables: Tables, *blocks: DataFrame, live: bool = False) -> DataFrame:
+    """A written table of the anchors with the eight inputs, the outcomes, further ``blocks`` and whether each ``failed``."""
+    cases = assemble_features([inputs_at(anchors, tables, live), outcomes_after(anchors, tables), *blocks], anchors.columns)
+    return materialize(cases.selectExpr("*", f"{failed_within()} AS failed"), "bedside-cases")
+
+
 def bedside_cases(spark: SparkSession, source: str) -> DataFrame:
-    """A written table of the included extubations, with the eight inputs, the outcomes and whether each ``failed``."""
-    anchors, tables = open_study(spark, source)
-    cases = assemble_features([inputs_at(anchors, tables), outcomes_after(anchors, tables)], anchors.columns)
-    times = ["extubate_time", "reintubate_time", "deathtime", "dischtime"]
-    return materialize(cases.selectExpr(*IDS, *INPUTS, *times, f"{failed_within()} AS failed"), "bedside-cases")
+    """The :func:`cases_at` the included extubations of a source folder."""
+    return cases_at(*open_study(spark, source))
 
 
 def _standardised(cases: DataFrame, keep: list[str]) -> DataFrame:
     return cases.selectExpr(*keep, *named({term.feature: term.sql for term in numeric_terms(cases, INPUTS)}))
 
 
-def fit_odds_model(cases: DataFrame) -> LogisticModel | None:
-    """Fit failure on the standardised inputs, with half their squared slopes added to the summed log-loss.
+def fit_odds_model(cases: DataFrame, label: str = "failed") -> LogisticModel | None:
+    """Fit a 0/1 ``label`` on the standardised inputs, with half their squared slopes added to the summed log-loss.
 
-    There is no model unless both failures and successes occur.
+    There is no model unless both classes occur.
     """
-    size, failures = cases.selectExpr("count(*)", "count_if(failed = 1)").first()
-    if failures in (0, size):
+    size, positives = cases.selectExpr("count(*)", f"count_if({label} = 1)").first()
+    if positives in (0, size):
         return None
-    return LogisticModel.fit(cases, numeric_terms(cases, INPUTS), "failed", ridge=1 / size)
+    return LogisticModel.fit(cases, numeric_terms(cases, INPUTS), label, ridge=1 / size)
 
 
 def odds_model_table(spark: SparkSession, target: str) -> StoredTable:
@@ -67,7 +79,8 @@ def odds_model_table(spark: SparkSession, target: str) -> StoredTable:
 def failure_odds_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit and store a logistic model of failure within 48 hours, and give its odds ratios per standard deviation."""
     model = fit_odds_model(bedside_cases(spark, source))
-    stored = save_model(model, odds_model_table(spark, target_folder(spark, target)))
+    target = target_folder(spark, target, "failure_odds_model", source)
+    stored = save_model(model, odds_model_table(spark, target))
     return stored.selectExpr("term", "coefficient", "exp(coefficient) AS odds_ratio")
 
 

@@ -98,7 +98,8 @@ def model_selection(spark: SparkSession, source: str, target: str | None = None)
         for name, (family, settings) in CANDIDATES.items()
     ]
     logger.info("cross-validated candidates: %s", report)
-    candidate_table(spark, target_folder(spark, target)).replace(small_table(spark, report, CANDIDATE_SCHEMA))
+    target = target_folder(spark, target, "model_selection", source)
+    candidate_table(spark, target).replace(small_table(spark, report, CANDIDATE_SCHEMA))
     return conform(risks.withColumn("chosen", F.col("candidate") == best), SELECTION_SCHEMA)
 
 

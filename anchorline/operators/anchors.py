@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.times import DAY, MINUTE, slab_of
+from anchorline.operators.days import Days
 from anchorline.sources.scratch import materialize
 
 # Joining each event to this many anchors of its key, or this many near it in time, is still cheaper than a sweep.
@@ -45,11 +46,15 @@ class Crowd:
 
 @dataclass(frozen=True)
 class Anchors:
-    """Distinct ``rows`` with a non-null ``time``, and the crowd on each key column that has one."""
+    """Distinct ``rows`` with a non-null ``time``, and the crowd on each key column that has one.
+
+    If their ``days`` are given, summaries over bounded spans read only the events near those.
+    """
 
     rows: DataFrame
     time: str
     crowds: Mapping[str, Crowd] = field(default_factory=dict)
+    days: Days | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -94,6 +99,17 @@ def dense_anchors(rows: DataFrame, time: str, slab: timedelta = DAY) -> Anchors:
     return Anchors(rows, time, dict.fromkeys(rows.columns, Crowd(rows, slab=slab)))
 
 
+def fitting_slab(rows: DataFrame, time: str, key: Sequence[str]) -> timedelta:
+    """The slab for :func:`dense_anchors` that suits the busiest day of any key."""
+    daily = rows.groupBy(*key, F.expr(slab_of(time, DAY))).count()
+    return _slab_for(daily.agg(F.max("count")).first()[0] or 1, anchors_per_slab=SPAN_FANOUT)
+
+
+def _slab_for(busiest_day: int, anchors_per_slab: int = 8) -> timedelta:
+    """The more crowded a key is, the more tasks share it."""
+    return min(DAY, max(5, anchors_per_slab * DAY // busiest_day // MINUTE) * MINUTE)
+
+
 def split_anchors(
     rows: DataFrame, time: str, keys: Sequence[str], key_fanout: int = KEY_FANOUT, span_fanout: int = SPAN_FANOUT
 ) -> Anchors:
@@ -117,8 +133,7 @@ def split_anchors(
             rows=crowded,
             others=on_key.where("count IS NULL").select(*rows.columns),
             joinable=span_fanout // busiest_day * DAY,
-            # About eight anchors to a slab on the busiest day: the more crowded a key, the more tasks share it.
-            slab=min(DAY, max(5, 8 * DAY // busiest_day // MINUTE) * MINUTE),
+            slab=_slab_for(busiest_day),
             values=crowded.select(key).distinct() if values <= BROADCAST_KEYS else None,
         )
     return Anchors(rows, time, crowds)

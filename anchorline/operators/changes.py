@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregates, as_columns, merging
+from anchorline.operators.anchors import BROADCAST_KEYS
 
 
 def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
@@ -28,3 +30,18 @@ def add_partials(stored: DataFrame, added: DataFrame, key: Sequence[str], parts:
     """The partial results of the keys in ``added``, merged with those already ``stored`` for them."""
     both = stored.join(added, list(key), "left_semi").unionByName(added)
     return both.groupBy(*key).agg(*as_columns(merging(parts)))
+
+
+class Touched:
+    """The values that a stored batch has in some key columns, to narrow large tables down to them."""
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self.batch = batch
+        self.size, *bounds = batch.selectExpr("count(*)", *(f"array(min({key}), max({key}))" for key in keys)).first()
+        self.bounds = dict(zip(keys, bounds))
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows with a touched ``key``. Its range reaches the scan, and a batch that is small needs no shuffle."""
+        values = self.batch.select(key)
+        values = F.broadcast(values) if self.size <= BROADCAST_KEYS else values
+        return rows.where(F.col(key).between(*self.bounds[key])).join(values, key, "left_semi")

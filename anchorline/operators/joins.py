@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from anchorline.functions.times import DAY, shifted, slab_of
 from anchorline.operators.anchors import Anchors
-from anchorline.operators.spans import Span, followup, history, lookback
+from anchorline.operators.spans import Span, followup, lookback
 
 
 def window_join(
@@ -39,11 +39,6 @@ def lookback_join(anchors: Anchors, events: DataFrame, key: Sequence[str], time:
     return window_join(anchors.rows, anchors.time, events, key, time, lookback(length))
 
 
-def history_join(anchors: Anchors, events: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Pair each anchor with its key's events before ``T``."""
-    return window_join(anchors.rows, anchors.time, events, key, time, history())
-
-
 def followup_join(
     anchors: Anchors,
     events: DataFrame,

@@ -73,7 +73,7 @@ def totals_at(
 
     ``tick`` is a non-negative whole number that never falls as the position rises, and 60 ticks make a slab. Rows
     with no probe between them needn't be told apart. So each slab gets a bit mask of its ticks that hold a probe, and
-    the rows between those ticks are aggregated before anything is sorted.
+    the rows between those ticks are aggregated before anything is sorted. No column of the key may be null in ``rows``.
     """
     parts = {total: f"_part{number}" for number, total in enumerate(dict.fromkeys({**forward, **backward}.values()))}
 

@@ -17,7 +17,7 @@ from anchorline.functions.aggregates import (
     relevant_rows,
     restricted,
 )
-from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of
+from anchorline.functions.times import MICROSECOND, ORIGIN, interval, micros_between, shifted, slab_of
 from anchorline.functions.values import any_of, named
 from anchorline.operators.anchors import Anchors, Crowd
 from anchorline.operators.events import stack
@@ -25,7 +25,6 @@ from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import top_per_group
 from anchorline.operators.spans import Span, enclosing, followup, history, lookback
 from anchorline.operators.sweep import Windows, sweep
-from anchorline.sources.scratch import materialize
 
 
 def summarize(
@@ -39,6 +38,8 @@ def summarize(
     aggregates = {name: aggregate for group in windows.values() for name, aggregate in group.items()}
     events = events.where(relevant_rows(aggregates))
     widest = enclosing(windows)
+    if anchors.days and widest and widest.length:
+        events = events.where(anchors.days.reach(time, widest))
 
     def by_join(rows: DataFrame) -> DataFrame:
         own = _set_apart(rows, key)
@@ -66,6 +67,13 @@ def _set_apart(anchors: DataFrame, key: Sequence[str]) -> DataFrame:
     return anchors.toDF(*(column if column in key else f"_anchor_{column}" for column in anchors.columns))
 
 
+def history_join(
+    anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, aggregates: Aggregates
+) -> DataFrame:
+    """Join each anchor to all of its key's events before ``T``, as aggregates: the pairs themselves are quadratic."""
+    return summarize(anchors, events, key, time, {history(): aggregates})
+
+
 def summarize_by_step(
     anchors: Anchors,
     events: DataFrame,
@@ -149,14 +157,15 @@ def nearest_join(
         return top_per_group(candidates, rows.columns, [f"abs({time} - {anchors.time})", time, *values])
 
     def by_sweep(crowd: Crowd) -> DataFrame:
-        # Only times are swept. The values are fetched afterwards, for the few events that turn out to be nearest.
-        sides = {history(include_edge=True): {"_before": highest(time)}, followup(): {"_after": lowest(time)}}
-        after_is_nearer = f"_before IS NULL OR _after - {anchors.time} < {anchors.time} - _before"
+        ranked = ", ".join([time, *(f"{value} IS NULL, {value}" for value in values)])
+        sides = {
+            history(include_edge=True): {"_before": lowest(f"struct({ORIGIN} - {time}, {ranked})")},
+            followup(): {"_after": lowest(f"struct({time} - {ORIGIN}, {ranked})")},
+        }
+        after_is_nearer = f"_before IS NULL OR _after.{time} - {anchors.time} < {anchors.time} - _before.{time}"
         neighbours = sweep(crowd, anchors.time, events, key, time, sides)
-        nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS {time}")
-        nearest, moment = materialize(nearest, "nearest"), [*key, time]
-        partners = top_per_group(crowd.own(events).join(nearest, moment, "left_semi"), moment, values)
-        return nearest.join(partners, moment, "left")
+        nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS _nearest")
+        return nearest.select(*anchors.columns, *(f"_nearest.{column}" for column in [time, *values]))
 
     return anchors.answer(key, None, by_join, by_sweep).select(*anchors.columns, time, *values)
 
@@ -168,18 +177,20 @@ def recency_flags(
     time: str,
     flag: str,
     horizons: Mapping[str, timedelta],
-    whole_history: Aggregates | None = None,
+    others: Windows | None = None,
+    among: str = "TRUE",
 ) -> DataFrame:
     """For each horizon, the highest ``flag`` before the anchor, with events older than the horizon counted as 0.
 
-    ``whole_history`` holds further aggregates over all earlier events, which come out of the same pass.
+    The flags consider the events that meet ``among``. ``others`` are further aggregates that come out of the same pass.
     """
-    windows = {history(): {**(whole_history or {}), "_oldest": lowest(time)}}
+    windows = {span: dict(aggregates) for span, aggregates in (others or {}).items()}
+    further = [name for aggregates in windows.values() for name in aggregates]
+    windows.setdefault(history(), {})["_oldest"] = lowest(time).where(among)
     for name, horizon in horizons.items():
-        windows.setdefault(lookback(horizon), {})[name] = highest(flag)
+        windows.setdefault(lookback(horizon), {})[name] = highest(flag).where(among)
     flags = {
         name: f"coalesce(greatest({name}, IF(_oldest < {shifted(anchors.time, -horizon)}, 0, NULL)), 0)"
         for name, horizon in horizons.items()
     }
-    summary = summarize(anchors, events, key, time, windows)
-    return summary.selectExpr(*anchors.columns, *(whole_history or {}), *named(flags))
+    return summarize(anchors, events, key, time, windows).selectExpr(*anchors.columns, *further, *named(flags))

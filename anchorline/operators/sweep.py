@@ -4,6 +4,9 @@ A span that is open on one side is one running total, read at its other edge. Fo
 into tiles of length ``L``: the span is then the end of one tile and the start of the next, that is a backward and a
 forward running total. Nothing is subtracted, so minima work and sums lose no precision. The work is a sort of the
 events and anchors, however many events each span holds.
+
+Squares for a deviation are taken around the value at which their running total begins. That value is among those summed,
+so they don't cancel however far the values lie from 0, and the two sides of a span then merge as centred moments.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +15,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.aggregates import Aggregate, Aggregates, as_columns, count, decompose, merging, total
+from anchorline.functions.aggregates import (
+    Aggregate,
+    Aggregates,
+    as_columns,
+    count,
+    decompose,
+    highest,
+    lowest,
+    merging,
+    total,
+)
 from anchorline.functions.times import shifted, slab_of
-from anchorline.functions.values import any_of, named
+from anchorline.functions.values import any_of, named, only_if
 from anchorline.operators.anchors import Crowd
 from anchorline.operators.events import stack
 from anchorline.operators.ordered import totals_at
@@ -33,22 +46,26 @@ def sweep(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """What :func:`anchorline.operators.summaries.summarize` returns, computed without listing any matches."""
-    events = crowd.own(events).where(f"{time} IS NOT NULL").withColumn("_at", F.col(time))
+    events = crowd.own(events).where(" AND ".join(f"{column} IS NOT NULL" for column in [*key, time]))
+    events = events.withColumn("_at", F.col(time))
     if not by:
         return _aggregate(crowd.rows, anchor_time, events, key, windows, crowd.slab)
     # Each category is a series of its own. An anchor asks about all of its key's, and keeps those with an event.
-    asking = crowd.rows.join(events.select(*key, *by).distinct(), list(key)).select(*crowd.rows.columns, *by)
+    # Within a struct, a null category equals itself in joins.
+    events = events.withColumn("_category", F.struct(*by))
+    asking = crowd.rows.join(events.select(*key, "_category").distinct(), list(key))
     counters = {span: f"_events{number}" for number, span in enumerate(windows)}
     counted = {span: {**aggregates, counters[span]: count()} for span, aggregates in windows.items()}
-    answers = _aggregate(asking, anchor_time, events, [*key, *by], counted, crowd.slab)
-    return answers.where(any_of(f"{counter} > 0" for counter in counters.values())).drop(*counters.values())
+    answers = _aggregate(asking, anchor_time, events, [*key, "_category"], counted, crowd.slab)
+    found = answers.where(any_of(f"{counter} > 0" for counter in counters.values()))
+    return found.select(*crowd.rows.columns, "_category.*", *(name for group in windows.values() for name in group))
 
 
 def _aggregate(
     anchors: DataFrame, anchor_time: str, events: DataFrame, series: Sequence[str], windows: Windows, slab: timedelta
 ) -> DataFrame:
     """Run one pass for each length of span and one for each distinct count, and merge their partial results."""
-    parts, results, passes = {}, {}, []
+    merges, results, passes = {}, {}, []
     by_length: dict[timedelta | None, dict[Span, dict[str, Aggregate]]] = {}
     for span, aggregates in windows.items():
         for name, aggregate in aggregates.items():
@@ -56,16 +73,21 @@ def _aggregate(
                 steps, summed = _presence_steps(events, series, aggregate.input, span)
                 own_parts, result = decompose({name: total("_step", default=0)})
                 passes.append((steps, {summed: own_parts}))
+                merges |= merging(own_parts)
+            elif aggregate.function == "stddev_samp":
+                by_length.setdefault(span.length, {}).setdefault(span, {})[name] = aggregate
+                merges |= {f"{name}_a": lowest(name), f"{name}_b": highest(name)}
+                result = {name: aggregate.with_default(_pooled_deviation(f"{name}_a", f"{name}_b"))}
             else:
                 own_parts, result = decompose({name: aggregate})
                 by_length.setdefault(span.length, {}).setdefault(span, {}).update(own_parts)
-            parts |= own_parts
+                merges |= merging(own_parts)
             results |= result
     passes += [(events, spans) for spans in by_length.values()]
     return (
         stack(_read_totals(anchors, anchor_time, rows, series, spans, slab) for rows, spans in passes)
         .groupBy(*anchors.columns)
-        .agg(*as_columns(merging(parts)))
+        .agg(*as_columns(merges))
         .selectExpr(*anchors.columns, *named(results))
     )
 
@@ -77,6 +99,20 @@ def _read_totals(
     length = next(iter(windows)).length
     forward: dict[Aggregate, str] = {}
     backward: dict[Aggregate, str] = {}
+    centres: dict[Aggregate, str] = {}
+
+    def read(part: Aggregate, totals: dict[Aggregate, str]) -> str:
+        if part.function != "stddev_samp":
+            return totals.setdefault(part, f"_total{len(forward) + len(backward)}")
+        is_forward, known = totals is forward, f"({part.input}) IS NOT NULL"
+        opening = (lowest if is_forward else highest)(f"struct(_at, DOUBLE({part.input}) AS value)").where(known)
+        centre = centres.setdefault(opening, f"_centre{len(centres)}") + ".value"
+        offset = f"(({part.input}) - {centre})"
+        size, offsets, squares = (read(total(term), totals) for term in (only_if(known, "1L"), offset, f"pow({offset}, 2)"))
+        moments = {"side": str(is_forward), "size": size, "centre": read(lowest(centre), totals)}
+        moments |= {"offset": f"{offsets} / {size}", "spread": f"greatest({squares} - pow({offsets}, 2) / {size}, 0D)"}
+        return only_if(f"{size} > 0", f"struct({', '.join(named(moments))})")
+
     readings: dict[str, list[str]] = {}
     probes = []
     for span, parts in windows.items():
@@ -86,13 +122,16 @@ def _read_totals(
             if edge is None:
                 continue
             for name, part in parts.items():
-                column = totals.setdefault(part, f"_total{len(forward) + len(backward)}")
-                readings.setdefault(name, []).append(f"WHEN {len(probes)} THEN {column}")
+                readings.setdefault(name, []).append(f"WHEN {len(probes)} THEN {read(part, totals)}")
             probes.append(f"{len(probes)}, {edge_tile}, {shifted(anchor_time, edge)}")
 
+    tiled = events.selectExpr("*", f"{slab_of('_at', length) if length else '0L'} AS _tile")
+    if centres:
+        openings = tiled.groupBy(*series, "_tile").agg(*as_columns({name: part for part, name in centres.items()}))
+        tiled = tiled.join(openings, [*series, "_tile"])
     totalled = totals_at(
         anchors.selectExpr("*", f"stack({len(probes)}, {', '.join(probes)}) AS (_probe, _tile, _at)"),
-        events.selectExpr("*", f"{slab_of('_at', length) if length else '0L'} AS _tile"),
+        tiled,
         [*series, "_tile"],
         "_at",
         slab_of("_at", slab / 60),
@@ -103,6 +142,13 @@ def _read_totals(
     return totalled.selectExpr(*anchors.columns, *named(values))
 
 
+def _pooled_deviation(a: str, b: str) -> str:
+    """The sample deviation from the moments of a span's two sides, which are the same if only one side has values."""
+    between = f"pow({a}.centre - {b}.centre + ({a}.offset - {b}.offset), 2) / (1 / {a}.size + 1 / {b}.size)"
+    both = f"({a}.spread + {b}.spread + {between}) / ({a}.size + {b}.size - 1)"
+    return f"sqrt(IF({a}.side = {b}.side, try_divide({a}.spread, {a}.size - 1), {both}))"
+
+
 def _presence_steps(events: DataFrame, series: Sequence[str], value: str, span: Span) -> tuple[DataFrame, Span]:
     """Steps of +1 and -1, and the span in which they add up to the number of distinct values in ``span``."""
     values = events.selectExpr(*series, "_at", f"{value} AS _value").where("_value IS NOT NULL")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
-from anchorline.functions.times import DAY, MICROSECOND, instant, slab_of
+from anchorline.functions.times import DAY, MICROSECOND, instant, shifted, slab_of
 from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors, Crowd, split_anchors
 from anchorline.operators.events import stack
@@ -21,6 +21,7 @@ from anchorline.operators.spans import history, lookback
 from anchorline.sources.scratch import materialize
 
 _CELL = ["_level", "_cell"]
+_VISITS_PER_TASK = 250_000
 
 
 def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -86,6 +87,24 @@ def summarize_valid(
     )
 
 
+def summarize_known(
+    anchors: Anchors,
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    recorded: str,
+    length: timedelta,
+    aggregates: Aggregates,
+) -> DataFrame:
+    """One row per anchor, with aggregates of the events in ``[T - length, T)`` that were ``recorded`` before ``T``.
+
+    Such an event is valid from when it has both happened and been recorded, until it is ``length`` old.
+    """
+    dated = events.where(f"{recorded} IS NOT NULL")
+    visible = dated.selectExpr("*", f"greatest({time}, {recorded}) AS _known", f"{shifted(time, length)} AS _too_old")
+    return summarize_valid(anchors, visible, key, "_known", "_too_old", aggregates, longest=length)
+
+
 def attach_valid(
     events: DataFrame, time: str, intervals: DataFrame, key: str, start: str, end: str, aggregates: Aggregates
 ) -> DataFrame:
@@ -118,12 +137,13 @@ def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 def _visits(anchors: DataFrame, time: str, filed: DataFrame) -> DataFrame:
     """Repeat each anchor for the cell it lies in on each level in use, of which there are at most 64."""
-    levels = ", ".join(str(level) for (level,) in filed.select("_level").distinct().collect())
-    # A fixed number of partitions, or Spark would size them by the anchors and not by their many visits.
-    partitions = anchors.sparkSession.sparkContext.defaultParallelism
+    levels = [str(level) for (level,) in filed.select("_level").distinct().collect()]
+    # Spark would size the partitions by the anchors and not by their many visits.
+    cores = anchors.sparkSession.sparkContext.defaultParallelism
+    partitions = max(anchors.count() * len(levels) // _VISITS_PER_TASK, cores)
     return (
         anchors.repartition(partitions, *anchors.columns)
         .selectExpr("*", f"{instant(time)} AS _instant")
-        .selectExpr("*", f"explode(CAST(array({levels}) AS ARRAY<INT>)) AS _level")
+        .selectExpr("*", f"explode(CAST(array({', '.join(levels)}) AS ARRAY<INT>)) AS _level")
         .selectExpr("*", "shiftright(_instant, _level) AS _cell")
     )

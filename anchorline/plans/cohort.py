@@ -4,6 +4,8 @@ Only an admission's first planned extubation counts, because a later one is alre
 that tie for first are all kept. Minors are excluded, but patients of unknown age are not.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from anchorline.catalog import job
 from anchorline.functions.values import flag, literal
 from anchorline.operators.anchors import Anchors, split_anchors
 from anchorline.operators.assembly import attach_attributes
+from anchorline.operators.changes import Touched
+from anchorline.operators.days import Days
 from anchorline.operators.events import anchor_window, flag_exclusions
 from anchorline.operators.ordered import first_events, rank_events
 from anchorline.plans.airway import PLANNED_EXTUBATION, decode_airway, planned_extubations
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, MIN_AGE, Study
-from anchorline.sources.schemas import TIME
+from anchorline.sources.schemas import SOURCES, TIME
 from anchorline.sources.scratch import materialize
-from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.sources.tables import SourceFolder, Tables
+from anchorline.sources.stored import StoredTable
+from anchorline.sources.tables import SourceFolder, Tables, TablesOnDemand
 
 COHORT_SCHEMA = ANCHOR_SCHEMA | {
     "age": "double",
@@ -70,6 +74,20 @@ def open_study(spark: SparkSession, source: str) -> tuple[Anchors, Tables]:
     return included_anchors(tables), tables
 
 
+def focus_on(anchors: Anchors, tables: Tables) -> tuple[Anchors, Tables]:
+    """Narrow the inputs of a block to a batch of anchors: the tables to its ids, and window scans to its days."""
+    touched = Touched(anchors.rows, IDS)
+
+    def narrow(name: str) -> DataFrame:
+        rows = tables[name]
+        if name == "medications":
+            by_patient = touched.narrow(rows.where("drug = 'antibiotic'"), "subject_id")
+            return by_patient.unionByName(touched.narrow(rows.where("drug <> 'antibiotic'"), "stay_id"))
+        return touched.narrow(rows, "hadm_id" if name == "procedureevents" else next(iter(SOURCES[name])))
+
+    return replace(anchors, days=Days.of(anchors.rows, anchors.time)), TablesOnDemand(narrow)
+
+
 def cohort_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored cohort. It changes an admission at a time, since one extubation renumbers the others."""
     return StoredTable(spark, f"{target}/extubation_cohort", COHORT_SCHEMA, key=["hadm_id"])
@@ -82,12 +100,6 @@ def cohort(spark: SparkSession, source: str, study: Study = Study()) -> DataFram
     return build_cohort(planned_extubations(decode_airway(tables["procedureevents"])), tables["admissions"], study)
 
 
-@job
-def extubation_cohort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store every planned extubation with its number, its four-hour window and whether it is excluded."""
-    return cohort_table(spark, target_folder(spark, target)).replace(cohort(spark, source))
-
-
 @job
 def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows, admissions and patients left after each selection rule, for the study's flow chart."""

@@ -15,14 +15,22 @@ from anchorline.functions.aggregates import count, decompose
 from anchorline.functions.times import HOUR, shifted
 from anchorline.functions.values import any_of, named
 from anchorline.operators.anchors import Anchors
-from anchorline.operators.changes import add_partials, compare_versions
+from anchorline.operators.changes import Touched, add_partials, compare_versions
 from anchorline.operators.events import stack, union_sources
 from anchorline.operators.spans import followup, history, lookback
 from anchorline.operators.summaries import summarize
 from anchorline.plans.airway import decode_airway, intubations, planned_extubations
-from anchorline.plans.cohort import as_anchors, build_cohort, cohort_table, included_anchors, included_extubations
+from anchorline.plans.cohort import (
+    as_anchors,
+    build_cohort,
+    cohort_table,
+    focus_on,
+    included_anchors,
+    included_extubations,
+)
 from anchorline.plans.matrix import build_matrix, matrix_table
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, outcomes_after
+from anchorline.plans.stages import COHORT, StoredStudy
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, FLUID_LOOKBACK, IDS, Study
 from anchorline.sources.schemas import part_types
 from anchorline.sources.scratch import materialize
@@ -64,9 +72,8 @@ def anchored_label_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/anchored_labels", ANCHOR_SCHEMA | OUTCOME_SCHEMA, key=["hadm_id"])
 
 
-def _labels_of(airway: DataFrame, tables: Tables, study: Study) -> DataFrame:
-    included = included_extubations(planned_extubations(airway), tables["admissions"], study.min_age)
-    return outcomes_after(as_anchors(materialize(included, "anchors")), tables, airway, study.horizon)
+def _anchors_of(airway: DataFrame, admissions: DataFrame, study: Study) -> Anchors:
+    return as_anchors(materialize(included_extubations(planned_extubations(airway), admissions, study.min_age), "anchors"))
 
 
 def _admissions_with_airway_changes(airway: DataFrame) -> DataFrame:
@@ -79,9 +86,11 @@ def merge_labels(table: StoredTable, procedures: DataFrame, tables: Tables, batc
     The batch may or may not be part of ``tables`` yet.
     """
     arrived = decode_airway(procedures)
-    touched = _admissions_with_airway_changes(arrived)
-    airway = stack([decode_airway(tables["procedureevents"]), arrived]).join(touched, "hadm_id", "left_semi")
-    table.upsert(_labels_of(materialize(airway, "touched-airway"), tables, study), batch, touched)
+    touched = Touched(materialize(_admissions_with_airway_changes(arrived), "touched"), ["hadm_id"])
+    airway = touched.narrow(stack([decode_airway(tables["procedureevents"]), arrived]), "hadm_id")
+    airway = materialize(airway, "touched-airway")
+    redone = _anchors_of(airway, touched.narrow(tables["admissions"], "hadm_id"), study)
+    table.upsert(outcomes_after(*focus_on(redone, tables), airway, study), batch, touched.batch)
 
 
 # Means are stored as sums and counts, so that a batch can be added without reading any earlier reading again.
@@ -138,10 +147,10 @@ def merge_matrix(table: StoredTable, arrived: Tables, tables: Tables, batch: str
         found = summarize(anchors, arrived[name], [key], CHARTED[name], windows)
         return found.where(any_of(f"rows{place} > 0" for place in range(len(spans))))
 
-    touched = materialize(union_sources(map(affected, arrived), ["hadm_id"]), "touched")
-    procedures = tables["procedureevents"].join(touched, "hadm_id", "left_semi")
-    redone = included_anchors({**tables, "procedureevents": procedures}, study.min_age)
-    table.upsert(build_matrix(redone, tables, study=study), batch, touched)
+    touched = Touched(materialize(union_sources(map(affected, arrived), ["hadm_id"]), "touched"), ["hadm_id"])
+    procedures, admissions = (touched.narrow(tables[name], "hadm_id") for name in ("procedureevents", "admissions"))
+    redone = _anchors_of(decode_airway(procedures), admissions, study)
+    table.upsert(build_matrix(*focus_on(redone, tables), study=study), batch, touched.batch)
 
 
 @job
@@ -149,7 +158,9 @@ def cohort_late_merge(spark: SparkSession, source: str, target: str | None = Non
     """Store the cohort as charted on time, merge the late procedures, and return it with each row's ``change``."""
     tables = SourceFolder(spark, source)
     on_time, late = split_by_lateness(tables["procedureevents"], "starttime")
-    table = cohort_table(spark, target_folder(spark, target))
+    target = target_folder(spark, target, "cohort_late_merge", source)
+    StoredStudy(spark, tables, target).invalidate_after(COHORT)
+    table = cohort_table(spark, target)
     before = table.replace(build_cohort(planned_extubations(decode_airway(on_time)), tables["admissions"]))
     merge_cohort(table, late, tables["admissions"], batch="late")
     return compare_versions(before, table.read(), ANCHOR, ["ext_num"])
@@ -160,8 +171,10 @@ def labels_late_merge(spark: SparkSession, source: str, target: str | None = Non
     """Store the labels as charted on time, merge the late procedures, and list the inserts, updates and deletes."""
     tables = SourceFolder(spark, source)
     on_time, late = split_by_lateness(tables["procedureevents"], "starttime")
-    table = anchored_label_table(spark, target_folder(spark, target))
-    before = table.replace(_labels_of(decode_airway(on_time), tables, Study()))
+    target = target_folder(spark, target, "labels_late_merge", source)
+    table = anchored_label_table(spark, target)
+    airway = decode_airway(on_time)
+    before = table.replace(outcomes_after(_anchors_of(airway, tables["admissions"], Study()), tables, airway))
     merge_labels(table, late, tables, batch="late")
     changes = compare_versions(before, table.read(), IDS, ["extubate_time", "reintubate_time", "niv_time"])
     return changes.select(*IDS, "change", "extubate_time", *OUTCOME_SCHEMA)
@@ -172,7 +185,8 @@ def vitals_late_merge(spark: SparkSession, source: str, target: str | None = Non
     """Store the bedside features of the readings charted on time, merge the late readings, and return the result."""
     tables = SourceFolder(spark, source)
     on_time, late = split_by_lateness(tables["vital_signs"], "charttime")
-    table = vital_sum_table(spark, target_folder(spark, target))
+    target = target_folder(spark, target, "vitals_late_merge", source)
+    table = vital_sum_table(spark, target)
     table.replace(vital_sums(included_anchors(tables), on_time))
     merge_vitals(table, late, batch="late")
     return finish_vitals(table.read())
@@ -185,7 +199,8 @@ def matrix_late_merge(spark: SparkSession, source: str, target: str | None = Non
     on_time, late = dict(tables), {}
     for name, time in CHARTED.items():
         on_time[name], late[name] = split_by_lateness(tables[name], time)
-    table = matrix_table(spark, target_folder(spark, target))
+    target = target_folder(spark, target, "matrix_late_merge", source)
+    table = matrix_table(spark, target)
     table.replace(build_matrix(included_anchors(on_time), on_time))
     merge_matrix(table, late, tables, batch="late")
     return table.read()

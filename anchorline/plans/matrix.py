@@ -9,17 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anchorline.catalog import job
 from anchorline.concurrency import in_parallel
 from anchorline.features import baseline, bedside, drugs, fluids, labs, weaning
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import assemble_features, derive_ratios, fill_defaults
 from anchorline.operators.events import anchor_window
+from anchorline.operators.spans import lookback
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, failed_within, outcomes_after
-from anchorline.plans.study import ANCHOR_SCHEMA, IDS, Study
+from anchorline.plans.study import ANCHOR_SCHEMA, FLUID_LOOKBACK, IDS, Study
 from anchorline.sources.schemas import COMORBIDITIES, ORGAN_SCORES, TIME, typed
-from anchorline.sources.stored import StoredTable, target_folder
+from anchorline.sources.scratch import materialize
+from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import SourceFolder, Tables, conform
 
 Block = Callable[[Anchors, Tables], DataFrame]
@@ -62,19 +63,19 @@ def build_matrix(
     Overlapping weight or organ score intervals repeat an anchor, once for each combination. With ``one_row_each``
     they don't, and each of those features takes its highest value instead.
     """
+    last_day = {lookback(FLUID_LOOKBACK): fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS}
     blocks = [
         partial(bedside.vitals_before, length=study.lookback),
         partial(bedside.ventilator_before, length=study.lookback),
-        partial(fluids.stay_events_before, measures=fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS),
         partial(drugs.infusions_before, length=study.lookback),
         partial(drugs.antibiotics_before, length=study.lookback),
-        weaning.trials_before,
+        partial(weaning.trials_before, others=last_day),
         weaning.ventilation_before,
         baseline.height_near,
         baseline.highest_weight_at if one_row_each else baseline.weights_at,
         baseline.highest_organ_scores_at if one_row_each else baseline.organ_scores_at,
         baseline.attributes_of,
-        outcomes or partial(outcomes_after, horizon=study.horizon),
+        outcomes or partial(outcomes_after, study=study),
         partial(labs.merged_labs_before, others=labs.PANEL_MEANS | labs.BLOOD_GAS, length=study.lookback),
     ]
     planned = in_parallel(anchors.rows.sparkSession, lambda block: block(anchors, tables), blocks)
@@ -89,21 +90,18 @@ def matrix_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA, key=["hadm_id"])
 
 
-@job
-def feature_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the study's analysis table: 6 key and time columns, 106 features and 9 outcomes per included extubation."""
-    return matrix_table(spark, target_folder(spark, target)).replace(build_matrix(*open_study(spark, source)))
-
-
 def study_cases(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Exactly one row per included extubation, with its 106 features and whether it ``failed`` within 48 hours.
 
     The result is a written table, since statistics and models read it several times. Under a ``target`` it is kept,
     and later jobs reuse it for as long as the source files stay the same.
     """
-    table = StoredTable(spark, f"{target_folder(spark, target)}/study_cases", CASE_SCHEMA)
-    tag = SourceFolder(spark, source).fingerprint() if target else "scratch"
-    if not table.has_applied(tag):
+
+    def cases() -> DataFrame:
         matrix = build_matrix(*open_study(spark, source), one_row_each=True)
-        table.replace(matrix.selectExpr("*", f"{failed_within()} AS failed"), tag)
-    return table.read()
+        return conform(matrix.selectExpr("*", f"{failed_within()} AS failed"), CASE_SCHEMA)
+
+    if target is None:
+        return materialize(cases(), "cases")
+    table, tag = StoredTable(spark, f"{target}/study_cases", CASE_SCHEMA), SourceFolder(spark, source).fingerprint()
+    return table.read() if table.has_applied(tag) else table.replace(cases(), tag)

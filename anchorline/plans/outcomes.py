@@ -19,13 +19,11 @@ from anchorline.operators.spans import followup
 from anchorline.operators.summaries import summarize
 from anchorline.plans.airway import decode_airway, intubations
 from anchorline.plans.cohort import open_study
-from anchorline.plans.study import HORIZON, IDS
+from anchorline.plans.study import HIGH_FLOW, HORIZON, IDS, NONINVASIVE, Study
 from anchorline.sources.schemas import TIME, typed
-from anchorline.sources.stored import StoredTable, target_folder
+from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import Tables
 
-NONINVASIVE = "NonInvasiveVent"
-HIGH_FLOW = "HighFlow"
 FAILURE_WINDOW = 48 * HOUR
 FAILURE_TIMES = {"reintubation": "reintubate_time", "niv": "niv_time", "death": "deathtime"}
 
@@ -93,10 +91,11 @@ def support_by_admission(anchors: Anchors, tables: Tables, statuses: Sequence[st
     )
 
 
-def with_noninvasive_support(rows: DataFrame, anchors: Anchors, tables: Tables) -> DataFrame:
-    """Add when non-invasive ventilation began after the anchor, and for how many days it was given."""
-    support = support_by_admission(anchors, tables, [NONINVASIVE])
-    supported = attach_attributes(rows, support, "hadm_id", ["niv_time", "support_duration AS niv_duration"])
+def with_noninvasive_support(rows: DataFrame, anchors: Anchors, tables: Tables, study: Study = Study()) -> DataFrame:
+    """Add when non-invasive support began after the anchor, and for how many days it was given."""
+    support = support_by_admission(anchors, tables, study.support)
+    columns = ["support_time AS niv_time", "support_duration AS niv_duration"]
+    supported = attach_attributes(rows, support, "hadm_id", columns)
     return elapsed_time(supported, anchors.time, {"time_to_niv": "niv_time"}, DAY)
 
 
@@ -107,12 +106,12 @@ def with_death_and_discharge(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def outcomes_after(
-    anchors: Anchors, tables: Tables, airway: DataFrame | None = None, horizon: timedelta = HORIZON
+    anchors: Anchors, tables: Tables, airway: DataFrame | None = None, study: Study = Study()
 ) -> DataFrame:
     """Each anchor with its nine outcome columns. ``airway`` is the stored airway events, if there are any."""
     if airway is None:
         airway = decode_airway(tables["procedureevents"])
-    outcomes = with_noninvasive_support(reintubation_after(anchors, airway, horizon), anchors, tables)
+    outcomes = with_noninvasive_support(reintubation_after(anchors, airway, study.horizon), anchors, tables, study)
     return with_death_and_discharge(outcomes, tables).select(*anchors.columns, *OUTCOME_SCHEMA)
 
 
@@ -121,12 +120,6 @@ def label_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/outcome_labels", LABEL_SCHEMA)
 
 
-@job
-def outcome_labels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the times from each included extubation to death, discharge, reintubation and non-invasive ventilation."""
-    return label_table(spark, target_folder(spark, target)).replace(outcomes_after(*open_study(spark, source)))
-
-
 @job
 def support_with_high_flow(
     spark: SparkSession, source: str, statuses: Sequence[str] = (NONINVASIVE, HIGH_FLOW)

@@ -15,15 +15,21 @@ LOOKBACK = 4 * HOUR
 FLUID_LOOKBACK = 24 * HOUR
 HORIZON = 28 * DAY
 MIN_AGE = 18
+NONINVASIVE = "NonInvasiveVent"
+HIGH_FLOW = "HighFlow"
 
 
 @dataclass(frozen=True)
 class Study:
-    """How far back measurements count, who counts as an adult, and how long a new intubation is a reintubation."""
+    """How far back measurements count, who counts as an adult, and how long a new intubation is a reintubation.
+
+    ``support`` lists the ventilation statuses that count as non-invasive support.
+    """
 
     lookback: timedelta = LOOKBACK
     min_age: float = MIN_AGE
     horizon: timedelta = HORIZON
+    support: tuple[str, ...] = (NONINVASIVE,)
 
     def __post_init__(self):
         if min(self.lookback, self.horizon) <= timedelta(0):

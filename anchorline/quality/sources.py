@@ -54,7 +54,8 @@ def source_validation(spark: SparkSession, source: str, target: str | None = Non
     tables.check()
     faults = stack(faults_by_id(tables, name) for name in SOURCES)
     totals = faults.groupBy("table_name").agg(*as_columns({name: total(name) for name in COUNTS}))
-    table = StoredTable(spark, f"{target_folder(spark, target)}/source_validation", VALIDATION_SCHEMA)
+    target = target_folder(spark, target, "source_validation", source)
+    table = StoredTable(spark, f"{target}/source_validation", VALIDATION_SCHEMA)
     return table.replace(with_every(totals, "table_name", SOURCES, zero=COUNTS))
 
 

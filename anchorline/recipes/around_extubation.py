@@ -8,14 +8,14 @@ from anchorline.features.drugs import ANTIBIOTICS, INFUSIONS, VASOACTIVE_DRUGS
 from anchorline.features.fluids import FLUIDS
 from anchorline.features.labs import ARTERIAL
 from anchorline.features.weaning import judged_trials
-from anchorline.functions.aggregates import distinct_count, exists_flag, lowest, pick, relevant_rows
+from anchorline.functions.aggregates import count, distinct_count, exists_flag, highest, lowest, pick, relevant_rows
 from anchorline.functions.times import DAY, HOUR
 from anchorline.functions.values import one_of
 from anchorline.models.bedside import inputs_at
 from anchorline.operators.episodes import disjoint_pieces, episode_duration, episode_join
-from anchorline.operators.joins import followup_join, history_join, lookback_join
+from anchorline.operators.joins import followup_join, lookback_join
 from anchorline.operators.spans import followup, history, lookback
-from anchorline.operators.summaries import nearest_join, recency_flags, summarize
+from anchorline.operators.summaries import history_join, nearest_join, recency_flags, summarize
 from anchorline.operators.sweep import Windows
 from anchorline.operators.valid_time import valid_at_join
 from anchorline.plans.airway import TRACHEOSTOMIES, decode_airway
@@ -35,9 +35,12 @@ def readings_before_extubation(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def trials_before_extubation(spark: SparkSession, source: str) -> DataFrame:
-    """Every judged breathing trial of the stay before an included extubation."""
+    """The course of the stay's judged breathing trials before each included extubation: how many, when, and the last."""
     anchors, tables = open_study(spark, source)
-    return history_join(anchors, judged_trials(tables), ["stay_id"], "charttime")
+    course = {"trials": count(), "first_trial_time": lowest("charttime"), "last": highest("struct(charttime, success)")}
+    return history_join(anchors, judged_trials(tables), ["stay_id"], "charttime", course).selectExpr(
+        "* EXCEPT (last)", "last.charttime AS last_trial_time", "last.success AS last_success"
+    )
 
 
 @job

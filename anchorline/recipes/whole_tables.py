@@ -99,7 +99,8 @@ def screened_episodes(spark: SparkSession, source: str) -> DataFrame:
 def stored_trials(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the judged breathing trials as a table of their own, a twentieth the size of their source."""
     schema = {"stay_id": "bigint", "charttime": TIME, "success": "int"}
-    table = StoredTable(spark, f"{target_folder(spark, target)}/judged_trials", schema)
+    target = target_folder(spark, target, "stored_trials", source)
+    table = StoredTable(spark, f"{target}/judged_trials", schema)
     return table.replace(judged_trials(SourceFolder(spark, source)))
 
 

@@ -1,30 +1,58 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system that Spark can reach."""
 
+import contextlib
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder and the names below it."""
+    """A folder, which need not exist yet, and the names below it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def sibling(self, name: str) -> "Folder":
+        """Another folder beside this one."""
+        return Folder(self.spark, self.path.removesuffix(self.name) + name)
+
+    def exists(self) -> bool:
+        """Whether anything has the folder's name."""
+        return self._files.exists(self._below())
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, relative to the folder and in order."""
         depth = pattern.count("/") + 1
         found = self._files.globStatus(self._below(pattern)) or ()
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must be new."""
-        self._files.create(self._below(name), False).close()
+    def read(self, name: str) -> bytes:
+        """The contents of a small file."""
+        with contextlib.closing(self._files.open(self._below(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, name: str, contents: bytes) -> None:
+        """Write a small file, which appears under its name only when it is complete."""
+        with contextlib.closing(self._files.create(self._below(f"{name}.partial"))) as stream:
+            stream.write(contents)
+        self.rename(f"{name}.partial", name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is not yet taken."""
+        """Give a file a name that is not yet taken."""
         if not self._files.rename(self._below(name), self._below(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def _below(self, name: str):
+    def move_to(self, other: "Folder") -> None:
+        """Give the folder a name that is not yet taken."""
+        if other.exists() or not self._files.rename(self._below(), other._below()):
+            raise OSError(f"cannot rename {self.path} to {other.path}")
+
+    def delete(self, name: str = "") -> None:
+        """Remove the folder, or one name below it. The caller must have written it, in this same run."""
+        self._files.delete(self._below(name), True)
+
+    def _below(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")

@@ -49,7 +49,8 @@ def load_lab_extract(spark: SparkSession, extract: str, target: str | None = Non
     records = read_extract(spark, extract, LAB_SCHEMA, line_end).selectExpr(
         "*", f"IF({usable}, 'loaded', 'rejected') AS status", f"{_panel_folder('panel')} AS panel_folder"
     )
-    stored = landing_table(spark, target_folder(spark, target)).replace(records)
+    target = target_folder(spark, target, "load_lab_extract", extract)
+    stored = landing_table(spark, target).replace(records)
     contents = {
         "patient_count": distinct_count("subject_id"),
         "first_time": lowest("charttime"),

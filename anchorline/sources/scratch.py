@@ -1,12 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorline.sources.files import Folder
+
+_SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -26,7 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/anchorline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/anchorline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if (paths := _SHORT_LIVED.get()) is not None:
+        paths.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the intermediate results that this thread wrote within it."""
+    paths = []
+    outer = _SHORT_LIVED.set(paths)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in paths:
+            Folder(spark, path).delete()
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:

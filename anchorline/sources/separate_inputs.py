@@ -1,6 +1,6 @@
 """Making the twelve source tables from a warehouse that keeps one table per measurement, panel and drug."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,9 @@ COLUMN_INPUTS = {
 # The column of a shared source table that names the input a row came from.
 ORIGIN_COLUMNS = {"lab_results": "panel", "stay_events": "kind", "medications": "drug"}
 RENAMED = {"urineoutput": "amount", "inputtime": "charttime", "stoptime": "endtime"}
+# The types that widen to a declared one without loss.
+_SHORT = ("tinyint", "smallint")
+_NARROWER = {"int": _SHORT, "bigint": (*_SHORT, "int"), "double": (*_SHORT, "int", "float")}
 
 
 def _missing(inputs: Tables) -> Iterable[str]:
@@ -76,6 +79,22 @@ def _missing(inputs: Tables) -> Iterable[str]:
             yield from (f"{name}.{column} is missing" for column in absent)
 
 
+def named_inputs(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The inputs from the catalog tables with these ``names``, refusing missing tables or columns and wrong types."""
+    declared = ROW_INPUTS | COLUMN_INPUTS
+    inputs = {name: spark.table(names[name]) for name in declared if name in names and spark.catalog.tableExists(names[name])}
+    problems = list(_missing(inputs))
+    for name, rows in inputs.items():
+        source, columns = declared[name]
+        for column, found in rows.dtypes:
+            expected = SOURCES[source].get(RENAMED.get(column, column))
+            if column in columns.split() and found not in (expected, *_NARROWER.get(expected, ())):
+                problems.append(f"{name}.{column} is {found}, expected {expected}")
+    if problems:
+        raise SourceError("; ".join(problems))
+    return inputs
+
+
 def _as_source_rows(name: str, rows: DataFrame) -> DataFrame:
     source = ROW_INPUTS[name].source
     values = dict.fromkeys(SOURCES[source], "NULL")

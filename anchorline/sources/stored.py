@@ -1,161 +1,192 @@
-"""Result tables as numbered Parquet folders, so that a stopped write never damages what is stored."""
+"""Result tables as Parquet folders that a stopped write never damages."""
 
-from collections.abc import Sequence
+import hashlib
+import json
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.sources.files import Folder
 from anchorline.sources.schemas import Schema, ddl
-from anchorline.sources.scratch import scratch_path
+from anchorline.sources.scratch import shared_folder
 from anchorline.sources.tables import conform, small_table
 
+MAX_CHANGES = 8
+REMEMBERED_TAGS = 10_000
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    tag: str
+# Marks what this process wrote, since that is all it may delete.
+_RUN = uuid.uuid4().hex[:12]
+_FULL_COPY = "."
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.tag}"
+
+class _State(NamedTuple):
+    """An entry of the log. ``folders`` has those of each slab, oldest first, and ``runs`` the processes that wrote any."""
+
+    number: int
+    version: str
+    tags: list[str]
+    folders: dict[str, list[str]]
+    runs: list[str]
 
 
-def _as_name(tag: str) -> str:
-    return quote(tag, safe="").replace("%", "+")
+_NOTHING = _State(0, "", [], {}, [])
 
 
 class StoredTable:
-    """A table for one writer at a time, with repeatable replace, append and upsert on plain Parquet.
+    """A table for one writer at a time, with repeatable replace, append and upsert.
+
+    The table's folder is its last full copy, as plain Parquet that any reader can open. A new copy is written beside
+    it and then takes its name. Changes since then lie in ``_changes``, and count once an entry in ``_log`` lists them.
+    A change whose tag was already applied is skipped, which makes a replayed batch harmless.
 
-    Each write goes to a new folder ``<number>-<kind>-<tag>`` and counts once Spark has put its ``_SUCCESS`` marker
-    there. The table is the last full copy plus the changes after it, so a change costs only the rows it touches.
-    A change whose tag was already applied is skipped, which makes a replayed batch harmless. Nothing is ever
-    overwritten or deleted.
+    A table with a ``key`` changes by :meth:`upsert`, and one without by :meth:`append`. Several rows may share a key;
+    they are then replaced together. ``slab`` is SQL for a number that the key determines, with a bounded set of values.
+    Such a table is kept, read and compacted slab by slab, so that a change costs nothing in the slabs it doesn't touch.
 
-    A table with a ``key`` changes by :meth:`upsert`, and one without by :meth:`append`. Several rows may share a
-    key; they are then replaced together.
+    Files that a write supersedes are deleted if this process wrote them, and otherwise only hidden from readers.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        slab: str | None = None,
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = dict(schema)
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.slab = slab
+        self._folder = Folder(spark, self.path)
 
     @property
     def version(self) -> str | None:
-        """A name for the current contents that every write changes; None if there are no valid contents."""
-        live = self._live()
-        return live[-1].folder if live else None
+        """A name for the current contents that every change renews; None if there are no valid contents."""
+        return self._state().version or None
 
     def has_applied(self, tag: str) -> bool:
-        """Whether the current contents include a write with this tag."""
-        return self._find(tag) is not None
+        """Whether one of the last ``REMEMBERED_TAGS`` writes behind the current contents had this tag."""
+        return tag in self._state().tags
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes don't alter the returned frame."""
-        live = self._live()
-        if not live:
+        """The current rows. The frame stays valid, and unchanged, until the table is replaced or compacted."""
+        if self.version is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        if not self.key or len(live) == 1:
-            return self._scan(live, self.schema)
-        changes = self._scan(live[1:], self.schema | {"_write": "int", "_present": "boolean"})
-        latest = changes.groupBy(*self.key).agg(F.max("_write").alias("_write"))
-        untouched = self._scan(live[:1], self.schema).join(latest, self.key, "left_anti")
-        changed = changes.where("_present").join(latest, [*self.key, "_write"], "left_semi")
-        return untouched.select(*self.schema).union(changed.select(*self.schema))
-
-    def read_or_empty(self) -> DataFrame:
-        """The current rows, or none if nothing was written yet."""
-        return small_table(self.spark, [], self.schema) if self.version is None else self.read()
-
-    def replace(self, rows: DataFrame, tag: str = "full") -> DataFrame:
+        return self.read_or_empty()
+
+    def read_or_empty(self, slabs: Iterable[int | str] | None = None) -> DataFrame:
+        """The current rows, or those in ``slabs``; none if nothing was written yet."""
+        folders = self._state().folders
+        chosen = [folders[slab] for slab in (folders if slabs is None else map(str, slabs)) if slab in folders]
+        if not self.key:
+            return self._scan([name for names in chosen for name in names], self.schema)
+        marked = self.schema | {"_write": "int", "_present": "boolean"}
+        rows = self._scan([names[0] for names in chosen], marked).where("_present IS NOT FALSE")
+        if later := [name for names in chosen for name in names[1:]]:
+            changes = self._scan(later, marked)
+            latest = changes.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+            changed = changes.where("_present").join(latest, [*self.key, "_write"], "left_semi")
+            rows = rows.join(latest, self.key, "left_anti").unionByName(changed)
+        return rows.selectExpr(*self.schema)
+
+    def slabs_of(self, rows: DataFrame) -> list[int]:
+        """The slabs that these rows belong in."""
+        return [slab for (slab,) in rows.selectExpr(self.slab or "0").distinct().collect()]
+
+    def replace(self, rows: DataFrame, *tags: str) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(conform(rows, self.schema), "snapshot", tag)], self.schema)
+        if self.slab:
+            raise ValueError("a table in slabs changes by append or upsert")
+        self._publish(conform(rows, self.schema), uuid.uuid4().hex, list(tags))
+        return self._scan([_FULL_COPY], self.schema)
 
-    def append(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Add ``rows`` unless ``tag`` was applied before. Either way, return the rows stored under ``tag``."""
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows``, unless ``tag`` was applied before."""
         if self.key:
             raise ValueError("a table with a key changes by upsert")
-        write = self._find(tag) or self._write(conform(rows, self.schema), "change", tag)
-        return self._scan([write], self.schema)
+        self._change(conform(rows, self.schema), tag)
 
     def upsert(self, rows: DataFrame, tag: str, touched: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and delete those of the other keys in ``touched``."""
         if not self.key:
             raise ValueError("a table without a key changes by append")
-        if self.has_applied(tag):
-            return
         changes = conform(rows, self.schema).withColumn("_present", F.lit(True))
         if touched is not None and self.version is not None:
             cleared = conform(touched, {name: self.schema[name] for name in self.key})
             changes = changes.unionByName(cleared.withColumn("_present", F.lit(False)), allowMissingColumns=True)
-        self._write(changes.withColumn("_write", F.lit(self._next_number())), "change", tag)
+        self._change(changes.withColumn("_write", F.lit(self._state().number)), tag)
 
-    def compact(self) -> None:
-        """Fold the changes into one full copy, to keep reads fast after many batches."""
-        if len(self._live()) > 1:
-            self._write(self.read(), "compacted", "")
+    def compact(self, max_changes: int = 0) -> None:
+        """Rewrite each slab that has more than ``max_changes``. A table without slabs gets a new full copy."""
+        state = self._state()
+        slabs = [slab for slab, names in state.folders.items() if len(names) > max_changes + 1]
+        if slabs and self.slab:
+            self._add_folders(self.read_or_empty(slabs), state, superseded=slabs)
+        elif slabs:
+            self._publish(self.read(), state.version, state.tags)
 
     def invalidate(self) -> None:
-        """Mark the contents as out of date. Reading fails until the table is written again."""
-        if self.version is not None:
-            marker = self._hadoop_path(f"{self.path}/{_Write(self._next_number(), 'invalid', '').folder}/_SUCCESS")
-            self._file_system().create(marker, False).close()
-
-    def superseded(self) -> list[str]:
-        """The folders whose data files are no longer read, for the owner's retention job."""
-        live = self._live()
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write not in live]
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write:
-        write = _Write(self._next_number(), kind, _as_name(tag))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{write.folder}")
-        return write
-
-    def _scan(self, writes: Sequence[_Write], schema: Schema) -> DataFrame:
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.schema(ddl(schema)).parquet(*folders).select(*schema)
-
-    def _find(self, tag: str) -> _Write | None:
-        return next((write for write in self._since("snapshot") if write.tag == _as_name(tag)), None)
-
-    def _live(self) -> list[_Write]:
-        return self._since("snapshot", "compacted")
-
-    def _since(self, *kinds: str) -> list[_Write]:
-        """The finished, valid writes from the last one of ``kinds`` on."""
-        writes = []
-        for write in reversed(self._writes(holding="/_SUCCESS")):
-            if write.kind == "invalid":
-                break
-            writes.append(write)
-            if write.kind in kinds:
-                break
-        return writes[::-1]
-
-    def _writes(self, holding: str = "") -> list[_Write]:
-        """Every write that was started, in order, or only those whose folder is ``holding`` a given file."""
-        found = self._file_system().globStatus(self._hadoop_path(f"{self.path}/{'[0-9]' * 8}-*-*{holding}"))
-        folders = (status.getPath().toString().removesuffix(holding).rpartition("/")[2] for status in found or ())
-        return sorted(_Write(int(number), kind, tag) for number, kind, tag in (name.split("-", 2) for name in folders))
-
-    def _next_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0) + 1
-
-    def _hadoop_path(self, path: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
-    def _file_system(self):
-        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-
-def target_folder(spark: SparkSession, target: str | None) -> str:
-    """Where a job stores its tables: ``target``, or else a new folder under the shared checkpoint folder."""
-    return target or scratch_path(spark, "tables")
+        """Withdraw the contents from all readers, until the table is written again."""
+        state = self._state()
+        if state == _NOTHING and self._folder.glob("[!_.]*"):
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
+        if self._folder.exists():
+            retired = self._folder.sibling(f"_{self._folder.name}-retired-{uuid.uuid4().hex}")
+            self._folder.move_to(retired)
+            if state.runs == [_RUN]:
+                retired.delete()
+
+    def _publish(self, rows: DataFrame, version: str, tags: list[str]) -> None:
+        staged = self._folder.sibling(f"_{self._folder.name}-staged-{uuid.uuid4().hex}")
+        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        _commit(staged, _State(0, version, tags, {"0": [_FULL_COPY]}, []))
+        self.invalidate()
+        staged.move_to(self._folder)
+
+    def _change(self, rows: DataFrame, tag: str) -> None:
+        state = self._state()
+        if tag not in state.tags:
+            tags = [*state.tags, tag][-REMEMBERED_TAGS:]
+            self._add_folders(rows, state._replace(version=uuid.uuid4().hex, tags=tags))
+            self.compact(MAX_CHANGES)
+
+    def _add_folders(self, rows: DataFrame, state: _State, superseded: Collection[str] = ()) -> None:
+        name = f"_changes/{_RUN}-{uuid.uuid4().hex[:12]}"
+        rows = rows.withColumn("_slab", F.expr(self.slab or "0"))
+        (rows.hint("rebalance", "_slab") if self.slab else rows).write.partitionBy("_slab").parquet(f"{self.path}/{name}")
+        folders = {slab: list(names) for slab, names in state.folders.items() if slab not in superseded}
+        for written in self._folder.glob(f"{name}/_slab=*"):
+            folders.setdefault(written.rpartition("=")[2], []).append(written)
+        _commit(self._folder, state._replace(folders=folders))
+        for outdated in (name for slab in superseded for name in state.folders[slab] if _RUN in name):
+            self._folder.delete(outdated)
+
+    def _scan(self, names: Sequence[str], schema: Schema) -> DataFrame:
+        if not names:
+            return small_table(self.spark, [], schema)
+        paths = [f"{self.path}/{name}".removesuffix(f"/{_FULL_COPY}") for name in names]
+        return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
+
+    def _state(self) -> _State:
+        entries = self._folder.glob("_log/*.json")
+        return _State(**json.loads(self._folder.read(entries[-1]))) if entries else _NOTHING
+
+
+def _commit(folder: Folder, state: _State) -> None:
+    state = state._replace(number=state.number + 1, runs=sorted({*state.runs, _RUN}))
+    outdated = folder.glob(f"_log/*-{_RUN}.json")
+    folder.create(f"_log/{state.number:010d}-{_RUN}.json", json.dumps(state._asdict()).encode())
+    for name in outdated:
+        folder.delete(name)
+
+
+def target_folder(spark: SparkSession, target: str | None, job: str, source: str) -> str:
+    """Where a job stores its tables: ``target``, or else the shared checkpoint folder's one for this job and source."""
+    return target or f"{shared_folder(spark)}/anchorline-tables/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -1,7 +1,8 @@
 """Source tables, read from files or from a catalog with their declared schemas."""
 
+import functools
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,14 @@ def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     return {name: conform(spark.table(f"{namespace}.{name}"), schema) for name, schema in SOURCES.items()}
 
 
-class SourceFolder(Mapping[str, DataFrame]):
-    """The source tables in a folder, each a file or directory called ``<table>.<format>`` and opened on first use."""
+class TablesOnDemand(Mapping[str, DataFrame]):
+    """The source tables, each opened on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.folder = folder
-        self.file_format = file_format
-        self._opened: dict[str, DataFrame] = {}
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = functools.cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = scan_table(self.spark, self.location(name), SOURCES[name], self.file_format)
-        return self._opened[name]
+        return self._open_table(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCES)
@@ -60,23 +56,33 @@ class SourceFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCES)
 
+
+class SourceFolder(TablesOnDemand):
+    """The source tables in a folder, each a file or directory called ``<table>.<format>``."""
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+        super().__init__(lambda name: scan_table(spark, self.location(name), SOURCES[name], file_format))
+        self.spark = spark
+        self.folder = folder
+        self.file_format = file_format
+
     def location(self, name: str) -> str:
         """Where the table's files are."""
         return f"{self.folder}/{name}.{self.file_format}"
 
-    def check(self) -> None:
+    def check(self, names: Collection[str] = SOURCES) -> None:
         """Raise :class:`SourceError` naming every missing table, missing column and wrong type.
 
         A declared schema alone is no protection: it reads a missing column as nulls.
         """
-        problems = [problem for found in in_parallel(self.spark, self._problems, SOURCES) for problem in found]
+        problems = [problem for found in in_parallel(self.spark, self._problems, names) for problem in found]
         if problems:
             raise SourceError("; ".join(problems))
 
-    def fingerprint(self) -> str:
-        """A value that changes when any source file is added, removed or rewritten. No file is opened for it."""
+    def fingerprint(self, names: Collection[str] = SOURCES) -> str:
+        """A value that changes when a file of these tables is added, removed or rewritten. No file is opened for it."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load([self.location(name) for name in self])
+        files = reader.load([self.location(name) for name in names])
         return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
     def _problems(self, name: str) -> list[str]:

@@ -2,36 +2,40 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.values import flag, literal, sum_of
+from anchorline.functions.values import flag, literal, only_if, sum_of
 from anchorline.operators.events import long_form
 from anchorline.sources.schemas import typed
 from anchorline.sources.scratch import checkpoint
 from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import small_table
 
-MODEL_SCHEMA = typed("string", "term feature level") | typed("double", "mean deviation clip coefficient")
+MODEL_SCHEMA = typed("string", "term feature level") | typed("double", "mean deviation clip coefficient") | {"bucket": "int"}
+RARE_BUCKETS = 32
 
 
 @dataclass(frozen=True)
 class Term:
-    """One standardised model input: a numeric feature, or whether a text feature has the value ``level``."""
+    """One standardised model input: a number, or whether a text has the value ``level`` or hashes to ``bucket``."""
 
     feature: str
     level: str | None
     mean: float
     deviation: float
     clip: float | None = None
+    bucket: int | None = None
 
     @property
     def name(self) -> str:
         """The term's name in reports."""
+        if self.bucket is not None:
+            return f"{self.feature}#{self.bucket}"
         return self.feature if self.level is None else f"{self.feature}={self.level}"
 
     @property
@@ -40,6 +44,8 @@ class Term:
         if self.deviation == 0:
             return "0D"
         raw = f"`{self.feature}`" if self.level is None else flag(f"`{self.feature}` = {literal(self.level)}")
+        if self.bucket is not None:
+            raw = flag(f"{_bucket(raw)} = {self.bucket}")
         scaled = f"coalesce(({raw} - {literal(self.mean)}) * {literal(1 / self.deviation)}, 0D)"
         if self.clip is None:
             return scaled
@@ -56,12 +62,26 @@ def numeric_terms(rows: DataFrame, features: Sequence[str], clip: float | None =
     return [replace(term, deviation=0.0) if term.deviation <= 1e-12 * abs(term.mean) else term for term in terms]
 
 
+def _bucket(text: str) -> str:
+    return only_if(f"{text} IS NOT NULL", f"INT(pmod(xxhash64({text}), {RARE_BUCKETS}))")
+
+
 def category_terms(rows: DataFrame, features: Sequence[str], min_share: float = 0.02) -> list[Term]:
-    """One term per value that at least ``min_share`` of the rows have. Rare, unseen and null values get none."""
+    """One term per value that at least ``min_share`` of the rows have, and one per hash bucket with a rarer value.
+
+    Every value thus reaches the model, and the number of terms is bounded however many values there are.
+    """
     size = rows.count()
     counted = long_form(rows, [], features, "feature", "level").groupBy("feature", "level").count()
-    common = sorted(counted.where(F.col("count") >= min_share * size).collect())
-    return [Term(feature, level, n / size, math.sqrt(n * (size - n)) / size) for feature, level, n in common]
+    is_rare = F.col("count") < min_share * size
+    buckets = counted.groupBy("feature", F.expr(_bucket("level"))).agg(F.sum("count"), F.max(is_rare).alias("has_rare"))
+
+    def moments(holders: int) -> tuple[float, float]:
+        return holders / size, math.sqrt(holders * (size - holders)) / size
+
+    common, rare = (sorted(found.collect()) for found in (counted.where(~is_rare), buckets.where("has_rare")))
+    own_terms = [Term(feature, level, *moments(n)) for feature, level, n in common]
+    return own_terms + [Term(feature, None, *moments(n), bucket=bucket) for feature, bucket, n, _ in rare]
 
 
 def with_inputs(rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
@@ -95,20 +115,25 @@ class LogisticModel:
             products.setdefault(term.feature, []).append(f"{literal(coefficient)} * {term.sql}")
         return {feature: sum_of(terms) for feature, terms in products.items()}
 
+    @property
+    def log_odds(self) -> str:
+        """The SQL for the predicted log-odds."""
+        return sum_of([literal(self.intercept), *self.contributions.values()])
+
     @property
     def risk(self) -> str:
         """The SQL for the predicted probability."""
-        return f"1 / (1 + exp(-{sum_of([literal(self.intercept), *self.contributions.values()])}))"
+        return f"1 / (1 + exp(-{self.log_odds}))"
 
 
-def save_model(model: LogisticModel | None, table: StoredTable) -> DataFrame:
+def save_model(model: LogisticModel | None, table: StoredTable, *tags: str) -> DataFrame:
     """Store one row per term and one for the intercept, or none if there is no model, and return them."""
     rows = []
     if model is not None:
         rows.append({"term": "intercept", "coefficient": model.intercept})
         for term, slope in model.coefficients.items():
             rows.append({"term": term.name, **asdict(term), "coefficient": slope})
-    return table.replace(small_table(table.spark, rows, MODEL_SCHEMA))
+    return table.replace(small_table(table.spark, rows, MODEL_SCHEMA), *tags)
 
 
 def load_model(table: StoredTable) -> LogisticModel | None:
@@ -117,5 +142,5 @@ def load_model(table: StoredTable) -> LogisticModel | None:
     if not rows:
         return None
     intercept, *slopes = rows
-    terms = {Term(row.feature, row.level, row.mean, row.deviation, row.clip): row.coefficient for row in slopes}
+    terms = {Term(*(row[field.name] for field in fields(Term))): row.coefficient for row in slopes}
     return LogisticModel(intercept.coefficient, terms)

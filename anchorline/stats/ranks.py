@@ -63,9 +63,21 @@ def roc_area(rows: DataFrame, by: Sequence[str], score: str, label: str) -> Data
     return summed.selectExpr(*by, "positives", "negatives", f"{area} AS auc")
 
 
-def equal_groups(rows: DataFrame, value: str, tie_breakers: Sequence[str], groups: int, out: str) -> DataFrame:
-    """Number the rows' ``groups`` equally large groups from 1, by ``value`` and then by unique ``tie_breakers``."""
-    placed = running(
-        rows, [], [value, *tie_breakers], magnitude_slab(value), {"_up_to": total("1")}, {"_from_here": total("1")}
+def number_rows(rows: DataFrame, by: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Add each group's ``row_count``, and each row's ``place`` from 1 by ``value`` and unique numeric ``tie_breakers``.
+
+    Distinct values are placed first, and then the rows within each, so a value that most rows share is split too.
+    """
+    counted = rows.groupBy(*by, value).agg(*as_columns({"_copies": count()}))
+    sides = {"_up_to": total("_copies")}, {"_from_here": total("_copies")}
+    values = running(counted, by, [value], magnitude_slab(value), *sides)
+    among_ties = running(rows, [*by, value], tie_breakers, magnitude_slab(tie_breakers[0]), {"_tied": total("1")})
+    return among_ties.join(values, [*by, value]).selectExpr(
+        *rows.columns, "_up_to - _copies + _tied AS place", "_up_to + _from_here - _copies AS row_count"
     )
-    return placed.selectExpr(*rows.columns, f"INT({groups} * (_up_to - 1) DIV (_up_to + _from_here - 1)) + 1 AS {out}")
+
+
+def equal_groups(rows: DataFrame, value: str, tie_breakers: Sequence[str], groups: int, out: str) -> DataFrame:
+    """Number the rows' ``groups`` equally large groups from 1, in the order of :func:`number_rows`."""
+    placed = number_rows(rows, [], value, tie_breakers)
+    return placed.selectExpr(*rows.columns, f"INT({groups} * (place - 1) DIV row_count) + 1 AS {out}")

@@ -2,21 +2,28 @@
 
 Charting can be late by any amount, so no job has a watermark and none drops a row. A job's checkpoint lives in its
 table's folder. After a stop Spark replays the unfinished batch, and the table skips it if it was already applied.
+
+Every table is kept in slabs, of time or of admissions. A batch reads, writes and compacts only the slabs that it
+touches, so its cost does not grow with the rest of the history.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anchorline.functions.times import shifted
-from anchorline.functions.values import literal
+from anchorline.functions.times import DAY
 from anchorline.sources.schemas import SOURCES, ddl
+from anchorline.sources.scratch import short_lived_scratch
 from anchorline.sources.stored import StoredTable
 
+# Changing this needs new targets, since stored rows keep the slab they were written to.
+SLAB = 16 * DAY
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arriving(spark: SparkSession, source: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """The rows of a source table's files as a stream, with its declared schema."""
@@ -36,9 +43,17 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background with a trigger such as ``processingTime="1 minute"``."""
+        spark = self.rows.sparkSession
+
+        def apply(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch(spark):
+                self.apply(batch, f"batch{number}")
+
+        if self.output_mode == "update" and spark.conf.get(_STATE_STORE, None) is None:
+            # No watermark bounds the state, so it belongs on disk.
+            spark.conf.set(_STATE_STORE, _ON_DISK)
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.table.path}/checkpoint")
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}")).start()
+        return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint").foreachBatch(apply).start()
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived since the last run, and return the table."""
@@ -59,27 +74,9 @@ def upserting(aggregated: DataFrame, table: StoredTable) -> StreamJob:
     return StreamJob(aggregated, table, apply, output_mode="update")
 
 
-@dataclass(frozen=True)
-class Period:
-    """The time that a batch spans. As a filter on stored history, it lets Parquet skip the files of other times."""
-
-    first: str
-    last: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Period":
-        """From the earliest to the latest ``time``. Without rows it covers nothing."""
-        bounds = rows.agg(F.min(time), F.max(time)).first()
-        return cls(*("CAST(NULL AS TIMESTAMP_NTZ)" if bound is None else literal(bound) for bound in bounds))
-
-    def covers(self, time: str, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> str:
-        """True where ``time`` lies in the period, widened on either side."""
-        return f"{time} >= {shifted(self.first, -before)} AND {time} <= {shifted(self.last, after)}"
-
-
-def unseen(events: DataFrame, table: StoredTable, time: str) -> DataFrame:
+def unseen(events: DataFrame, table: StoredTable) -> DataFrame:
     """The distinct events that the table doesn't hold yet."""
     events = events.distinct()
     if table.version is None:
         return events
-    return events.join(table.read().where(Period.of(events, time).covers(time)), events.columns, "left_anti")
+    return events.join(table.read_or_empty(table.slabs_of(events)), events.columns, "left_anti")

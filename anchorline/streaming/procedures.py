@@ -4,25 +4,29 @@ A late procedure can change any earlier answer of its admission. The history the
 than in per-key state, and each batch reruns the batch operators on just the admissions it touches.
 """
 
-from collections import ChainMap
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.catalog import job
-from anchorline.functions.values import flag, sum_of
+from anchorline.functions.times import DAY, slab_of
+from anchorline.functions.values import flag, one_of, sum_of
 from anchorline.models.bedside import INPUTS, failure_odds_model, inputs_at, odds_model_table
 from anchorline.operators.assembly import attach_attributes
+from anchorline.operators.changes import Touched
+from anchorline.operators.days import Days
+from anchorline.operators.spans import Span
 from anchorline.plans.airway import AIRWAY_SCHEMA, INTUBATION, PLANNED_EXTUBATION, decode_airway, planned_extubations
-from anchorline.plans.cohort import as_anchors, included_extubations
+from anchorline.plans.cohort import as_anchors, focus_on, included_extubations
 from anchorline.plans.outcomes import reintubation_after
-from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, HORIZON, IDS, LOOKBACK
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, HORIZON, IDS
 from anchorline.sources.schemas import TIME
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder
 from anchorline.stats.logistic import load_model
-from anchorline.streaming.jobs import Period, StreamJob, arriving, unseen
+from anchorline.streaming.jobs import SLAB, StreamJob, arriving, unseen
 
 LIVE_COHORT_SCHEMA = ANCHOR_SCHEMA | {"age": "double", "extubation_count": "bigint"}
 REINTUBATION_SCHEMA = {
@@ -33,6 +37,9 @@ REINTUBATION_SCHEMA = {
 }
 RISK_SCHEMA = ANCHOR_SCHEMA | {"missing_inputs": "int", "risk": "double"}
 
+# Neighbouring ids share a slab, so that a batch of recent admissions touches few where ids are issued in order.
+_ADMISSION_SLAB = "pmod(hadm_id DIV 4096, 128)"
+
 
 def charted_extubations(procedures: DataFrame) -> DataFrame:
     """The planned extubations of a procedure stream, repeats included."""
@@ -41,38 +48,42 @@ def charted_extubations(procedures: DataFrame) -> DataFrame:
 
 def airway_events_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Append each distinct airway event once, however often and whenever it is charted."""
-    table = StoredTable(spark, f"{target}/stream_airway_events", AIRWAY_SCHEMA)
+    table = StoredTable(spark, f"{target}/stream_airway_events", AIRWAY_SCHEMA, slab=slab_of("charttime", SLAB))
     events = decode_airway(arriving(spark, source, "procedureevents"))
-    return StreamJob(events, table, lambda batch, tag: table.append(unseen(batch, table, "charttime"), tag))
+    return StreamJob(events, table, lambda batch, tag: table.append(unseen(batch, table), tag))
 
 
 def cohort_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Keep each admission's first planned extubations, replacing them when an earlier one is charted late."""
-    table = StoredTable(spark, f"{target}/stream_cohort", LIVE_COHORT_SCHEMA, key=["hadm_id"])
-    history = StoredTable(spark, f"{table.path}/history", ANCHOR_SCHEMA)
+    table = StoredTable(spark, f"{target}/stream_cohort", LIVE_COHORT_SCHEMA, key=["hadm_id"], slab=_ADMISSION_SLAB)
+    history = StoredTable(spark, f"{table.path}/_history", ANCHOR_SCHEMA, slab=_ADMISSION_SLAB)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        admissions = SourceFolder(spark, source)["admissions"]
-        new = history.append(unseen(batch, history, "extubate_time"), tag)
-        known = history.read().join(new, "hadm_id", "left_semi")
+        arrived = materialize(batch.distinct(), "arrived", spark)
+        history.append(unseen(arrived, history), tag)
+        touched = Touched(arrived, ["hadm_id"])
+        admissions = touched.narrow(SourceFolder(spark, source)["admissions"], "hadm_id")
+        known = touched.narrow(history.read_or_empty(history.slabs_of(arrived)), "hadm_id")
         counts = known.groupBy("hadm_id").agg(F.count_distinct("extubate_time").alias("extubation_count"))
         firsts = included_extubations(known, admissions).join(counts, "hadm_id")
-        table.upsert(attach_attributes(firsts, admissions, "hadm_id", ["age"]), tag, touched=new)
+        table.upsert(attach_attributes(firsts, admissions, "hadm_id", ["age"]), tag, touched=arrived)
 
     return StreamJob(charted_extubations(arriving(spark, source, "procedureevents")), table, apply)
 
 
 def reintubations_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Report each planned extubation with an intubation within 28 days, and correct it if an earlier one arrives."""
-    table = StoredTable(spark, f"{target}/stream_reintubations", REINTUBATION_SCHEMA, key=["hadm_id", "extubate_time"])
-    history = StoredTable(spark, f"{table.path}/history", AIRWAY_SCHEMA)
+    key, slab = ["hadm_id", "extubate_time"], slab_of("extubate_time", SLAB)
+    table = StoredTable(spark, f"{target}/stream_reintubations", REINTUBATION_SCHEMA, key, slab=slab)
+    history = StoredTable(spark, f"{table.path}/_history", AIRWAY_SCHEMA, slab=slab_of("charttime", SLAB))
 
     def apply(batch: DataFrame, tag: str) -> None:
-        new = history.append(batch, tag)
-        period = Period.of(new, "charttime")
-        known = history.read().where(period.covers("charttime", HORIZON, HORIZON)).join(new, "hadm_id", "left_semi")
-        open_cases = planned_extubations(known).where(period.covers("extubate_time", before=HORIZON))
-        anchors = as_anchors(materialize(open_cases.select(*table.key).distinct(), "anchors"))
+        arrived = materialize(batch.distinct(), "arrived", spark)
+        history.append(arrived, tag)
+        days = Days.of(arrived, "charttime")
+        known = history.read_or_empty(days.slabs(SLAB, Span(-HORIZON, HORIZON))).join(arrived, "hadm_id", "left_semi")
+        is_open = one_of(slab_of("extubate_time", DAY), days.slabs(DAY, Span(-HORIZON, timedelta(0))))
+        anchors = as_anchors(materialize(planned_extubations(known).where(is_open).select(*key).distinct(), "anchors"))
         table.upsert(reintubation_after(anchors, known).where("reintubate_time IS NOT NULL"), tag)
 
     procedures = arriving(spark, source, "procedureevents").where(F.col("itemid").isin(INTUBATION, PLANNED_EXTUBATION))
@@ -81,16 +92,13 @@ def reintubations_job(spark: SparkSession, source: str, target: str) -> StreamJo
 
 def risk_scores_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Score each planned extubation once, with the odds model stored under ``target``."""
-    table = StoredTable(spark, f"{target}/stream_risk_scores", RISK_SCHEMA)
+    table = StoredTable(spark, f"{target}/stream_risk_scores", RISK_SCHEMA, slab=slab_of("extubate_time", SLAB))
     model = load_model(odds_model_table(spark, target))
     missing = sum_of([flag(f"{name} IS NULL") for name in INPUTS])
 
     def apply(batch: DataFrame, tag: str) -> None:
-        new = materialize(unseen(batch, table, "extubate_time"), "anchors", spark)
-        recent = Period.of(new, "extubate_time").covers("charttime", before=LOOKBACK)
-        tables = SourceFolder(spark, source)
-        readings = {name: tables[name].where(recent) for name in ("vital_signs", "ventilator_setting")}
-        inputs = inputs_at(as_anchors(new), ChainMap(readings, tables))
+        new = materialize(unseen(batch, table), "anchors", spark)
+        inputs = inputs_at(*focus_on(as_anchors(new), SourceFolder(spark, source)))
         risk = "NULL" if model is None else model.risk
         table.append(inputs.selectExpr(*ANCHOR, f"{missing} AS missing_inputs", f"{risk} AS risk"), tag)
 
@@ -100,25 +108,28 @@ def risk_scores_job(spark: SparkSession, source: str, target: str) -> StreamJob:
 @job
 def stream_airway_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return every distinct airway event so far."""
-    return airway_events_job(spark, source, target_folder(spark, target)).catch_up()
+    target = target_folder(spark, target, "stream_airway_events", source)
+    return airway_events_job(spark, source, target).catch_up()
 
 
 @job
 def stream_cohort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return the included extubations so far."""
-    return cohort_job(spark, source, target_folder(spark, target)).catch_up()
+    target = target_folder(spark, target, "stream_cohort", source)
+    return cohort_job(spark, source, target).catch_up()
 
 
 @job
 def stream_reintubations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return the extubations that were followed by a reintubation."""
-    return reintubations_job(spark, source, target_folder(spark, target)).catch_up()
+    target = target_folder(spark, target, "stream_reintubations", source)
+    return reintubations_job(spark, source, target).catch_up()
 
 
 @job
 def stream_risk_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving procedures, and return each extubation's risk. The first run fits and stores the model."""
-    target = target_folder(spark, target)
+    target = target_folder(spark, target, "stream_risk_scores", source)
     if odds_model_table(spark, target).version is None:
         failure_odds_model(spark, source, target)
     return risk_scores_job(spark, source, target).catch_up()

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from anchorline.catalog import job
 from anchorline.features.bedside import VITALS, vitals_before
 from anchorline.functions.aggregates import as_columns, category_totals, count, decompose, pick, relevant_rows
-from anchorline.functions.times import DAY, HOUR, shifted, slab_of
+from anchorline.functions.times import DAY, HOUR, shifted, slab_of, slab_start
 from anchorline.functions.values import named
 from anchorline.operators.changes import add_partials
+from anchorline.operators.days import Days
 from anchorline.operators.events import stack
-from anchorline.plans.cohort import as_anchors
+from anchorline.operators.spans import Span
+from anchorline.plans.cohort import as_anchors, focus_on
 from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, LOOKBACK
 from anchorline.sources.schemas import TIME, part_types, typed
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.streaming.jobs import Period, StreamJob, arriving, upserting
+from anchorline.streaming.jobs import SLAB, StreamJob, arriving, upserting
 from anchorline.streaming.procedures import charted_extubations
 
 _MEANS = pick(VITALS, "heart_rate", "resp_rate", "spo2", "mbp")
@@ -41,18 +43,19 @@ def extubation_vitals_job(spark: SparkSession, source: str, target: str) -> Stre
     A stream-to-stream join without a watermark would hold every reading in its state for ever. Both streams go to a
     Parquet history instead, and a batch recomputes only the extubations on the patients' days that it adds to.
     """
-    table = StoredTable(spark, f"{target}/stream_extubation_vitals", ANCHOR_SCHEMA | _SUMMARY_SCHEMA, key=ANCHOR)
-    history = StoredTable(spark, f"{table.path}/history", ANCHOR_SCHEMA | {"charttime": TIME} | _MEASURES)
+    path, time = f"{target}/stream_extubation_vitals", "coalesce(charttime, extubate_time)"
+    table = StoredTable(spark, path, ANCHOR_SCHEMA | _SUMMARY_SCHEMA, ANCHOR, slab=slab_of("extubate_time", SLAB))
+    history_schema = ANCHOR_SCHEMA | {"charttime": TIME} | _MEASURES
+    history = StoredTable(spark, f"{path}/_history", history_schema, slab=slab_of(time, SLAB))
 
     def apply(batch: DataFrame, tag: str) -> None:
-        day_charted = slab_of("coalesce(charttime, extubate_time)", DAY)
-        days = history.append(batch, tag).selectExpr("subject_id", f"{day_charted} AS day").distinct()
-        known = history.read()
+        history.append(batch, tag)
+        days = materialize(batch.selectExpr("subject_id", f"{slab_of(time, DAY)} AS day").distinct(), "days", spark)
+        known = history.read_or_empty(Days.of(days, slab_start("day", DAY)).slabs(SLAB, Span(-LOOKBACK, LOOKBACK)))
         window_days = ", ".join(slab_of(edge, DAY) for edge in (shifted("extubate_time", -LOOKBACK), "extubate_time"))
         windows = known.where("extubate_time IS NOT NULL").selectExpr("*", f"explode(sequence({window_days})) AS day")
         touched = materialize(windows.join(days, ["subject_id", "day"]).select(*ANCHOR).distinct(), "anchors")
-        readings = known.where(Period.of(touched, "extubate_time").covers("charttime", before=LOOKBACK))
-        table.upsert(vitals_before(as_anchors(touched), {"vital_signs": readings}, _SUMMARY), tag)
+        table.upsert(vitals_before(*focus_on(as_anchors(touched), {"vital_signs": known}), _SUMMARY), tag)
 
     readings = arriving(spark, source, "vital_signs").where("charttime IS NOT NULL")
     extubations = charted_extubations(arriving(spark, source, "procedureevents"))
@@ -66,15 +69,15 @@ def rolling_vitals_job(spark: SparkSession, source: str, target: str) -> StreamJ
     not in streaming state, and a batch reads back only the hours that it adds to.
     """
     key = {"subject_id": "bigint", "window_end": TIME}
-    table = StoredTable(spark, f"{target}/stream_rolling_vitals", key | part_types(_ROLLING_PARTS), key=list(key))
+    schema = key | part_types(_ROLLING_PARTS)
+    table = StoredTable(spark, f"{target}/stream_rolling_vitals", schema, list(key), slab=slab_of("window_end", SLAB))
     window_end = F.window("charttime", f"{LOOKBACK // HOUR} hours", "1 hour").end.alias("window_end")
 
     def apply(batch: DataFrame, tag: str) -> None:
         sums = batch.groupBy("subject_id", window_end).agg(*as_columns(_ROLLING_PARTS))
         if table.version is not None:
             added = materialize(sums, "added", spark)
-            stored = table.read().where(Period.of(added, "window_end").covers("window_end"))
-            sums = add_partials(stored, added, table.key, _ROLLING_PARTS)
+            sums = add_partials(table.read_or_empty(table.slabs_of(added)), added, table.key, _ROLLING_PARTS)
         table.upsert(sums, tag)
 
     readings = arriving(spark, source, "vital_signs").select("subject_id", "charttime", *_MEASURES, "gcs")
@@ -96,22 +99,26 @@ def fluid_balance_job(spark: SparkSession, source: str, target: str) -> StreamJo
         .agg(*as_columns(_VOLUMES))
         .withColumn("balance", F.expr("cry_amount + col_amount + blood_amount - urine_output"))
     )
-    return upserting(days, StoredTable(spark, f"{target}/stream_fluid_balance", schema, key=["stay_id", "chart_date"]))
+    key, slab = ["stay_id", "chart_date"], slab_of("chart_date", SLAB)
+    return upserting(days, StoredTable(spark, f"{target}/stream_fluid_balance", schema, key, slab=slab))
 
 
 @job
 def stream_extubation_vitals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on procedures and readings, and return the four-hour vital signs of every planned extubation."""
-    return extubation_vitals_job(spark, source, target_folder(spark, target)).catch_up()
+    target = target_folder(spark, target, "stream_extubation_vitals", source)
+    return extubation_vitals_job(spark, source, target).catch_up()
 
 
 @job
 def stream_rolling_vitals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving readings, and return every patient's four-hour summary at each whole hour."""
-    return finish_rolling_vitals(rolling_vitals_job(spark, source, target_folder(spark, target)).catch_up())
+    target = target_folder(spark, target, "stream_rolling_vitals", source)
+    return finish_rolling_vitals(rolling_vitals_job(spark, source, target).catch_up())
 
 
 @job
 def stream_fluid_balance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch up on arriving amounts, and return each stay's daily fluid balance."""
-    return fluid_balance_job(spark, source, target_folder(spark, target)).catch_up()
+    target = target_folder(spark, target, "stream_fluid_balance", source)
+    return fluid_balance_job(spark, source, target).catch_up()

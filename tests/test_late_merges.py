@@ -46,5 +46,5 @@ def test_vitals(spark, sample, tables, tmp_path):
 def test_a_merge_writes_only_the_admissions_it_touches(spark, sample, tables, tmp_path):
     late_merges.cohort_late_merge(spark, sample, str(tmp_path))
     _, late = late_merges.split_by_lateness(tables["procedureevents"].where("itemid = 227194"), "starttime")
-    written = spark.read.parquet(*map(str, tmp_path.glob("extubation_cohort/*-change-*")))
+    written = spark.read.parquet(*map(str, tmp_path.glob("extubation_cohort/_changes/*")))
     assert {row.hadm_id for row in written.collect()} == {row.hadm_id for row in late.collect()}

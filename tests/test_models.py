@@ -6,14 +6,17 @@ import pytest
 
 from anchorline.catalog import all_jobs
 from anchorline.concurrency import in_parallel
+from anchorline.models import risk
 from anchorline.models.bedside import INPUTS
+from anchorline.models.propensity import balance_table, propensity_matched_cohort
 from anchorline.models.risk import failure_risk_model, validation_table
+from anchorline.operators.assembly import derive
 from anchorline.plans.matrix import FEATURE_SCHEMA, study_cases
 from anchorline.plans.study import IDS
 from anchorline.sources.schemas import SOURCES, measures_of
 from anchorline.specs import has_specification, specification
 from tests import brute_force
-from tests.comparison import run_sql
+from tests.comparison import assert_rows, run_sql
 
 UNSTATED = {name: job for name, job in all_jobs().items() if not has_specification(name)}
 X = list(INPUTS)
@@ -201,3 +204,65 @@ def test_empty_sources_give_no_cases_and_no_effects(spark, empty, tmp_path):
     assert results.pop("discrimination_bootstrap").case_count.tolist() == [0] * 3
     results.pop("compact_model_features")
     assert all(frame.empty for frame in results.values())
+
+
+def test_every_model_copes_with_awkward_sources(spark, awkward, tmp_path):
+    results = run_all(spark, awkward, tmp_path)
+    assert not any(frame.empty for frame in results.values())
+    assert results["failure_risk_model"].risk.between(0, 1).all()
+    assert_fully_matched(results["propensity_matched_cohort"])
+
+
+def test_held_out_cases_do_not_shape_the_stored_model(spark, sample, tmp_path, monkeypatch):
+    cases = risk.with_holdout(study_cases(spark, sample))
+    changes = {"failed": "1 - failed", "age": "age * 100", "ethnicity": "'new'"}
+    altered = derive(cases, {name: f"IF(held_out = 1, {change}, {name})" for name, change in changes.items()})
+    stored = []
+    for version in (cases, altered):
+        monkeypatch.setattr(risk, "study_cases", lambda *_, rows=version: rows)
+        risk.failure_risk_model(spark, sample, str(tmp_path))
+        stored.append(risk.risk_model_table(spark, str(tmp_path)).read().collect())
+    assert_rows(*stored)
+
+    monkeypatch.delattr(risk, "fit_risk_model")
+    assert risk.risk_calibration(spark, sample, str(tmp_path)).count() == 10
+
+
+def assert_fully_matched(matched):
+    caliper, pairs = 0.2 * matched.score.std(ddof=0), matched.groupby("pair_id")
+    assert (pairs.size() == 2).all() and (pairs.passed.sum() == 1).all()
+    assert (pairs.score.max() - pairs.score.min() <= caliper).all()
+    passed, other = (matched.score[matched.pair_id.isna() & (matched.passed == side)].to_numpy() for side in (1, 0))
+    assert (np.abs(passed[:, None] - other) > caliper).all()
+
+
+def test_matching_is_maximal_and_repeatable(spark, large_sample, results, cases, tmp_path):
+    matched, inputs = results["propensity_matched_cohort"], brute_force.standardised(cases[X])
+    beta = brute_force.logistic_fit(inputs, matched.passed.to_numpy())
+    assert matched.score.to_numpy() == pytest.approx(beta[0] + inputs @ beta[1:], abs=1e-4)
+    assert_fully_matched(matched)
+    again = propensity_matched_cohort(spark, large_sample, str(tmp_path)).toPandas().set_index(IDS).sort_index()
+    assert again.pair_id.equals(matched.pair_id)
+    balance = balance_table(spark, str(tmp_path)).read().toPandas().set_index(["cases", "variable"])
+    assert balance.passed_mean["paired", "failed"] == pytest.approx(matched.dropna().query("passed == 1").failed.mean())
+
+
+def test_backtest_knows_only_the_past(results, cases, large_sample):
+    known = "v.subject_id = a.subject_id AND charttime >= t - INTERVAL 4 HOUR AND charttime < t AND storetime < t"
+    live = query(
+        large_sample,
+        f"""SELECT *, resp_rate / volume * 1000 AS rsb FROM ({specification("anchors")}) a,
+            (SELECT min(gcs) gcs, avg(resp_rate) resp_rate, avg(spo2) spo2 FROM vital_signs v WHERE {known}),
+            (SELECT avg(peep) peep, avg(tidal_volume_observed) FILTER (tidal_volume_observed BETWEEN 100 AND 1000) volume
+             FROM ventilator_setting v WHERE {known})""",
+    )
+    readings = ["gcs", "resp_rate", "spo2", "rsb", "peep"]
+    cases, scored = cases.assign(**live.set_index(IDS)[readings]), results["prospective_backtest"]
+    assert scored[readings].to_numpy() == pytest.approx(cases[readings].to_numpy(), nan_ok=True)
+    for quarter, own in cases.groupby(cases.extubate_time.dt.to_period("Q")):
+        training, risks = cases[cases.extubate_time + pd.Timedelta(hours=48) < quarter.start_time], np.nan
+        if training.failed.nunique() == 2:
+            beta = brute_force.logistic_fit(brute_force.standardised(training[X]), training.failed.to_numpy())
+            risks = 1 / (1 + np.exp(-beta[0] - brute_force.standardised(own[X], training[X]) @ beta[1:]))
+        assert set(scored.training_cases[own.index]) == {len(training)}
+        assert scored.risk[own.index].to_numpy() == pytest.approx(risks, abs=1e-5, nan_ok=True)

@@ -9,8 +9,9 @@ import pytest
 
 from anchorline.functions import aggregates as agg
 from anchorline.functions.times import DAY, HOUR, MICROSECOND, MINUTE
-from anchorline.operators.anchors import Anchors, dense_anchors, split_anchors
+from anchorline.operators.anchors import KEY_FANOUT, SPAN_FANOUT, Anchors, dense_anchors, split_anchors
 from anchorline.operators.changes import compare_versions
+from anchorline.operators.days import Days
 from anchorline.operators.episodes import (
     disjoint_pieces,
     episode_duration,
@@ -154,6 +155,34 @@ def test_summarize_by_category_lists_only_categories_in_a_span(anchors, events):
     assert_rows(summary, [row for row in counts if row[3] or row[4]])
 
 
+@pytest.mark.parametrize("span, most_joined", [(history(), KEY_FANOUT), (lookback(4 * HOUR), SPAN_FANOUT)])
+@pytest.mark.parametrize("extra", [0, 1])
+def test_answers_do_not_change_where_the_sweep_takes_over(spark, span, most_joined, extra):
+    times = [START + number * 2 * MINUTE for number in range(most_joined + extra)]
+    levels = {"million": 1e6, "billion": 1e9, None: 96.0}
+    readings = [
+        (1, START + step * 37 * MINUTE, level + step % 3 / 100, kind) for kind, level in levels.items() for step in range(-5, 20)
+    ]
+    readings.append((1, START + 15 * HOUR, -1e15, "million"))
+    split = split_anchors(spark.createDataFrame([(1, t) for t in times], "k int, t timestamp_ntz"), "t", ["k"])
+    assert (split.crowd(["k"], span.length) is not None) == bool(extra)
+
+    expected = []
+    for t, kind in itertools.product(times, levels):
+        found = [x for _, seen, x, own in readings if own == kind and inside(span, seen, t)]
+        expected.append((1, t, kind, len(found), statistics.stdev(found)))
+    series = spark.createDataFrame(readings, "k int, seen timestamp_ntz, x double, kind string")
+    summary = summarize(split, series, ["k"], "seen", {span: {"n": agg.count(), "sd": agg.deviation("x")}}, by=["kind"])
+    # Doubles near a billion are themselves only exact to 1e-7.
+    assert_rows(summary, expected, tolerance=2e-7)
+
+
+def test_known_days_narrow_the_events_but_not_the_answer(anchor_rows, events):
+    rows = anchor_rows.where("day(t) IN (30, 2)")
+    summary = summarize(Anchors(rows, "t", days=Days.of(rows, "t")), events, ["k"], "seen", {Span(-5 * HOUR, HOUR): {"n": agg.count()}})
+    assert_rows(summary, [(k, t, len(matches(Span(-5 * HOUR, HOUR), k, t))) for k, t in ANCHORS if t.day in (30, 2)])
+
+
 def test_summarize_by_step(anchors, events):
     expected = []
     for (k, t), n in itertools.product(ANCHORS, range(-3, 2)):

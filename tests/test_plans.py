@@ -6,18 +6,21 @@ import re
 
 import pytest
 
+from anchorline.analyses.measurements import gas_oximetry_pairs
 from anchorline.analyses.sensitivity import hourly_readiness_features
 from anchorline.analyses.ventilation import ventilation_courses
 from anchorline.features.fluids import renal_replacement
 from anchorline.functions.aggregates import count
 from anchorline.operators.anchors import Anchors, dense_anchors
 from anchorline.operators.spans import followup
-from anchorline.operators.summaries import summarize
+from anchorline.operators.summaries import nearest_join, summarize
+from anchorline.operators.valid_time import valid_at_join
 from anchorline.plans.airway import decode_airway, planned_extubations
-from anchorline.plans.cohort import cohort, included_extubations, open_study
+from anchorline.plans.cohort import as_anchors, cohort, focus_on, included_extubations, open_study
 from anchorline.plans.matrix import build_matrix
 from anchorline.quality.sources import valid_time_overlaps
 from anchorline.recipes.single_blocks import coma_score, shallow_breathing_index
+from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import SourceFolder
 
 
@@ -47,7 +50,15 @@ def assert_scales(plan):
 def test_the_matrix_needs_no_broadcast_and_reads_all_laboratory_panels_at_once(spark, sample):
     plan = plan_of(build_matrix(*open_study(spark, sample)))
     assert_scales(plan)
-    assert len(scans(plan, "lab_results")) == len(scans(plan, "ventilator_setting")) == 1
+    assert [len(scans(plan, table)) for table in ("lab_results", "ventilator_setting", "stay_events")] == [1, 1, 1]
+
+
+def test_the_nearest_readings_come_from_one_scan(spark, sample):
+    pairs = gas_oximetry_pairs(spark, sample)
+    pairs.collect()
+    executed = pairs._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet .*spo2", executed)) == 1
+    assert all(sample in file for file in pairs.inputFiles())
 
 
 def test_the_matrix_of_crowded_anchors_sorts_no_key_in_one_task(spark, sample):
@@ -68,7 +79,16 @@ def test_later_extubations_are_dropped_before_the_shuffle_by_admission(spark, sa
     assert "itemid" in re.search("PushedFilters: .*", *scans(plan, "procedureevents")).group()
 
 
-def test_adaptive_execution_can_split_the_events_of_a_hot_key(spark):
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda anchors, events: summarize(anchors, events, ["k"], "seen", {followup(): {"n": count()}}),
+        lambda anchors, events: nearest_join(anchors, events, ["k"], "seen", ["until"]),
+        lambda anchors, events: valid_at_join(anchors, events, ["k"], "seen", "until"),
+    ],
+    ids=["summarize", "nearest_join", "valid_at_join"],
+)
+def test_adaptive_execution_can_split_the_events_of_a_hot_key(spark, search):
     settings = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "advisoryPartitionSizeInBytes": "10k"}
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -77,7 +97,7 @@ def test_adaptive_execution_can_split_the_events_of_a_hot_key(spark):
     time = "TIMESTAMP_NTZ'2024-01-01' + id * INTERVAL 1 SECOND"
     anchors = Anchors(session.range(50).selectExpr("id AS k", f"{time} AS t"), "t")
     events = session.range(100_000).selectExpr("IF(id < 500, id, 0) AS k", f"{time} AS seen")
-    summary = summarize(anchors, events, ["k"], "seen", {followup(): {"n": count()}})
+    summary = search(anchors, events.selectExpr("*", "seen + INTERVAL 1 SECOND AS until"))
     summary.collect()
     assert "skew=true" in plan_of(summary)
 
@@ -95,3 +115,13 @@ def test_row_conditions_reach_the_scan(spark, sample):
 
 def test_a_block_that_no_output_needs_is_not_computed(spark, sample):
     assert not scans(plan_of(shallow_breathing_index(spark, sample)), "lab_results")
+
+
+def test_a_small_batch_narrows_every_scan_before_any_shuffle(spark, sample):
+    anchors, tables = open_study(spark, sample)
+    plan = plan_of(build_matrix(*focus_on(as_anchors(materialize(anchors.rows.limit(1), "anchors")), tables)))
+    every_scan = [scan for table in tables for scan in scans(plan, table)]
+    assert all(re.search(r"LessThanOrEqual\(\w+_id,", scan) for scan in every_scan)
+    assert plan.count("BroadcastHashJoin LeftSemi") == len(every_scan)
+    for table in ("vital_signs", "lab_results", "ventilator_setting"):
+        assert any("LessThan(charttime," in scan for scan in scans(plan, table))

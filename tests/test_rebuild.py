@@ -1,16 +1,20 @@
 """Stopping, resuming and invalidating a rebuild."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from anchorline.models.risk import failure_risk_model
-from anchorline.plans import rebuild
+from anchorline.plans import stages
+from anchorline.plans.late_merges import cohort_late_merge
 from anchorline.plans.matrix import study_cases
-from anchorline.plans.rebuild import study_rebuild, study_tables
+from anchorline.plans.stages import StaleStageError, StoredStudy, study_rebuild, study_tables
 from anchorline.plans.study import Study
 from anchorline.sources.schemas import SOURCES
-from anchorline.sources.tables import SourceError
+from anchorline.sources.stored import target_folder
+from anchorline.sources.tables import SourceError, SourceFolder
 from anchorline.specs import specification
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.made_up import START, arrow_table, write_tables
@@ -30,20 +34,23 @@ def stop_before_labels(monkeypatch, *arguments, **options):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(rebuild, "outcomes_after", stop)
+        patch.setattr(stages, "outcomes_after", stop)
         study_rebuild(*arguments, **options)
 
 
 def test_a_rebuild_resumes_repeats_and_invalidates(spark, tmp_path, monkeypatch):
-    source, target = write_tables(tmp_path / "source", extubation(1)), str(tmp_path / "target")
-    stop_before_labels(monkeypatch, spark, source, target)
+    source = write_tables(tmp_path / "source", extubation(1))
+    target = target_folder(spark, None, "study_rebuild", source)
+    stop_before_labels(monkeypatch, spark, source)
     stopped = versions(spark, target)
     assert [version is not None for version in stopped] == [True, True, False, False]
 
-    report = study_rebuild(spark, source, target)
+    report = study_rebuild(spark, source)
     assert_matches_sql(report, source, specification("study_rebuild"))
     finished = versions(spark, target)
     assert finished[:2] == stopped[:2]
+    for name in stages.STAGES:
+        assert_matches_sql(spark.read.parquet(f"{target}/{name}"), source, specification(name))
 
     assert_rows(study_rebuild(spark, source, target), report)
     assert versions(spark, target) == finished
@@ -63,6 +70,29 @@ def test_other_parameters_or_force_rebuild_a_finished_stage(spark, tmp_path, mon
     assert len(cohorts) == 3
 
 
+def test_a_single_stage_reads_the_stored_ones_before_it_and_withdraws_those_after(spark, tmp_path, monkeypatch):
+    source, target = write_tables(tmp_path / "source", extubation(1)), str(tmp_path / "target")
+    stored = StoredStudy(spark, SourceFolder(spark, source), target)
+    with pytest.raises(StaleStageError, match="airway_events"):
+        stored.run_stage("outcome_labels")
+    stages.airway_events(spark, source, target)
+    monkeypatch.delattr(stages, "decode_airway")
+    stages.extubation_cohort(spark, source, target)
+    assert_matches_sql(stored.run_stage("outcome_labels"), source, specification("outcome_labels"))
+    with pytest.raises(StaleStageError, match="outcome_labels"):
+        StoredStudy(spark, stored.sources, target, Study(support=("HighFlow",))).run_stage("feature_matrix")
+    cohort_late_merge(spark, source, target)
+    assert [version is not None for version in versions(spark, target)] == [True, True, False, False]
+
+
+def test_running_twice_leaves_what_running_once_does(spark, sample):
+    for _ in range(2):
+        rows = stages.airway_events(spark, f"{sample}/").count()
+    folder = Path(target_folder(spark, None, "airway_events", f"{sample}/"))
+    assert [path.name for path in folder.iterdir()] == ["airway_events"]
+    assert sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")) == rows
+
+
 def test_stored_cases_are_reused_until_the_sources_change(spark, tmp_path):
     source, target = write_tables(tmp_path / "source", extubation(1)), str(tmp_path / "target")
     assert study_cases(spark, source, target).inputFiles() == study_cases(spark, source, target).inputFiles()

@@ -100,13 +100,14 @@ def test_cox_regression_reaches_the_maximum_with_heavy_ties_and_an_outlier(table
 def test_logistic_model_copes_with_nulls_constants_and_unseen_categories(table, rng):
     x = np.where(rng.random(200) < 0.2, np.nan, rng.normal(50, 9, 200))
     y = (np.nan_to_num(x, nan=50) + rng.normal(0, 9, 200) > 55).astype(int)
-    wards = rng.choice(["it's", "b", "rare"], 200, p=[0.5, 0.495, 0.005])
+    wards = np.append(rng.choice(["it's", "b"], 199), "rare")
     rows = table(x=x, same=[0.1 * 3, 0.3] * 100, ward=wards, y=y)
     terms = numeric_terms(rows, ["x", "same"]) + category_terms(rows, ["ward"])
-    assert [term.name for term in terms] == ["x", "same", "ward=b", "ward=it's"]
+    assert [term.name for term in terms] == ["x", "same", "ward=b", "ward=it's", f"ward#{terms[-1].bucket}"]
 
     model = LogisticModel.fit(rows, terms, "y", ridge=1 / 200)
-    inputs = brute_force.standardised(pd.DataFrame({"x": x, "same": 0, "b": wards == "b", "its": wards == "it's"}))
+    indicators = {ward: wards == ward for ward in ("b", "it's", "rare")}
+    inputs = brute_force.standardised(pd.DataFrame({"x": x, "same": 0, **indicators}))
     fitted = [model.intercept, *model.coefficients.values()]
     assert fitted == pytest.approx(brute_force.logistic_fit(inputs, y), abs=1e-6)
     (risk,) = table(x=[np.nan], same=[9.0], ward=["new"]).selectExpr(model.risk).first()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from anchorline.sources.scratch import materialize, shared_folder
-from anchorline.sources.stored import StoredTable
+from anchorline.sources.stored import MAX_CHANGES, StoredTable
 from anchorline.sources.tables import small_table
 from tests.comparison import assert_rows
 
@@ -47,18 +47,44 @@ def test_a_batch_applies_once_even_after_compaction(keyed, rows):
     keyed.compact()
     keyed.upsert(rows((1, "a")), "2024/01/02 09:00")
     assert_rows(keyed.read(), [(1, "b")])
-    assert len(keyed.superseded()) == 2
-    assert not any(Path(folder).name in file for folder in keyed.superseded() for file in keyed.read().inputFiles())
+    assert_rows(keyed.spark.read.parquet(keyed.path), [(1, "b")])
+    assert [path.name for path in Path(keyed.path).parent.iterdir()] == ["table"]
 
 
-def test_a_repeated_append_returns_what_it_stored_the_first_time(spark, tmp_path, rows):
+def test_a_repeated_append_keeps_what_it_stored_the_first_time(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.append(rows((1, "a")), "batch0")
-    assert_rows(table.append(rows((9, "z")), "batch0"), [(1, "a")])
+    table.append(rows((9, "z")), "batch0")
     table.append(rows((1, "a")), "batch1")
     assert_rows(table.read(), [(1, "a"), (1, "a")])
 
 
+def test_slabs_are_compacted_as_they_fill_and_others_stay_untouched(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key=["k"], slab="k DIV 10")
+    table.upsert(rows((1, "old"), (10, "gone")), "first")
+    untouched = table.read_or_empty([0]).inputFiles()
+    for batch in range(MAX_CHANGES + 1):
+        table.upsert(rows((11, str(batch))), str(batch), touched=rows((10,)))
+    assert_rows(table.read(), [(1, "old"), (11, str(MAX_CHANGES))])
+    assert table.read_or_empty([0]).inputFiles() == untouched
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_files_of_another_run_are_hidden_but_never_deleted(spark, keyed, rows, monkeypatch):
+    keyed.replace(rows((1, "a")))
+    monkeypatch.setattr("anchorline.sources.stored._RUN", "another")
+    keyed.replace(rows((2, "b")))
+    parent = Path(keyed.path).parent
+    assert len(list(parent.rglob("*.parquet"))) == 2
+    assert_rows(spark.read.option("recursiveFileLookup", "true").parquet(str(parent)), [(2, "b")])
+
+
+def test_a_folder_with_other_files_is_not_replaced(keyed, rows):
+    rows((1, "a")).write.parquet(keyed.path)
+    with pytest.raises(FileExistsError):
+        keyed.replace(rows((2, "b")))
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(keyed, rows):
     keyed.replace(rows((1, "a")))
     with pytest.raises(PySparkException):

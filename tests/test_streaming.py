@@ -11,13 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from anchorline.catalog import all_jobs
 from anchorline.concurrency import in_parallel
+from anchorline.functions.times import HOUR
 from anchorline.models.bedside import odds_model_table
+from anchorline.sources.scratch import scratch_path
 from anchorline.specs import specification
 from anchorline.stats.logistic import LogisticModel, Term, save_model
 from anchorline.streaming import procedures, readings
-from anchorline.streaming.jobs import StreamJob
+from anchorline.streaming.jobs import SLAB, StreamJob, arriving, unseen
 from tests.comparison import assert_matches_sql
-from tests.made_up import SCHEMAS, write_tables
+from tests.made_up import SCHEMAS, START, write_tables
 
 JOBS = {
     "stream_airway_events": procedures.airway_events_job,
@@ -88,3 +90,31 @@ def test_each_extubation_is_scored_once_with_the_stored_model(spark, sample, tmp
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "procedureevents.parquet").mkdir()
     assert procedures.stream_airway_events(spark, str(tmp_path)).collect() == []
+
+
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    source, target, files_read = tmp_path / "arriving", str(tmp_path / "live"), []
+
+    def counting(events, table):
+        new = unseen(events, table)
+        files_read.append(sum(target in file for file in new.inputFiles()))
+        return new
+
+    monkeypatch.setattr(procedures, "unseen", counting)
+    monkeypatch.setattr(procedures, "arriving", functools.partial(arriving, files_per_batch=1))
+    for batch in range(30):
+        # One batch also repeats the very first event, and charts another from that day.
+        times = [START + batch * SLAB / 2, *([START, START + HOUR] if batch == 27 else [])]
+        ids = {"subject_id": 1, "hadm_id": 1, "stay_id": 1, "itemid": 227194}
+        write_tables(source, {"procedureevents": [ids | {"starttime": time} for time in times]}, batch)
+        if batch in (14, 29):
+            events = procedures.stream_airway_events(spark, str(source), target)
+    assert_matches_sql(events, source, specification("stream_airway_events"))
+    assert len(files_read) == 30 and max(files_read) <= 3
+
+
+def test_a_batch_leaves_no_scratch_tables(spark, sample, tmp_path):
+    scratch = Path(scratch_path(spark, "any")).parent
+    before = set(scratch.glob("*"))
+    procedures.stream_reintubations(spark, sample, str(tmp_path))
+    assert set(scratch.glob("*")) == before

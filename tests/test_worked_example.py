@@ -8,7 +8,7 @@ from anchorline.features.fluids import FLUIDS, TRANSFUSIONS
 from anchorline.functions.times import DAY, HOUR
 from anchorline.plans.matrix import FEATURE_SCHEMA, MATRIX_SCHEMA, NUMERIC_FEATURES
 from anchorline.plans.outcomes import OUTCOME_SCHEMA
-from anchorline.plans.rebuild import study_rebuild, study_tables
+from anchorline.plans.stages import study_rebuild, study_tables
 from anchorline.plans.study import Study
 from tests.made_up import write_tables
 
