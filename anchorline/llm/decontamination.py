@@ -126,7 +126,8 @@ class _SeedIndex:
         lengths = np.diff(first)
         parts = np.maximum(-(-(lengths - _PART_WORDS) // _PART_STEP), 0) + 1
         item = np.repeat(np.arange(len(parts)), parts)
-        self.item_ids, self.item_words, self.needed = item_ids[item], lengths[item], criteria.needed_scores(lengths)[item]
+        self.item_ids, self.item_words = item_ids[item], lengths[item]
+        self.needed = criteria.needed_scores(self.item_words)
         self.starts = first[item] + _PART_STEP * ranges(np.zeros_like(parts), parts)
         self.lengths = np.minimum(first[item + 1] - self.starts, _PART_WORDS)
 
@@ -175,7 +176,7 @@ class _SeedIndex:
         tile = (position - first[text] - self.seed_offsets[seed]) // self.lengths[part]
         hits = np.stack([self.lengths[part], text, part, tile])[:, position + self.seed_words <= first[text + 1]]
         length, text, part, tile = np.unique(hits, axis=1)
-        start, stop = (np.clip(first[text] + (tile + shift) * length, first[text], first[text + 1]) for shift in (-1, 3))
+        start, stop = np.clip(first[text] + np.stack([tile - 1, tile + 3]) * length, first[text], first[text + 1])
         return text, part, start, stop
 
 

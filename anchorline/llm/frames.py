@@ -1,7 +1,7 @@
 """DataFrame steps that the operators share: clean inputs, joins that survive a hot key, and broadcasts."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -67,6 +67,13 @@ def bucket_of(count: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
+def bounded_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their id. Only about twice as many ever leave their partitions."""
+    draw = F.xxhash64(id_column, F.lit(seed))
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, id_column).limit(size)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts``, which have one row per ``key``, without sending a hot key to one task.
 

@@ -29,7 +29,8 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         here = match_end[active]
         there = neighbour[active] + here - active
         differing = loads[here] ^ loads[there]
-        equal_bytes = np.minimum(np.bitwise_count(~differing & (differing - 1)) // 8, len(data) - np.maximum(here, there))
+        equal_bits = np.bitwise_count(~differing & (differing - 1))
+        equal_bytes = np.minimum(equal_bits // 8, len(data) - np.maximum(here, there))
         match_end[active] = here + equal_bytes
         active = active[equal_bytes == 8]
     return np.maximum.accumulate(match_end) - positions

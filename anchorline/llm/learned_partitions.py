@@ -47,7 +47,8 @@ def fit_router(sample: np.ndarray, partitions: int, steps: int = 400) -> Router:
         hidden, logits = router._layers(inputs[rows])
         errors = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors /= errors.sum(axis=1, keepdims=True)
-        np.subtract.at(errors, (np.arange(len(rows))[:, None], neighbour_parts[rows]), np.float32(1 / neighbours.shape[1]))
+        for parts in neighbour_parts[rows].T:
+            errors[np.arange(len(rows)), parts] -= 1 / neighbours.shape[1]
         passed_back = errors @ router.output_weights.T * (hidden > 0)
         return [inputs[rows].T @ passed_back, passed_back.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
 

@@ -19,7 +19,7 @@ MAX_EDITS = 1
 def duplicate_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The lines within ``max_edits`` character edits of an earlier line, in the same document or a smaller ``doc_id``.
 
-    A row has ``doc_id``, ``line_no`` (from 0), and such an ``earlier`` line as a struct of the two, at edit ``distance``.
+    A row has ``doc_id``, ``line_no`` (from 0), such an ``earlier`` line as a struct of the two, and its ``distance``.
     Lines end at line feeds and are judged on the input, so the earlier line may be a duplicate itself. Blank lines are
     never duplicates. The work grows with the line length to the power ``max_edits``.
 
@@ -108,14 +108,15 @@ def _without_half(lines: DataFrame, max_edits: int) -> DataFrame:
     deleting = F.explode(F.array(F.lit(0), F.lit(1)))
     rows = lines.withColumns({"content": F.xxhash64("text"), "key": F.lit(0), "rest": F.col("text")})
     for _ in range(max_edits - 1):
-        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("rest")))).withColumn("deleted", deleting)
+        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("rest"))))
+        rows = rows.withColumn("deleted", deleting)
         after = {"key": "xxhash64(key, left(rest, place))", "rest": "substring(rest, place + deleted + 1)"}
         rows = rows.withColumns({name: F.expr(value) for name, value in after.items()})
     return _without_block(rows.withColumn("deleted", deleting), "ceil(places / 2)")
 
 
 def _without_block(rows: DataFrame, width: str) -> DataFrame:
-    """Divide the ``places`` in ``rest`` into blocks of ``width``. Each is a new ``rest``, and the key takes the remainder."""
+    """Divide the ``places`` in ``rest`` into blocks of ``width``. Each is a new ``rest``; the key takes all else."""
     return (
         rows.withColumn("places", F.length("rest") - F.col("deleted") + 1)
         .where("rest <> '' OR deleted = 0")

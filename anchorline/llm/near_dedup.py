@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from anchorline.llm.arrays import mix
 from anchorline.llm.components import connected_components
 from anchorline.llm.frames import bucket_of, digest, lookup, settle, sharing_key, texts_by_id
-from anchorline.llm.shingle_weights import ENTRY, tfidf_vectors
+from anchorline.llm.shingle_weights import ENTRY, Shingling, tfidf_vectors
 from anchorline.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 
 SIMILARITY = 0.8
-SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 25, 5
 BLOCK_DOCUMENTS = 512
 
@@ -33,7 +32,7 @@ _ROUNDING = 1e-7
 def near_duplicate_classes(
     documents: DataFrame,
     similarity: float = SIMILARITY,
-    shingle_words: int = SHINGLE_WORDS,
+    shingling: Shingling = Shingling(),
     bands: int = BANDS,
     band_samples: int = BAND_SAMPLES,
     block_documents: int = BLOCK_DOCUMENTS,
@@ -49,13 +48,14 @@ def near_duplicate_classes(
     ignored, and an empty table gives no rows.
     """
     texts = texts_by_id(documents)
-    digests = settle(texts.select("doc_id", digest("text").alias("digest"), F.octet_length("text").alias("bytes")), "digests")
-    copies = settle(sharing_key(digests, "digest", "doc_id").where("least < doc_id").select("doc_id", "least"), "copies")
+    digests = texts.select("doc_id", digest("text").alias("digest"), F.octet_length("text").alias("bytes"))
+    digests = settle(digests, "digests")
+    copies = settle(sharing_key(digests.drop("bytes"), "digest", "doc_id").where("least < doc_id"), "copies")
     n_documents, n_bytes = digests.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    n_distinct, threshold = n_documents - copies.count(), similarity - _ROUNDING
 
     # No similarity exceeds the share of a document's weight that any other document has.
-    threshold = similarity - _ROUNDING
-    vectors = tfidf_vectors(texts, copies.select("doc_id"), n_documents - copies.count(), n_bytes, shingle_words, threshold)
+    vectors = tfidf_vectors(texts, copies.select("doc_id"), n_distinct, n_bytes, shingling, threshold)
     vectors = settle(vectors, "vectors")
     buckets = settle(sharing_key(settle(_bands(vectors, bands, band_samples), "bands"), "band", "member"), "buckets")
     cells = settle(_verified_against_hubs(vectors, buckets, threshold), "cells")
@@ -85,7 +85,10 @@ def _bands(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame:
 
 
 def _verified_against_hubs(vectors: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
-    """Each candidate's ``size`` and ``cell``: its ``hub``, and whether it is ``close`` to that."""
+    """Each candidate's ``size`` and ``cell``: its ``hub``, whether it is ``close`` to that, and whether ``remote``.
+
+    A remote document has so much wording of its own that it cannot be linked to another remote one.
+    """
     lightest = buckets.groupBy("member.doc_id").agg(F.min("least").alias("least")).selectExpr("doc_id", "least.doc_id")
     lightest = settle(lightest.toDF("doc_id", "via"), "lightest")
     hubs = lookup(lightest, lightest.toDF("via", "hub"), "via", ["doc_id"])
@@ -95,10 +98,12 @@ def _verified_against_hubs(vectors: DataFrame, buckets: DataFrame, threshold: fl
         for batch in batches:
             both = zip(_vectors(batch["vector"]), _vectors(batch["hub_vector"]))
             close = [weighted_jaccard([vector], [hub]).item() >= threshold for vector, hub in both]
-            yield batch.select(["doc_id", "size", "hub"]).append_column("close", pa.array(close, pa.bool_()))
+            yield batch.select(["doc_id", "size", "hub", "remote"]).append_column("close", pa.array(close, pa.bool_()))
 
-    verified = pairs.join(vectors, "doc_id").mapInArrow(verify, "doc_id long, size long, hub long, close boolean")
-    return verified.select("doc_id", "size", F.struct("hub", "close").alias("cell"))
+    remote = F.col("shared") < 2 * threshold / (1 + threshold) * F.col("weight")
+    pairs = pairs.join(vectors, "doc_id").withColumn("remote", remote)
+    verified = pairs.mapInArrow(verify, "doc_id long, size long, hub long, remote boolean, close boolean")
+    return verified.select("doc_id", "size", F.struct("hub", "close", "remote").alias("cell"))
 
 
 def _links_through_hubs(cells: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def _links_through_hubs(cells: DataFrame) -> DataFrame:
 def _links_between_blocks(
     vectors: DataFrame, buckets: DataFrame, cells: DataFrame, threshold: float, block_documents: int
 ) -> DataFrame:
-    """Compare any two cells that meet in a bucket, and within a cell the documents that are not close to its hub."""
+    """Compare the cells that meet in a bucket, also with themselves, unless a hub connects them or both are remote."""
     load = F.sum(1 + F.col("size") / _SHINGLES_PER_DOCUMENT)
     sizes = cells.groupBy("cell").agg(F.ceil(load / block_documents).cast("int").alias("blocks"))
     placed = lookup(cells, sizes, "cell", ["doc_id"]).withColumn("block", bucket_of(F.col("blocks"), "doc_id"))
@@ -120,7 +125,8 @@ def _links_between_blocks(
     present = buckets.select("band", "member.doc_id").join(placed, "doc_id").select("band", "cell", "blocks").distinct()
     tiles = (
         present.join(present.toDF("band", "other_cell", "other_blocks"), "band")
-        .where("cell < other_cell OR (cell = other_cell AND NOT cell.close)")
+        .where("cell <= other_cell AND NOT (cell.remote AND other_cell.remote)")
+        .where("NOT (cell.hub = other_cell.hub AND cell.close AND other_cell.close)")
         .drop("band")
         .distinct()
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")

@@ -1,8 +1,8 @@
 """Approximate search for the largest inner products, over learned partitions.
 
 Every vector is stored in its most probable partition. A query visits its most probable ones and is scored exactly
-against their vectors. How many it visits is measured against a brute-force search, because that depends on how clustered
-the vectors are. Large partitions and their queries are cut into blocks, so a task sees a bounded part of either.
+against their vectors. How many it visits is measured against a brute-force search, because that depends on how
+clustered the vectors are. Large partitions and their queries are cut into blocks, so that no task sees all of them.
 """
 
 import functools
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import lists, offsets_of, ranges, run_offsets
-from anchorline.llm.frames import bucket_of, one_per_id, settle
+from anchorline.llm.frames import bounded_sample, bucket_of, one_per_id, settle
 from anchorline.llm.learned_partitions import Router, fit_router
 from anchorline.sources.tables import small_table
 
@@ -27,6 +27,7 @@ TEST_QUERIES = 256
 BLOCK_ROWS = 1024
 
 _HITS = "query_id long, vec_id long, score double, partition int"
+_GRID = {"partition": "int", "columns": "int", "rows": "int"}
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,10 @@ class PartitionIndex:
         routed = settle(queries.mapInArrow(route, queries.schema.toDDL() + ", partitions array<int>"), "queries")
         visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
         blocks = [
-            {"partition": partition, "columns": int(sizes[partition]) // block_rows + 1, "rows": count // block_rows + 1}
-            for partition, count in visits.groupBy("partition").count().collect()
+            {"partition": number, "columns": int(sizes[number]) // block_rows + 1, "rows": count // block_rows + 1}
+            for number, count in visits.groupBy("partition").count().collect()
         ]
-        grid = F.broadcast(small_table(queries.sparkSession, blocks, dict.fromkeys(["partition", "columns", "rows"], "int")))
+        grid = F.broadcast(small_table(queries.sparkSession, blocks, _GRID))
         tiles = _tiled(visits, grid, "rows", "columns").cogroup(_tiled(self.vectors, grid, "columns", "rows"))
         hits = tiles.applyInArrow(functools.partial(_best_in_tile, k), _HITS)
         return _top(hits, k).select("query_id", "rank", "vec_id", "score")
@@ -74,7 +75,7 @@ class PartitionIndex:
 
     def recall_curve(self, queries: DataFrame, k: int, test_queries: int = TEST_QUERIES) -> np.ndarray:
         """The recall with 1, 2, ... probes, from a brute-force search of all vectors for ``test_queries`` queries."""
-        tested = _sample(_usable(queries), test_queries).sort_by("vec_id")
+        tested = bounded_sample(_usable(queries), "vec_id", test_queries, seed=1).toArrow().sort_by("vec_id")
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -97,7 +98,7 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, partitions:
     """
     vectors = _usable(vectors)
     width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = _matrix(_sample(vectors, sample_rows), width)
+    sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows).toArrow().sort_by("vec_id"), width)
     partitions = max(min(partitions or len(sample) // SAMPLE_ROWS_PER_PARTITION, len(sample)), 1)
     router = fit_router(sample, partitions)
 
@@ -115,10 +116,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)")
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(rows)), "vec_id").limit(rows).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     lengths = np.asarray(pc.list_value_length(rows["embedding"]))
     matrix = np.zeros((len(lengths), lengths.max(initial=width)))
@@ -158,5 +155,5 @@ def _best_in_tile(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
         scores += query_component[query] * component[vector]
     first = run_offsets(query)
     best = np.lexsort([vec_ids[vector], -scores, query])[ranges(first[:-1], np.minimum(np.diff(first), k))]
-    columns = [query_ids[query[best]], vec_ids[vector[best]], scores[best], vectors["partition"].to_numpy()[vector[best]]]
+    columns = [query_ids[query[best]], vec_ids[vector[best]], scores[best], vectors["partition"].take(vector[best])]
     return pa.table(columns, ["query_id", "vec_id", "score", "partition"])

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import offsets_of, packed, ranges
-from anchorline.llm.frames import bucket_of, texts_by_id
+from anchorline.llm.frames import bucket_of, settle, texts_by_id
 from anchorline.llm.tokenizing import batch_encoder
-from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import small_table
 
 CAPACITY = 2048
@@ -139,7 +138,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     null or not from 1 to ``capacity`` gets null for both.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
     counts = dict(pieces.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
     runs = [run._asdict() for run in plan_bins(counts, capacity)]
     plan = F.broadcast(small_table(spark, runs, dict.fromkeys(Run._fields, "bigint")))

@@ -31,13 +31,15 @@ TOXIC_FROM = 0.5
 # DuckDB statements of two of the results, which the tests hold the jobs to.
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex, min(page_id) OVER (PARTITION BY payload) AS first
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+        min(page_id) OVER (PARTITION BY payload) AS first
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31)]
-        FOR i IN range(32)
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31)
+        ] FOR i IN range(32)
     ], '') AS payload_digest,
     if(page_id = first, 'response', 'revisit') AS record_type, nullif(first, page_id) AS refers_to,
     NULL::VARCHAR AS problem

@@ -142,7 +142,8 @@ class Windows:
             key[np.isin(key, crowds)] ^= mix(doc_id[:1])
             blanks = (0, len(crowds))
             columns = [np.pad(column, blanks) for column in (doc_id, start.astype(np.int32), count.astype(np.int32))]
-            yield pa.record_batch([np.append(key, crowds).view(np.int64), *columns], ["key", "doc_id", "start", "count"])
+            key = np.append(key, crowds).view(np.int64)
+            yield pa.record_batch([key, *columns], ["key", "doc_id", "start", "count"])
 
     def _minimizer_runs(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         units = self.units(batch["text"])
@@ -156,6 +157,8 @@ class Windows:
         # A run that outlasts the first occurrence of its minimizer may repeat itself, so it has to count as two.
         leaving = np.append(np.flatnonzero(grams[: len(least)] == least) + 1, units.first[-1])
         is_edge[leaving[np.searchsorted(leaving, np.flatnonzero(is_edge[:-1]), "right")]] = True
+        # Periodic text has runs of any length, which are cut so that no passage outgrows a shard.
+        is_edge[HOME_UNITS : len(least) : HOME_UNITS] |= np.diff(least[::HOME_UNITS]) == 0
         edges = np.flatnonzero(is_edge)
         text = np.searchsorted(units.first, edges[:-1], "right") - 1
         count = np.minimum(edges[1:], units.first[text + 1] - self.length + 1) - edges[:-1]
@@ -166,7 +169,7 @@ class Windows:
         """Merge the overlapping marks of one home, and adjacent crowded marks, into passages with their text."""
         for batch in small_batches(batches):
             text, mark = _flattened(batch["marks"])
-            group = np.where(mark["crowded"], 0, mark["home"])
+            group = np.where(mark["crowded"], mark["start"] // HOME_UNITS, mark["home"])
             order = np.lexsort([mark["start"], group, mark["crowded"], text])
             text, group, mark = text[order], group[order], {name: values[order] for name, values in mark.items()}
             stops = mark["start"].astype(np.int64) + mark["count"]

@@ -6,6 +6,7 @@ more than one document. Most are not, and of those only the total weight can mat
 """
 
 import functools
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,17 +15,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.arrays import mix, offsets_of, owners, packed, ranges, run_offsets, unpacked
+from anchorline.llm.arrays import mix, offsets_of, packed, ranges, run_offsets, unpacked
 from anchorline.llm.frames import bucket_of
 from anchorline.llm.units import Terms, gram_hashes, gram_starts
 
 GROUP_BYTES = 2 << 20
 ENTRY = np.dtype([("shingle", "<u8"), ("count", "<u4"), ("idf", "<f4")])
 
+_COUNTS = "bucket int, group int, first long, shingles binary, counts binary"
+_ANSWERS = "group int, columns binary, frequencies binary"
+_VECTORS = "doc_id long, weight double, shared double, size long, vector binary"
 # The bucket stands for the leading bits of a hash.
 _SENT_BYTES = 6
 
 
+@dataclass(frozen=True)
+class Shingling:
+    """Shingles of so many ``words``. A text shorter than that is one shingle.
+
+    A shingle weighs its count times ``1 + ln((1 + documents) / (1 + documents with it))`` to the power ``idf_power``.
+    At the full power of 1, a text with thousands of near copies weighs so little that their edits outweigh it.
+    """
+
+    words: int = 5
+    idf_power: float = 0.5
+
+    def idf(self, frequencies: np.ndarray, n_documents: int) -> np.ndarray:
+        return ((1 + np.log((1 + n_documents) / (1 + frequencies))) ** self.idf_power).astype(np.float32)
+
+
 class _Postings(NamedTuple):
     """A group's distinct shingles in ascending order, and how often the document of each row has each of them."""
 
@@ -36,28 +55,27 @@ class _Postings(NamedTuple):
 
 
 def tfidf_vectors(
-    texts: DataFrame, left_out: DataFrame, n_documents: int, n_bytes: int, shingle_words: int, least_shared: float
+    texts: DataFrame, left_out: DataFrame, n_documents: int, n_bytes: int, shingling: Shingling, least_shared: float
 ) -> DataFrame:
-    """The vectors of those ``texts`` that have at least the share ``least_shared`` of their weight in common with others.
+    """The vectors of the ``texts`` that have at least the share ``least_shared`` of their weight in common with others.
 
-    The ids in ``left_out`` take no part, and ``n_documents`` is the number of the rest. A shingle weighs its count times
-    ``1 + ln((1 + n_documents) / (1 + documents with it))``, and a text with fewer words than a shingle is one shingle.
+    The ids in ``left_out`` take no part, and ``n_documents`` is the number of the rest.
 
-    A row has ``doc_id``, the total ``weight``, the part of it that is ``shared``, the ``size`` of that part in shingles,
-    and the ``vector`` of :data:`ENTRY`. One last entry stands for all shingles that are the document's own.
+    A row has ``doc_id``, the total ``weight``, the part of it that is ``shared``, the ``size`` of that part in
+    shingles, and the ``vector`` of :data:`ENTRY`. One last entry stands for all shingles that are the document's own.
     """
     groups = max(n_bytes // GROUP_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
     texts, left_out = (rows.withColumn("group", bucket_of(groups, "doc_id")) for rows in (texts, left_out))
-    count = functools.partial(_count, shingle_words, groups // 2 + 1)
-    weigh = functools.partial(_weigh, shingle_words, n_documents, least_shared)
+    count = functools.partial(_count, shingling.words, groups // 2 + 1)
+    weigh = functools.partial(_weigh, shingling, n_documents, least_shared)
 
     def with_texts(rows: DataFrame):
         return texts.groupBy("group").cogroup(rows.groupBy("group"))
 
-    counts = with_texts(left_out).applyInArrow(count, "bucket int, group int, first long, shingles binary, counts binary")
-    answers = counts.groupBy("bucket").applyInArrow(_answer, "group int, columns binary, frequencies binary")
+    counts = with_texts(left_out).applyInArrow(count, _COUNTS)
+    answers = counts.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
     notices = answers.unionByName(left_out, allowMissingColumns=True)
-    return with_texts(notices).applyInArrow(weigh, "doc_id long, weight double, shared double, size long, vector binary")
+    return with_texts(notices).applyInArrow(weigh, _VECTORS)
 
 
 def _postings(texts: pa.Table, left_out: pa.Table, shingle_words: int) -> _Postings:
@@ -104,14 +122,14 @@ def _answer(counts: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(answered) > 0)
 
 
-def _weigh(shingle_words: int, n_documents: int, least_shared: float, texts: pa.Table, notices: pa.Table) -> pa.Table:
-    doc_ids, shingles, rows, columns, counts = _postings(texts, notices, shingle_words)
+def _weigh(shingling: Shingling, n_documents: int, least_shared: float, texts: pa.Table, notices: pa.Table) -> pa.Table:
+    doc_ids, shingles, rows, columns, counts = _postings(texts, notices, shingling.words)
     frequencies = np.ones(len(shingles))
     answered = unpacked(notices["columns"].drop_null(), "<u4")[0]
     frequencies[answered] = unpacked(notices["frequencies"].drop_null(), "<f4")[0]
-    idf = (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)[columns]
+    idf = shingling.idf(frequencies, n_documents)[columns]
     is_shared = frequencies[columns] > 1
-    shared, own = (np.bincount(rows, counts * idf * part, len(doc_ids)).astype(float) for part in (is_shared, ~is_shared))
+    own, shared = np.bincount(2 * rows + is_shared, counts * idf, 2 * len(doc_ids)).astype(float).reshape(-1, 2).T
 
     chosen = (shared > 0) & (shared >= least_shared * (shared + own))
     listed = is_shared & chosen[rows]

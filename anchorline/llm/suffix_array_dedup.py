@@ -17,7 +17,9 @@ MIN_BYTES = 100
 SHARD_BYTES = 1 << 19
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``min_bytes`` that also starts earlier in the corpus.
 
     Earlier is in a document with a smaller ``doc_id`` or further left in the same one, overlapping or not. Strings are

@@ -5,6 +5,7 @@ before it. In training those come from models that did not see the row, so that
 them on new text rather than on text that they have memorized.
 """
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from anchorline.llm.arrays import mix, offsets_of, owners, packed, small_batches, unpacked
-from anchorline.llm.frames import clean_text, one_per_id, texts_by_id
+from anchorline.llm.frames import bounded_sample, clean_text, one_per_id, settle, texts_by_id
 from anchorline.llm.optimize import adam
 from anchorline.llm.units import Terms
-from anchorline.sources.scratch import materialize
 
 FEATURE_BITS = 24
 STEM_BYTES = (5, 7)
@@ -47,7 +47,7 @@ class _Matrix(NamedTuple):
 
     def only(self, features: np.ndarray) -> "_Matrix":
         """The entries of these sorted features, which are numbered from 0."""
-        rows, found, values = self.where(np.isin(self.features, features, kind="table"))
+        rows, found, values = self.where(np.isin(self.features, features))
         return _Matrix(rows, np.searchsorted(features, found), values)
 
     def times(self, weights: np.ndarray, height: int) -> np.ndarray:
@@ -76,13 +76,20 @@ class ClassifierChain:
 
         @F.arrow_udf(StructType([StructField(category, DoubleType()) for category in self.links]))
         def predict(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(part[0]) for part in small_batches([pa.record_batch({"text": texts})])])
+            parts = small_batches([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([self._predict(part["text"]) for part in parts])
 
         # Spark would otherwise run the models once more for each filter on their result.
         return predict.asNondeterministic()(clean_text(text))
 
+    @functools.cached_property
+    def _is_used(self) -> np.ndarray:
+        used = np.zeros(1 << FEATURE_BITS, bool)
+        used[np.concatenate([link.features for link in self.links.values()])] = True
+        return used
+
     def _predict(self, texts: pa.Array) -> pa.Array:
-        matrix = _features(texts, np.concatenate([link.features for link in self.links.values()]))
+        matrix = _features(texts, self._is_used)
         inputs = np.ones((len(texts), 1))
         for link in self.links.values():
             inputs = np.column_stack([inputs, link.predict(matrix, inputs)])
@@ -132,29 +139,29 @@ def _training_sample(
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, *entries = _features(batch["text"])
-            offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-            yield batch.drop_columns("text").append_column("entries", packed(np.rec.fromarrays(entries, _ENTRY), offsets))
+            entries = packed(np.rec.fromarrays(entries, _ENTRY), offsets_of(np.bincount(rows, minlength=len(batch))))
+            yield batch.drop_columns("text").append_column("entries", entries)
 
-    texts, shuffled = texts_by_id(documents), [F.xxhash64("doc_id"), "doc_id"]
+    texts, shuffled = texts_by_id(documents), Window.orderBy(F.xxhash64("doc_id"), "doc_id")
     values = F.array([(F.col(category).cast("double") > 0).cast("double") for category in categories])
     labels = one_per_id(labels.select(F.col("doc_id").cast("long"), *categories), content=categories[-1])
-    chosen = labels.join(texts, "doc_id", "left_semi").orderBy(shuffled).limit(max_rows)
+    chosen = bounded_sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_rows)
     rows = texts.join(F.broadcast(chosen.select("doc_id", values.alias("labels"))), "doc_id")
-    rows = materialize(rows.mapInArrow(featurize, "doc_id long, labels array<double>, entries binary"), "training-rows")
-    sizes = rows.select("doc_id", F.sum(F.length("entries")).over(Window.orderBy(shuffled)).alias("bytes"))
+    rows = settle(rows.mapInArrow(featurize, "doc_id long, labels array<double>, entries binary"), "training-rows")
+    sizes = rows.select("doc_id", F.sum(F.length("entries")).over(shuffled).alias("bytes"))
     fitting = F.broadcast(sizes.where(F.col("bytes") <= max_bytes))
     return rows.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> _Matrix:
-    """The square root of the frequency of each word and stem in each text, or of only the ``wanted`` features."""
+    """The square root of the frequency of each word and stem in each text, or of those marked ``wanted``."""
     terms = Terms(texts)
     text, found = owners(terms.first), []
     for kind, hashes in enumerate([terms.hashes(), *map(terms.prefixes, STEM_BYTES)]):
         features = (mix(hashes, kind) >> (64 - FEATURE_BITS)).view(np.int64)
         keep = terms.stops - terms.starts >= (0, *STEM_BYTES)[kind]
         if wanted is not None:
-            keep &= np.isin(features, wanted, kind="table")
+            keep &= wanted[features]
         found.append(text[keep] << FEATURE_BITS | features[keep])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, features = np.divmod(cells, 1 << FEATURE_BITS)

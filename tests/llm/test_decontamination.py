@@ -51,7 +51,8 @@ def test_planted_copies(spark, block_bytes):
     texts[0] = f"{prose(rng, 50_000)} “{items[0].replace('a', 'A').replace('ö', 'Ö').replace(' ', ',\n')}”"
     texts |= {-number: prose(rng, 300) for number in range(1, 200)} | {500: None, 501: "", 502: items[8]}
 
-    found = benchmark_matches(documents(spark, texts), benchmark(spark, items | {20: None, 21: ""}), block_bytes=block_bytes)
+    items |= {20: None, 21: ""}
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
     rows = sorted(found.collect())
     assert [((row.doc_id, row.item_id), row.score) for row in rows] == sorted(expected.items())
     assert (rows[0].similarity, rows[0].end_word) == (1, 50_040)

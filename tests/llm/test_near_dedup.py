@@ -33,7 +33,7 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
         if (words := text.lower().replace("!", " ").split())
     }
     frequencies = collections.Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(first)) / (1 + count)) for shingle, count in frequencies.items()}
+    idf = {shingle: math.sqrt(1 + math.log((1 + len(first)) / (1 + count))) for shingle, count in frequencies.items()}
     totals = {doc_id: sum(count * idf[shingle] for shingle, count in own.items()) for doc_id, own in counts.items()}
     for a, b in itertools.combinations(counts, 2):
         overlap = sum(min(counts[a][key], counts[b][key]) * idf[key] for key in counts[a].keys() & counts[b].keys())
@@ -56,7 +56,8 @@ def test_classes_equal_brute_force(spark):
     texts = dict(zip(rng.sample(range(-1000, 1000), len(made)), made))
 
     expected = brute_force(texts)
-    assert sorted(near_duplicate_classes(documents(spark, texts), block_documents=16).collect()) == sorted(expected.items())
+    classes = near_duplicate_classes(documents(spark, texts), block_documents=16)
+    assert sorted(classes.collect()) == sorted(expected.items())
     assert 60 < len(set(expected.values())) < len(set(made)) - 60
 
 

@@ -34,7 +34,8 @@ def test_visiting_every_partition_is_exact(spark):
     expected = []
     for query_id in (vec_id for vec_id in vectors if vec_id % 10 == 0):
         products = {vec_id: map(operator.mul, vectors[query_id], vector) for vec_id, vector in vectors.items()}
-        best = sorted((-functools.reduce(operator.add, terms), key) for key, terms in products.items() if key != query_id)
+        del products[query_id]
+        best = sorted((-functools.reduce(operator.add, terms), vec_id) for vec_id, terms in products.items())
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:40], 1)]
     index, queries = build_index(frame, partitions=8), frame.where("vec_id % 10 = 0")
     assert index.sizes.sum() == len(vectors)

@@ -119,7 +119,8 @@ def test_packed_sequences_hold_every_document(spark, texts):
 
 
 def test_impossible_lengths_get_no_place(spark):
-    pieces = spark.createDataFrame([(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], "doc_id long, piece int, length long")
+    rows = [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
     assert [row.offset for row in pack(pieces, capacity=8).orderBy("doc_id").collect()] == [None, None, None, 0]
 
 

@@ -25,8 +25,8 @@ def test_round_trip(spark, tmp_path):
     write_archives(pages, str(tmp_path / "out"), segment_bytes=1000, chunk_bytes=77, archive_bytes=50_000)
 
     found = resolve_revisits(read_payloads(spark, str(tmp_path / "out"))).collect()
-    html[6] = "no url"
-    assert sorted((row.page_id, row.payload) for row in found) == sorted((k, (v or "").encode()) for k, v in html.items())
+    html |= {1: "", 6: "no url"}
+    assert sorted((row.page_id, row.payload.decode()) for row in found) == sorted(html.items())
     assert {row.page_id: row.refers_to for row in found if row.record_type == "revisit"} == {2: 1, 4: -3, 2**62: -3}
     assert all((row.payload_bytes, row.payload_digest) == (len(row.payload), sha1_base32(row.payload)) for row in found)
     assert not any(row.problem for row in found)
@@ -90,7 +90,8 @@ def test_damaged_archives(spark, tmp_path):
 
 def test_transfer_framing():
     head = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
-    assert http_payload(head + b"A;name=value\r\n0123456789\r\n2 \r\n\r\n\r\n0\r\nTrailer: 1\r\n\r\n") == b"0123456789\r\n"
+    body = b"A;name=value\r\n0123456789\r\n2 \r\n\r\n\r\n0\r\nTrailer: 1\r\n\r\n"
+    assert http_payload(head + body) == b"0123456789\r\n"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n1\r\na\r\n") == b"1\r\na\r\n"
     with pytest.raises(ValueError):
         http_payload(head + b"3\r\nab\r\n0\r\n\r\n")
