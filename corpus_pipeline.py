@@ -7,6 +7,8 @@ In every stage, rows without ``doc_id`` go, and of rows with one id the one with
 counts as empty, nulls in other columns pass through, texts of any length are judged whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from anchorline.llm.decontamination import benchmark_matches
 from anchorline.llm.frames import one_per_id, settle
 from anchorline.llm.line_dedup import is_blank, remove_duplicate_lines
 from anchorline.llm.near_dedup import near_duplicate_classes
-from anchorline.llm.packing import cut_pieces, pack
+from anchorline.llm.packing import cut_pieces, pack, sequences
 from anchorline.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, TOXIC_FROM, table, toxicity_chain
 from anchorline.llm.tokenizing import tokenizer_file
+from anchorline.session import cluster_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a source folder, and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    sequences(run(cluster_session(), arguments.source)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
