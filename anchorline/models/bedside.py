@@ -45,8 +45,9 @@ def inputs_at(anchors: Anchors, tables: Tables, live: bool = False) -> DataFrame
 
 
 def cases_at(anchors: Anchors, tables: Tables, *blocks: DataFrame, live: bool = False) -> DataFrame:
-    """A written table of the anchors with the eight inputs, the outcomes, further ``blocks`` and whether each ``failed``."""
-    cases = assemble_features([inputs_at(anchors, tables, live), outcomes_after(anchors, tables), *blocks], anchors.columns)
+    """A written table of the anchors with their inputs, outcomes, further ``blocks`` and whether they ``failed``."""
+    blocks = [inputs_at(anchors, tables, live), outcomes_after(anchors, tables), *blocks]
+    cases = assemble_features(blocks, anchors.columns)
     return materialize(cases.selectExpr("*", f"{failed_within()} AS failed"), "bedside-cases")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from anchorline.catalog import job
 from anchorline.concurrency import in_parallel
 from anchorline.features.baseline import CATEGORIES
-from anchorline.functions.aggregates import as_columns, count, total
+from anchorline.functions.aggregates import as_columns, count
 from anchorline.functions.times import shifted
 from anchorline.functions.values import literal, ratio
 from anchorline.models.bedside import cases_at, fit_odds_model
@@ -33,20 +33,13 @@ def feature_drift(spark: SparkSession, source: str, target: str | None = None) -
     distances = kolmogorov_distance(numbers, *key).union(variation_distance(texts, *key))
 
     nulls = ", ".join(f"{literal(name)}, {name} IS NULL" for name in FEATURE_SCHEMA)
+    cells = cases.selectExpr(*groups, f"explode(map({nulls})) AS (feature, is_null)")
     counts = {"case_count": count(), "missing": count().where("is_null")}
-    counts |= {"baseline_count": count().where("in_baseline"), "baseline_missing": counts["missing"].where("in_baseline")}
-    counted = cases.selectExpr(*groups, f"explode(map({nulls})) AS (feature, is_null)").groupBy(*key).agg(*as_columns(counts))
-    baseline = counted.groupBy("feature").agg(*as_columns({"absent": total("baseline_missing"), "size": total("baseline_count")}))
-    return (
-        counted.join(baseline, "feature")
-        .join(distances, key, "left")
-        .selectExpr(
-            *key,
-            "case_count",
-            "missing / case_count AS missing_share",
-            f"{ratio('absent', 'size')} AS baseline_missing_share",
-            "distance",
-        )
+    counts |= {f"baseline_{name}": counter.where("in_baseline") for name, counter in counts.items()}
+    quarters = cells.groupBy(*key).agg(*as_columns(counts)).join(distances, key, "left")
+    share = ratio(*(f"sum(baseline_{name}) OVER (PARTITION BY feature)" for name in ("missing", "case_count")))
+    return quarters.selectExpr(
+        *key, "case_count", "missing / case_count AS missing_share", f"{share} AS baseline_missing_share", "distance"
     )
 
 

@@ -64,5 +64,5 @@ def propensity_matched_cohort(spark: SparkSession, source: str, target: str | No
         matched = cases.selectExpr("*", "DOUBLE(NULL) AS score", "BIGINT(NULL) AS pair_id")
     target = target_folder(spark, target, "propensity_matched_cohort", source)
     for row in sorted(balance_table(spark, target).replace(_balance(matched)).collect()):
-        logger.info("%s cases, mean %s: %s if passed, else %s", row.cases, row.variable, row.passed_mean, row.other_mean)
+        logger.info("%s cases, %s: %s if passed, else %s", row.cases, row.variable, row.passed_mean, row.other_mean)
     return matched.select(*IDS, "passed", "failed", "score", "pair_id")

@@ -24,7 +24,8 @@ class Days:
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Days":
         """The days on which a ``time`` of these rows lies."""
-        return cls(tuple(sorted(day for (day,) in rows.selectExpr(f"{slab_of(time, DAY)} AS day").dropna().distinct().collect())))
+        days = rows.selectExpr(f"{slab_of(time, DAY)} AS day").dropna().distinct()
+        return cls(tuple(sorted(row.day for row in days.collect())))
 
     def slabs(self, width: timedelta, span: Span = _SAME_TIME) -> set[int]:
         """The numbers of the slabs of this ``width`` that a bounded ``span`` around a time on these days can reach."""

@@ -5,8 +5,8 @@ into tiles of length ``L``: the span is then the end of one tile and the start o
 forward running total. Nothing is subtracted, so minima work and sums lose no precision. The work is a sort of the
 events and anchors, however many events each span holds.
 
-Squares for a deviation are taken around the value at which their running total begins. That value is among those summed,
-so they don't cancel however far the values lie from 0, and the two sides of a span then merge as centred moments.
+Squares for a deviation are taken around the value at which their running total begins. That value is among those
+summed, so they don't cancel however far the values lie from 0. The two sides of a span then merge as centred moments.
 """
 
 from collections.abc import Mapping, Sequence
@@ -108,7 +108,8 @@ def _read_totals(
         opening = (lowest if is_forward else highest)(f"struct(_at, DOUBLE({part.input}) AS value)").where(known)
         centre = centres.setdefault(opening, f"_centre{len(centres)}") + ".value"
         offset = f"(({part.input}) - {centre})"
-        size, offsets, squares = (read(total(term), totals) for term in (only_if(known, "1L"), offset, f"pow({offset}, 2)"))
+        terms = only_if(known, "1L"), offset, f"pow({offset}, 2)"
+        size, offsets, squares = (read(total(term), totals) for term in terms)
         moments = {"side": str(is_forward), "size": size, "centre": read(lowest(centre), totals)}
         moments |= {"offset": f"{offsets} / {size}", "spread": f"greatest({squares} - pow({offsets}, 2) / {size}, 0D)"}
         return only_if(f"{size} > 0", f"struct({', '.join(named(moments))})")

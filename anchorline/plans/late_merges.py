@@ -73,7 +73,8 @@ def anchored_label_table(spark: SparkSession, target: str) -> StoredTable:
 
 
 def _anchors_of(airway: DataFrame, admissions: DataFrame, study: Study) -> Anchors:
-    return as_anchors(materialize(included_extubations(planned_extubations(airway), admissions, study.min_age), "anchors"))
+    included = included_extubations(planned_extubations(airway), admissions, study.min_age)
+    return as_anchors(materialize(included, "anchors"))
 
 
 def _admissions_with_airway_changes(airway: DataFrame) -> DataFrame:

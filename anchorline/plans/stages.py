@@ -1,6 +1,7 @@
 """The four stored stages of a study: running one of them, or all in a way that can be stopped and started again."""
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,10 @@ class StoredStudy:
             # Labels carry no patient id. Two anchors that differ only in it have equal labels, which must count once.
             return anchors.rows.join(read[LABELS].distinct(), ["hadm_id", "stay_id"])
 
-        included = cohort_anchors(read[COHORT]) if COHORT in read else included_anchors(self.sources, self.study.min_age)
+        if COHORT in read:
+            included = cohort_anchors(read[COHORT])
+        else:
+            included = included_anchors(self.sources, self.study.min_age)
         if stage == LABELS:
             return outcomes(included, self.sources)
         return build_matrix(included, self.sources, outcomes, self.study)
@@ -115,7 +119,7 @@ class StoredStudy:
     def _source_files(self, stage: str) -> str:
         return self.sources.fingerprint(_DEPENDENCIES[stage][0]) if isinstance(self.sources, SourceFolder) else ""
 
-    def _check(self, stages: tuple[str, ...] | list[str]) -> None:
+    def _check(self, stages: Sequence[str]) -> None:
         if isinstance(self.sources, SourceFolder):
             self.sources.check([name for name in SOURCES if any(name in _DEPENDENCIES[stage][0] for stage in stages)])
 
@@ -173,8 +177,8 @@ def study_relabel(
     """Rerun a stored study's labels and matrix with other ``support`` statuses, and show which cases then fail."""
     original = _in_folder(spark, source, target, "study_relabel", Study())
     original.rebuild()
-    before = original.tables[MATRIX].read().selectExpr(*IDS, "niv_time AS old_niv_time", f"{failed_within()} AS old_failed")
-    before = materialize(before.distinct(), "old-labels")
+    old_labels = ["niv_time AS old_niv_time", f"{failed_within()} AS old_failed"]
+    before = materialize(original.tables[MATRIX].read().selectExpr(*IDS, *old_labels).distinct(), "old-labels")
 
     redefined = _in_folder(spark, source, target, "study_relabel", Study(support=support))
     redefined.run_stage(LABELS)

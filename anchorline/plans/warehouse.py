@@ -34,15 +34,17 @@ def publish_study(
     stored.rebuild()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name, table in published.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet LOCATION {literal(table.path)}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(table.path)}")
+        location = f"LOCATION {literal(table.path)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {location}")
+        spark.sql(f"ALTER TABLE {name} SET {location}")
     return stack(describe_columns(spark.table(f"{namespace}.{name}"), name) for name in stored.tables)
 
 
 def _is_taken(spark: SparkSession, name: str, table: StoredTable) -> bool:
     if not spark.catalog.tableExists(name):
         return False
-    return spark.catalog.getTable(name).tableType != "EXTERNAL" or spark.table(name).dtypes != list(table.schema.items())
+    is_external = spark.catalog.getTable(name).tableType == "EXTERNAL"
+    return not is_external or spark.table(name).dtypes != list(table.schema.items())
 
 
 def describe_columns(rows: DataFrame, table_name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def readings_before_extubation(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def trials_before_extubation(spark: SparkSession, source: str) -> DataFrame:
-    """The course of the stay's judged breathing trials before each included extubation: how many, when, and the last."""
+    """The stay's judged breathing trials before each included extubation: how many, since when, and the last."""
     anchors, tables = open_study(spark, source)
     course = {"trials": count(), "first_trial_time": lowest("charttime"), "last": highest("struct(charttime, success)")}
     return history_join(anchors, judged_trials(tables), ["stay_id"], "charttime", course).selectExpr(

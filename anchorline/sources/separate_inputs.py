@@ -82,7 +82,8 @@ def _missing(inputs: Tables) -> Iterable[str]:
 def named_inputs(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
     """The inputs from the catalog tables with these ``names``, refusing missing tables or columns and wrong types."""
     declared = ROW_INPUTS | COLUMN_INPUTS
-    inputs = {name: spark.table(names[name]) for name in declared if name in names and spark.catalog.tableExists(names[name])}
+    found_names = [name for name in declared if name in names and spark.catalog.tableExists(names[name])]
+    inputs = {name: spark.table(names[name]) for name in found_names}
     problems = list(_missing(inputs))
     for name, rows in inputs.items():
         source, columns = declared[name]

@@ -23,7 +23,7 @@ _FULL_COPY = "."
 
 
 class _State(NamedTuple):
-    """An entry of the log. ``folders`` has those of each slab, oldest first, and ``runs`` the processes that wrote any."""
+    """An entry of the log. ``folders`` has those of each slab, oldest first, and ``runs`` all who wrote any."""
 
     number: int
     version: str
@@ -160,7 +160,8 @@ class StoredTable:
     def _add_folders(self, rows: DataFrame, state: _State, superseded: Collection[str] = ()) -> None:
         name = f"_changes/{_RUN}-{uuid.uuid4().hex[:12]}"
         rows = rows.withColumn("_slab", F.expr(self.slab or "0"))
-        (rows.hint("rebalance", "_slab") if self.slab else rows).write.partitionBy("_slab").parquet(f"{self.path}/{name}")
+        rows = rows.hint("rebalance", "_slab") if self.slab else rows
+        rows.write.partitionBy("_slab").parquet(f"{self.path}/{name}")
         folders = {slab: list(names) for slab, names in state.folders.items() if slab not in superseded}
         for written in self._folder.glob(f"{name}/_slab=*"):
             folders.setdefault(written.rpartition("=")[2], []).append(written)
@@ -189,4 +190,5 @@ def _commit(folder: Folder, state: _State) -> None:
 
 def target_folder(spark: SparkSession, target: str | None, job: str, source: str) -> str:
     """Where a job stores its tables: ``target``, or else the shared checkpoint folder's one for this job and source."""
-    return target or f"{shared_folder(spark)}/anchorline-tables/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    name = f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    return target or f"{shared_folder(spark)}/anchorline-tables/{name}"

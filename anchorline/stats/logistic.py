@@ -16,7 +16,9 @@ from anchorline.sources.scratch import checkpoint
 from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import small_table
 
-MODEL_SCHEMA = typed("string", "term feature level") | typed("double", "mean deviation clip coefficient") | {"bucket": "int"}
+MODEL_SCHEMA = (
+    typed("string", "term feature level") | {"bucket": "int"} | typed("double", "mean deviation clip coefficient")
+)
 RARE_BUCKETS = 32
 
 

@@ -1,8 +1,8 @@
 """Pairing treated with untreated cases whose scores lie within a caliper, until no further pair is possible.
 
 The scores are cut into cells one caliper wide. Within a cell any two cases may pair, so both groups are shuffled and
-paired by number, which leaves cases of one group at most. Those can only pair with a neighbouring cell's, and do so from
-the border outwards.
+paired by number, which leaves cases of one group at most. Those can only pair with a neighbouring cell's, and do so
+from the border outwards.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.values import literal
+from anchorline.functions.values import literal, named
 from anchorline.operators.events import stack
 from anchorline.sources.scratch import materialize
 from anchorline.stats.ranks import number_rows
@@ -18,10 +18,10 @@ from anchorline.stats.ranks import number_rows
 
 def caliper_pairs(cases: DataFrame, ids: Sequence[str], treated: str, score: str, caliper: float) -> DataFrame:
     """The unique numeric ``ids`` of each paired case, with the ``pair_id`` that it shares with its partner."""
-    shuffled = cases.selectExpr(*ids, treated, score, f"pmod(xxhash64({', '.join(ids)}), 1 << 30) AS draw")
     cell = f"floor({score} / {literal(caliper)})" if caliper else "0L"
-    numbered = number_rows(shuffled, [], "draw", ids)
-    numbered = numbered.selectExpr(*ids, "place AS case_num", f"{treated} AS treated", f"{score} AS score", f"{cell} AS cell")
+    columns = {"treated": treated, "score": score, "cell": cell, "draw": f"pmod(xxhash64({', '.join(ids)}), 1 << 30)"}
+    shuffled = cases.selectExpr(*ids, *named(columns))
+    numbered = number_rows(shuffled, [], "draw", ids).withColumnRenamed("place", "case_num")
     waiting = numbered = materialize(numbered, "cases")
 
     # For each step: where cases meet, on which of two sides, and in which order.
@@ -30,8 +30,8 @@ def caliper_pairs(cases: DataFrame, ids: Sequence[str], treated: str, score: str
         for shift in (0, 1)
     ]
     paired = []
-    for meeting, side, order in steps:
-        queued = waiting.selectExpr("case_num", "treated", "score", f"{meeting} AS meeting", f"{side} AS side", f"{order} AS turn")
+    for step in steps:
+        queued = waiting.selectExpr("case_num", "treated", "score", *named(dict(zip(["meeting", "side", "turn"], step))))
         paired.append(_pair_queues(materialize(queued, "queues"), caliper))
         waiting = waiting.join(paired[-1], "case_num", "left_anti")
     return numbered.join(stack(paired), "case_num").select(*ids, "pair_id")
@@ -43,4 +43,5 @@ def _pair_queues(queued: DataFrame, caliper: float) -> DataFrame:
         F.expr(f"count(*) = 2 AND sum(treated) = 1 AND max(score) - min(score) <= {literal(caliper)} AS fits"),
         F.expr("array(min(case_num), max(case_num)) AS members"),
     )
-    return materialize(couples.where("fits").selectExpr("explode(members) AS case_num", "members[0] AS pair_id"), "pairs")
+    pairs = couples.where("fits").selectExpr("explode(members) AS case_num", "members[0] AS pair_id")
+    return materialize(pairs, "pairs")

@@ -253,7 +253,8 @@ def test_backtest_knows_only_the_past(results, cases, large_sample):
         large_sample,
         f"""SELECT *, resp_rate / volume * 1000 AS rsb FROM ({specification("anchors")}) a,
             (SELECT min(gcs) gcs, avg(resp_rate) resp_rate, avg(spo2) spo2 FROM vital_signs v WHERE {known}),
-            (SELECT avg(peep) peep, avg(tidal_volume_observed) FILTER (tidal_volume_observed BETWEEN 100 AND 1000) volume
+            (SELECT avg(peep) peep,
+                avg(tidal_volume_observed) FILTER (tidal_volume_observed BETWEEN 100 AND 1000) volume
              FROM ventilator_setting v WHERE {known})""",
     )
     readings = ["gcs", "resp_rate", "spo2", "rsb", "peep"]

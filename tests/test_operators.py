@@ -161,7 +161,9 @@ def test_answers_do_not_change_where_the_sweep_takes_over(spark, span, most_join
     times = [START + number * 2 * MINUTE for number in range(most_joined + extra)]
     levels = {"million": 1e6, "billion": 1e9, None: 96.0}
     readings = [
-        (1, START + step * 37 * MINUTE, level + step % 3 / 100, kind) for kind, level in levels.items() for step in range(-5, 20)
+        (1, START + step * 37 * MINUTE, level + step % 3 / 100, kind)
+        for kind, level in levels.items()
+        for step in range(-5, 20)
     ]
     readings.append((1, START + 15 * HOUR, -1e15, "million"))
     split = split_anchors(spark.createDataFrame([(1, t) for t in times], "k int, t timestamp_ntz"), "t", ["k"])
@@ -179,8 +181,9 @@ def test_answers_do_not_change_where_the_sweep_takes_over(spark, span, most_join
 
 def test_known_days_narrow_the_events_but_not_the_answer(anchor_rows, events):
     rows = anchor_rows.where("day(t) IN (30, 2)")
-    summary = summarize(Anchors(rows, "t", days=Days.of(rows, "t")), events, ["k"], "seen", {Span(-5 * HOUR, HOUR): {"n": agg.count()}})
-    assert_rows(summary, [(k, t, len(matches(Span(-5 * HOUR, HOUR), k, t))) for k, t in ANCHORS if t.day in (30, 2)])
+    batch, span = Anchors(rows, "t", days=Days.of(rows, "t")), Span(-5 * HOUR, HOUR)
+    summary = summarize(batch, events, ["k"], "seen", {span: {"n": agg.count()}})
+    assert_rows(summary, [(k, t, len(matches(span, k, t))) for k, t in ANCHORS if t.day in (30, 2)])
 
 
 def test_summarize_by_step(anchors, events):

@@ -57,7 +57,8 @@ TABLES = {
         for hour, amount in ((-10, 70.0), (1, 100.0), (1, 100.0), (3, 120.0), (5, -50.0), (9, 30.0), (4, None))
     ],
     "weight_durations": [
-        episode(1, start, end, weight=weight) for start, end, weight in ((-10, 8, 50.0), (1, 3, 80.0), (1, 4, 60.0), (4, 6, 0.0))
+        episode(1, start, end, weight=weight)
+        for start, end, weight in ((-10, 8, 50.0), (1, 3, 80.0), (1, 4, 60.0), (4, 6, 0.0))
     ],
     "medications": [
         episode(1, -9, 9, subject_id=1, drug="heparin"),
@@ -84,7 +85,8 @@ def run(spark, tmp_path_factory):
 
 
 def test_drug_exposure_overlap(run):
-    expected = [(1, "heparin", 0, 1, 4), (1, "dopamine", 1, 1, 2.5), (1, "antibiotic", 1, 0, 0), (2, "heparin", 1, 1, 0)]
+    expected = [(1, "heparin", 0, 1, 4), (1, "dopamine", 1, 1, 2.5), (1, "antibiotic", 1, 0, 0)]
+    expected.append((2, "heparin", 1, 1, 0))
     assert_rows(run("drug_exposure_overlap").drop("stay_id"), expected)
 
 
@@ -108,7 +110,8 @@ def test_intubation_spells(run):
 
 
 def test_ventilator_free_days(run):
-    assert_rows(run("ventilator_free_days").drop("stay_id"), [(1, 2, 0, 26), (2, 0.25, 1, 0), (3, 0, 0, 28), (4, 0, 0, 28)])
+    expected = [(1, 2, 0, 26), (2, 0.25, 1, 0), (3, 0, 0, 28), (4, 0, 0, 28)]
+    assert_rows(run("ventilator_free_days").drop("stay_id"), expected)
 
 
 def test_daily_urine_per_kg(run):
@@ -131,7 +134,8 @@ def test_breathing_index_thresholds(run):
 
 def test_changes_of_the_cohort(run):
     changed = run("cohort_late_merge").where("change <> 'unchanged'").select("stay_id", "extubate_time", "change")
-    assert_rows(changed, [(2, at(0), "inserted"), (2, at(1), "updated"), (3, at(0), "inserted"), (33, at(1), "updated")])
+    expected = [(2, at(0), "inserted"), (2, at(1), "updated"), (3, at(0), "inserted"), (33, at(1), "updated")]
+    assert_rows(changed, expected)
 
 
 def test_changes_of_the_labels(run):
