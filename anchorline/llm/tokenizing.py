@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from anchorline.llm.arrays import bounded_slices, packed, small_batches, text_bytes, unpacked
+from anchorline.llm.arrays import bounded_slices, offsets_of, packed, small_batches, text_bytes, unpacked
 from anchorline.llm.frames import share
 from anchorline.llm.units import range_hashes
 
@@ -54,8 +54,8 @@ def batch_encoder(
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes each word only once.
 
-    Texts are cut where word-splitting tokenizers cut them anyway, and the ids of the parts are remembered. A tokenizer
-    that encodes a probe text or one of its added tokens differently in parts is given whole texts instead.
+    Texts are cut where word-splitting tokenizers cut them anyway, and the ids of the parts are remembered. Any other
+    tokenizer, and one that encodes a probe text or an added token differently in parts, is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -63,11 +63,11 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        self._by_word = True
+        self._by_word = _splits_words(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + "".join(f"a  {token} b{token}." for token in added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([probe]))[0].tolist() == whole
+        self._by_word &= self.encode(pa.array([probe]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -97,29 +97,55 @@ class WordEncoder:
         new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         new = new[np.argsort(hashes[new])]
         entries[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *self._encode_words(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
         return self._ids.take(entries)
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        for part in bounded_slices(text_bytes(words)[1], 1 << 10):
-            strings = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that start with a space can follow any other, and are twice as fast to encode as running text."""
+        data, offsets = text_bytes(words)
+        running = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & self._by_word
+        running[running] = _is_visible(data[offsets[:-1][running] + 1])
+        encoded = [*self._encode_apart(words.filter(~running)), *self._encode_running(words.filter(running))]
+        return pa.concat_arrays([words[:0], *encoded]).take(np.argsort(np.argsort(running, kind="stable")))
+
+    def _encode_apart(self, words: pa.Array) -> Iterator[pa.Array]:
+        for strings in _portions(words):
             encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
             first = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1))
             yield packed(np.array(encoding.ids, ID_TYPE), first)
 
+    def _encode_running(self, words: pa.Array) -> Iterator[pa.Array]:
+        for strings in _portions(words):
+            encoding = self._tokenizer.encode("".join(strings), add_special_tokens=False)
+            token_ends, word_starts = [end for _, end in encoding.offsets], offsets_of(list(map(len, strings)))
+            yield packed(np.array(encoding.ids, ID_TYPE), np.searchsorted(token_ends, word_starts, "right"))
+
+
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    return splitter is not None and len(splitter.pre_tokenize_str("one two, three.")) == 5
+
+
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    return (strings[part] for part in bounded_slices(text_bytes(words)[1], 1 << 12))
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    """Whether these bytes surely start no white space. Outside ASCII, that starts with C2, E1, E2 or E3."""
+    return ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE1)) | (data > 0xE3)
+
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """Whether a word starts at each byte from the third to the last but one."""
-    printable = (data > 0x20) & (data < 0x7F)
-    # Unicode's other spaces start with the bytes C2, E1, E2 and E3.
-    visible = printable | ((data > 0xC2) & (data < 0xE1)) | (data > 0xE3)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    visible = _is_visible(data)
     before, here = data[1:-2], data[2:-1]
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
     return (
         ((here == ord(" ")) & visible[3:])
-        | (((here == ord(".")) | (here == ord(","))) & letter[1:-2])
-        | ((before == ord("\n")) & printable[:-3] & visible[2:-1])
+        | (((here == ord(".")) | (here == ord(","))) & after_letter)
+        | ((before == ord("\n")) & visible[:-3] & visible[2:-1])
     )
