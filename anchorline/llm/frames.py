@@ -1,5 +1,6 @@
 """DataFrame steps that the operators share: clean inputs, joins that survive a hot key, and broadcasts."""
 
+import contextlib
 import pickle
 from collections.abc import Iterator, Sequence
 
@@ -11,22 +12,31 @@ from anchorline.sources.scratch import materialize
 
 SALTS = 1024
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Shuffle files would stay until the next garbage collection, so a chain of steps would need disk for all of them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold several batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffle files of that write as soon as it ends.
-
-    They would otherwise stay until the next garbage collection, and a chain of steps would need disk for all of them.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextlib.contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the actions in the block with less disk and memory than Spark's defaults take. No result depends on it."""
+    changed = {name: before for name, value in _FRUGAL_SETTINGS.items() if (before := spark.conf.get(name)) != value}
+    for name in changed:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+        for name, before in changed.items():
+            spark.conf.set(name, before)
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` :func:`frugally` into a table in the shared folder, where they outlive any executor."""
+    with frugally(rows.sparkSession):
+        return materialize(rows, purpose)
 
 
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:

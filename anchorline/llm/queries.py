@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.llm.decontamination import benchmark_matches
+from anchorline.llm.frames import settle
 from anchorline.llm.line_dedup import remove_duplicate_lines
 from anchorline.llm.near_dedup import near_duplicate_classes
 from anchorline.llm.neighbours import build_index
@@ -86,9 +87,9 @@ def best_fit_packing(spark: SparkSession, source: str) -> DataFrame:
 
 def token_store_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write all documents to a token store, and report the position and checksum of each as read back."""
-    vocabulary = tokenizer_file(STORE_VOCABULARY)
-    store = write_token_store(table(spark, source, "documents"), scratch_path(spark, "tokens"), vocabulary, STORE_END_ID)
-    return store.documents().mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    documents, vocabulary = table(spark, source, "documents"), tokenizer_file(STORE_VOCABULARY)
+    stored = write_token_store(documents, scratch_path(spark, "tokens"), vocabulary, STORE_END_ID).documents()
+    return settle(stored.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"), "checksums")
 
 
 def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import lists
-from anchorline.llm.frames import texts_by_id
+from anchorline.llm.frames import frugally, texts_by_id
 from anchorline.llm.tokenizing import batch_encoder
 
 BROADCAST_SHARDS = 2_000_000
@@ -108,7 +108,8 @@ def write_token_store(
     texts = texts_by_id(documents)
     ranged = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
     rows = ranged.sortWithinPartitions("doc_id").mapInArrow(encode_shard, _SHARDS)
-    rows.write.options(**layout.writer_options()).parquet(f"{path}/shards")
+    with frugally(spark):
+        rows.write.options(**layout.writer_options()).parquet(f"{path}/shards")
 
     sizes = (
         spark.read.schema(_SHARDS)
