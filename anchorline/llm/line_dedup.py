@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.llm.frames import clean_text, digest, one_per_id, settle, sharing_key, texts_by_id
+from anchorline.operators.changes import Touched
 
 MAX_EDITS = 1
 
@@ -94,8 +95,9 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
         .groupBy("line.doc_id")
         .agg(F.collect_list(F.struct("line", "keys")).alias("wanted"))
     )
-    found = texts.join(settle(wanted, "wanted-lines"), "doc_id").select(F.split("text", "\n").alias("lines"), "wanted")
-    found = found.select("lines", F.inline("wanted"))
+    wanted = settle(wanted, "wanted-lines")
+    found = Touched(wanted, ["doc_id"]).narrow(texts, "doc_id").join(wanted, "doc_id")
+    found = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return settle(found.select("line", "keys", F.col("lines")[F.col("line.line_no")].alias("text")), "candidate-lines")
 
 
