@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import mix, offsets_of, packed, ranges, run_offsets, unpacked
 from anchorline.llm.frames import bucket_of

@@ -37,7 +37,8 @@ def summary(units: tuple, removed: list[bool]) -> tuple:
 def texts():
     rng = random.Random(1)
     common, base, long = prose(rng, 70), prose(rng, 200), prose(rng, 20_000)
-    made = [None, "", " \n\t ", "short", "ab " * 14_000, "ab " * 60, "é" * 300, long, edited(rng, long, 150), base, base]
+    made = [None, "", " \n\t ", "short", "ab " * 14_000, "ab " * 60, "é" * 300, long, edited(rng, long, 150)]
+    made += [base, base]
     made += [base.replace(" ", " \n\x0b"), base.replace(" ", " "), (own := prose(rng, 80)) + " and " + own]
     made += [" ".join(base.split()[:words]) for words in (49, 50, 51)]
     made += [f" {common} ".join(prose(rng, rng.randrange(40), 3) for _ in "ab") for _ in range(4 * CROWD)]
