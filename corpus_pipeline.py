@@ -19,6 +19,7 @@ from anchorline.llm.near_dedup import near_duplicate_classes
 from anchorline.llm.packing import cut_pieces, pack, sequences
 from anchorline.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, TOXIC_FROM, table, toxicity_chain
 from anchorline.llm.tokenizing import tokenizer_file
+from anchorline.operators.anchors import BROADCAST_KEYS
 from anchorline.session import cluster_session
 
 
@@ -55,8 +56,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are written first, so that Spark knows their size and spares the documents a shuffle where it can."""
-    return one_per_id(docs).join(settle(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
+    """The documents are spared a shuffle if the rejected ids are few enough to broadcast."""
+    ids = settle(rejected.select("doc_id"), "rejected")
+    return one_per_id(docs).join(F.broadcast(ids) if ids.count() <= BROADCAST_KEYS else ids, "doc_id", "left_anti")
 
 
 STAGES = [
