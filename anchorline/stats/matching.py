@@ -24,14 +24,14 @@ def caliper_pairs(cases: DataFrame, ids: Sequence[str], treated: str, score: str
     numbered = number_rows(shuffled, [], "draw", ids).withColumnRenamed("place", "case_num")
     waiting = numbered = materialize(numbered, "cases")
 
-    # For each step: where cases meet, on which of two sides, and in which order.
-    steps = [("cell", "treated", "case_num")] + [
-        (f"floor((cell + {shift}) / 2)", f"pmod(cell + {shift}, 2)", f"(2 * pmod(cell + {shift}, 2) - 1) * score")
-        for shift in (0, 1)
-    ]
+    # For each step: where cases meet, on which of two sides, and in which order they take their turn.
+    steps = [{"meeting": "cell", "side": "treated", "turn": "case_num"}]
+    for own in ("cell", "(cell + 1)"):
+        side = f"pmod({own}, 2)"
+        steps.append({"meeting": f"{own} - {side}", "side": side, "turn": f"IF({side} = 1, score, -score)"})
     paired = []
     for step in steps:
-        queued = waiting.selectExpr("case_num", "treated", "score", *named(dict(zip(["meeting", "side", "turn"], step))))
+        queued = waiting.selectExpr("case_num", "treated", "score", *named(step))
         paired.append(_pair_queues(materialize(queued, "queues"), caliper))
         waiting = waiting.join(paired[-1], "case_num", "left_anti")
     return numbered.join(stack(paired), "case_num").select(*ids, "pair_id")
