@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import lists, mix, offsets_of, owners, packed, ranges, run_offsets, small_batches
+from anchorline.llm.frames import settle
 from anchorline.llm.units import Units, gram_starts
 
 CROWD = 32
@@ -83,7 +84,7 @@ class Windows:
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "count", *roles)).alias("marks"))
         )
-        return texts.join(shared, "doc_id").mapInArrow(self._cut, _PASSAGES)
+        return texts.join(settle(shared, "shared-windows"), "doc_id").mapInArrow(self._cut, _PASSAGES)
 
     def match_shards(self, passages: DataFrame, matcher: Matcher, shard_bytes: int) -> DataFrame:
         """Bring each home to one task, and give the :meth:`findings` of ``matcher`` in shards of about that size."""
