@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import ranges, run_offsets, small_batches
-from anchorline.llm.frames import bucket_of, share, texts_by_id
+from anchorline.llm.frames import bucket_of, clean_text, share, texts_by_id
 from anchorline.llm.units import Terms, gram_hashes
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -58,20 +58,21 @@ def benchmark_matches(
     ignored. The benchmark is broadcast in blocks of about ``block_bytes``, each with two scans of the documents, which
     are never shuffled.
 
-    Null or empty texts and items shorter than a seed match nothing, and long ones are searched whole. In both tables,
-    rows without an id are left out, and rows with one id count once, by the greatest text. Of equal scores the first
-    counts. Other columns are ignored, and an empty table gives no rows.
+    Null or empty texts and items shorter than a seed match nothing, and long ones are searched whole. Documents without
+    an id are left out, and those with one id count once, by the greatest text. Items with the same id or with none are
+    all searched for, and reported as one. Of equal scores the first counts. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    texts, items = texts_by_id(documents), texts_by_id(benchmark, "item_id")
+    texts, items = texts_by_id(documents), benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text"))
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
-    tables = (items.where(bucket_of(blocks, "item_id") == block).toArrow() for block in range(blocks))
+    tables = (items.where(bucket_of(blocks, "item_id") == block).distinct().toArrow() for block in range(blocks))
     return functools.reduce(DataFrame.union, (_block_matches(texts, table, criteria) for table in tables))
 
 
 def _block_matches(texts: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame:
     terms = Terms(items["text"])
     words = terms.hashes()
-    seeds = _SeedIndex(items["item_id"].to_numpy(), words, terms.first, _frequencies(texts, words), criteria)
+    seeds = _SeedIndex(items["item_id"].combine_chunks(), words, terms.first, _frequencies(texts, words), criteria)
     index = share(texts.sparkSession, seeds)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,13 +121,14 @@ class _SeedIndex:
     """A block of items, with long ones in overlapping parts so that an alignment has a bounded size."""
 
     def __init__(
-        self, item_ids: np.ndarray, words: np.ndarray, first: np.ndarray, frequencies: np.ndarray, criteria: Criteria
+        self, item_ids: pa.Array, words: np.ndarray, first: np.ndarray, frequencies: np.ndarray, criteria: Criteria
     ):
         self.words, self.seed_words = words, criteria.seed_words
         lengths = np.diff(first)
         parts = np.maximum(-(-(lengths - _PART_WORDS) // _PART_STEP), 0) + 1
         item = np.repeat(np.arange(len(parts)), parts)
-        self.item_ids, self.item_words = item_ids[item], lengths[item]
+        ids = item_ids.dictionary_encode(null_encoding="encode")
+        self.item_ids, self.items, self.item_words = ids.dictionary, ids.indices.to_numpy()[item], lengths[item]
         self.needed = criteria.needed_scores(self.item_words)
         self.starts = first[item] + _PART_STEP * ranges(np.zeros_like(parts), parts)
         self.lengths = np.minimum(first[item + 1] - self.starts, _PART_WORDS)
@@ -156,11 +158,11 @@ class _SeedIndex:
         end += start - terms.first[text]
 
         found = np.flatnonzero(score >= self.needed[part])
-        found = found[np.lexsort([end[found], -score[found], self.item_ids[part[found]], text[found]])]
-        best = found[run_offsets(text[found], self.item_ids[part[found]])[:-1]]
+        found = found[np.lexsort([end[found], -score[found], self.items[part[found]], text[found]])]
+        best = found[run_offsets(text[found], self.items[part[found]])[:-1]]
         columns = {
             "doc_id": batch["doc_id"].take(text[best]),
-            "item_id": self.item_ids[part[best]],
+            "item_id": self.item_ids.take(self.items[part[best]]),
             "score": score[best].astype(np.int32),
             "similarity": score[best] / (MATCH * self.item_words[part[best]]),
             "end_word": end[best],

@@ -59,12 +59,12 @@ def clean_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def texts_by_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def texts_by_id(rows: DataFrame) -> DataFrame:
     """Only the id and the :func:`clean_text` of each row, with :func:`one_per_id`.
 
     Every text operator starts here, so no other column of its input can clash with one of its own.
     """
-    return one_per_id(rows.select(F.col(id_column).cast("long"), clean_text().alias("text")), id_column)
+    return one_per_id(rows.select(F.col("doc_id").cast("long"), clean_text().alias("text")))
 
 
 def digest(text: Column | str) -> Column:

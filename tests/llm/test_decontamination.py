@@ -53,7 +53,9 @@ def test_planted_copies(spark, block_bytes):
 
     items |= {20: None, 21: ""}
     found = benchmark_matches(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
-    rows = sorted(found.collect())
+    rows = found.collect()
+    assert [row.doc_id for row in rows if row.item_id is None] == [0]
+    rows = sorted(row for row in rows if row.item_id is not None)
     assert [((row.doc_id, row.item_id), row.score) for row in rows] == sorted(expected.items())
     assert (rows[0].similarity, rows[0].end_word) == (1, 50_040)
 

@@ -49,6 +49,12 @@ def test_each_stage_takes_effect(spark, sample):
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, sample).collect()} == kept
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in STAGES[1:]])
+def test_later_stages_cope_with_odd_rows_too(spark, sample, stage):
+    texts = {1: "some words", 2: "other words\n\n", 3: None}
+    assert sorted(row.doc_id for row in stage(spark, documents(spark, texts), sample).collect()) == list(texts)
+
+
 def test_empty_tables(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.table(spark, sample, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
