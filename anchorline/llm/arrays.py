@@ -71,7 +71,9 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose row ``i`` holds the memory of ``values[offsets[i]:offsets[i + 1]]``."""
-    byte_offsets = pa.array(np.asarray(offsets) * values.itemsize, pa.int32()).buffers()[1]
+    if values.nbytes >= 2**31:
+        raise OverflowError("a binary column holds less than 2 GB")
+    byte_offsets = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
     data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 

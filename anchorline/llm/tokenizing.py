@@ -11,13 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from anchorline.llm.arrays import bounded_slices, offsets_of, packed, small_batches, text_bytes, unpacked
+from anchorline.llm.arrays import bounded_slices, offsets_of, packed, run_offsets, small_batches, text_bytes, unpacked
 from anchorline.llm.frames import share
 from anchorline.llm.units import range_hashes
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 64 << 20
 
+# How byte-level vocabularies write a leading space, and how others mark the last token of a word.
+_WORD_START, _WORD_END = "Ġ", "</w>"
 _PROBE = "It's a  test, isn't it?\nYes.\n\n ÀB  c  d 3.14,x é ́ΟΣ. 'll 漢字 ...\r\n\tend.\nA "
 
 
@@ -44,7 +46,7 @@ def batch_encoder(
     encoder = share(spark, WordEncoder(Path(vocabulary).read_text("utf-8")))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        for batch in small_batches(batches, max_bytes=4 << 20):
+        for batch in small_batches(batches, max_bytes=9 << 20):
             ids, first = encoder.value.encode(batch["text"])
             yield Encoded(batch["doc_id"].to_numpy(), np.insert(ids, first[1:], end_id), first + np.arange(len(first)))
 
@@ -62,6 +64,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        tokens = [self._tokenizer.id_to_token(at) or "" for at in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        self._starts_word = np.array([token.startswith(_WORD_START) for token in tokens])
+        self._ends_word = np.array([token.endswith(_WORD_END) for token in tokens])
         self._forget()
         self._by_word = _splits_words(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -75,6 +80,7 @@ class WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
             is_cut[2:-2] = _word_edges(data)
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
@@ -92,10 +98,10 @@ class WordEncoder:
             self._forget()
         data, offsets = text_bytes(words)
         hashes = range_hashes(data, offsets[:-1], offsets[1:])
-        places = np.searchsorted(self._hashes, hashes)
+        order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
         entries = self._entries[places]
-        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        new = new[np.argsort(hashes[new])]
+        new = order[np.asarray(pc.not_equal(self._words.take(entries), words))[order]]
         entries[new] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
@@ -104,10 +110,8 @@ class WordEncoder:
         return self._ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words that start with a space can follow any other, and are twice as fast to encode as running text."""
-        data, offsets = text_bytes(words)
-        running = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & self._by_word
-        running[running] = _is_visible(data[offsets[:-1][running] + 1])
+        """A space with letters can follow any other word, and is twice as fast to encode as running text."""
+        running = np.asarray(pc.match_substring_regex(words.cast(pa.string()), r"^ \pL+$")) & self._by_word
         encoded = [*self._encode_apart(words.filter(~running)), *self._encode_running(words.filter(running))]
         return pa.concat_arrays([words[:0], *encoded]).take(np.argsort(np.argsort(running, kind="stable")))
 
@@ -118,10 +122,15 @@ class WordEncoder:
             yield packed(np.array(encoding.ids, ID_TYPE), first)
 
     def _encode_running(self, words: pa.Array) -> Iterator[pa.Array]:
+        """The tokens show where the words end, if the vocabulary marks either end of a word."""
         for strings in _portions(words):
-            encoding = self._tokenizer.encode("".join(strings), add_special_tokens=False)
-            token_ends, word_starts = [end for _, end in encoding.offsets], offsets_of(list(map(len, strings)))
-            yield packed(np.array(encoding.ids, ID_TYPE), np.searchsorted(token_ends, word_starts, "right"))
+            (encoding,) = self._tokenizer.encode_batch_fast(["".join(strings)], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            first = run_offsets(offsets_of(self._ends_word[ids[:-1]] | self._starts_word[ids[1:]]))
+            if len(first) == len(strings) + 1:
+                yield packed(ids, first)
+            else:
+                yield from self._encode_apart(pa.array(strings))
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
