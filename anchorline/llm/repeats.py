@@ -24,8 +24,9 @@ from anchorline.llm.units import Units, gram_starts
 
 CROWD = 32
 HOME_UNITS = 4096
-FINDINGS = "doc_id bigint, start bigint, stop bigint, high bigint, low bigint"
 
+_FINDING_COLUMNS = ["doc_id", "start", "stop", "high", "low"]
+FINDINGS = ", ".join(f"{name} bigint" for name in _FINDING_COLUMNS)
 _MARKS = "key bigint, doc_id bigint, start int, count int"
 _PASSAGES = (
     "doc_id bigint, start bigint, count bigint, text binary, crowded boolean, source boolean, reader boolean, "
@@ -91,30 +92,24 @@ class Windows:
 
         def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _shards(batches, shard_bytes):
-                yield self.findings(shard, matcher(shard))
+                yield from self.findings(shard, matcher(shard))
 
         return passages.repartition("home").sortWithinPartitions("home", "doc_id", "start").mapInArrow(match, FINDINGS)
 
-    def findings(self, passages: Sequence[Passage], repeated: np.ndarray) -> pa.RecordBatch:
-        """The spans of the ``repeated`` windows, then each other crowded window with its fingerprint."""
+    def findings(self, passages: Sequence[Passage], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The spans of the ``repeated`` windows, and then the other crowded windows with their fingerprints."""
         doc_ids, starts, counts, texts, crowded, _, _ = zip(*passages)
-        first = offsets_of(counts)
-        passage = owners(first)
-        runs = run_offsets(passage, repeated)
-        found = repeated[runs[:-1]]
-        in_crowd = np.flatnonzero(np.array(crowded)[passage])
-        kept = ~repeated[in_crowd]
-        window = np.concatenate([runs[:-1][found], in_crowd[kept]])
-        start = (np.array(starts) - first[:-1])[passage[window]] + window
-        stop = start + np.concatenate([np.diff(runs)[found], np.ones(kept.sum(), int)]) + self.length - 1
-        columns = {"doc_id": np.array(doc_ids)[passage[window]], "start": start, "stop": stop}
+        doc_id, start = np.repeat(doc_ids, counts), ranges(np.array(starts), counts)
+        spans = self._spans(doc_id[repeated], start[repeated])
+        yield pa.record_batch([*spans, *[pa.nulls(len(spans[0]), pa.int64())] * 2], _FINDING_COLUMNS)
 
+        in_crowd = np.flatnonzero(np.repeat(crowded, counts))
         units = self.units(pa.array(texts).filter(pa.array(crowded)))
-        positions = gram_starts(units.first, self.length)[0][kept]
-        for seed, name in enumerate(["high", "low"], 1):
-            fingerprints = pa.array(units.grams(self.length, seed)[positions].view(np.int64))
-            columns[name] = pa.concat_arrays([pa.nulls(found.sum(), pa.int64()), fingerprints])
-        return pa.record_batch(columns)
+        kept, positions = in_crowd[~repeated[in_crowd]], gram_starts(units.first, self.length)[0][~repeated[in_crowd]]
+        high, low = (units.grams(self.length, seed)[positions].view(np.int64) for seed in (1, 2))
+        order = np.argsort(high, kind="stable")
+        spans = self._spans(doc_id[kept[order]], start[kept[order]], high[order], low[order])
+        yield pa.record_batch(spans, _FINDING_COLUMNS)
 
     def remove(self, texts: DataFrame, findings: DataFrame) -> DataFrame:
         """Per document: ``n_units``, ``n_removed``, the maximal removed ``spans`` and the bytes that are ``kept``."""
@@ -129,6 +124,13 @@ class Windows:
         schema = "doc_id long, n_units long, n_removed long, spans array<struct<start long, stop long>>, kept binary"
         return texts.join(spans, "doc_id", "left").mapInArrow(self._without_spans, schema)
 
+    def _spans(self, doc_id: np.ndarray, start: np.ndarray, *keys: np.ndarray) -> list[np.ndarray]:
+        """Merge each window into the one before it if they overlap and agree in ``keys``, as in periodic text."""
+        step = np.diff(start, prepend=0)
+        edges = run_offsets(doc_id, np.cumsum((step < 0) | (step > self.length)), *keys)
+        heads = edges[:-1]
+        return [doc_id[heads], start[heads], start[edges[1:] - 1] + self.length, *(key[heads] for key in keys)]
+
     def _marks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each run of ``count`` windows with one minimizer as ``key``.
 

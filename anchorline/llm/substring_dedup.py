@@ -76,7 +76,7 @@ def _stream_through_broadcast(passages: DataFrame, windows: Windows) -> DataFram
         for batch in small_batches(batches):
             for shard, rows in itertools.groupby(keyed_passages([batch], "shard"), operator.itemgetter(0)):
                 readers = [passage for _, passage in rows]
-                yield windows.findings(readers, _match(windows.length, readers, load(shard)))
+                yield from windows.findings(readers, _match(windows.length, readers, load(shard)))
 
     return passages.where("reader").sortWithinPartitions("shard").mapInArrow(stream, FINDINGS)
 
