@@ -16,6 +16,7 @@ from anchorline.llm.frames import share
 from anchorline.llm.units import range_hashes
 
 ID_TYPE = np.dtype("<u4")
+BATCH_BYTES = 4_500_000
 CACHE_BYTES = 64 << 20
 
 # How byte-level vocabularies write a leading space, and how others mark the last token of a word.
@@ -46,8 +47,9 @@ def batch_encoder(
     encoder = share(spark, WordEncoder(Path(vocabulary).read_text("utf-8")))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        for batch in small_batches(batches, max_bytes=9 << 20):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             ids, first = encoder.value.encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             yield Encoded(batch["doc_id"].to_numpy(), np.insert(ids, first[1:], end_id), first + np.arange(len(first)))
 
     return encode
