@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from anchorline.llm.arrays import mix, offsets_of, owners, packed, small_batches, unpacked
+from anchorline.llm.arrays import mix, offsets_of, owners, packed, small_batches
 from anchorline.llm.frames import bounded_sample, clean_text, one_per_id, settle, texts_by_id
 from anchorline.llm.optimize import adam
 from anchorline.llm.units import Terms
@@ -47,7 +47,7 @@ class _Matrix(NamedTuple):
 
     def only(self, features: np.ndarray) -> "_Matrix":
         """The entries of these sorted features, which are numbered from 0."""
-        rows, found, values = self.where(np.isin(self.features, features))
+        rows, found, values = self.where(_marked(features)[self.features])
         return _Matrix(rows, np.searchsorted(features, found), values)
 
     def times(self, weights: np.ndarray, height: int) -> np.ndarray:
@@ -84,9 +84,7 @@ class ClassifierChain:
 
     @functools.cached_property
     def _is_used(self) -> np.ndarray:
-        used = np.zeros(1 << FEATURE_BITS, bool)
-        used[np.concatenate([link.features for link in self.links.values()])] = True
-        return used
+        return _marked(np.concatenate([link.features for link in self.links.values()]))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         matrix = _features(texts, self._is_used)
@@ -114,13 +112,11 @@ def fit_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
-    sample = _training_sample(documents, labels, categories, sample_rows, sample_bytes)
-    entries, offsets = unpacked(sample["entries"], _ENTRY)
-    matrix = _Matrix(owners(offsets).astype(np.int32), entries["feature"], entries["value"])
-    fold = np.arange(len(sample)) % folds
-    targets = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+    matrix, targets = _in_memory(_training_sample(documents, labels, categories, sample_rows, sample_bytes))
+    targets = targets.reshape(-1, len(categories))
+    fold = np.arange(len(targets)) % folds
 
-    links, inputs = {}, np.ones((len(sample), 1))
+    links, inputs = {}, np.ones((len(targets), 1))
     for category, target in zip(categories, targets.T):
         links[category] = _fit_link(matrix, inputs, target)
         if len(links) < len(categories):
@@ -135,7 +131,7 @@ def classify(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
 
 def _training_sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_bytes: int
-) -> pa.Table:
+) -> DataFrame:
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, *entries = _features(batch["text"])
@@ -150,7 +146,18 @@ def _training_sample(
     rows = settle(rows.mapInArrow(featurize, "doc_id long, labels array<double>, entries binary"), "training-rows")
     sizes = rows.select("doc_id", F.sum(F.length("entries")).over(shuffled).alias("bytes"))
     fitting = F.broadcast(sizes.where(F.col("bytes") <= max_bytes))
-    return rows.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    return rows.join(fitting, "doc_id", "left_semi")
+
+
+def _in_memory(sample: DataFrame) -> tuple[_Matrix, np.ndarray]:
+    """The sample's features and labels in the order of the ids, with no more copies than that takes."""
+    table = sample.toArrow()
+    order = np.argsort(table["doc_id"])
+    vectors = [np.frombuffer(table["entries"][row].as_buffer(), _ENTRY) for row in order]
+    rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), [len(vector) for vector in vectors])
+    entries = np.concatenate([np.zeros(0, _ENTRY), *vectors])
+    labels = np.array(table["labels"].take(order).to_pylist(), float)
+    return _Matrix(rows, entries["feature"], entries["value"]), labels
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> _Matrix:
@@ -196,12 +203,14 @@ def _fit_link(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray) -> Link:
 
 def _telling_features(matrix: _Matrix, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that most clearly prefer one class, and their log count ratios (Wang and Manning, 2012)."""
-    counted = [np.unique(matrix.features[(target == label)[matrix.rows]], return_counts=True) for label in (0, 1)]
-    features = np.unique_counts(np.concatenate([found for found, _ in counted])).values
-    counts = np.zeros((2, len(features)))
-    for label, (found, count) in enumerate(counted):
-        counts[label, np.searchsorted(features, found)] = count
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    classes = [matrix.features[(target == label)[matrix.rows]] for label in (0, 1)]
+    for found in classes:
+        found.sort()
+    shares = np.array([[len(found) + 1] for found in classes]) / (sum(map(len, classes)) + 2)
+    # A feature needs this many rows of one class to be evident, and so appears among every so many of its entries.
+    needed = np.maximum(_LEAST_EVIDENCE**2 / (-2 * np.log(shares.ravel())), 1).astype(int)
+    features = np.union1d(*(found[::step] for found, step in zip(classes, needed)))
+    counts = np.array([found.searchsorted(features, "right") - found.searchsorted(features) for found in classes])
     deviance = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
     evident = np.flatnonzero(deviance >= _LEAST_EVIDENCE**2)
     best = np.sort(evident[np.argsort(-deviance[evident], kind="stable")[:MODEL_FEATURES]])
@@ -209,5 +218,11 @@ def _telling_features(matrix: _Matrix, target: np.ndarray) -> tuple[np.ndarray,
     return features[best], positive - negative
 
 
+def _marked(features: np.ndarray) -> np.ndarray:
+    marks = np.zeros(1 << FEATURE_BITS, bool)
+    marks[features] = True
+    return marks
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
