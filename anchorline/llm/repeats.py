@@ -65,28 +65,6 @@ class Windows:
         if self.length < 1:
             raise ValueError("a window needs a length of at least 1")
 
-    def passages(self, texts: DataFrame) -> DataFrame:
-        """The passages of ``texts`` that may hold either occurrence of a repeated window, each with its ``home``."""
-        # The order fixes the batches, so that a repeated task keys its rows as the lost one did.
-        marks = texts.sortWithinPartitions("doc_id").mapInArrow(self._marks, _MARKS)
-        same_key = Window.partitionBy("key")
-        place = F.shiftright(F.xxhash64("doc_id"), 1) + F.expr(f"start DIV {HOME_UNITS}")
-        occurrences = F.sum(F.when(F.col("count") == 0, CROWD).otherwise(1)).over(same_key)
-        crowded = occurrences > CROWD
-        source = reader = occurrences > 1
-        if not self.within_document:
-            source = crowded | (F.col("doc_id") < F.max("doc_id").over(same_key))
-            reader = crowded | (F.col("doc_id") > F.min("doc_id").over(same_key))
-        roles = {"crowded": crowded, "source": source, "reader": reader, "home": F.min(place).over(same_key)}
-        shared = (
-            marks.withColumns(roles)
-            .where("count > 0 AND (source OR reader)")
-            .withColumn("home", F.when(F.col("crowded"), F.col("key")).otherwise(F.col("home")))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "count", *roles)).alias("marks"))
-        )
-        return texts.join(settle(shared, "shared-windows"), "doc_id").mapInArrow(self._cut, _PASSAGES)
-
     def match_shards(self, passages: DataFrame, matcher: Matcher, shard_bytes: int) -> DataFrame:
         """Bring each home to one task, and give the :meth:`findings` of ``matcher`` in shards of about that size."""
 
@@ -131,7 +109,7 @@ class Windows:
         heads = edges[:-1]
         return [doc_id[heads], start[heads], start[edges[1:] - 1] + self.length, *(key[heads] for key in keys)]
 
-    def _marks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each run of ``count`` windows with one minimizer as ``key``.
 
         A minimizer that is crowded within a batch gets a key of that batch's own, and leaves one row with a count of 0
@@ -168,7 +146,7 @@ class Windows:
         start, text = edges[:-1][count > 0], text[count > 0]
         return least[start], batch["doc_id"].to_numpy()[text], start - units.first[text], count[count > 0]
 
-    def _cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge the overlapping marks of one home, and adjacent crowded marks, into passages with their text."""
         for batch in small_batches(batches):
             text, mark = _flattened(batch["marks"])
@@ -210,6 +188,29 @@ class Windows:
             yield pa.record_batch(columns)
 
 
+def shared_passages(texts: DataFrame, windows: Windows) -> DataFrame:
+    """The passages of ``texts`` that may hold either occurrence of a repeated window, each with its ``home``."""
+    # The order fixes the batches, so that a repeated task keys its rows as the lost one did.
+    marks = texts.sortWithinPartitions("doc_id").mapInArrow(windows.marks, _MARKS)
+    same_key = Window.partitionBy("key")
+    place = F.shiftright(F.xxhash64("doc_id"), 1) + F.expr(f"start DIV {HOME_UNITS}")
+    occurrences = F.sum(F.when(F.col("count") == 0, CROWD).otherwise(1)).over(same_key)
+    crowded = occurrences > CROWD
+    source = reader = occurrences > 1
+    if not windows.within_document:
+        source = crowded | (F.col("doc_id") < F.max("doc_id").over(same_key))
+        reader = crowded | (F.col("doc_id") > F.min("doc_id").over(same_key))
+    roles = {"crowded": crowded, "source": source, "reader": reader, "home": F.min(place).over(same_key)}
+    shared = (
+        marks.withColumns(roles)
+        .where("count > 0 AND (source OR reader)")
+        .withColumn("home", F.when(F.col("crowded"), F.col("key")).otherwise(F.col("home")))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "count", *roles)).alias("marks"))
+    )
+    return texts.join(settle(shared, "shared-windows"), "doc_id").mapInArrow(windows.cut, _PASSAGES)
+
+
 def keyed_passages(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Passage]]:
     """Each row's value of the column ``key``, and its passage."""
     for batch in small_batches(batches):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import offsets_of, ranges, small_batches
 from anchorline.llm.frames import bucket_of, settle, share, texts_by_id
-from anchorline.llm.repeats import FINDINGS, Passage, Windows, keyed_passages
+from anchorline.llm.repeats import FINDINGS, Passage, Windows, keyed_passages, shared_passages
 from anchorline.llm.suffix_automaton import SuffixAutomaton
 from anchorline.llm.units import Words
 
@@ -45,7 +45,7 @@ def remove_repeated_words(
     """
     texts = texts_by_id(documents)
     windows = Windows(Words, min_words, within_document=False)
-    passages = settle(windows.passages(texts).withColumn("bytes", F.length("text")), "passages")
+    passages = settle(shared_passages(texts, windows).withColumn("bytes", F.length("text")), "passages")
     reference_bytes = passages.where("source").agg(F.sum("bytes")).first()[0] or 0
     passages = passages.withColumn("shard", bucket_of(reference_bytes // shard_bytes + 1, "home"))
 

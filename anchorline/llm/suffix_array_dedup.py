@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from anchorline.llm.arrays import ranges, text_bytes
 from anchorline.llm.frames import texts_by_id
 from anchorline.llm.induced_sort import permuted_lcp, suffix_array
-from anchorline.llm.repeats import Passage, Windows
+from anchorline.llm.repeats import Passage, Windows, shared_passages
 from anchorline.llm.units import Bytes
 
 MIN_BYTES = 100
@@ -32,7 +32,7 @@ def remove_repeated_bytes(
     texts = texts_by_id(documents)
     windows = Windows(Bytes, min_bytes, within_document=True)
     matcher = functools.partial(_occur_earlier, min_bytes)
-    findings = windows.match_shards(windows.passages(texts), matcher, shard_bytes)
+    findings = windows.match_shards(shared_passages(texts, windows), matcher, shard_bytes)
     return windows.remove(texts, findings).withColumnRenamed("n_units", "n_bytes")
 
 
