@@ -3,6 +3,7 @@
 import datetime
 import gzip
 import io
+import itertools
 import string
 import uuid
 import zlib
@@ -24,6 +25,7 @@ SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 ARCHIVE_BYTES = 128 << 20
 
+_BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The columns of a record that are read from its header as they are, with their field names.
 _TEXT_FIELDS = {
@@ -122,34 +124,62 @@ def _open_ended_gzip(record: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per record of the WARC files under ``path``, plain or gzipped, with its ``block`` as it is stored.
 
     A task holds one file in memory as stored. Where a file breaks, the records before that point are kept, and one
     row with only ``file`` and ``problem`` stands for the rest.
+
+    With ``stream``, Spark decompresses the ``.gz`` files as it reads them, so a task holds only a batch of records and
+    they may be of any size. Broken compression then fails the job, since it cannot be told from a failed read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    pieces = files.select("path", "content")
+    if stream:
+        lines = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True)
+        others = files.where("_metadata.file_name NOT LIKE '%.gz'").select("path", "content")
+        # Unlike ``path``, the metadata column is percent-encoded.
+        name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        pieces = others.union(lines.select(name, F.col("value").cast("binary")))
     numbers = {name: F.col(name).try_cast("long") for name in ("page_id", "segment", "total_length")}
-    return files.mapInArrow(_parse_files, from_arrow_schema(_RECORD)).withColumns(numbers)
+    return pieces.mapInArrow(_parse_files, from_arrow_schema(_RECORD)).withColumns(numbers)
 
 
 def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for file, content in zip(batch["path"], batch["content"]):
-            for row in _file_records(file.as_py(), content.as_py()):
-                rows.append(row)
-                size += len(row["block"]) + 512
-                if size > 4 << 20:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for file, own in itertools.groupby(pieces, lambda piece: piece["path"]):
+        for row in _file_records(file, (piece["content"] for piece in own)):
+            rows.append(row)
+            size += len(row["block"]) + 512
+            if size > 4 << 20:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _file_records(file: str, content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
+class _Rejoined(io.RawIOBase):
+    """A file as a stream, from its pieces between blank lines. Spark never splits a gzip file, so they are in order."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_BLANK_LINE + piece)
+        return count
+
+
+def _file_records(file: str, pieces: Iterator[bytes]) -> Iterator[dict]:
+    stream = io.BufferedReader(_Rejoined(pieces), 1 << 16)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        for fields, block in parse_records(gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream):
+        for fields, block in parse_records(stream):
             yield {column: fields.get(name) for column, name in _TEXT_FIELDS.items()} | {"file": file, "block": block}
     except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"file": file, "block": b"", "problem": f"unreadable file: {error}"}
@@ -178,12 +208,13 @@ def reassemble(records: DataFrame) -> DataFrame:
     return records.where("segment IS NULL").select(merged.columns).union(merged)
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+def read_payloads(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per reassembled record under ``path``, with its HTTP header and transfer framing taken off.
 
     The columns are ``record_id``, ``page_id``, ``url``, ``record_type``, ``refers_to_id``, ``file``, ``payload``,
     ``payload_bytes``, ``payload_digest`` and ``problem``. A damaged record, including one that differs from the base32
     SHA-1 digest it states, has a ``problem`` and no payload. A revisit has none until :func:`resolve_revisits`.
+    For large files, set ``stream`` as in :func:`read_records`.
     """
     kept = ["record_id", "page_id", "url", "record_type", "refers_to_id", "file"]
 
@@ -193,7 +224,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
             decoded = pa.RecordBatch.from_pylist([_decode(**record) for record in records], _DECODED)
             yield pa.record_batch(batch.select(kept).columns + decoded.columns, kept + _DECODED.names)
 
-    records = reassemble(read_records(spark, path))
+    records = reassemble(read_records(spark, path, stream))
     schema = records.select(kept).schema.toDDL() + ", " + from_arrow_schema(_DECODED).toDDL()
     return records.mapInArrow(decode, schema)
 

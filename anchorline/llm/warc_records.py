@@ -35,11 +35,20 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
-        length = int(fields.get("content-length", ""))
-        block = stream.read(length)
-        if len(block) != length:
-            raise ValueError("the file ends within a record")
-        yield fields, block
+        yield fields, _read_block(stream, int(fields.get("content-length", "")))
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, since a stream reserves all the memory that it is asked for and a stated length may be absurd."""
+    if length < 0:
+        raise ValueError("a record states a negative length")
+    steps = []
+    while length and (step := stream.read(min(length, 1 << 20))):
+        steps.append(step)
+        length -= len(step)
+    if length:
+        raise ValueError("the file ends within a record")
+    return b"".join(steps)
 
 
 def http_response(payload: bytes, chunk_bytes: int) -> bytes:

@@ -1,5 +1,6 @@
 """Pages survive the trip through WARC files, and damaged archives are reported rather than believed."""
 
+import collections
 import gzip
 import io
 import random
@@ -48,9 +49,31 @@ def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     assert [row.record_type for row in kinds] == ["response"] * 3 + ["revisit"]
 
 
-def test_no_pages(spark, tmp_path):
+def test_streaming_gives_the_same_records_without_loading_a_file(spark, tmp_path):
+    # Made-up pages, with blank lines in every position that the reader cuts at.
+    html = [prose(random.Random(2), 9000), "", "\r\n", "\r\n" * 5, "a\r\n\r\nWARC/1.1\r\n\r", "\ufeffé\r\n\r\n", ""]
+    path = str(tmp_path / "a b+c")
+    write_archives(spark.createDataFrame([(n, "u", text) for n, text in enumerate(html)], PAGES), path, 1001, 77)
+    whole = collections.Counter(read_records(spark, path).collect())
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert collections.Counter(read_records(session, path, stream=True).collect()) == whole
+    assert len(whole) > len(html) and not any(row.problem for row in whole)
+
+
+@pytest.mark.parametrize("length", [-1, 10**15])
+def test_an_impossible_length_is_a_framing_error(length):
+    # A made-up record, corrupted on purpose.
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nabc\r\n\r\n" % length
+    with pytest.raises(ValueError):
+        list(parse_records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(record)))))
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_no_pages(spark, tmp_path, stream):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "out"))
-    assert resolve_revisits(read_payloads(spark, str(tmp_path / "out"))).collect() == []
+    assert resolve_revisits(read_payloads(spark, str(tmp_path / "out"), stream)).collect() == []
 
 
 def segment(origin: str, number: int, block: bytes, total: int | None = None) -> bytes:
@@ -60,7 +83,8 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     return format_record(fields | {"warc-segment-number": number, "WARC-Segment-Total-Length": total}, block)
 
 
-def test_damaged_archives(spark, tmp_path):
+@pytest.mark.parametrize("stream", [False, True])
+def test_damaged_archives(spark, tmp_path, stream):
     # All of these records are made up, and most are corrupted on purpose.
     plain = [segment("whole", 3, b"c", 3), segment("whole", 1, b"a"), segment("whole", 2, b"b")]
     plain += [segment("gap", 1, b"a"), segment("gap", 3, b"c", 2), segment("open", 1, b"a")]
@@ -75,7 +99,7 @@ def test_damaged_archives(spark, tmp_path):
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(plain))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(zipped)))
-    found = resolve_revisits(read_payloads(spark, str(tmp_path))).collect()
+    found = resolve_revisits(read_payloads(spark, str(tmp_path), stream)).collect()
     assert {row.record_id: row.problem or row.payload for row in found} == {
         "whole": b"abc",
         **dict.fromkeys(["gap", "open", "headless"], "missing segment"),
