@@ -21,6 +21,9 @@ CACHE_BYTES = 64 << 20
 
 # How byte-level vocabularies write a leading space, and how others mark the last token of a word.
 _WORD_START, _WORD_END = "Ġ", "</w>"
+# Punctuation that ends a word. Apostrophes, underscores and the brackets of added tokens can belong to one.
+_WORD_ENDERS = ".,;:!?\"()*+-/=#$%&@"
+_IS_WORD_ENDER = np.isin(np.arange(256), list(_WORD_ENDERS.encode()))
 _PROBE = "It's a  test, isn't it?\nYes.\n\n ÀB  c  d 3.14,x é ́ΟΣ. 'll 漢字 ...\r\n\tend.\nA "
 
 
@@ -69,10 +72,13 @@ class WordEncoder:
         tokens = [self._tokenizer.id_to_token(at) or "" for at in range(max(self._tokenizer.get_vocab().values()) + 1)]
         self._starts_word = np.array([token.startswith(_WORD_START) for token in tokens])
         self._ends_word = np.array([token.endswith(_WORD_END) for token in tokens])
+        self._line_feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._starts_word[self._line_feed] = True
         self._forget()
         self._by_word = _splits_words(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + "".join(f"a  {token} b{token}." for token in added)
+        probe += "".join(f" the{mark}end café{mark}{mark}" for mark in _WORD_ENDERS)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word &= self.encode(pa.array([probe]))[0].tolist() == whole
 
@@ -112,8 +118,8 @@ class WordEncoder:
         return self._ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """A space with letters can follow any other word, and is twice as fast to encode as running text."""
-        running = np.asarray(pc.match_substring_regex(words.cast(pa.string()), r"^ \pL+$")) & self._by_word
+        """Words of only letters can follow each other, and are twice as fast to encode as running text."""
+        running = np.asarray(pc.match_substring_regex(words.cast(pa.string()), r"^ ?\pL+$")) & self._by_word
         encoded = [*self._encode_apart(words.filter(~running)), *self._encode_running(words.filter(running))]
         return pa.concat_arrays([words[:0], *encoded]).take(np.argsort(np.argsort(running, kind="stable")))
 
@@ -124,13 +130,18 @@ class WordEncoder:
             yield packed(np.array(encoding.ids, ID_TYPE), first)
 
     def _encode_running(self, words: pa.Array) -> Iterator[pa.Array]:
-        """The tokens show where the words end, if the vocabulary marks either end of a word."""
+        """The tokens show where the words end, if the vocabulary marks either end of a word.
+
+        A word without a leading space goes on a new line, whose token is then taken out again.
+        """
         for strings in _portions(words):
-            (encoding,) = self._tokenizer.encode_batch_fast(["".join(strings)], add_special_tokens=False)
+            text = "".join([word if word[0] == " " else "\n" + word for word in strings])
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE)
             first = run_offsets(offsets_of(self._ends_word[ids[:-1]] | self._starts_word[ids[1:]]))
             if len(first) == len(strings) + 1:
-                yield packed(ids, first)
+                kept = ~np.isin(ids, self._line_feed)
+                yield packed(ids[kept], offsets_of(kept)[first])
             else:
                 yield from self._encode_apart(pa.array(strings))
 
@@ -154,9 +165,12 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
     """Whether a word starts at each byte from the third to the last but one."""
     visible = _is_visible(data)
     before, here = data[1:-2], data[2:-1]
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    return (
-        ((here == ord(" ")) & visible[3:])
-        | (((here == ord(".")) | (here == ord(","))) & after_letter)
-        | ((before == ord("\n")) & visible[:-3] & visible[2:-1])
-    )
+    edges = ((here == ord(" ")) & visible[3:]) | ((before == ord("\n")) & visible[:-3] & visible[2:-1])
+    marks = np.flatnonzero((here > ord(" ")) & (here < ord("A")))
+    edges[marks] |= _IS_WORD_ENDER[here[marks]] & _ends_letter(data[marks], before[marks])
+    return edges
+
+
+def _ends_letter(lead: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether these pairs of bytes end an ASCII or Latin-1 letter. Of those that start with C3, only × and ÷ don't."""
+    return ((last | 0x20) - np.uint8(ord("a")) < 26) | ((lead == 0xC3) & ((last | 0x20) != 0xB7))

@@ -4,6 +4,7 @@ import collections
 import functools
 import itertools
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from tests.llm.corpus import CLASHING, documents, prose
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aB1.,'   \n\n\t\r\x0b\x1c\0éΣİ漢😀\x85\xa0́ 　﻿", "'s", "the", "<|endoftext|>"]
+FRAGMENTS += [*'!?-"(=&_|×÷ßÿ', "\u0338"]
 
 
 @functools.cache
@@ -52,6 +54,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, batch):
     assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(first)] == expected
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_every_latin_character_before_every_mark(name):
+    tokenizer, encoder = tokenizers(name)
+    text = "\n".join(f"a{chr(code)}{mark}s {chr(code)}{mark}{mark}" for code in range(256) for mark in string.punctuation)
+    assert encoder._by_word
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     tokenizer = Tokenizer(models.BPE({"q": 0, " ": 1, "q ": 2}, [("q", " ")]))
     assert WordEncoder(tokenizer.to_str()).encode(pa.array([" q q q q", " q"]))[0].tolist() == [1, 2, 2, 2, 0, 1, 0]
