@@ -57,7 +57,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, batch):
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_every_latin_character_before_every_mark(name):
     tokenizer, encoder = tokenizers(name)
-    text = "\n".join(f"a{chr(code)}{mark}s {chr(code)}{mark}{mark}" for code in range(256) for mark in string.punctuation)
+    pairs = itertools.product(map(chr, range(256)), string.punctuation)
+    text = "\n".join(f"a{character}{mark}s {character}{mark}{mark}" for character, mark in pairs)
     assert encoder._by_word
     assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
