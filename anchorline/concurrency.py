@@ -1,6 +1,8 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import contextvars
+import threading
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,5 +12,22 @@ from pyspark.sql import SparkSession
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 6) -> list[R]:
     """Run ``job`` for each item and return the results in order. The jobs inherit the caller's job group and tags."""
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        pending = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in pending]
+
+
+class Memo:
+    """Results that are computed once, however many threads ask for them at the same time."""
+
+    def __init__(self):
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results = {}
+
+    def get[R](self, name: Hashable, compute: Callable[[], R]) -> R:
+        """The result with this name, from ``compute`` if nobody has asked for it before."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]

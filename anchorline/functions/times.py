@@ -68,6 +68,11 @@ def slab_of(time: str, width: timedelta) -> str:
     return f"({instant(time)} DIV {width // MICROSECOND})"
 
 
+def date_column(time: str) -> str:
+    """The column that holds the date of the column ``time``, in a table that is partitioned by it."""
+    return f"{time}_date"
+
+
 def slab_start(slab: str, width: timedelta) -> str:
     """The first instant of a stretch of time numbered by :func:`slab_of`."""
     return f"({ORIGIN} + ({slab}) * {interval(width)})"

@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from anchorline.functions.times import DAY, MICROSECOND, shifted, slab_of, slab_start
-from anchorline.functions.values import any_of
+from anchorline.functions.times import DAY, MICROSECOND, SECOND, date_column, shifted, slab_of, slab_start
+from anchorline.functions.values import any_of, one_of
 from anchorline.operators.spans import Span
 
 MAX_RANGES = 64
@@ -32,6 +32,16 @@ class Days:
         edges = ((day * DAY + span.first, (day + 1) * DAY - MICROSECOND + span.last) for day in self.numbers)
         return {slab for first, last in edges for slab in range(first // width, last // width + 1)}
 
+    def narrow(self, rows: DataFrame, time: str, span: Span = _SAME_TIME) -> DataFrame:
+        """The rows within :meth:`reach`. Of a table partitioned by date, no other day's files are opened."""
+        if date_column(time) in rows.columns:
+            rows = rows.where(one_of(slab_of(date_column(time), DAY), sorted(self.slabs(DAY, span))))
+        return rows.where(self.reach(time, span))
+
+    def seconds(self, span: Span = _SAME_TIME) -> list[range]:
+        """The days that a bounded ``span`` around a time on these days can reach, each as its slabs of a second."""
+        return [range(day * DAY // SECOND, (day + 1) * DAY // SECOND) for day in sorted(self.slabs(DAY, span))]
+
     def reach(self, time: str, span: Span = _SAME_TIME) -> str:
         """True at least where ``time`` can lie in a bounded ``span`` around a time on these days.
 

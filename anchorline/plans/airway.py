@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.operators.events import decode_codes, distinct_events, select_events
-from anchorline.plans.study import IDS
+from anchorline.plans.study import BY_ADMISSION, IDS
 from anchorline.sources.schemas import TIME, typed
 from anchorline.sources.stored import StoredTable
 
@@ -44,4 +44,4 @@ def intubations(airway: DataFrame) -> DataFrame:
 
 def airway_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored airway events."""
-    return StoredTable(spark, f"{target}/airway_events", AIRWAY_SCHEMA)
+    return StoredTable(spark, f"{target}/airway_events", AIRWAY_SCHEMA, **BY_ADMISSION)

@@ -18,7 +18,7 @@ from anchorline.operators.days import Days
 from anchorline.operators.events import anchor_window, flag_exclusions
 from anchorline.operators.ordered import first_events, rank_events
 from anchorline.plans.airway import PLANNED_EXTUBATION, decode_airway, planned_extubations
-from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, IDS, MIN_AGE, Study
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, BY_ADMISSION, IDS, MIN_AGE, Study
 from anchorline.sources.schemas import SOURCES, TIME
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable
@@ -89,8 +89,8 @@ def focus_on(anchors: Anchors, tables: Tables) -> tuple[Anchors, Tables]:
 
 
 def cohort_table(spark: SparkSession, target: str) -> StoredTable:
-    """The stored cohort. It changes an admission at a time, since one extubation renumbers the others."""
-    return StoredTable(spark, f"{target}/extubation_cohort", COHORT_SCHEMA, key=["hadm_id"])
+    """The stored cohort."""
+    return StoredTable(spark, f"{target}/extubation_cohort", COHORT_SCHEMA, **BY_ADMISSION)
 
 
 @job

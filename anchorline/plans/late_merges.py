@@ -10,12 +10,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
+from anchorline.concurrency import in_parallel
 from anchorline.features.bedside import VITALS, vitals_before
+from anchorline.features.drugs import IS_ANTIBIOTIC
 from anchorline.functions.aggregates import count, decompose
-from anchorline.functions.times import HOUR, shifted
+from anchorline.functions.times import HOUR, SECOND, shifted, slab_of
 from anchorline.functions.values import any_of, named
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.changes import Touched, add_partials, compare_versions
+from anchorline.operators.days import Days
 from anchorline.operators.events import stack, union_sources
 from anchorline.operators.spans import followup, history, lookback
 from anchorline.operators.summaries import summarize
@@ -31,21 +34,13 @@ from anchorline.plans.cohort import (
 from anchorline.plans.matrix import build_matrix, matrix_table
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, outcomes_after
 from anchorline.plans.stages import COHORT, StoredStudy
-from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, FLUID_LOOKBACK, IDS, Study
-from anchorline.sources.schemas import part_types
-from anchorline.sources.scratch import materialize
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, BY_ADMISSION, FLUID_LOOKBACK, IDS, LOOKBACK, Study
+from anchorline.sources.schemas import CHARTED, SOURCES, part_types
+from anchorline.sources.scratch import materialize, short_lived_scratch
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder, Tables
 
 GRACE = 24 * HOUR
-# The tables that say when a row was recorded, each with the column that says when it happened.
-CHARTED = {
-    "procedureevents": "starttime",
-    "vital_signs": "charttime",
-    "lab_results": "charttime",
-    "ventilator_setting": "charttime",
-    "stay_events": "charttime",
-}
 
 
 def is_late(time: str, grace: timedelta = GRACE) -> str:
@@ -62,14 +57,17 @@ def merge_cohort(
     table: StoredTable, procedures: DataFrame, admissions: DataFrame, batch: str, study: Study = Study()
 ) -> None:
     """Add a batch of procedures to a stored cohort, and renumber the admissions that it has extubations for."""
-    arrived = planned_extubations(decode_airway(procedures))
-    known = table.read_or_empty().join(arrived, "hadm_id", "left_semi")
-    table.upsert(build_cohort(union_sources([known, arrived], ANCHOR), admissions, study), batch)
+    if table.needs(batch):
+        with short_lived_scratch(table.spark):
+            arrived = materialize(planned_extubations(decode_airway(procedures)), "arrived")
+            touched = Touched(arrived, ["hadm_id"])
+            extubations = union_sources([touched.narrow(table.read_near(arrived), "hadm_id"), arrived], ANCHOR)
+            table.upsert(build_cohort(extubations, touched.narrow(admissions, "hadm_id"), study), batch)
 
 
 def anchored_label_table(spark: SparkSession, target: str) -> StoredTable:
     """Stored outcome labels that also name their patient and extubation time, so that they can be merged into."""
-    return StoredTable(spark, f"{target}/anchored_labels", ANCHOR_SCHEMA | OUTCOME_SCHEMA, key=["hadm_id"])
+    return StoredTable(spark, f"{target}/anchored_labels", ANCHOR_SCHEMA | OUTCOME_SCHEMA, **BY_ADMISSION)
 
 
 def _anchors_of(airway: DataFrame, admissions: DataFrame, study: Study) -> Anchors:
@@ -86,12 +84,14 @@ def merge_labels(table: StoredTable, procedures: DataFrame, tables: Tables, batc
 
     The batch may or may not be part of ``tables`` yet.
     """
-    arrived = decode_airway(procedures)
-    touched = Touched(materialize(_admissions_with_airway_changes(arrived), "touched"), ["hadm_id"])
-    airway = touched.narrow(stack([decode_airway(tables["procedureevents"]), arrived]), "hadm_id")
-    airway = materialize(airway, "touched-airway")
-    redone = _anchors_of(airway, touched.narrow(tables["admissions"], "hadm_id"), study)
-    table.upsert(outcomes_after(*focus_on(redone, tables), airway, study), batch, touched.batch)
+    if table.needs(batch):
+        with short_lived_scratch(table.spark):
+            arrived = decode_airway(procedures)
+            touched = Touched(materialize(_admissions_with_airway_changes(arrived), "touched"), ["hadm_id"])
+            airway = touched.narrow(stack([decode_airway(tables["procedureevents"]), arrived]), "hadm_id")
+            airway = materialize(airway, "touched-airway")
+            redone = _anchors_of(airway, touched.narrow(tables["admissions"], "hadm_id"), study)
+            table.upsert(outcomes_after(*focus_on(redone, tables), airway, study), batch, touched.batch)
 
 
 # Means are stored as sums and counts, so that a batch can be added without reading any earlier reading again.
@@ -102,7 +102,8 @@ _VITAL_PARTS, _VITAL_RESULTS = decompose(
 
 def vital_sum_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored sums, counts and minima behind the bedside features. :func:`finish_vitals` turns them into those."""
-    return StoredTable(spark, f"{target}/bedside_vital_sums", ANCHOR_SCHEMA | part_types(_VITAL_PARTS), key=IDS)
+    schema = ANCHOR_SCHEMA | part_types(_VITAL_PARTS)
+    return StoredTable(spark, f"{target}/bedside_vital_sums", schema, ANCHOR, place=slab_of("extubate_time", SECOND))
 
 
 def vital_sums(anchors: Anchors, readings: DataFrame) -> DataFrame:
@@ -117,41 +118,62 @@ def finish_vitals(sums: DataFrame) -> DataFrame:
 
 def merge_vitals(table: StoredTable, readings: DataFrame, batch: str) -> None:
     """Add a batch of bedside readings to the anchors whose window they fall in."""
-    stored = table.read()
-    sums = vital_sums(as_anchors(stored.select(*ANCHOR)), readings)
-    added = materialize(sums.where("readings_count > 0"), "added")
-    table.upsert(add_partials(stored, added, ANCHOR, _VITAL_PARTS), batch)
+    if table.needs(batch):
+        with short_lived_scratch(table.spark):
+            reached = Days.of(readings, "charttime").seconds(followup(LOOKBACK))
+            stored = Touched(readings, ["subject_id"]).narrow(table.read_within(reached), "subject_id")
+            stored = materialize(stored, "touched")
+            sums = vital_sums(as_anchors(stored.select(*ANCHOR)), readings)
+            added = materialize(sums.where("readings_count > 0"), "added")
+            table.upsert(add_partials(stored, added, ANCHOR, _VITAL_PARTS), batch)
 
 
-def merge_matrix(table: StoredTable, arrived: Tables, tables: Tables, batch: str, study: Study = Study()) -> None:
-    """Recompute the feature matrix for the admissions that newly charted rows can affect.
+def affected_admissions(matrix: DataFrame, changed: Tables, study: Study = Study()) -> Touched:
+    """The admissions whose rows in a study may differ once the ``changed`` source rows are added or withdrawn.
 
-    ``arrived`` holds the new rows of any of the tables in ``CHARTED``, and ``tables`` must already include them.
+    ``changed`` has rows of any tables but patients, admissions and stays. Of the stored ``matrix``, only the anchors of
+    their patients and stays are looked at. A changed interval or drug episode counts for all of those.
     """
-    if table.has_applied(batch):
-        return
-    anchors = as_anchors(materialize(table.read().select(*ANCHOR).distinct(), "anchors"))
     recent, is_height = {lookback(study.lookback): "TRUE"}, "height IS NOT NULL"
-    # For each table: its key, and which of its rows matter in which span around an anchor.
+    # For each table of readings: which of its rows matter in which span around an anchor.
     reach = {
-        "vital_signs": ("subject_id", recent | {history(): is_height, followup(include_anchor=True): is_height}),
-        "lab_results": ("subject_id", recent),
-        "ventilator_setting": ("subject_id", recent),
-        "stay_events": ("stay_id", {lookback(FLUID_LOOKBACK): "TRUE", history(): "kind = 'sbt'"}),
+        "vital_signs": recent | {history(): is_height, followup(include_anchor=True): is_height},
+        "lab_results": recent,
+        "ventilator_setting": recent,
+        "stay_events": {lookback(FLUID_LOOKBACK): "TRUE", history(): "kind = 'sbt'"},
     }
 
+    def anchors_with(rows: DataFrame, key: str) -> DataFrame:
+        return Touched(rows, [key]).narrow(matrix, key).select(*ANCHOR)
+
     def affected(name: str) -> DataFrame:
+        rows, key = changed[name], next(iter(SOURCES[name]))
         if name == "procedureevents":
-            return _admissions_with_airway_changes(decode_airway(arrived[name]))
-        key, spans = reach[name]
-        windows = {span: {f"rows{place}": count().where(rows)} for place, (span, rows) in enumerate(spans.items())}
-        found = summarize(anchors, arrived[name], [key], CHARTED[name], windows)
-        return found.where(any_of(f"rows{place} > 0" for place in range(len(spans))))
+            return decode_airway(rows)
+        if name == "medications":
+            return anchors_with(rows.where(IS_ANTIBIOTIC), "subject_id").union(anchors_with(rows, "stay_id"))
+        if name not in reach:
+            return anchors_with(rows, key)
+        windows = {span: {f"rows{n}": count().where(matter)} for n, (span, matter) in enumerate(reach[name].items())}
+        anchors = as_anchors(materialize(anchors_with(rows, key).distinct(), "anchors"))
+        found = summarize(anchors, rows, [key], CHARTED[name], windows)
+        return found.where(any_of(f"rows{n} > 0" for n in range(len(windows))))
+
+    found = union_sources(in_parallel(matrix.sparkSession, affected, changed), ["hadm_id"])
+    return Touched(materialize(found, "touched"), ["hadm_id"])
+
 
-    touched = Touched(materialize(union_sources(map(affected, arrived), ["hadm_id"]), "touched"), ["hadm_id"])
-    procedures, admissions = (touched.narrow(tables[name], "hadm_id") for name in ("procedureevents", "admissions"))
-    redone = _anchors_of(decode_airway(procedures), admissions, study)
-    table.upsert(build_matrix(*focus_on(redone, tables), study=study), batch, touched.batch)
+def merge_matrix(table: StoredTable, arrived: Tables, tables: Tables, batch: str, study: Study = Study()) -> None:
+    """Recompute the feature matrix for the admissions that newly charted rows can affect.
+
+    ``arrived`` holds the new rows of any of the event and interval tables, and ``tables`` must already include them.
+    """
+    if table.needs(batch):
+        with short_lived_scratch(table.spark):
+            touched = affected_admissions(table.read(), arrived, study)
+            airway = decode_airway(touched.narrow(tables["procedureevents"], "hadm_id"))
+            redone = _anchors_of(airway, touched.narrow(tables["admissions"], "hadm_id"), study)
+            table.upsert(build_matrix(*focus_on(redone, tables), study=study), batch, touched.batch)
 
 
 @job
@@ -162,7 +184,8 @@ def cohort_late_merge(spark: SparkSession, source: str, target: str | None = Non
     target = target_folder(spark, target, "cohort_late_merge", source)
     StoredStudy(spark, tables, target).invalidate_after(COHORT)
     table = cohort_table(spark, target)
-    before = table.replace(build_cohort(planned_extubations(decode_airway(on_time)), tables["admissions"]))
+    stored = table.replace(build_cohort(planned_extubations(decode_airway(on_time)), tables["admissions"]))
+    before = materialize(stored.select(*ANCHOR, "ext_num"), "before")
     merge_cohort(table, late, tables["admissions"], batch="late")
     return compare_versions(before, table.read(), ANCHOR, ["ext_num"])
 
@@ -175,9 +198,11 @@ def labels_late_merge(spark: SparkSession, source: str, target: str | None = Non
     target = target_folder(spark, target, "labels_late_merge", source)
     table = anchored_label_table(spark, target)
     airway = decode_airway(on_time)
-    before = table.replace(outcomes_after(_anchors_of(airway, tables["admissions"], Study()), tables, airway))
+    stored = table.replace(outcomes_after(_anchors_of(airway, tables["admissions"], Study()), tables, airway))
+    watched = ["extubate_time", "reintubate_time", "niv_time"]
+    before = materialize(stored.select(*IDS, *watched), "before")
     merge_labels(table, late, tables, batch="late")
-    changes = compare_versions(before, table.read(), IDS, ["extubate_time", "reintubate_time", "niv_time"])
+    changes = compare_versions(before, table.read(), IDS, watched)
     return changes.select(*IDS, "change", "extubate_time", *OUTCOME_SCHEMA)
 
 

@@ -14,6 +14,7 @@ from anchorline.plans.cohort import build_cohort, cohort_anchors, cohort_table,
 from anchorline.plans.matrix import build_matrix, matrix_table
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, failed_within, label_table, outcomes_after
 from anchorline.plans.study import ANCHOR, HIGH_FLOW, IDS, NONINVASIVE, Study
+from anchorline.sources.names import check_names
 from anchorline.sources.schemas import SOURCES
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
@@ -33,10 +34,12 @@ class StaleStageError(RuntimeError):
     """A stage cannot run, because one before it is missing or out of date."""
 
 
-def study_tables(spark: SparkSession, target: str) -> dict[str, StoredTable]:
-    """The four stored tables of a study, in the order they are built."""
-    makers = (airway_table, cohort_table, label_table, matrix_table)
-    return {stage: make(spark, target) for stage, make in zip(STAGES, makers)}
+def study_tables(spark: SparkSession, target: str, namespace: str | None = None) -> dict[str, StoredTable]:
+    """The four stored tables of a study, in the order they are built, with their names in ``namespace`` if given."""
+    makers = dict(zip(STAGES, (airway_table, cohort_table, label_table, matrix_table)))
+    names = {stage: f"{namespace}.{stage}" for stage in STAGES} if namespace else {}
+    check_names(spark, list(names.values()))
+    return {stage: dataclasses.replace(make(spark, target), name=names.get(stage)) for stage, make in makers.items()}
 
 
 class StoredStudy:
@@ -44,12 +47,16 @@ class StoredStudy:
 
     A stored stage is tagged with its parameters and the version of the stage before it, and with its source files.
     Tables that are not a source folder cannot tell whether they have changed, and so always count as changed.
+
+    With an existing ``namespace``, each stage is also published there under its name.
     """
 
-    def __init__(self, spark: SparkSession, sources: Tables, target: str, study: Study = Study()):
+    def __init__(
+        self, spark: SparkSession, sources: Tables, target: str, study: Study = Study(), namespace: str | None = None
+    ):
         self.sources = sources
         self.study = dataclasses.replace(study, min_age=float(study.min_age), support=tuple(sorted(study.support)))
-        self.tables = study_tables(spark, target)
+        self.tables = study_tables(spark, target, namespace)
 
     def rebuild(self, force: bool = False) -> None:
         """Store every stage that is not up to date, or all of them. Bad sources are refused before any write."""
@@ -57,6 +64,8 @@ class StoredStudy:
         for stage in STAGES:
             if force or not self._is_up_to_date(stage):
                 self._store(stage, _before(stage))
+            else:
+                self.tables[stage].publish()
 
     def run_stage(self, stage: str) -> DataFrame:
         """Store one stage from the stored stages before it, without a look at the sources of those."""
@@ -75,7 +84,7 @@ class StoredStudy:
         return self._store(stage, tuple(usable))
 
     def invalidate_after(self, stage: str) -> None:
-        """Withdraw the stages that are built on this one."""
+        """Mark the stages that are built on this one as stale."""
         for later in reversed(STAGES[STAGES.index(stage) + 1 :]):
             self.tables[later].invalidate()
 

@@ -10,6 +10,8 @@ from anchorline.sources.schemas import TIME, typed
 IDS = ["subject_id", "hadm_id", "stay_id"]
 ANCHOR_SCHEMA = typed("bigint", IDS) | {"extubate_time": TIME}
 ANCHOR = list(ANCHOR_SCHEMA)
+# Stored tables change an admission at a time, since one procedure can renumber or relabel all its extubations.
+BY_ADMISSION = {"key": ("hadm_id",), "place": "hadm_id"}
 
 LOOKBACK = 4 * HOUR
 FLUID_LOOKBACK = 24 * HOUR

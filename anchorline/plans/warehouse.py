@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import as_columns, count, distinct_count, mean
-from anchorline.functions.values import literal
 from anchorline.operators.events import stack
 from anchorline.plans.stages import StoredStudy
 from anchorline.plans.study import Study
-from anchorline.sources.schemas import ddl
+from anchorline.sources.names import namespace_for
 from anchorline.sources.separate_inputs import combine_inputs, named_inputs
-from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.sources.tables import SourceError, small_table
+from anchorline.sources.stored import target_folder
+from anchorline.sources.tables import small_table
 
 _COLUMN_SCHEMA = {"table_name": "string", "column_num": "int", "column_name": "string", "data_type": "string"}
 
@@ -24,27 +23,13 @@ def publish_study(
     """Run the study on catalog tables, publish its four tables in ``namespace``, and describe what readers see there.
 
     ``inputs`` maps each of the 37 separate inputs to its table's name. The results are plain Parquet folders under
-    ``target``, registered as external tables. Bad inputs are refused before anything is written.
+    ``target``, and their names point at the current files. Bad inputs are refused before anything is written.
     """
+    sources = combine_inputs(named_inputs(spark, inputs))
     target = target_folder(spark, target, "publish_study", namespace)
-    stored = StoredStudy(spark, combine_inputs(named_inputs(spark, inputs)), target, study)
-    published = {f"{namespace}.{name}": table for name, table in stored.tables.items()}
-    if taken := [name for name, table in published.items() if _is_taken(spark, name, table)]:
-        raise SourceError(f"{', '.join(taken)} cannot be replaced, being no earlier publication")
+    stored = StoredStudy(spark, sources, target, study, namespace_for(spark, namespace, target))
     stored.rebuild()
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    for name, table in published.items():
-        location = f"LOCATION {literal(table.path)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {location}")
-        spark.sql(f"ALTER TABLE {name} SET {location}")
-    return stack(describe_columns(spark.table(f"{namespace}.{name}"), name) for name in stored.tables)
-
-
-def _is_taken(spark: SparkSession, name: str, table: StoredTable) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    is_external = spark.catalog.getTable(name).tableType == "EXTERNAL"
-    return not is_external or spark.table(name).dtypes != list(table.schema.items())
+    return stack(describe_columns(spark.table(table.name), name) for name, table in stored.tables.items())
 
 
 def describe_columns(rows: DataFrame, table_name: str) -> DataFrame:

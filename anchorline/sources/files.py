@@ -11,23 +11,21 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.name = path.rpartition("/")[2]
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def sibling(self, name: str) -> "Folder":
-        """Another folder beside this one."""
-        return Folder(self.spark, self.path.removesuffix(self.name) + name)
-
-    def exists(self) -> bool:
-        """Whether anything has the folder's name."""
-        return self._files.exists(self._below())
+    @property
+    def uri(self) -> str:
+        """The path with its file system, as it means the same to every session."""
+        return self._files.makeQualified(self._below()).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, relative to the folder and in order."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._below(pattern)) or ()
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return sorted(self._matches(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The length in bytes of each file that matches ``pattern``."""
+        return {name: status.getLen() for name, status in self._matches(pattern).items()}
 
     def read(self, name: str) -> bytes:
         """The contents of a small file."""
@@ -42,17 +40,19 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not yet taken."""
+        if not self._files.exists(parent := self._below(new_name).getParent()):
+            self._files.mkdirs(parent)
         if not self._files.rename(self._below(name), self._below(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def move_to(self, other: "Folder") -> None:
-        """Give the folder a name that is not yet taken."""
-        if other.exists() or not self._files.rename(self._below(), other._below()):
-            raise OSError(f"cannot rename {self.path} to {other.path}")
-
     def delete(self, name: str = "") -> None:
         """Remove the folder, or one name below it. The caller must have written it, in this same run."""
         self._files.delete(self._below(name), True)
 
+    def _matches(self, pattern: str) -> dict:
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._below(pattern)) or ()
+        return {"/".join(status.getPath().toString().split("/")[-depth:]): status for status in found}
+
     def _below(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")

@@ -1,191 +1,175 @@
-"""Result tables as Parquet folders that a stopped write never damages."""
+"""Result tables: folders of plain Parquet that are replaced whole or overwritten slab by slab."""
 
 import hashlib
-import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorline.sources.files import Folder
+from anchorline.concurrency import in_parallel
+from anchorline.sources import slabs
+from anchorline.sources.names import point_at_files
 from anchorline.sources.schemas import Schema, ddl
-from anchorline.sources.scratch import shared_folder
+from anchorline.sources.scratch import materialize, shared_folder, short_lived_scratch
+from anchorline.sources.slabs import FIRST_SLAB, SlabFile, by_slab
+from anchorline.sources.table_folder import Contents, TableFolder
 from anchorline.sources.tables import conform, small_table
 
-MAX_CHANGES = 8
-REMEMBERED_TAGS = 10_000
+# An append rewrites the slabs that have collected this many small files.
+MAX_FILES = 8
 
-# Marks what this process wrote, since that is all it may delete.
-_RUN = uuid.uuid4().hex[:12]
-_FULL_COPY = "."
-
-
-class _State(NamedTuple):
-    """An entry of the log. ``folders`` has those of each slab, oldest first, and ``runs`` all who wrote any."""
-
-    number: int
-    version: str
-    tags: list[str]
-    folders: dict[str, list[str]]
-    runs: list[str]
-
-
-_NOTHING = _State(0, "", [], {}, [])
+# The name of a write, or the number of a stream's batch. A number counts as applied once a higher one is.
+Tag = str | int
 
 
+@dataclass
 class StoredTable:
     """A table for one writer at a time, with repeatable replace, append and upsert.
 
-    The table's folder is its last full copy, as plain Parquet that any reader can open. A new copy is written beside
-    it and then takes its name. Changes since then lie in ``_changes``, and count once an entry in ``_log`` lists them.
-    A change whose tag was already applied is skipped, which makes a replayed batch harmless.
+    After any of them, the folder holds just the current rows, and so does the catalog ``name`` if there is one. Readers
+    need no library and no further step. A change whose tag was already applied is skipped, so a replay is harmless.
 
     A table with a ``key`` changes by :meth:`upsert`, and one without by :meth:`append`. Several rows may share a key;
-    they are then replaced together. ``slab`` is SQL for a number that the key determines, with a bounded set of values.
-    Such a table is kept, read and compacted slab by slab, so that a change costs nothing in the slabs it doesn't touch.
-
-    Files that a write supersedes are deleted if this process wrote them, and otherwise only hidden from readers.
+    they are then replaced together. ``place`` is SQL for a whole number that the key determines. The table is kept in
+    slabs of that number, and a change reads and overwrites only those that it touches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        slab: str | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = dict(schema)
-        self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.slab = slab
-        self._folder = Folder(spark, self.path)
+    spark: SparkSession
+    path: str
+    schema: Schema
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    place: str | None = None
+    name: str | None = None
+
+    def __post_init__(self):
+        self._folder = TableFolder(self.spark, self.path, depth=len(self.partition_by))
 
     @property
     def version(self) -> str | None:
         """A name for the current contents that every change renews; None if there are no valid contents."""
-        return self._state().version or None
+        return self._folder.contents().version
 
-    def has_applied(self, tag: str) -> bool:
-        """Whether one of the last ``REMEMBERED_TAGS`` writes behind the current contents had this tag."""
-        return tag in self._state().tags
+    def has_applied(self, tag: Tag) -> bool:
+        """Whether a change since the last :meth:`replace` had this tag, or that itself did and nothing has changed."""
+        contents = self._folder.contents()
+        return tag <= contents.last_batch if isinstance(tag, int) else tag in (*contents.origin, *contents.changes)
 
     def read(self) -> DataFrame:
-        """The current rows. The frame stays valid, and unchanged, until the table is replaced or compacted."""
+        """The current rows. The frame can be used until the table is next written."""
         if self.version is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
         return self.read_or_empty()
 
-    def read_or_empty(self, slabs: Iterable[int | str] | None = None) -> DataFrame:
-        """The current rows, or those in ``slabs``; none if nothing was written yet."""
-        folders = self._state().folders
-        chosen = [folders[slab] for slab in (folders if slabs is None else map(str, slabs)) if slab in folders]
-        if not self.key:
-            return self._scan([name for names in chosen for name in names], self.schema)
-        marked = self.schema | {"_write": "int", "_present": "boolean"}
-        rows = self._scan([names[0] for names in chosen], marked).where("_present IS NOT FALSE")
-        if later := [name for names in chosen for name in names[1:]]:
-            changes = self._scan(later, marked)
-            latest = changes.groupBy(*self.key).agg(F.max("_write").alias("_write"))
-            changed = changes.where("_present").join(latest, [*self.key, "_write"], "left_semi")
-            rows = rows.join(latest, self.key, "left_anti").unionByName(changed)
-        return rows.selectExpr(*self.schema)
-
-    def slabs_of(self, rows: DataFrame) -> list[int]:
-        """The slabs that these rows belong in."""
-        return [slab for (slab,) in rows.selectExpr(self.slab or "0").distinct().collect()]
+    def read_or_empty(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
+        return self._scan(self._files_in(self._slabs()))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the slabs that ``rows`` would belong in."""
+        return self._scan(self._files_in(slabs.slabs_of(rows, self.place, list(self._slabs()))))
+
+    def read_within(self, ranges: Iterable[range]) -> DataFrame:
+        """The current rows of the slabs that overlap these ranges of ``place``."""
+        return self._scan(self._files_in(slabs.slabs_within(ranges, list(self._slabs()))))
 
     def replace(self, rows: DataFrame, *tags: str) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        if self.slab:
-            raise ValueError("a table in slabs changes by append or upsert")
-        self._publish(conform(rows, self.schema), uuid.uuid4().hex, list(tags))
-        return self._scan([_FULL_COPY], self.schema)
+        self._write(rows, [], [FIRST_SLAB], Contents(origin=tags))
+        return self.read_or_empty()
 
-    def append(self, rows: DataFrame, tag: str) -> None:
+    def append(self, rows: DataFrame, tag: Tag) -> None:
         """Add ``rows``, unless ``tag`` was applied before."""
         if self.key:
             raise ValueError("a table with a key changes by upsert")
-        self._change(conform(rows, self.schema), tag)
+        if self.needs(tag):
+            small = by_slab(file for file in self._files_in(self._slabs()) if file.size < slabs.SLAB_BYTES // MAX_FILES)
+            littered = {slab for slab, files in small.items() if len(files) >= MAX_FILES}
+            self._overwrite(littered, conform(rows, self.schema).union(self._scan(self._files_in(littered))), tag)
 
-    def upsert(self, rows: DataFrame, tag: str, touched: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, tag: Tag, touched: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and delete those of the other keys in ``touched``."""
         if not self.key:
             raise ValueError("a table without a key changes by append")
-        changes = conform(rows, self.schema).withColumn("_present", F.lit(True))
-        if touched is not None and self.version is not None:
-            cleared = conform(touched, {name: self.schema[name] for name in self.key})
-            changes = changes.unionByName(cleared.withColumn("_present", F.lit(False)), allowMissingColumns=True)
-        self._change(changes.withColumn("_write", F.lit(self._state().number)), tag)
-
-    def compact(self, max_changes: int = 0) -> None:
-        """Rewrite each slab that has more than ``max_changes``. A table without slabs gets a new full copy."""
-        state = self._state()
-        slabs = [slab for slab, names in state.folders.items() if len(names) > max_changes + 1]
-        if slabs and self.slab:
-            self._add_folders(self.read_or_empty(slabs), state, superseded=slabs)
-        elif slabs:
-            self._publish(self.read(), state.version, state.tags)
+        if self.version is None:
+            self._overwrite((), rows, tag)
+        elif self.needs(tag):
+            with short_lived_scratch(self.spark):
+                rows, key = materialize(conform(rows, self.schema), "upserted", self.spark), list(self.key)
+                keys = rows.select(key) if touched is None else rows.select(key).union(touched.select(key))
+                changed = slabs.slabs_of(keys, self.place, list(self._slabs()))
+                others = self._scan(self._files_in(changed)).join(keys, key, "left_anti")
+                self._overwrite(changed, others.unionByName(rows), tag)
+
+    def needs(self, tag: Tag) -> bool:
+        """Whether the writer has yet to apply ``tag``. If not, it may have stopped too early to :meth:`publish`."""
+        if applied := self.has_applied(tag):
+            self.publish()
+        return not applied
+
+    def publish(self) -> None:
+        """Show the last write to readers: first by name, and then in the folder. Every write ends with this."""
+        if self.name:
+            point_at_files(self._folder, self.name, self.schema, [file.name for file in self._folder.contents().files])
+        self._folder.clear_out()
 
     def invalidate(self) -> None:
-        """Withdraw the contents from all readers, until the table is written again."""
-        state = self._state()
-        if state == _NOTHING and self._folder.glob("[!_.]*"):
-            raise FileExistsError(f"{self.path} holds files that are not a stored table")
-        if self._folder.exists():
-            retired = self._folder.sibling(f"_{self._folder.name}-retired-{uuid.uuid4().hex}")
-            self._folder.move_to(retired)
-            if state.runs == [_RUN]:
-                retired.delete()
-
-    def _publish(self, rows: DataFrame, version: str, tags: list[str]) -> None:
-        staged = self._folder.sibling(f"_{self._folder.name}-staged-{uuid.uuid4().hex}")
-        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
-        _commit(staged, _State(0, version, tags, {"0": [_FULL_COPY]}, []))
-        self.invalidate()
-        staged.move_to(self._folder)
-
-    def _change(self, rows: DataFrame, tag: str) -> None:
-        state = self._state()
-        if tag not in state.tags:
-            tags = [*state.tags, tag][-REMEMBERED_TAGS:]
-            self._add_folders(rows, state._replace(version=uuid.uuid4().hex, tags=tags))
-            self.compact(MAX_CHANGES)
-
-    def _add_folders(self, rows: DataFrame, state: _State, superseded: Collection[str] = ()) -> None:
-        name = f"_changes/{_RUN}-{uuid.uuid4().hex[:12]}"
-        rows = rows.withColumn("_slab", F.expr(self.slab or "0"))
-        rows = rows.hint("rebalance", "_slab") if self.slab else rows
-        rows.write.partitionBy("_slab").parquet(f"{self.path}/{name}")
-        folders = {slab: list(names) for slab, names in state.folders.items() if slab not in superseded}
-        for written in self._folder.glob(f"{name}/_slab=*"):
-            folders.setdefault(written.rpartition("=")[2], []).append(written)
-        _commit(self._folder, state._replace(folders=folders))
-        for outdated in (name for slab in superseded for name in state.folders[slab] if _RUN in name):
-            self._folder.delete(outdated)
-
-    def _scan(self, names: Sequence[str], schema: Schema) -> DataFrame:
-        if not names:
-            return small_table(self.spark, [], schema)
-        paths = [f"{self.path}/{name}".removesuffix(f"/{_FULL_COPY}") for name in names]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
-
-    def _state(self) -> _State:
-        entries = self._folder.glob("_log/*.json")
-        return _State(**json.loads(self._folder.read(entries[-1]))) if entries else _NOTHING
-
-
-def _commit(folder: Folder, state: _State) -> None:
-    state = state._replace(number=state.number + 1, runs=sorted({*state.runs, _RUN}))
-    outdated = folder.glob(f"_log/*-{_RUN}.json")
-    folder.create(f"_log/{state.number:010d}-{_RUN}.json", json.dumps(state._asdict()).encode())
-    for name in outdated:
-        folder.delete(name)
+        """Mark the contents as stale, so that nothing is built on them. Plain readers keep them meanwhile."""
+        if self.version is not None:
+            self._folder.record(Contents(files=self._folder.contents().files))
+
+    def _overwrite(self, changed: Collection[int], rows: DataFrame, tag: Tag) -> None:
+        contents, every = self._folder.contents()._replace(origin=()), self._slabs()
+        applied = {"last_batch": tag} if isinstance(tag, int) else {"changes": [*contents.changes, tag]}
+        rows = rows.hint("rebalance") if len(every) == 1 else rows
+        self._write(rows, self._files_in(every.keys() - changed), list(every), contents._replace(**applied))
+
+    def _write(self, rows: DataFrame, kept: list[SlabFile], starts: list[int], contents: Contents) -> None:
+        with self._folder.staging() as staging:
+            files = kept + self._stage(conform(rows, self.schema), starts, f"{staging}/new")
+            if cuts := self._split_points(files):
+                full = self._scan([file for file in files if file.slab in cuts])
+                pieces = self._stage(full, sorted(set(starts).union(*cuts.values())), f"{staging}/split")
+                files = [file for file in files if file.slab not in cuts] + pieces
+            # Readers of an empty table still need a file to tell them its columns.
+            files = files or self._stage(self._scan([]), [FIRST_SLAB], f"{staging}/empty")
+            self._folder.commit(contents._replace(version=uuid.uuid4().hex, files=files))
+        self.publish()
+
+    def _stage(self, rows: DataFrame, starts: Sequence[int], folder: str) -> list[SlabFile]:
+        if len(starts) == 1:
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}/_slab={starts[0]}")
+        else:
+            rows = rows.withColumn("_slab", F.expr(slabs.slab_holding(self.place, starts))).hint("rebalance", "_slab")
+            rows.write.partitionBy("_slab", *self.partition_by).parquet(f"{self.path}/{folder}")
+        return self._folder.staged(folder)
+
+    def _split_points(self, files: Sequence[SlabFile]) -> dict[int, set[int]]:
+        """For each slab that has outgrown its size, where to cut it into pieces of half that."""
+        grouped = by_slab(files) if self.place else {}
+        halves = {slab: 2 * sum(file.size for file in own) // slabs.SLAB_BYTES for slab, own in grouped.items()}
+        full = [slab for slab in grouped if halves[slab] >= 2]
+
+        def cuts_of(slab: int) -> set[int]:
+            return slabs.split_points(self._scan(grouped[slab]), self.place, halves[slab] + 1)
+
+        return {slab: cuts for slab, cuts in zip(full, in_parallel(self.spark, cuts_of, full)) if cuts}
+
+    def _slabs(self) -> dict[int, list[SlabFile]]:
+        contents = self._folder.contents()
+        return by_slab(contents.files if contents.version else ())
+
+    def _files_in(self, wanted: Collection[int]) -> list[SlabFile]:
+        return [file for slab, files in self._slabs().items() if slab in wanted for file in files]
+
+    def _scan(self, files: Sequence[SlabFile]) -> DataFrame:
+        if not files:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(ddl(self.schema))
+        reader = reader.option("basePath", self.path) if self.partition_by else reader
+        return reader.parquet(*(f"{self.path}/{file.name}" for file in files)).selectExpr(*self.schema)
 
 
 def target_folder(spark: SparkSession, target: str | None, job: str, source: str) -> str:

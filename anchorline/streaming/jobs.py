@@ -3,8 +3,8 @@
 Charting can be late by any amount, so no job has a watermark and none drops a row. A job's checkpoint lives in its
 table's folder. After a stop Spark replays the unfinished batch, and the table skips it if it was already applied.
 
-Every table is kept in slabs, of time or of admissions. A batch reads, writes and compacts only the slabs that it
-touches, so its cost does not grow with the rest of the history.
+Every table is kept in slabs, of time or of admissions. A batch reads and overwrites only the slabs that it touches,
+and a slab splits as it fills, so the cost of a batch does not grow with the rest of the history.
 """
 
 from collections.abc import Callable
@@ -13,32 +13,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from anchorline.functions.times import DAY
+from anchorline.functions.times import SECOND, slab_of
 from anchorline.sources.schemas import SOURCES, ddl
 from anchorline.sources.scratch import short_lived_scratch
 from anchorline.sources.stored import StoredTable
 
-# Changing this needs new targets, since stored rows keep the slab they were written to.
-SLAB = 16 * DAY
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def by_time(time: str) -> str:
+    """The place of a row in a table whose slabs are stretches of ``time``."""
+    return slab_of(time, SECOND)
+
+
 def arriving(spark: SparkSession, source: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """The rows of a source table's files as a stream, with its declared schema."""
     reader = spark.readStream.schema(ddl(SOURCES[name])).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest. The pattern lets the table be a single file.
-    return reader.option("maxFileAge", "36500d").parquet(f"{source}/{{{name}.parquet}}")
+    return reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(f"{source}/{{{name}.parquet}}")
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the table it keeps current, and the function that applies a batch under a given tag."""
+    """A stream, the table it keeps current, and the function that applies a batch under its number."""
 
     rows: DataFrame
     table: StoredTable
-    apply: Callable[[DataFrame, str], object]
+    apply: Callable[[DataFrame, int], object]
     output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
@@ -47,7 +49,7 @@ class StreamJob:
 
         def apply(batch: DataFrame, number: int) -> None:
             with short_lived_scratch(spark):
-                self.apply(batch, f"batch{number}")
+                self.apply(batch, number)
 
         if self.output_mode == "update" and spark.conf.get(_STATE_STORE, None) is None:
             # No watermark bounds the state, so it belongs on disk.
@@ -64,12 +66,12 @@ class StreamJob:
 def upserting(aggregated: DataFrame, table: StoredTable) -> StreamJob:
     """Keep a streaming aggregation in a table, writing only the groups that a batch changed."""
 
-    def apply(changed: DataFrame, tag: str) -> None:
-        if table.has_applied(tag):
+    def apply(changed: DataFrame, tag: int) -> None:
+        if table.needs(tag):
+            table.upsert(changed, tag)
+        else:
             # Spark saves its state only as the batch is read, so a replayed batch has to be read too.
             changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, tag)
 
     return StreamJob(aggregated, table, apply, output_mode="update")
 
@@ -79,4 +81,4 @@ def unseen(events: DataFrame, table: StoredTable) -> DataFrame:
     events = events.distinct()
     if table.version is None:
         return events
-    return events.join(table.read_or_empty(table.slabs_of(events)), events.columns, "left_anti")
+    return events.join(table.read_near(events), events.columns, "left_anti")

@@ -20,13 +20,13 @@ from anchorline.operators.spans import Span
 from anchorline.plans.airway import AIRWAY_SCHEMA, INTUBATION, PLANNED_EXTUBATION, decode_airway, planned_extubations
 from anchorline.plans.cohort import as_anchors, focus_on, included_extubations
 from anchorline.plans.outcomes import reintubation_after
-from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, HORIZON, IDS
+from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, BY_ADMISSION, HORIZON, IDS
 from anchorline.sources.schemas import TIME
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
 from anchorline.sources.tables import SourceFolder
 from anchorline.stats.logistic import load_model
-from anchorline.streaming.jobs import SLAB, StreamJob, arriving, unseen
+from anchorline.streaming.jobs import StreamJob, arriving, by_time, unseen
 
 LIVE_COHORT_SCHEMA = ANCHOR_SCHEMA | {"age": "double", "extubation_count": "bigint"}
 REINTUBATION_SCHEMA = {
@@ -37,9 +37,6 @@ REINTUBATION_SCHEMA = {
 }
 RISK_SCHEMA = ANCHOR_SCHEMA | {"missing_inputs": "int", "risk": "double"}
 
-# Neighbouring ids share a slab, so that a batch of recent admissions touches few where ids are issued in order.
-_ADMISSION_SLAB = "pmod(hadm_id DIV 4096, 128)"
-
 
 def charted_extubations(procedures: DataFrame) -> DataFrame:
     """The planned extubations of a procedure stream, repeats included."""
@@ -48,22 +45,22 @@ def charted_extubations(procedures: DataFrame) -> DataFrame:
 
 def airway_events_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Append each distinct airway event once, however often and whenever it is charted."""
-    table = StoredTable(spark, f"{target}/stream_airway_events", AIRWAY_SCHEMA, slab=slab_of("charttime", SLAB))
+    table = StoredTable(spark, f"{target}/stream_airway_events", AIRWAY_SCHEMA, place=by_time("charttime"))
     events = decode_airway(arriving(spark, source, "procedureevents"))
     return StreamJob(events, table, lambda batch, tag: table.append(unseen(batch, table), tag))
 
 
 def cohort_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Keep each admission's first planned extubations, replacing them when an earlier one is charted late."""
-    table = StoredTable(spark, f"{target}/stream_cohort", LIVE_COHORT_SCHEMA, key=["hadm_id"], slab=_ADMISSION_SLAB)
-    history = StoredTable(spark, f"{table.path}/_history", ANCHOR_SCHEMA, slab=_ADMISSION_SLAB)
+    table = StoredTable(spark, f"{target}/stream_cohort", LIVE_COHORT_SCHEMA, **BY_ADMISSION)
+    history = StoredTable(spark, f"{table.path}/_history", ANCHOR_SCHEMA, place="hadm_id")
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, tag: int) -> None:
         arrived = materialize(batch.distinct(), "arrived", spark)
         history.append(unseen(arrived, history), tag)
         touched = Touched(arrived, ["hadm_id"])
         admissions = touched.narrow(SourceFolder(spark, source)["admissions"], "hadm_id")
-        known = touched.narrow(history.read_or_empty(history.slabs_of(arrived)), "hadm_id")
+        known = touched.narrow(history.read_near(arrived), "hadm_id")
         counts = known.groupBy("hadm_id").agg(F.count_distinct("extubate_time").alias("extubation_count"))
         firsts = included_extubations(known, admissions).join(counts, "hadm_id")
         table.upsert(attach_attributes(firsts, admissions, "hadm_id", ["age"]), tag, touched=arrived)
@@ -73,15 +70,15 @@ def cohort_job(spark: SparkSession, source: str, target: str) -> StreamJob:
 
 def reintubations_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Report each planned extubation with an intubation within 28 days, and correct it if an earlier one arrives."""
-    key, slab = ["hadm_id", "extubate_time"], slab_of("extubate_time", SLAB)
-    table = StoredTable(spark, f"{target}/stream_reintubations", REINTUBATION_SCHEMA, key, slab=slab)
-    history = StoredTable(spark, f"{table.path}/_history", AIRWAY_SCHEMA, slab=slab_of("charttime", SLAB))
+    key, place = ["hadm_id", "extubate_time"], by_time("extubate_time")
+    table = StoredTable(spark, f"{target}/stream_reintubations", REINTUBATION_SCHEMA, key, place=place)
+    history = StoredTable(spark, f"{table.path}/_history", AIRWAY_SCHEMA, place=by_time("charttime"))
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, tag: int) -> None:
         arrived = materialize(batch.distinct(), "arrived", spark)
         history.append(arrived, tag)
         days = Days.of(arrived, "charttime")
-        known = history.read_or_empty(days.slabs(SLAB, Span(-HORIZON, HORIZON))).join(arrived, "hadm_id", "left_semi")
+        known = history.read_within(days.seconds(Span(-HORIZON, HORIZON))).join(arrived, "hadm_id", "left_semi")
         is_open = one_of(slab_of("extubate_time", DAY), days.slabs(DAY, Span(-HORIZON, timedelta(0))))
         anchors = as_anchors(materialize(planned_extubations(known).where(is_open).select(*key).distinct(), "anchors"))
         table.upsert(reintubation_after(anchors, known).where("reintubate_time IS NOT NULL"), tag)
@@ -92,11 +89,11 @@ def reintubations_job(spark: SparkSession, source: str, target: str) -> StreamJo
 
 def risk_scores_job(spark: SparkSession, source: str, target: str) -> StreamJob:
     """Score each planned extubation once, with the odds model stored under ``target``."""
-    table = StoredTable(spark, f"{target}/stream_risk_scores", RISK_SCHEMA, slab=slab_of("extubate_time", SLAB))
+    table = StoredTable(spark, f"{target}/stream_risk_scores", RISK_SCHEMA, place=by_time("extubate_time"))
     model = load_model(odds_model_table(spark, target))
     missing = sum_of([flag(f"{name} IS NULL") for name in INPUTS])
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, tag: int) -> None:
         new = materialize(unseen(batch, table), "anchors", spark)
         inputs = inputs_at(*focus_on(as_anchors(new), SourceFolder(spark, source)))
         risk = "NULL" if model is None else model.risk

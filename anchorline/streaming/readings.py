@@ -17,7 +17,7 @@ from anchorline.plans.study import ANCHOR, ANCHOR_SCHEMA, LOOKBACK
 from anchorline.sources.schemas import TIME, part_types, typed
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable, target_folder
-from anchorline.streaming.jobs import SLAB, StreamJob, arriving, upserting
+from anchorline.streaming.jobs import StreamJob, arriving, by_time, upserting
 from anchorline.streaming.procedures import charted_extubations
 
 _MEANS = pick(VITALS, "heart_rate", "resp_rate", "spo2", "mbp")
@@ -44,14 +44,14 @@ def extubation_vitals_job(spark: SparkSession, source: str, target: str) -> Stre
     Parquet history instead, and a batch recomputes only the extubations on the patients' days that it adds to.
     """
     path, time = f"{target}/stream_extubation_vitals", "coalesce(charttime, extubate_time)"
-    table = StoredTable(spark, path, ANCHOR_SCHEMA | _SUMMARY_SCHEMA, ANCHOR, slab=slab_of("extubate_time", SLAB))
+    table = StoredTable(spark, path, ANCHOR_SCHEMA | _SUMMARY_SCHEMA, ANCHOR, place=by_time("extubate_time"))
     history_schema = ANCHOR_SCHEMA | {"charttime": TIME} | _MEASURES
-    history = StoredTable(spark, f"{path}/_history", history_schema, slab=slab_of(time, SLAB))
+    history = StoredTable(spark, f"{path}/_history", history_schema, place=by_time(time))
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, tag: int) -> None:
         history.append(batch, tag)
         days = materialize(batch.selectExpr("subject_id", f"{slab_of(time, DAY)} AS day").distinct(), "days", spark)
-        known = history.read_or_empty(Days.of(days, slab_start("day", DAY)).slabs(SLAB, Span(-LOOKBACK, LOOKBACK)))
+        known = history.read_within(Days.of(days, slab_start("day", DAY)).seconds(Span(-LOOKBACK, LOOKBACK)))
         window_days = ", ".join(slab_of(edge, DAY) for edge in (shifted("extubate_time", -LOOKBACK), "extubate_time"))
         windows = known.where("extubate_time IS NOT NULL").selectExpr("*", f"explode(sequence({window_days})) AS day")
         touched = materialize(windows.join(days, ["subject_id", "day"]).select(*ANCHOR).distinct(), "anchors")
@@ -70,14 +70,14 @@ def rolling_vitals_job(spark: SparkSession, source: str, target: str) -> StreamJ
     """
     key = {"subject_id": "bigint", "window_end": TIME}
     schema = key | part_types(_ROLLING_PARTS)
-    table = StoredTable(spark, f"{target}/stream_rolling_vitals", schema, list(key), slab=slab_of("window_end", SLAB))
+    table = StoredTable(spark, f"{target}/stream_rolling_vitals", schema, list(key), place=by_time("window_end"))
     window_end = F.window("charttime", f"{LOOKBACK // HOUR} hours", "1 hour").end.alias("window_end")
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, tag: int) -> None:
         sums = batch.groupBy("subject_id", window_end).agg(*as_columns(_ROLLING_PARTS))
         if table.version is not None:
             added = materialize(sums, "added", spark)
-            sums = add_partials(table.read_or_empty(table.slabs_of(added)), added, table.key, _ROLLING_PARTS)
+            sums = add_partials(table.read_near(added), added, table.key, _ROLLING_PARTS)
         table.upsert(sums, tag)
 
     readings = arriving(spark, source, "vital_signs").select("subject_id", "charttime", *_MEASURES, "gcs")
@@ -99,8 +99,8 @@ def fluid_balance_job(spark: SparkSession, source: str, target: str) -> StreamJo
         .agg(*as_columns(_VOLUMES))
         .withColumn("balance", F.expr("cry_amount + col_amount + blood_amount - urine_output"))
     )
-    key, slab = ["stay_id", "chart_date"], slab_of("chart_date", SLAB)
-    return upserting(days, StoredTable(spark, f"{target}/stream_fluid_balance", schema, key, slab=slab))
+    key, place = ["stay_id", "chart_date"], slab_of("chart_date", DAY)
+    return upserting(days, StoredTable(spark, f"{target}/stream_fluid_balance", schema, key, place=place))
 
 
 @job

@@ -2,11 +2,18 @@
 
 import pytest
 
+from anchorline.operators.events import stack
 from anchorline.plans import late_merges
-from anchorline.plans.cohort import cohort_table, included_anchors
+from anchorline.plans.cohort import as_anchors, cohort_table, included_anchors
+from anchorline.plans.study import IDS
+from anchorline.sources import slabs
+from anchorline.sources.scratch import materialize
+from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import SourceFolder
 from anchorline.specs import specification
-from tests.comparison import assert_matches_sql
+from anchorline.streaming.procedures import charted_extubations, cohort_job
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.made_up import write_tables
 
 
 @pytest.fixture
@@ -43,8 +50,55 @@ def test_vitals(spark, sample, tables, tmp_path):
     assert_matches_sql(late_merges.finish_vitals(table.read()), sample, specification("vitals_late_merge"))
 
 
-def test_a_merge_writes_only_the_admissions_it_touches(spark, sample, tables, tmp_path):
+def test_a_plain_reader_sees_the_merged_rows(spark, sample, tmp_path):
     late_merges.cohort_late_merge(spark, sample, str(tmp_path))
-    _, late = late_merges.split_by_lateness(tables["procedureevents"].where("itemid = 227194"), "starttime")
-    written = spark.read.parquet(*map(str, tmp_path.glob("extubation_cohort/_changes/*")))
-    assert {row.hadm_id for row in written.collect()} == {row.hadm_id for row in late.collect()}
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/extubation_cohort"), sample, specification("extubation_cohort"))
+
+
+def extubations(spark, first, stop):
+    """One for each of these admissions, whose ids come in no order."""
+    ids = [f"xxhash64(id) AS {key}" for key in IDS]
+    time = "TIMESTAMP_NTZ'2024-01-01' + id * INTERVAL 10 MINUTES"
+    return spark.range(first, stop).selectExpr(*ids, f"{time} AS starttime", "227194L AS itemid")
+
+
+@pytest.fixture
+def bytes_read(monkeypatch):
+    """The sizes of the stored files that each scan covers, with slabs of 40 kB."""
+    sizes, scan = [], StoredTable._scan
+    monkeypatch.setattr(slabs, "SLAB_BYTES", 40_000)
+    monkeypatch.setattr(StoredTable, "_scan", lambda *args: sizes.append(sum(f.size for f in args[1])) or scan(*args))
+    return sizes
+
+
+@pytest.mark.parametrize("admissions", [1_000, 16_000])
+def test_one_admission_reads_no_more_as_the_cohort_grows(spark, tables, tmp_path, bytes_read, admissions):
+    merged, source = cohort_table(spark, str(tmp_path)), write_tables(tmp_path / "source", {})
+    stream = cohort_job(spark, source, str(tmp_path))
+    for batch, procedures in enumerate([extubations(spark, 1, admissions), extubations(spark, 0, 1)]):
+        bytes_read.clear()
+        late_merges.merge_cohort(merged, procedures, tables["admissions"], f"batch{batch}")
+        stream.apply(charted_extubations(procedures), batch)
+    assert 0 < max(bytes_read) < 1.5 * slabs.SLAB_BYTES
+    assert merged.read().count() == stream.table.read().count() == admissions
+
+
+def test_one_reading_reads_only_the_sums_of_its_days(spark, tables, tmp_path, bytes_read):
+    table = late_merges.vital_sum_table(spark, str(tmp_path))
+    anchors = charted_extubations(extubations(spark, 0, 16_000))
+    table.replace(late_merges.vital_sums(as_anchors(anchors), tables["vital_signs"].limit(0)))
+    reading = anchors.limit(1).selectExpr("subject_id", "extubate_time - INTERVAL 1 HOUR AS charttime", "80D AS spo2")
+    bytes_read.clear()
+    late_merges.merge_vitals(table, stack([tables["vital_signs"].limit(0), reading]), "one")
+    assert 0 < max(bytes_read) < 2 * slabs.SLAB_BYTES
+    assert [row.spo2 for row in late_merges.finish_vitals(table.read()).where("readings > 0").collect()] == [80]
+
+
+def test_one_reading_looks_only_at_the_anchors_of_its_patient(spark, tables, monkeypatch):
+    stored, written = included_anchors(tables).rows, {}
+    first = stored.orderBy("hadm_id").limit(1)
+    reading = first.selectExpr("subject_id", "extubate_time - INTERVAL 1 HOUR AS charttime")
+    monkeypatch.setattr(late_merges, "materialize", lambda rows, use: written.setdefault(use, materialize(rows, use)))
+    touched = late_merges.affected_admissions(stored, {"lab_results": reading})
+    assert_rows(written["anchors"], stored.join(reading, "subject_id", "left_semi"))
+    assert touched.batch.collect() == stored.selectExpr("min(hadm_id)").collect()

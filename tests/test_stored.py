@@ -1,14 +1,20 @@
 """Stored tables and intermediate results."""
 
+import contextlib
+import itertools
 from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
+from anchorline.sources import slabs
+from anchorline.sources.files import Folder
+from anchorline.sources.names import check_names, namespace_for
 from anchorline.sources.scratch import materialize, shared_folder
-from anchorline.sources.stored import MAX_CHANGES, StoredTable
-from anchorline.sources.tables import small_table
+from anchorline.sources.stored import MAX_FILES, StoredTable
+from anchorline.sources.tables import SourceError, small_table
 from tests.comparison import assert_rows
 
 SCHEMA = {"k": "int", "v": "string"}
@@ -21,7 +27,14 @@ def rows(spark):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, key=["k"])
+    name = f"{namespace_for(spark, None, str(tmp_path))}.keyed"
+    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, key=["k"], place="k", name=name)
+
+
+def assert_every_reader_sees(table, expected):
+    elsewhere = duckdb.sql(f"FROM '{table.path}/*.parquet'").fetchall()
+    for found in (table.read(), table.spark.read.parquet(table.path), table.spark.table(table.name), elsewhere):
+        assert_rows(found, expected)
 
 
 def test_replace_leaves_no_row_of_the_old_contents(keyed, rows):
@@ -33,24 +46,52 @@ def test_replace_leaves_no_row_of_the_old_contents(keyed, rows):
 
 
 def test_upsert_replaces_whole_keys_and_deletes_touched_ones(keyed, rows):
-    before = keyed.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
+    keyed.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     keyed.upsert(rows((1, "x"), (4, "y"), (4, "y")), "first", touched=rows((1,), (2,)))
-    assert_rows(keyed.read(), [(1, "x"), (3, "d"), (4, "y"), (4, "y")])
+    assert_every_reader_sees(keyed, [(1, "x"), (3, "d"), (4, "y"), (4, "y")])
     keyed.upsert(rows((2, "back")), "second", touched=rows((4,)))
-    assert_rows(keyed.read(), [(1, "x"), (2, "back"), (3, "d")])
-    assert before.count() == 4
+    assert_every_reader_sees(keyed, [(1, "x"), (2, "back"), (3, "d")])
+    keyed.upsert(rows(), "third", touched=rows((1,), (2,), (3,)))
+    assert_every_reader_sees(keyed, [])
 
 
-def test_a_batch_applies_once_even_after_compaction(keyed, rows):
-    keyed.upsert(rows((1, "a")), "2024/01/02 09:00")
-    keyed.upsert(rows((1, "b")), "later")
-    keyed.compact()
-    keyed.upsert(rows((1, "a")), "2024/01/02 09:00")
-    assert_rows(keyed.read(), [(1, "b")])
-    assert_rows(keyed.spark.read.parquet(keyed.path), [(1, "b")])
+def test_a_batch_applies_once_however_old_it_is(keyed, rows):
+    for tag, value in [("2024/01/02 09:00", "a"), (0, "b"), (1_000_000, "c"), ("2024/01/02 09:00", "a"), (0, "b")]:
+        keyed.upsert(rows((1, value)), tag)
+    assert_every_reader_sees(keyed, [(1, "c")])
     assert [path.name for path in Path(keyed.path).parent.iterdir()] == ["table"]
 
 
+def test_a_changed_table_no_longer_passes_for_what_it_was_built_from(keyed, rows):
+    keyed.replace(rows((1, "a")), "inputs")
+    keyed.upsert(rows((1, "b")), "batch")
+    assert keyed.has_applied("batch") and not keyed.has_applied("inputs")
+
+
+@pytest.mark.parametrize("step", ["rename", "create", "delete"])
+@pytest.mark.parametrize("calls", [0, 1, 2])
+def test_a_stop_at_any_step_leaves_the_name_on_a_whole_table(keyed, rows, monkeypatch, step, calls):
+    keyed.replace(rows((1, "a"), (2, "b")))
+    original, made = getattr(Folder, step), itertools.count()
+
+    def stopping(*arguments):
+        if next(made) >= calls:
+            raise InterruptedError
+        original(*arguments)
+
+    def add_a_letter():
+        keyed.upsert(keyed.read().where("k = 1").selectExpr("k", "v || 'x' AS v"), "batch")
+
+    with monkeypatch.context() as patch, contextlib.suppress(InterruptedError):
+        patch.setattr(Folder, step, stopping)
+        add_a_letter()
+    assert sorted(keyed.spark.table(keyed.name).collect()) in ([(1, "a"), (2, "b")], [(1, "ax"), (2, "b")])
+    if Path(keyed.path, "_SUCCESS").exists():
+        assert_rows(keyed.spark.read.parquet(keyed.path), keyed.read())
+    add_a_letter()
+    assert_every_reader_sees(keyed, [(1, "ax"), (2, "b")])
+
+
 def test_a_repeated_append_keeps_what_it_stored_the_first_time(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.append(rows((1, "a")), "batch0")
@@ -59,20 +100,41 @@ def test_a_repeated_append_keeps_what_it_stored_the_first_time(spark, tmp_path,
     assert_rows(table.read(), [(1, "a"), (1, "a")])
 
 
-def test_slabs_are_compacted_as_they_fill_and_others_stay_untouched(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, key=["k"], slab="k DIV 10")
-    table.upsert(rows((1, "old"), (10, "gone")), "first")
-    untouched = table.read_or_empty([0]).inputFiles()
-    for batch in range(MAX_CHANGES + 1):
-        table.upsert(rows((11, str(batch))), str(batch), touched=rows((10,)))
-    assert_rows(table.read(), [(1, "old"), (11, str(MAX_CHANGES))])
-    assert table.read_or_empty([0]).inputFiles() == untouched
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+def test_slabs_split_as_they_fill_and_others_stay_untouched(spark, keyed, rows, monkeypatch):
+    monkeypatch.setattr(slabs, "SLAB_BYTES", 20_000)
+    # The ids come in no order, and a third of the rows share one.
+    everything = spark.range(6000).selectExpr("IF(id % 3 = 0, 7, hash(id)) AS k", "md5(STRING(id)) AS v", "id")
+    for batch in range(3):
+        keyed.upsert(everything.where(f"pmod(k, 3) = {batch}"), batch)
+    one = everything.where("id = 1").selectExpr("k", "'new' AS v")
+    assert keyed.read_near(one).count() < 600
+    assert keyed.read_near(rows((7,))).count() == keyed.read_within([range(7, 8)]).count() == 2000
+
+    before, touched = set(keyed.read().inputFiles()), set(keyed.read_near(one).inputFiles())
+    keyed.upsert(one, "one")
+    assert len(before) > 8 and before - set(keyed.read().inputFiles()) == touched
+    assert_every_reader_sees(keyed, everything.where("id <> 1").drop("id").union(one))
+    keyed.upsert(rows(), "clear", touched=everything)
+    assert_every_reader_sees(keyed, [])
+
+
+def test_appended_files_are_gathered_as_they_pile_up(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, place="k")
+    for batch in range(MAX_FILES + 1):
+        table.append(rows((batch, "a")), batch)
+    assert_rows(spark.read.parquet(table.path), [(batch, "a") for batch in range(MAX_FILES + 1)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_a_name_that_belongs_to_something_else_is_refused(spark, keyed):
+    spark.sql(f"CREATE VIEW {keyed.name} AS SELECT 1 AS k")
+    with pytest.raises(SourceError, match="no earlier publication"):
+        check_names(spark, [keyed.name])
 
 
 def test_files_of_another_run_are_hidden_but_never_deleted(spark, keyed, rows, monkeypatch):
     keyed.replace(rows((1, "a")))
-    monkeypatch.setattr("anchorline.sources.stored._RUN", "another")
+    monkeypatch.setattr("anchorline.sources.table_folder._RUN", "another")
     keyed.replace(rows((2, "b")))
     parent = Path(keyed.path).parent
     assert len(list(parent.rglob("*.parquet"))) == 2
@@ -94,12 +156,13 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(keyed, rows):
     assert_rows(keyed.read(), [(1, "b")])
 
 
-def test_an_invalid_table_cannot_be_read_until_it_is_written_again(keyed, rows):
+def test_nothing_is_built_on_a_stale_table_but_its_readers_keep_it(keyed, rows):
     keyed.replace(rows((1, "a")), "inputs")
     keyed.invalidate()
     assert not keyed.has_applied("inputs")
     with pytest.raises(FileNotFoundError):
         keyed.read()
+    assert_rows(keyed.spark.table(keyed.name), [(1, "a")])
     assert_rows(keyed.replace(rows((2, "b"))), keyed.read())
 
 

@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from anchorline.catalog import all_jobs
 from anchorline.concurrency import in_parallel
-from anchorline.functions.times import HOUR
+from anchorline.functions.times import DAY, HOUR
 from anchorline.models.bedside import odds_model_table
+from anchorline.sources import slabs
 from anchorline.sources.scratch import scratch_path
 from anchorline.specs import specification
 from anchorline.stats.logistic import LogisticModel, Term, save_model
 from anchorline.streaming import procedures, readings
-from anchorline.streaming.jobs import SLAB, StreamJob, arriving, unseen
+from anchorline.streaming.jobs import StreamJob, arriving, unseen
 from tests.comparison import assert_matches_sql
 from tests.made_up import SCHEMAS, START, write_tables
 
@@ -100,11 +101,13 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch
         files_read.append(sum(target in file for file in new.inputFiles()))
         return new
 
+    # A slab is full with two of these files of one row.
+    monkeypatch.setattr(slabs, "SLAB_BYTES", 2_500)
     monkeypatch.setattr(procedures, "unseen", counting)
     monkeypatch.setattr(procedures, "arriving", functools.partial(arriving, files_per_batch=1))
     for batch in range(30):
         # One batch also repeats the very first event, and charts another from that day.
-        times = [START + batch * SLAB / 2, *([START, START + HOUR] if batch == 27 else [])]
+        times = [START + batch * 8 * DAY, *([START, START + HOUR] if batch == 27 else [])]
         ids = {"subject_id": 1, "hadm_id": 1, "stay_id": 1, "itemid": 227194}
         write_tables(source, {"procedureevents": [ids | {"starttime": time} for time in times]}, batch)
         if batch in (14, 29):
