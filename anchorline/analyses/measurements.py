@@ -1,17 +1,24 @@
 """Relating one series of measurements to another, over whole tables rather than at extubation."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
 from anchorline.features.labs import ARTERIAL
 from anchorline.functions.aggregates import as_columns, count, highest, total
-from anchorline.functions.times import MINUTE, elapsed
-from anchorline.operators.anchors import dense_anchors, fitting_slab
+from anchorline.functions.times import HOUR, MINUTE, elapsed
+from anchorline.operators.anchors import dense_anchors
+from anchorline.operators.asof import asof_join, nearest_join
 from anchorline.operators.events import distinct_events, select_events
-from anchorline.operators.summaries import nearest_join
 from anchorline.operators.valid_time import attach_valid
 from anchorline.sources.tables import SourceFolder
 
+# The grades of hypoxaemia by the Berlin definition, each with its highest ratio of arterial to inspired oxygen in mmHg.
+# They apply from an end-expiratory pressure of 5 cmH2O.
+HYPOXAEMIA = {"severe": 100, "moderate": 200, "mild": 300}
+LEAST_PEEP = 5
+
 
 @job
 def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
@@ -25,12 +32,29 @@ def gas_oximetry_pairs(spark: SparkSession, source: str) -> DataFrame:
     readings = select_events(
         tables["vital_signs"], "spo2 IS NOT NULL", ["subject_id", "charttime AS reading_time", "spo2"]
     )
-    anchors = dense_anchors(samples, "charttime", fitting_slab(samples, "charttime", ["subject_id"]))
-    pairs = nearest_join(anchors, readings, ["subject_id"], "reading_time", ["spo2"])
+    pairs = nearest_join(dense_anchors(samples, "charttime"), readings, ["subject_id"], "reading_time", ["spo2"])
     gap = elapsed("charttime", "reading_time", MINUTE)
     return pairs.selectExpr("*", f"{gap} AS gap_minutes", "spo2 - so2 AS difference")
 
 
+@job
+def hypoxaemia_grades(spark: SparkSession, source: str, max_age: timedelta = 6 * HOUR) -> DataFrame:
+    """Grade each arterial oxygenation ratio, given the end-expiratory pressure last charted at or before it.
+
+    A pressure older than ``max_age`` is unknown. Without one of at least 5 cmH2O the grade is null.
+    """
+    tables = SourceFolder(spark, source)
+    measured = f"{ARTERIAL} AND charttime IS NOT NULL AND pao2fio2ratio > 0"
+    samples = distinct_events(tables["lab_results"], measured, ["subject_id", "charttime", "pao2fio2ratio"])
+    pressures = select_events(
+        tables["ventilator_setting"], "peep IS NOT NULL", ["subject_id", "charttime AS peep_time", "peep"]
+    )
+    anchors = dense_anchors(samples, "charttime")
+    supported = asof_join(anchors, pressures, ["subject_id"], "peep_time", ["peep"], tolerance=max_age)
+    grades = " ".join(f"WHEN pao2fio2ratio <= {limit} THEN '{grade}'" for grade, limit in HYPOXAEMIA.items())
+    return supported.selectExpr("*", f"IF(peep >= {LEAST_PEEP}, CASE {grades} ELSE 'none' END, NULL) AS grade")
+
+
 @job
 def daily_urine_per_kg(spark: SparkSession, source: str) -> DataFrame:
     """Each stay's daily urine, in millilitres and per kilogram of the weight valid at each reading.

@@ -6,6 +6,7 @@ from anchorline.catalog import job
 from anchorline.functions.aggregates import highest
 from anchorline.functions.times import END_OF_TIME, HOUR
 from anchorline.operators.anchors import Anchors
+from anchorline.operators.asof import nearest_join
 from anchorline.operators.assembly import (
     assemble_features,
     attach_attributes,
@@ -13,7 +14,6 @@ from anchorline.operators.assembly import (
     elapsed_time,
     fill_defaults,
 )
-from anchorline.operators.summaries import nearest_join
 from anchorline.operators.valid_time import summarize_valid, valid_at_join
 from anchorline.plans.cohort import open_study
 from anchorline.plans.study import FLUID_LOOKBACK, IDS

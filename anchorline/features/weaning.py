@@ -9,7 +9,6 @@ from anchorline.operators.anchors import Anchors
 from anchorline.operators.episodes import episode_duration
 from anchorline.operators.spans import history
 from anchorline.operators.summaries import recency_flags
-from anchorline.operators.sweep import Windows
 from anchorline.plans.cohort import open_study
 from anchorline.sources.tables import Tables
 
@@ -30,12 +29,9 @@ def judged_trials(tables: Tables) -> DataFrame:
     return tables["stay_events"].where(_JUDGED_TRIAL).select("stay_id", "charttime", "success")
 
 
-def trials_before(anchors: Anchors, tables: Tables, others: Windows | None = None) -> DataFrame:
-    """The stay's passed and failed breathing trials before each anchor, and how recently one was passed.
-
-    ``others`` are aggregates of any of the stay's events in bounded spans, which then need no scan of their own.
-    """
-    windows = {history(): restricted(TRIAL_COUNTS, _JUDGED_TRIAL), **(others or {})}
+def trials_before(anchors: Anchors, tables: Tables) -> DataFrame:
+    """The stay's passed and failed breathing trials before each anchor, and how recently one was passed."""
+    windows = {history(): restricted(TRIAL_COUNTS, _JUDGED_TRIAL)}
     events = tables["stay_events"]
     return recency_flags(anchors, events, ["stay_id"], "charttime", "success", PASSED_WITHIN, windows, _JUDGED_TRIAL)
 

@@ -133,6 +133,11 @@ _FROM_PARTS = {
 }
 
 
+def can_decompose(aggregates: Aggregates) -> bool:
+    """Whether :func:`decompose` accepts all of these."""
+    return all(aggregate.function in _FROM_PARTS for aggregate in aggregates.values())
+
+
 def decompose(aggregates: Aggregates) -> tuple[dict[str, Aggregate], dict[str, str]]:
     """Split aggregates into parts that can be merged in any order, and the SQL that finishes each from its parts.
 

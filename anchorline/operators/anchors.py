@@ -12,9 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorline.concurrency import Memo
 from anchorline.functions.times import DAY, MINUTE, slab_of
 from anchorline.operators.days import Days
-from anchorline.sources.scratch import materialize
+from anchorline.operators.events import stack
+from anchorline.sources.scratch import materialize, materialize_in_buckets
 
 # Joining each event to this many anchors of its key, or this many near it in time, is still cheaper than a sweep.
 KEY_FANOUT = 32
@@ -48,19 +50,47 @@ class Crowd:
 class Anchors:
     """Distinct ``rows`` with a non-null ``time``, and the crowd on each key column that has one.
 
-    If their ``days`` are given, summaries over bounded spans read only the events near those.
+    If their ``days`` are given, searches over bounded spans read only the events near those. ``counted`` is the number
+    of rows, if it is known. With ``matched_only``, a summary may leave out the anchors for which it finds no event.
+    ``prepared`` keeps the filters and layouts that were made for these rows, so that all blocks share them.
     """
 
     rows: DataFrame
     time: str
     crowds: Mapping[str, Crowd] = field(default_factory=dict)
     days: Days | None = None
+    counted: int | None = None
+    matched_only: bool = False
+    prepared: Memo = field(default_factory=Memo, compare=False, repr=False)
 
     @property
     def columns(self) -> list[str]:
         """The columns, which together identify an anchor."""
         return self.rows.columns
 
+    @property
+    def size(self) -> int:
+        """The number of anchors."""
+        return self.prepared.get("size", self.rows.count) if self.counted is None else self.counted
+
+    @property
+    def need_shuffle(self) -> bool:
+        """Whether the anchors are more than the session broadcasts, so that a join with them shuffles the events."""
+        return 8 * len(self.columns) * self.size > self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+    def bucketed(self) -> DataFrame:
+        """The rows, laid out so that blocks aggregated by anchor can be joined to them without moving either side."""
+        if not self.need_shuffle:
+            return self.rows
+        return self.prepared.get("bucketed", lambda: materialize_in_buckets(self.rows, self.columns, "anchors"))
+
+    def with_unmatched(self, matches: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add the anchors ``rows`` to their matches as empty ones, so that each gets its group in an aggregation.
+
+        That stands in for an outer join, of which Spark could not broadcast the anchors.
+        """
+        return matches if self.matched_only else stack([matches, rows])
+
     def crowd(self, key: Sequence[str], length: timedelta | None = None) -> Crowd | None:
         """The anchors that must not be joined on ``key`` within a span of ``length``, or over all time."""
         crowds = [self.crowds.get(column) for column in key]
@@ -91,7 +121,7 @@ class Anchors:
             key: replace(crowd, rows=timed(crowd.rows), others=timed(crowd.others))
             for key, crowd in self.crowds.items()
         }
-        return Anchors(timed(self.rows), name, crowds)
+        return Anchors(timed(self.rows), name, crowds, counted=self.counted)
 
 
 def dense_anchors(rows: DataFrame, time: str, slab: timedelta = DAY) -> Anchors:
@@ -99,12 +129,6 @@ def dense_anchors(rows: DataFrame, time: str, slab: timedelta = DAY) -> Anchors:
     return Anchors(rows, time, dict.fromkeys(rows.columns, Crowd(rows, slab=slab)))
 
 
-def fitting_slab(rows: DataFrame, time: str, key: Sequence[str]) -> timedelta:
-    """The slab for :func:`dense_anchors` that suits the busiest day of any key."""
-    daily = rows.groupBy(*key, F.expr(slab_of(time, DAY))).count()
-    return _slab_for(daily.agg(F.max("count")).first()[0] or 1, anchors_per_slab=SPAN_FANOUT)
-
-
 def _slab_for(busiest_day: int, anchors_per_slab: int = 8) -> timedelta:
     """The more crowded a key is, the more tasks share it."""
     return min(DAY, max(5, anchors_per_slab * DAY // busiest_day // MINUTE) * MINUTE)
@@ -119,10 +143,12 @@ def split_anchors(
     """
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
     uses = rows.selectExpr("*", f"posexplode(array({hashes})) AS (_key, _value)")
-    busy = uses.groupBy("_key", "_value").count().where(f"count > {key_fanout}")
-    if busy.isEmpty():
-        return Anchors(rows, time)
+    counts = uses.groupBy("_key", "_value").count()
+    size, most = counts.selectExpr(f"coalesce(sum(count), 0) DIV {len(keys)}", "coalesce(max(count), 0)").first()
+    if most <= key_fanout:
+        return Anchors(rows, time, counted=size)
 
+    busy = counts.where(f"count > {key_fanout}")
     marked = materialize(uses.join(busy, ["_key", "_value"], "left"), "split-anchors")
     daily = marked.where("count IS NOT NULL").groupBy("_key", "_value", F.expr(slab_of(time, DAY))).count()
     crowds = {}
@@ -136,4 +162,4 @@ def split_anchors(
             slab=_slab_for(busiest_day),
             values=crowded.select(key).distinct() if values <= BROADCAST_KEYS else None,
         )
-    return Anchors(rows, time, crowds)
+    return Anchors(rows, time, crowds, counted=size)

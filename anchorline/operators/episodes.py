@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from anchorline.functions.aggregates import Aggregate, as_columns, count, highest, total
 from anchorline.functions.times import DAY, in_units, instant, micros_between, shifted, slab_of, slab_start
 from anchorline.operators.anchors import Anchors
-from anchorline.operators.joins import window_join
+from anchorline.operators.joins import span_join
 from anchorline.operators.ordered import running
 from anchorline.operators.spans import Span, history
 from anchorline.operators.summaries import summarize
@@ -41,9 +41,9 @@ def episode_join(
     By ``endpoints``, an episode matches if its start or its end lies in the span, so one that covers the whole span
     doesn't. By ``overlap``, it matches if it starts no later than the span ends and ends no earlier than it starts.
     """
-    starting = window_join(anchors.rows, anchors.time, episodes, key, start, span)
+    starting = span_join(anchors, episodes, key, start, span)
     if mode == "endpoints":
-        ending = window_join(anchors.rows, anchors.time, episodes, key, end, span)
+        ending = span_join(anchors, episodes, key, end, span)
         return starting.unionByName(ending.where(f"({span.holds(start, anchors.time)}) IS NOT TRUE"))
     if mode != "overlap":
         raise ValueError(f"unknown mode {mode!r}")

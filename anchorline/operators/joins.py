@@ -9,11 +9,22 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from anchorline.functions.times import DAY, shifted, slab_of
+from anchorline.functions.aggregates import Aggregates, as_columns, merging
+from anchorline.functions.times import DAY, slab_of
+from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors
+from anchorline.operators.events import stack
+from anchorline.operators.sieve import events_near, in_cells
 from anchorline.operators.spans import Span, followup, lookback
 
+_ALL_TIME = "-1L"
+
+
+def _tile_width(span: Span) -> timedelta:
+    return math.ceil(span.length / DAY) * DAY
+
 
 def window_join(
     anchors: DataFrame, anchor_time: str, events: DataFrame, key: Sequence[str], time: str, span: Span
@@ -26,17 +37,62 @@ def window_join(
     columns = [*anchors.columns, *(column for column in events.columns if column not in key)]
     on = list(key)
     if span.length is not None:
-        width = math.ceil(span.length / DAY) * DAY
-        first, last = (slab_of(shifted(anchor_time, edge), width) for edge in (span.first, span.last))
+        width = _tile_width(span)
+        first, last = span.tiles(anchor_time, width)
         anchors = anchors.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile")
         events = events.selectExpr("*", f"{slab_of(time, width)} AS _tile")
         on.append("_tile")
     return events.join(anchors, on).where(span.holds(time, anchor_time)).selectExpr(*columns)
 
 
+def span_join(anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, span: Span) -> DataFrame:
+    """The :func:`window_join` of all anchors, which the events far from any of them never reach."""
+    return window_join(anchors.rows, anchors.time, events_near(anchors, events, key, time, span), key, time, span)
+
+
+def daily_partials(
+    anchors: Anchors,
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    edges: Span,
+    parts: Aggregates,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """What :func:`join_partials` needs of the events: their ``parts`` by key and day, and singly near the ``edges``.
+
+    A day without an edge of a span lies wholly inside or outside it. Its events can therefore be reduced before any
+    shuffle, to one row per category in ``by`` that is timed at the first of them. Edges that lie more than a day apart
+    make for tiles of several days.
+    """
+    width = _tile_width(edges)
+    events = events.where(" AND ".join(f"{column} IS NOT NULL" for column in [*key, time]))
+    inputs = [*key, *by, time, *named({name: part.input for name, part in parts.items()})]
+    days = (
+        events.selectExpr(*inputs, f"{slab_of(time, width)} AS _day")
+        .groupBy(*key, *by, "_day")
+        .agg(F.min(time).alias(time), *as_columns(merging(parts)), F.expr(f"{_ALL_TIME} AS _tile"))
+    )
+    single = in_cells(anchors, events, key, time, edges, width).selectExpr(*inputs, f"{slab_of(time, width)} AS _tile")
+    return stack([days, single])
+
+
+def join_partials(
+    anchors: DataFrame, anchor_time: str, partials: DataFrame, key: Sequence[str], edges: Span
+) -> DataFrame:
+    """Pair each anchor with :func:`daily_partials` that cover every event of its key exactly once.
+
+    It takes single events on the days that ``edges`` touches, and whole days elsewhere. However many events a key has,
+    only a row per day meets in one task.
+    """
+    first, last = edges.tiles(anchor_time, _tile_width(edges))
+    tiled = anchors.selectExpr("*", f"explode(array_append(sequence({first}, {last}), {_ALL_TIME})) AS _tile")
+    return partials.join(tiled, [*key, "_tile"]).where(f"_day IS NULL OR _day < {first} OR _day > {last}")
+
+
 def lookback_join(anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, length: timedelta) -> DataFrame:
     """Pair each anchor with its key's events in ``[T - length, T)``."""
-    return window_join(anchors.rows, anchors.time, events, key, time, lookback(length))
+    return span_join(anchors, events, key, time, lookback(length))
 
 
 def followup_join(
@@ -48,4 +104,4 @@ def followup_join(
     include_anchor: bool = False,
 ) -> DataFrame:
     """Pair each anchor with its key's events in ``(T, T + horizon]``."""
-    return window_join(anchors.rows, anchors.time, events, key, time, followup(horizon, include_anchor))
+    return span_join(anchors, events, key, time, followup(horizon, include_anchor))

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
-from anchorline.functions.times import MICROSECOND, shifted
+from anchorline.functions.times import MICROSECOND, shifted, slab_of
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ class Span:
         tests = [f"{time} {test} {shifted(anchor_time, edge)}" for edge, test in edges if edge is not None]
         return " AND ".join(tests)
 
+    def tiles(self, anchor_time: str, width: timedelta) -> tuple[str, str]:
+        """The numbers of the first and last stretch of time, ``width`` long, that a bounded span touches."""
+        return slab_of(shifted(anchor_time, self.first), width), slab_of(shifted(anchor_time, self.last), width)
+
 
 def lookback(length: timedelta) -> Span:
     """``[T - length, T)``: what was observed shortly before the anchor."""

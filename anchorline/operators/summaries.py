@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from anchorline.functions.aggregates import (
     Aggregates,
     as_columns,
+    can_decompose,
     count,
     decompose,
     highest,
     lowest,
+    merging,
     relevant_rows,
     restricted,
 )
-from anchorline.functions.times import MICROSECOND, ORIGIN, interval, micros_between, shifted, slab_of
+from anchorline.functions.times import MICROSECOND, interval, micros_between, shifted, slab_of
 from anchorline.functions.values import any_of, named
 from anchorline.operators.anchors import Anchors, Crowd
 from anchorline.operators.events import stack
-from anchorline.operators.joins import window_join
-from anchorline.operators.ordered import top_per_group
-from anchorline.operators.spans import Span, enclosing, followup, history, lookback
+from anchorline.operators.joins import daily_partials, join_partials, window_join
+from anchorline.operators.sieve import events_near
+from anchorline.operators.spans import Span, enclosing, history, lookback
 from anchorline.operators.sweep import Windows, sweep
 
 
@@ -34,32 +36,51 @@ def summarize(
 
     An anchor without events keeps its row, with each aggregate's default. With ``by``, which names category columns
     of the events, there is instead one row for each anchor and category that has an event in one of the spans.
+
+    Anchors that are too many to broadcast get only the events near them, and daily totals where a span has no end.
     """
     aggregates = {name: aggregate for group in windows.values() for name, aggregate in group.items()}
-    events = events.where(relevant_rows(aggregates))
     widest = enclosing(windows)
-    if anchors.days and widest and widest.length:
-        events = events.where(anchors.days.reach(time, widest))
+    length = widest and widest.length
+    events = events_near(anchors, events.where(relevant_rows(aggregates)), key, time, widest)
+    anchor_time = f"_anchor_{anchors.time}"
 
-    def by_join(rows: DataFrame) -> DataFrame:
+    def aggregated(rows: DataFrame, matches: DataFrame, spans: Windows) -> DataFrame:
         own = _set_apart(rows, key)
-        anchor_time = own.columns[rows.columns.index(anchors.time)]
-        matches = window_join(own, anchor_time, events, key, time, widest) if widest else events.join(own, list(key))
-        narrower = {span: span.holds(time, anchor_time) for span in windows if span != widest}
+        narrower = {span: span.holds(time, anchor_time) for span in spans if span != widest}
         if not by:
-            # An inner join lets Spark broadcast small anchors. Adding them as empty rows stands in for the outer join.
-            matches = stack([matches, own])
-        elif widest not in windows:
+            matches = anchors.with_unmatched(matches, own)
+        elif widest not in spans:
             matches = matches.where(any_of(narrower.values()))
         within = {}
-        for span, group in windows.items():
+        for span, group in spans.items():
             within |= restricted(group, narrower.get(span, f"{time} IS NOT NULL"))
         return matches.groupBy(*own.columns, *by).agg(*as_columns(within)).toDF(*rows.columns, *by, *within)
 
+    def by_join(rows: DataFrame) -> DataFrame:
+        own = _set_apart(rows, key)
+        matches = window_join(own, anchor_time, events, key, time, widest) if widest else events.join(own, list(key))
+        return aggregated(rows, matches, windows)
+
+    def by_days(rows: DataFrame) -> DataFrame:
+        parts, results = decompose(aggregates)
+        bounds = [edge for span in windows for edge in (span.first, span.last) if edge is not None]
+        edges = Span(min(bounds), max(bounds))
+        partials = daily_partials(anchors, events, key, time, edges, parts, by)
+        matches = join_partials(_set_apart(rows, key), anchor_time, partials, key, edges)
+        matches = matches.where(widest.holds(time, anchor_time)) if widest else matches
+        merges = {span: merging(decompose(group)[0]) for span, group in windows.items()}
+        return aggregated(rows, matches, merges).selectExpr(*rows.columns, *by, *named(results))
+
     def by_sweep(crowd: Crowd) -> DataFrame:
         return sweep(crowd, anchors.time, events, key, time, windows, by)
 
-    return anchors.answer(key, widest and widest.length, by_join, by_sweep)
+    def by_what_suits(rows: DataFrame) -> DataFrame:
+        if length or not anchors.need_shuffle:
+            return by_join(rows)
+        return by_days(rows) if can_decompose(aggregates) else by_sweep(Crowd(rows))
+
+    return anchors.answer(key, length, by_what_suits, by_sweep)
 
 
 def _set_apart(anchors: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,10 +106,10 @@ def summarize_by_step(
     out: str,
 ) -> DataFrame:
     """One row per anchor and offset ``n`` that has events in ``[T + n * step, T + (n + 1) * step)``."""
-    events = events.where(relevant_rows(aggregates))
+    span = Span(offsets.start * step, offsets.stop * step - MICROSECOND)
+    events = events_near(anchors, events.where(relevant_rows(aggregates)), key, time, span)
 
     def by_join(rows: DataFrame) -> DataFrame:
-        span = Span(offsets.start * step, offsets.stop * step - MICROSECOND)
         into_span = micros_between(shifted(anchors.time, span.first), time)
         offset = f"{into_span} DIV {step // MICROSECOND} + {offsets.start}"
         matches = window_join(rows, anchors.time, events, key, time, span)
@@ -143,33 +164,6 @@ def summarize_on_grid(
     )
 
 
-def nearest_join(
-    anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, values: Sequence[str]
-) -> DataFrame:
-    """Add the ``time`` and ``values`` of the key's event nearest each anchor, before or after it, however far.
-
-    Ties go to the earlier event, and then to the lowest values. An anchor whose key has no event gets nulls.
-    """
-    events = events.where(f"{time} IS NOT NULL").select(*key, time, *values)
-
-    def by_join(rows: DataFrame) -> DataFrame:
-        candidates = stack([rows, events.join(rows, list(key))])
-        return top_per_group(candidates, rows.columns, [f"abs({time} - {anchors.time})", time, *values])
-
-    def by_sweep(crowd: Crowd) -> DataFrame:
-        ranked = ", ".join([time, *(f"{value} IS NULL, {value}" for value in values)])
-        sides = {
-            history(include_edge=True): {"_before": lowest(f"struct({ORIGIN} - {time}, {ranked})")},
-            followup(): {"_after": lowest(f"struct({time} - {ORIGIN}, {ranked})")},
-        }
-        after_is_nearer = f"_before IS NULL OR _after.{time} - {anchors.time} < {anchors.time} - _before.{time}"
-        neighbours = sweep(crowd, anchors.time, events, key, time, sides)
-        nearest = neighbours.selectExpr(*anchors.columns, f"IF({after_is_nearer}, _after, _before) AS _nearest")
-        return nearest.select(*anchors.columns, *(f"_nearest.{column}" for column in [time, *values]))
-
-    return anchors.answer(key, None, by_join, by_sweep).select(*anchors.columns, time, *values)
-
-
 def recency_flags(
     anchors: Anchors,
     events: DataFrame,

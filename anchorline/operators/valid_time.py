@@ -1,8 +1,12 @@
 """Looking up values that hold over ``(start, end]``.
 
-Most anchors simply join their key's intervals. For crowded anchors, each interval is filed under its *cell*: the
-smallest stretch of ``2 ** level`` microseconds, aligned to its own length, that holds it. An anchor lies in one cell
-per level, which turns the search into an equi-join whatever the lengths of the intervals.
+Few anchors are broadcast to their key's intervals. Where they are too many for that, each interval is filed under the
+one or two *tiles* of time that it touches, of a width that suits its length, and an anchor asks one tile per width.
+A Bloom filter of the asked tiles then drops the other intervals before the shuffle, and a hot key spreads over time.
+
+For crowded anchors, each interval is instead filed under its *cell*: the smallest stretch of ``2 ** level``
+microseconds, aligned to its own length, that holds it. An anchor lies in one cell per level, which turns the search
+into an equi-join whatever the lengths of the intervals.
 """
 
 from collections.abc import Sequence
@@ -11,17 +15,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
-from anchorline.functions.times import DAY, MICROSECOND, instant, shifted, slab_of
+from anchorline.functions.times import DAY, MICROSECOND, SECOND, instant, shifted, slab_of
 from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors, Crowd, split_anchors
 from anchorline.operators.events import stack
 from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import running, totals_at
-from anchorline.operators.spans import history, lookback
+from anchorline.operators.sieve import events_near, likely_matches
+from anchorline.operators.spans import lookback
 from anchorline.sources.scratch import materialize
 
 _CELL = ["_level", "_cell"]
 _VISITS_PER_TASK = 250_000
+# The widths of tiles in seconds: an hour, 32 hours, 43 days and all time.
+_WIDTHS = (3600, 3600 << 5, 3600 << 10, 1 << 62)
 
 
 def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -31,7 +38,7 @@ def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], st
     valid = f"{start} < {anchors.time} AND {anchors.time} <= {end}"
 
     def by_join(rows: DataFrame) -> DataFrame:
-        return usable.join(rows, list(key)).where(valid).selectExpr(*columns)
+        return _valid_pairs(anchors, rows, usable, key, start, end).selectExpr(*columns)
 
     def by_cell(crowd: Crowd) -> DataFrame:
         filed = _filed(crowd.own(usable), start, end)
@@ -59,7 +66,10 @@ def summarize_valid(
     inputs = intervals.where(f"{start} < {end}").selectExpr(*key, start, end, *contributions)
 
     def by_join(rows: DataFrame) -> DataFrame:
-        begun = window_join(rows, anchors.time, inputs, key, start, lookback(longest) if longest else history())
+        if longest is None:
+            return _valid_pairs(anchors, rows, inputs, key, start, end).selectExpr(*anchors.columns, *parts)
+        recent = events_near(anchors, inputs, key, start, lookback(longest))
+        begun = window_join(rows, anchors.time, recent, key, start, lookback(longest))
         return begun.where(f"{anchors.time} <= {end}").selectExpr(*anchors.columns, *parts)
 
     def by_cell(crowd: Crowd) -> DataFrame:
@@ -80,7 +90,7 @@ def summarize_valid(
         ).selectExpr(*anchors.columns, *parts)
 
     return (
-        stack([anchors.answer(key, longest, by_join, by_cell), anchors.rows])
+        anchors.with_unmatched(anchors.answer(key, longest, by_join, by_cell), anchors.rows)
         .groupBy(*anchors.columns)
         .agg(*as_columns(merging(parts)))
         .selectExpr(*anchors.columns, *named(results))
@@ -126,6 +136,32 @@ def attach_valid(
     )
 
 
+def _valid_pairs(
+    anchors: Anchors, rows: DataFrame, intervals: DataFrame, key: Sequence[str], start: str, end: str
+) -> DataFrame:
+    """Join ``rows``, which are some of the anchors, to the non-empty intervals that are valid at their time."""
+    valid = f"{start} < {anchors.time} AND {anchors.time} <= {end}"
+    if not anchors.need_shuffle:
+        return intervals.join(rows, list(key)).where(valid)
+
+    # With the anchor a microsecond earlier, intervals are closed at the start like tiles, and a clock hour fills one.
+    last, asked = (slab_of(shifted(time, -MICROSECOND), SECOND) for time in (end, anchors.time))
+    fitting = " ".join(f"WHEN _last - _first <= {width}L THEN {width}L" for width in _WIDTHS)
+    filed = (
+        intervals.selectExpr("*", f"{slab_of(start, SECOND)} AS _first", f"{last} AS _last")
+        .selectExpr("*", f"CASE {fitting} END AS _width")
+        .selectExpr("*", "explode(sequence(_first DIV _width, _last DIV _width)) AS _tile")
+    )
+
+    def visits(some: DataFrame) -> DataFrame:
+        each_width = some.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in _WIDTHS)})) AS _width")
+        return each_width.selectExpr("*", f"{asked} DIV _width AS _tile")
+
+    on = [*key, "_width", "_tile"]
+    likely = likely_matches(anchors, visits(anchors.rows).select(*on), filed, len(_WIDTHS), "valid")
+    return likely.join(visits(rows), on).where(valid)
+
+
 def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Add each interval's first and last instant, and its cell."""
     return (

@@ -1,10 +1,13 @@
 """Stage 4: every feature and outcome of each included extubation, side by side.
 
 Each source is reduced to one row per anchor before anything is joined, and features that share a source, key and
-window come out of one scan.
+window come out of one scan. A block holds only the anchors for which it found something. The blocks meet the anchors,
+which are bucketed like them, in a single stage, and only there do the others get their defaults.
 """
 
+import operator
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +17,9 @@ from anchorline.features import baseline, bedside, drugs, fluids, labs, weaning
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.assembly import assemble_features, derive_ratios, fill_defaults
 from anchorline.operators.events import anchor_window
-from anchorline.operators.spans import lookback
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import OUTCOME_SCHEMA, failed_within, outcomes_after
-from anchorline.plans.study import ANCHOR_SCHEMA, FLUID_LOOKBACK, IDS, Study
+from anchorline.plans.study import ANCHOR_SCHEMA, BY_ADMISSION, IDS, Study
 from anchorline.sources.schemas import COMORBIDITIES, ORGAN_SCORES, TIME, typed
 from anchorline.sources.scratch import materialize
 from anchorline.sources.stored import StoredTable
@@ -50,6 +52,10 @@ MATRIX_SCHEMA = KEY_SCHEMA | FEATURE_SCHEMA | OUTCOME_SCHEMA
 CASE_SCHEMA = ANCHOR_SCHEMA | FEATURE_SCHEMA | {"failed": "int"}
 NUMERIC_FEATURES = [name for name in FEATURE_SCHEMA if name not in baseline.CATEGORIES]
 
+_LAST_DAY = fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS
+_TRIALS = (*weaning.TRIAL_COUNTS, *weaning.PASSED_WITHIN)
+_ZERO_WITHOUT_DATA = (*ORGAN_SCORES, *_TRIALS, *_LAST_DAY, *drugs.INFUSIONS, *drugs.ANTIBIOTICS)
+
 
 def build_matrix(
     anchors: Anchors,
@@ -63,31 +69,32 @@ def build_matrix(
     Overlapping weight or organ score intervals repeat an anchor, once for each combination. With ``one_row_each``
     they don't, and each of those features takes its highest value instead.
     """
-    last_day = {lookback(FLUID_LOOKBACK): fluids.FLUIDS | fluids.TRANSFUSIONS | fluids.DIALYSIS}
     blocks = [
         partial(bedside.vitals_before, length=study.lookback),
         partial(bedside.ventilator_before, length=study.lookback),
         partial(drugs.infusions_before, length=study.lookback),
         partial(drugs.antibiotics_before, length=study.lookback),
-        partial(weaning.trials_before, others=last_day),
+        partial(fluids.stay_events_before, measures=_LAST_DAY),
+        weaning.trials_before,
         weaning.ventilation_before,
         baseline.height_near,
         baseline.highest_weight_at if one_row_each else baseline.weights_at,
         baseline.highest_organ_scores_at if one_row_each else baseline.organ_scores_at,
         baseline.attributes_of,
-        outcomes or partial(outcomes_after, study=study),
         partial(labs.merged_labs_before, others=labs.PANEL_MEANS | labs.BLOOD_GAS, length=study.lookback),
     ]
-    planned = in_parallel(anchors.rows.sparkSession, lambda block: block(anchors, tables), blocks)
-    wide = assemble_features(planned, anchors.columns)
+    matched = replace(anchors, matched_only=True)
+    labels = partial(outcomes or partial(outcomes_after, study=study), anchors, tables)
+    steps = [anchors.bucketed, labels, *(partial(block, matched, tables) for block in blocks)]
+    wide = assemble_features(in_parallel(anchors.rows.sparkSession, operator.call, steps), anchors.columns)
     wide = derive_ratios(wide, baseline.BODY_MASS_INDEX | bedside.SHALLOW_BREATHING | bedside.OXYGENATION)
-    wide = fill_defaults(wide, baseline.NO_ORGAN_FAILURE)
+    wide = fill_defaults(wide, dict.fromkeys(_ZERO_WITHOUT_DATA, 0))
     return conform(anchor_window(wide, anchors.time, study.lookback), MATRIX_SCHEMA)
 
 
 def matrix_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored feature matrix."""
-    return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA, key=["hadm_id"])
+    return StoredTable(spark, f"{target}/feature_matrix", MATRIX_SCHEMA, **BY_ADMISSION)
 
 
 def study_cases(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

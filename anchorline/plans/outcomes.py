@@ -4,6 +4,7 @@ Every ``time_to_*`` column is in days after the extubation, to four decimals, an
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,13 @@ from anchorline.functions.aggregates import as_columns, lowest, merging, restric
 from anchorline.functions.times import DAY, HOUR, in_units, micros_between, shifted
 from anchorline.functions.values import any_of, flag, literal, one_of
 from anchorline.operators.anchors import Anchors
-from anchorline.operators.assembly import attach_attributes, elapsed_time
+from anchorline.operators.assembly import assemble_features, attach_attributes, elapsed_time
 from anchorline.operators.episodes import total_micros
 from anchorline.operators.spans import followup
 from anchorline.operators.summaries import summarize
 from anchorline.plans.airway import decode_airway, intubations
 from anchorline.plans.cohort import open_study
-from anchorline.plans.study import HIGH_FLOW, HORIZON, IDS, NONINVASIVE, Study
+from anchorline.plans.study import BY_ADMISSION, HIGH_FLOW, HORIZON, IDS, NONINVASIVE, Study
 from anchorline.sources.schemas import TIME, typed
 from anchorline.sources.stored import StoredTable
 from anchorline.sources.tables import Tables
@@ -75,7 +76,7 @@ def support_by_admission(anchors: Anchors, tables: Tables, statuses: Sequence[st
     """Breathing support begun at or after each anchor in its stay, pooled over the anchors of an admission.
 
     Gives its first start ``support_time``, that of non-invasive ventilation alone as ``niv_time``, and its total
-    ``support_duration`` in days, in which overlapping episodes count each time.
+    ``support_duration`` in days, in which overlapping episodes count each time. Other admissions may have no row.
     """
     support = {
         "support_time": lowest("starttime"),
@@ -83,8 +84,9 @@ def support_by_admission(anchors: Anchors, tables: Tables, statuses: Sequence[st
         "micros": total_micros("starttime", "endtime"),
     }
     windows = {followup(include_anchor=True): restricted(support, one_of("ventilation_status", statuses))}
+    supported = replace(anchors, matched_only=True)
     return (
-        summarize(anchors, tables["ventilation_durations"], ["stay_id"], "starttime", windows)
+        summarize(supported, tables["ventilation_durations"], ["stay_id"], "starttime", windows)
         .groupBy("hadm_id")
         .agg(*as_columns(merging(support)))
         .selectExpr("hadm_id", "support_time", "niv_time", f"{in_units('micros', DAY)} AS support_duration")
@@ -111,13 +113,16 @@ def outcomes_after(
     """Each anchor with its nine outcome columns. ``airway`` is the stored airway events, if there are any."""
     if airway is None:
         airway = decode_airway(tables["procedureevents"])
-    outcomes = with_noninvasive_support(reintubation_after(anchors, airway, study.horizon), anchors, tables, study)
+    reintubated = reintubation_after(replace(anchors, matched_only=anchors.need_shuffle), airway, study.horizon)
+    if anchors.need_shuffle:
+        reintubated = assemble_features([anchors.bucketed(), reintubated], anchors.columns)
+    outcomes = with_noninvasive_support(reintubated, anchors, tables, study)
     return with_death_and_discharge(outcomes, tables).select(*anchors.columns, *OUTCOME_SCHEMA)
 
 
 def label_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored outcome labels."""
-    return StoredTable(spark, f"{target}/outcome_labels", LABEL_SCHEMA)
+    return StoredTable(spark, f"{target}/outcome_labels", LABEL_SCHEMA, **BY_ADMISSION)
 
 
 @job

@@ -9,13 +9,14 @@ from anchorline.features.fluids import FLUIDS
 from anchorline.features.labs import ARTERIAL
 from anchorline.features.weaning import judged_trials
 from anchorline.functions.aggregates import count, distinct_count, exists_flag, highest, lowest, pick, relevant_rows
-from anchorline.functions.times import DAY, HOUR
+from anchorline.functions.times import DAY, HOUR, date_column
 from anchorline.functions.values import one_of
 from anchorline.models.bedside import inputs_at
+from anchorline.operators.asof import nearest_join
 from anchorline.operators.episodes import disjoint_pieces, episode_duration, episode_join
 from anchorline.operators.joins import followup_join, lookback_join
 from anchorline.operators.spans import followup, history, lookback
-from anchorline.operators.summaries import history_join, nearest_join, recency_flags, summarize
+from anchorline.operators.summaries import history_join, recency_flags, summarize
 from anchorline.operators.sweep import Windows
 from anchorline.operators.valid_time import valid_at_join
 from anchorline.plans.airway import TRACHEOSTOMIES, decode_airway
@@ -30,7 +31,8 @@ _STAY_EPISODE = (["stay_id"], "starttime", "endtime")
 def readings_before_extubation(spark: SparkSession, source: str) -> DataFrame:
     """Every bedside reading in the four hours before an included extubation."""
     anchors, tables = open_study(spark, source)
-    return lookback_join(anchors, tables["vital_signs"], ["subject_id"], "charttime", LOOKBACK)
+    pairs = lookback_join(anchors, tables["vital_signs"], ["subject_id"], "charttime", LOOKBACK)
+    return pairs.drop(date_column("charttime"))
 
 
 @job

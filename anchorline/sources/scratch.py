@@ -63,6 +63,20 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: Sequence[str], purpose: str) -> DataFrame:
+    """Like :func:`materialize`, with a file for each partition of a shuffle by ``key``. A join on it then needs none.
+
+    Only a catalog can tell Spark of that layout, so the table has a name there for a moment.
+    """
+    spark, name = rows.sparkSession, f"anchorline_{uuid.uuid4().hex}"
+    buckets = spark._jconf.numShufflePartitions()
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and the order within them."""
     context = rows.sparkSession.sparkContext

@@ -1,4 +1,4 @@
-"""The operators against brute force in Python, with anchors taken as sparse, as crowded, and as the counts decide."""
+"""The operators against brute force in Python, with anchors that are few, many, crowded, or as the counts decide."""
 
 import itertools
 import random
@@ -10,6 +10,7 @@ import pytest
 from anchorline.functions import aggregates as agg
 from anchorline.functions.times import DAY, HOUR, MICROSECOND, MINUTE
 from anchorline.operators.anchors import KEY_FANOUT, SPAN_FANOUT, Anchors, dense_anchors, split_anchors
+from anchorline.operators.asof import asof_join, nearest_join
 from anchorline.operators.changes import compare_versions
 from anchorline.operators.days import Days
 from anchorline.operators.episodes import (
@@ -23,9 +24,10 @@ from anchorline.operators.episodes import (
 from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import first_events, rank_events, running, top_per_group
 from anchorline.operators.spans import Span, followup, history, lookback
-from anchorline.operators.summaries import nearest_join, summarize, summarize_by_step, summarize_on_grid
+from anchorline.operators.summaries import summarize, summarize_by_step, summarize_on_grid
 from anchorline.operators.valid_time import attach_valid, summarize_valid, valid_at_join
 from tests.comparison import assert_rows
+from tests.executed import without_broadcasts
 
 rng = random.Random(11)
 # The times lie on both sides of 1970, where counts from the Unix epoch change sign.
@@ -74,8 +76,10 @@ def episodes(spark):
     return spark.createDataFrame(EPISODES, "k int, starts timestamp_ntz, ends timestamp_ntz, x int").coalesce(2).cache()
 
 
-@pytest.fixture(scope="module", params=["sparse", "crowded", "split"])
-def anchors(request, anchor_rows):
+@pytest.fixture(scope="module", params=["sparse", "crowded", "split", "many"])
+def anchors(request, spark, anchor_rows):
+    if request.param == "many":
+        return Anchors(without_broadcasts(spark).createDataFrame(anchor_rows.toArrow(), anchor_rows.schema), "t")
     if request.param == "sparse":
         return Anchors(anchor_rows, "t")
     if request.param == "crowded":
@@ -211,6 +215,30 @@ def test_nearest_join(anchors, events):
     assert_rows(nearest_join(anchors, events, ["k"], "seen", ["x"]), [(k, t, *nearest(k, t)) for k, t in ANCHORS])
 
 
+@pytest.mark.parametrize("direction, tolerance", [("backward", None), ("forward", 3 * HOUR), ("nearest", 0 * HOUR)])
+def test_asof_join(anchors, events, direction, tolerance):
+    limit = tolerance if tolerance is not None else 100 * DAY
+    span = Span(-limit * (direction != "forward"), limit * (direction != "backward"))
+
+    def closest(k, t):
+        found = [event[1:] for event in matches(span, k, t)]
+        return min(found, key=lambda e: (abs(e[0] - t), e[0], e[1] is None, e[1] or 0, e[2]), default=(None,) * 3)
+
+    joined = asof_join(anchors, events, ["k"], "seen", ["x", "kind"], direction, tolerance)
+    assert_rows(joined, [(k, t, *closest(k, t)) for k, t in ANCHORS])
+
+
+def test_open_and_bounded_spans_together_by_category(anchors, events):
+    spans = [history(until=-30 * HOUR), lookback(4 * HOUR), followup(include_anchor=True)]
+    expected = []
+    for (k, t), kind in itertools.product(ANCHORS, "ab"):
+        found = [[event for event in matches(span, k, t) if event[3] == kind] for span in spans]
+        if any(found):
+            expected.append((k, t, kind, *(statistics.fmean(values(own)) if values(own) else None for own in found)))
+    windows = {span: {f"mean{n}": agg.mean("x")} for n, span in enumerate(spans)}
+    assert_rows(summarize(anchors, events, ["k"], "seen", windows, by=["kind"]), expected)
+
+
 def test_valid_at_join(anchors, episodes):
     expected = [(k, t, *episode[1:]) for k, t in ANCHORS for episode in valid_at(k, t)]
     assert_rows(valid_at_join(anchors, episodes, *BOUNDS), expected)

@@ -11,9 +11,11 @@ from anchorline.analyses.sensitivity import hourly_readiness_features
 from anchorline.analyses.ventilation import ventilation_courses
 from anchorline.features.fluids import renal_replacement
 from anchorline.functions.aggregates import count
+from anchorline.operators import asof
 from anchorline.operators.anchors import Anchors, dense_anchors
+from anchorline.operators.asof import nearest_join
 from anchorline.operators.spans import followup
-from anchorline.operators.summaries import nearest_join, summarize
+from anchorline.operators.summaries import summarize
 from anchorline.operators.valid_time import valid_at_join
 from anchorline.plans.airway import decode_airway, planned_extubations
 from anchorline.plans.cohort import as_anchors, cohort, focus_on, included_extubations, open_study
@@ -50,15 +52,19 @@ def assert_scales(plan):
 def test_the_matrix_needs_no_broadcast_and_reads_all_laboratory_panels_at_once(spark, sample):
     plan = plan_of(build_matrix(*open_study(spark, sample)))
     assert_scales(plan)
-    assert [len(scans(plan, table)) for table in ("lab_results", "ventilator_setting", "stay_events")] == [1, 1, 1]
+    assert [len(scans(plan, table)) for table in ("lab_results", "ventilator_setting")] == [1, 1]
+    # Breathing trials are read apart from the fluids: once for daily totals, and once for the days near an anchor.
+    assert sorted("EqualTo(kind,sbt)" in scan for scan in scans(plan, "stay_events")) == [False, True, True]
 
 
-def test_the_nearest_readings_come_from_one_scan(spark, sample):
-    pairs = gas_oximetry_pairs(spark, sample)
-    pairs.collect()
-    executed = pairs._jdf.queryExecution().executedPlan().executedPlan().toString()
-    assert len(re.findall(r"FileScan parquet .*spo2", executed)) == 1
-    assert all(sample in file for file in pairs.inputFiles())
+def test_the_nearest_readings_come_from_one_scan_and_one_sort(spark, sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr(asof, "materialize", lambda rows, name: plans.append(plan_of(rows)) or materialize(rows, name))
+    rest = plan_of(gas_oximetry_pairs(spark, sample))
+    (merge,) = plans
+    assert_scales(merge + rest)
+    assert len(scans(merge + rest, "vital_signs")) == len(re.findall(r"\) Sort", merge)) == 1
+    assert len(re.findall(r"\) Exchange", merge + rest)) <= 5
 
 
 def test_the_matrix_of_crowded_anchors_sorts_no_key_in_one_task(spark, sample):
@@ -88,18 +94,13 @@ def test_later_extubations_are_dropped_before_the_shuffle_by_admission(spark, sa
     ],
     ids=["summarize", "nearest_join", "valid_at_join"],
 )
-def test_adaptive_execution_can_split_the_events_of_a_hot_key(spark, search):
-    settings = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "advisoryPartitionSizeInBytes": "10k"}
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    for name, value in (settings | {"forceOptimizeSkewedJoin": False}).items():
-        session.conf.set(f"spark.sql.adaptive.{name}", value)
+def test_a_search_over_all_time_joins_nothing_on_the_bare_key(spark, search):
     time = "TIMESTAMP_NTZ'2024-01-01' + id * INTERVAL 1 SECOND"
-    anchors = Anchors(session.range(50).selectExpr("id AS k", f"{time} AS t"), "t")
-    events = session.range(100_000).selectExpr("IF(id < 500, id, 0) AS k", f"{time} AS seen")
-    summary = search(anchors, events.selectExpr("*", "seen + INTERVAL 1 SECOND AS until"))
-    summary.collect()
-    assert "skew=true" in plan_of(summary)
+    anchors = Anchors(spark.range(50).selectExpr("id AS k", f"{time} AS t"), "t")
+    events = spark.range(100_000).selectExpr("IF(id < 500, id, 0) AS k", f"{time} AS seen")
+    plan = plan_of(search(anchors, events.selectExpr("*", "seen + INTERVAL 1 SECOND AS until")))
+    assert_scales(plan)
+    assert all("_tile" in keys for keys in re.findall("Left keys .*", plan))
 
 
 def test_a_block_reads_only_its_columns_and_joins_on_key_and_tile(spark, sample):
@@ -123,5 +124,5 @@ def test_a_small_batch_narrows_every_scan_before_any_shuffle(spark, sample):
     every_scan = [scan for table in tables for scan in scans(plan, table)]
     assert all(re.search(r"LessThanOrEqual\(\w+_id,", scan) for scan in every_scan)
     assert plan.count("BroadcastHashJoin LeftSemi") == len(every_scan)
-    for table in ("vital_signs", "lab_results", "ventilator_setting"):
+    for table in ("vital_signs", "lab_results", "ventilator_setting", "stay_events"):
         assert any("LessThan(charttime," in scan for scan in scans(plan, table))
