@@ -1,5 +1,7 @@
 """Checks of keys, times and intervals in the source tables. No source is changed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ COUNTS = ("row_count", "repeated_rows", "orphan_rows", "untimed_rows", "reversed
 VALIDATION_SCHEMA = {"table_name": "string"} | typed("bigint", COUNTS)
 
 
+def is_untimed(columns: Collection[str]) -> str:
+    """True for a row of a table with these columns that lacks its time."""
+    return any_of(f"{time} IS NULL" for time in EVENT_TIMES if time in columns)
+
+
+def is_reversed(columns: Collection[str]) -> str:
+    """True for a row of a table with these columns that ends before it starts."""
+    return any_of(f"{end} < {start}" for start, end in INTERVALS.items() if end in columns)
+
+
 def faults_by_id(tables: Tables, name: str) -> DataFrame:
     """A table's counts of rows and faults for each combination of the ids that it takes from other tables.
 
@@ -36,8 +48,8 @@ def faults_by_id(tables: Tables, name: str) -> DataFrame:
     counts = {
         "row_count": rows,
         "repeated_rows": total("copies - 1"),
-        "untimed_rows": rows.where(any_of(f"{time} IS NULL" for time in EVENT_TIMES if time in columns)),
-        "reversed_rows": rows.where(any_of(f"{end} < {start}" for start, end in INTERVALS.items() if end in columns)),
+        "untimed_rows": rows.where(is_untimed(columns)),
+        "reversed_rows": rows.where(is_reversed(columns)),
     }
     distinct = tables[name].groupBy(*columns).agg(F.count("*").alias("copies"))
     faults = distinct.groupBy(*foreign_keys).agg(*as_columns(counts))

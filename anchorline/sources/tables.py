@@ -3,14 +3,16 @@
 import functools
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.concurrency import in_parallel
+from anchorline.functions.values import literal
 from anchorline.sources.formats import read_options
-from anchorline.sources.schemas import SOURCES, Schema, ddl
+from anchorline.sources.schemas import CHARTED, SOURCES, Schema, ddl
 
 Tables = Mapping[str, DataFrame]
 
@@ -32,7 +34,10 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
 
 
 def scan_table(spark: SparkSession, location: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
-    """Read the declared columns of the files at ``location``, without a pass to infer their types."""
+    """Read the declared columns of the files at ``location``, without a pass to infer their types.
+
+    A table that is partitioned, as by :mod:`anchorline.sources.dated`, also has the columns that its folders name.
+    """
     return spark.read.schema(ddl(schema)).load(location, file_format, **read_options(file_format))
 
 
@@ -58,13 +63,19 @@ class TablesOnDemand(Mapping[str, DataFrame]):
 
 
 class SourceFolder(TablesOnDemand):
-    """The source tables in a folder, each a file or directory called ``<table>.<format>``."""
+    """The source tables in a folder, each a file or directory called ``<table>.<format>``.
+
+    With ``recorded_before``, the tables that say when a row was recorded hold only those known to be before that time.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        super().__init__(lambda name: scan_table(spark, self.location(name), SOURCES[name], file_format))
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str = "parquet", recorded_before: datetime | None = None
+    ):
+        super().__init__(self._open)
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.recorded_before = recorded_before
 
     def location(self, name: str) -> str:
         """Where the table's files are."""
@@ -83,7 +94,13 @@ class SourceFolder(TablesOnDemand):
         """A value that changes when a file of these tables is added, removed or rewritten. No file is opened for it."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load([self.location(name) for name in names])
-        return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        count, checksum = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count}:{checksum}" + (f" before {self.recorded_before}" if self.recorded_before else "")
+
+    def _open(self, name: str) -> DataFrame:
+        rows = scan_table(self.spark, self.location(name), SOURCES[name], self.file_format)
+        is_frozen = self.recorded_before is not None and name in CHARTED
+        return rows.where(f"storetime < {literal(self.recorded_before)}") if is_frozen else rows
 
     def _problems(self, name: str) -> list[str]:
         try:

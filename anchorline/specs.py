@@ -2,7 +2,7 @@
 
 A job's statement is the file ``sql/<job>.sql`` in its package. It is written for clarity rather than scale, shares no
 code with the job, and the tests hold the job to it. A line ``-- uses: a, b`` makes other statements available to it
-as tables.
+as tables. ``{{a}}`` stands for the whole query of another, which then reads whatever tables are in scope there.
 """
 
 import functools
@@ -10,6 +10,7 @@ import re
 from importlib import resources
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INLINED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @functools.cache
@@ -32,4 +33,4 @@ def has_specification(name: str) -> bool:
 def specification(name: str) -> str:
     """One self-contained query over the source tables."""
     parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in _with_dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return _INLINED.sub(lambda inlined: specification(inlined[1]), f"WITH {parts}\nSELECT * FROM {name}")
