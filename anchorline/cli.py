@@ -6,12 +6,15 @@ import itertools
 import logging
 import sys
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from anchorline.catalog import all_jobs
 from anchorline.functions.times import DAY, HOUR
+from anchorline.plans.releases import ReleaseError, Releases
 from anchorline.plans.stages import STAGES, StaleStageError, StoredStudy, study_rebuild
 from anchorline.plans.study import HORIZON, LOOKBACK, MIN_AGE, NONINVASIVE, Study
 from anchorline.session import cluster_session
+from anchorline.sources.dated import partition_by_date
 from anchorline.sources.formats import write_options
 from anchorline.sources.lab_extract import load_lab_extract
 from anchorline.sources.separate_inputs import import_separate_inputs
@@ -40,6 +43,17 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--only", choices=STAGES, help="run just this stage, from the stored stages before it")
     rebuild.add_argument("--force", action="store_true", help="rebuild stages that are up to date too")
 
+    release = commands.add_parser("release", help="publish the study as of a data freeze as a numbered release")
+    release.add_argument("source", help="folder of the source tables")
+    release.add_argument("target", help="folder of all releases")
+    release.add_argument("number", type=int, help="the number of this release, from 1")
+    release.add_argument("--freeze", type=datetime.fromisoformat, help="use only the rows recorded before this time")
+    release.add_argument("--namespace", help="where the catalog names the tables")
+
+    by_date = commands.add_parser("partition", help="copy the source tables, with a folder per day for the events")
+    by_date.add_argument("source", help="folder of the source tables")
+    by_date.add_argument("dated", help="new folder for the copy")
+
     load = commands.add_parser("load-labs", help="land a CSV extract of laboratory results")
     load.add_argument("extract", help="folder of the CSV files")
     load.add_argument("target", help="folder for the panels and the quarantine")
@@ -62,6 +76,12 @@ def _execute(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     if arguments.command == "import":
         import_separate_inputs(spark, arguments.inputs, arguments.source, arguments.format)
+    elif arguments.command == "partition":
+        partition_by_date(SourceFolder(spark, arguments.source), SourceFolder(spark, arguments.dated))
+    elif arguments.command == "release":
+        releases = Releases(spark, arguments.target, arguments.namespace)
+        releases.publish(arguments.number, arguments.source, arguments.freeze)
+        releases.describe([arguments.number]).show()
     elif arguments.command == "load-labs":
         load_lab_extract(spark, arguments.extract, arguments.target).show(truncate=False)
     elif arguments.command == "rebuild":
@@ -94,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("anchorline").setLevel(logging.INFO)
     try:
         _execute(arguments)
-    except (SourceError, StaleStageError) as error:
+    except (ReleaseError, SourceError, StaleStageError) as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1
     return 0
