@@ -132,12 +132,12 @@ def affected_admissions(matrix: DataFrame, changed: Tables, study: Study = Study
     """The admissions whose rows in a study may differ once the ``changed`` source rows are added or withdrawn.
 
     ``changed`` has rows of any tables but patients, admissions and stays. Of the stored ``matrix``, only the anchors of
-    their patients and stays are looked at. A changed interval or drug episode counts for all of those.
+    their patients and stays are looked at. A changed height, interval or drug episode counts for all of those.
     """
-    recent, is_height = {lookback(study.lookback): "TRUE"}, "height IS NOT NULL"
+    recent = {lookback(study.lookback): "TRUE"}
     # For each table of readings: which of its rows matter in which span around an anchor.
     reach = {
-        "vital_signs": recent | {history(): is_height, followup(include_anchor=True): is_height},
+        "vital_signs": recent,
         "lab_results": recent,
         "ventilator_setting": recent,
         "stay_events": {lookback(FLUID_LOOKBACK): "TRUE", history(): "kind = 'sbt'"},
@@ -157,7 +157,8 @@ def affected_admissions(matrix: DataFrame, changed: Tables, study: Study = Study
         windows = {span: {f"rows{n}": count().where(matter)} for n, (span, matter) in enumerate(reach[name].items())}
         anchors = as_anchors(materialize(anchors_with(rows, key).distinct(), "anchors"))
         found = summarize(anchors, rows, [key], CHARTED[name], windows)
-        return found.where(any_of(f"rows{n} > 0" for n in range(len(windows))))
+        found = found.where(any_of(f"rows{n} > 0" for n in range(len(windows))))
+        return stack([found, anchors_with(rows.where("height IS NOT NULL"), key)]) if name == "vital_signs" else found
 
     found = union_sources(in_parallel(matrix.sparkSession, affected, changed), ["hadm_id"])
     return Touched(materialize(found, "touched"), ["hadm_id"])
