@@ -33,12 +33,6 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
-def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and stops of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64)

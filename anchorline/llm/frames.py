@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from anchorline.sources.scratch import materialize
 
 SALTS = 1024
+BROADCAST_FACTS = 250_000
 
 _FRUGAL_SETTINGS = {
     # Shuffle files would stay until the next garbage collection, so a chain of steps would need disk for all of them.
@@ -94,6 +95,13 @@ def lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: Sequence[str]
     return salted.join(wanted, [key, "_salt"], how).drop("_salt")
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` of stored ``facts`` of a few bytes each, which are broadcast if a count shows them to be few."""
+    if facts.count() <= BROADCAST_FACTS:
+        return rows.join(F.broadcast(facts), key, how)
+    return lookup(rows, facts, key, spread_by, how)
+
+
 def sharing_key(rows: DataFrame, key: str, member: str) -> DataFrame:
     """The rows whose ``key`` occurs with more than one ``member``, with the least of those members as ``least``.
 

@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorline.llm.collocations import mine_collocations
 from anchorline.llm.decontamination import benchmark_matches
 from anchorline.llm.frames import settle
 from anchorline.llm.line_dedup import remove_duplicate_lines
 from anchorline.llm.near_dedup import near_duplicate_classes
 from anchorline.llm.neighbours import build_index
 from anchorline.llm.packing import cut_pieces, pack
+from anchorline.llm.personal_data import DISCOVERED, KINDS, RULES, find_personal_data
 from anchorline.llm.substring_dedup import remove_repeated_words
 from anchorline.llm.suffix_array_dedup import remove_repeated_bytes
 from anchorline.llm.token_store import write_token_store
@@ -150,3 +152,24 @@ def near_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one of them to keep."""
     classes = near_duplicate_classes(table(spark, source, "documents"))
     return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, counted by kind, with a checksum of the rules'."""
+    documents = table(spark, source, "documents")
+    listed = F.concat_ws(":", "kind", "start", "end").alias("listed")
+    span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order"), "kind", listed)
+    found = find_personal_data(documents).spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    every = documents.select("doc_id").dropna().distinct().join(found, "doc_id", "left")
+
+    def count(kind: str) -> str:
+        return f"coalesce(array_size(filter(found, span -> span.kind = '{kind}')), 0L) AS n_{kind}"
+
+    by_rules = f"concat_ws(',', filter(found, span -> span.kind <> '{DISCOVERED}').listed)"
+    spans = f"sha2({by_rules}, 256) AS base_sha256", "concat_ws(',', found.listed) AS spans"
+    return every.selectExpr("doc_id", *map(count, RULES), *spans, count(DISCOVERED))
+
+
+def collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return mine_collocations(table(spark, source, "documents"))
