@@ -5,10 +5,13 @@ the least hash of any half-window within it. Equal windows have equal minimizers
 once cannot be repeated, and the passages that share one can be given a common *home*. A shard is a few homes.
 
 A minimizer with more than ``CROWD`` occurrences would make its home unbounded. Its passages are *crowded* and may be
-split over any number of shards. A shard removes the repeats that it sees, and reports a 128-bit fingerprint of each
-crowded window that it kept, so that the shards' first occurrences are still compared with each other.
+split over any number of shards. A shard removes the repeats that it sees, and reports a fingerprint of each crowded
+window that it kept, so that the shards' first occurrences are still compared with each other. The fingerprint is a
+cryptographic digest of the window's text, so nobody can craft a window that passes for another's.
 """
 
+import hashlib
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -57,7 +60,7 @@ Matcher = Callable[[Sequence[Passage]], np.ndarray]
 class Windows:
     """Windows of ``length`` units. An earlier window of the same document counts only if ``within_document``."""
 
-    units: Callable[[pa.Array], Units]
+    units: type[Units]
     length: int
     within_document: bool
 
@@ -82,9 +85,9 @@ class Windows:
         yield pa.record_batch([*spans, *[pa.nulls(len(spans[0]), pa.int64())] * 2], _FINDING_COLUMNS)
 
         in_crowd = np.flatnonzero(np.repeat(crowded, counts))
-        units = self.units(pa.array(texts).filter(pa.array(crowded)))
+        units = self.units(pa.array(map(self.units.canonical, itertools.compress(texts, crowded)), pa.binary()))
         kept, positions = in_crowd[~repeated[in_crowd]], gram_starts(units.first, self.length)[0][~repeated[in_crowd]]
-        high, low = (units.grams(self.length, seed)[positions].view(np.int64) for seed in (1, 2))
+        high, low = _digests(units.data, *units.byte_ranges(positions, positions + self.length))
         order = np.argsort(high, kind="stable")
         spans = self._spans(doc_id[kept[order]], start[kept[order]], high[order], low[order])
         yield pa.record_batch(spans, _FINDING_COLUMNS)
@@ -232,6 +235,13 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
         yield sorted(shard)
 
 
+def _digests(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The two halves of a 128-bit BLAKE2 digest of each range of ``data``."""
+    view, ranges_of_bytes = memoryview(data), zip(starts.tolist(), stops.tolist())
+    digests = b"".join(hashlib.blake2b(view[start:stop], digest_size=16).digest() for start, stop in ranges_of_bytes)
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+
 def _flattened(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The row of each struct in a list column, and the structs' fields."""
     structs = column.flatten()

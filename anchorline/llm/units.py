@@ -24,6 +24,10 @@ class Units(Protocol):
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these non-empty ranges of units lie in ``data``."""
 
+    @staticmethod
+    def canonical(text: bytes) -> bytes:
+        """A form of ``text`` in which equal units have equal bytes."""
+
 
 class Bytes:
     """Texts as their UTF-8 bytes."""
@@ -40,6 +44,10 @@ class Bytes:
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return starts, stops
 
+    @staticmethod
+    def canonical(text: bytes) -> bytes:
+        return text
+
 
 class Words:
     """Texts as their runs of anything but ASCII white space, unchanged."""
@@ -71,6 +79,10 @@ class Words:
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.starts[starts], self.stops[stops - 1]
 
+    @staticmethod
+    def canonical(text: bytes) -> bytes:
+        return b" ".join(text.split())
+
 
 class Terms(Words):
     """Texts as words in lower case, divided by white space and by ASCII, Latin-1, general and CJK punctuation."""

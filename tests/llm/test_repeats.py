@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from anchorline.llm.repeats import CROWD
 from anchorline.llm.substring_dedup import remove_repeated_words
 from anchorline.llm.suffix_array_dedup import remove_repeated_bytes
 from anchorline.llm.suffix_automaton import SuffixAutomaton
+from anchorline.llm.units import Words
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -67,6 +69,16 @@ def test_repeated_bytes(spark, texts, min_bytes, shard_bytes):
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.spans, list(row.kept)) for row in rows} == expected
 
 
+@pytest.mark.parametrize("copies", [CROWD - 1, CROWD, 4 * CROWD])
+def test_words_with_one_hash_are_still_told_apart(spark, copies):
+    # The second word is made up to collide with the first.
+    words, shared = ["characterization", "jvsnxzch8eB>V^6S"], prose(random.Random(2), 49)
+    assert len(set(Words(pa.array(words)).hashes())) == 1
+    made = {doc_id: f"{shared}{' ' * (1 + doc_id % 3)}{words[doc_id == copies]}" for doc_id in range(copies + 1)}
+    removed = remove_repeated_words(documents(spark, made), shard_bytes=2000).select("doc_id", "n_removed")
+    assert dict(removed.collect()) == dict.fromkeys(made, 50) | {0: 0, copies: 0}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_words, remove_repeated_bytes])
 @pytest.mark.parametrize("few", [{}, {1: None, 2: ""}], ids=["no rows", "no text"])
 def test_nothing_to_search(spark, operator, few):
