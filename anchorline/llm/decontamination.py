@@ -1,11 +1,13 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Word n-grams of the items serve as seeds. Those that the corpus's word frequencies make likely by chance are left out,
-and each remaining hit joins a passage of the document to its item. A Smith-Waterman alignment of the two then decides.
+Triples of the items' words serve as seeds, adjacent ones and ones with gaps, which survive dense and regular edits.
+Those that the corpus's word frequencies make likely by chance are left out, and each remaining hit joins a passage of
+the document to its item. A Smith-Waterman alignment of the two then decides.
 Rarity rests on single words because an item that leaked a million times has no rare n-grams of its own.
 """
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.arrays import ranges, run_offsets, small_batches
-from anchorline.llm.frames import bucket_of, clean_text, share, texts_by_id
-from anchorline.llm.units import Terms, gram_hashes
+from anchorline.llm.arrays import mix, offsets_of, ranges, run_offsets, small_batches
+from anchorline.llm.frames import bucket_of, clean_text, settle, shared_for_now, texts_by_id
+from anchorline.llm.units import Terms
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 4 << 20
+# Where the words of a seed lie. A seed is its words alone, so one of any shape matches one of any other.
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
 
 _MATCHES = "doc_id bigint, item_id bigint, score int, similarity double, end_word bigint"
 _PART_WORDS, _PART_STEP = 128, 64
-_ALIGNED_TOGETHER = 256
+_ALIGNED_TOGETHER = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -33,14 +37,13 @@ class Criteria:
     Its score must reach ``similarity`` times that of an exact copy. Whatever the item's length, the score of
     ``sure_words`` equal words is enough, and less than that of ``least_words``, or of a shorter item, is not.
 
-    A seed has ``seed_words``. It is rare if words drawn by their frequency would form it with at most ``seed_chance``,
-    summed over the places that it has in the benchmark. The rarer half of an item's n-grams are always seeds.
+    A seed is rare if words drawn by their frequency would form it with at most ``seed_chance``. The rarer half of an
+    item's triples are always seeds, and an item of one or two words is its own.
     """
 
     similarity: float = 0.4
     sure_words: int = 13
     least_words: int = 6
-    seed_words: int = 3
     seed_chance: float = 1e-7
 
     def needed_scores(self, item_words: np.ndarray) -> np.ndarray:
@@ -55,13 +58,13 @@ def benchmark_matches(
 
     A row has ``doc_id``, ``item_id``, the best alignment's ``score``, that as a share of an exact copy's
     (``similarity``), and the number of the document's words up to its end (``end_word``). Case and punctuation are
-    ignored. The benchmark is broadcast in blocks of about ``block_bytes``, each with two scans of the documents, which
-    are never shuffled.
+    ignored. The benchmark is broadcast one block of about ``block_bytes`` at a time, each for two scans of the
+    documents, which are never shuffled. No result depends on the blocks.
 
-    Null or empty texts and items shorter than a seed match nothing, and long ones are searched whole. Documents without
-    an id are left out, and those with one id count once, by the greatest text. Items with the same id or with none are
-    all searched for, and reported as one. Of equal scores the first counts. Other columns are ignored, and an empty
-    table gives no rows.
+    Null or empty texts and items match nothing, and long ones are searched and aligned whole. Documents without an id
+    are left out, and those with one id count once, by the greatest text. Items with the same id or with none are all
+    searched for, and reported as one. Of equal scores the first counts. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts, items = texts_by_id(documents), benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text"))
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
@@ -73,18 +76,18 @@ def _block_matches(texts: DataFrame, items: pa.Table, criteria: Criteria) -> Dat
     terms = Terms(items["text"])
     words = terms.hashes()
     seeds = _SeedIndex(items["item_id"].combine_chunks(), words, terms.first, _frequencies(texts, words), criteria)
-    index = share(texts.sparkSession, seeds)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(index.value.search, small_batches(batches, max_bytes=1 << 20))
 
-    return texts.mapInArrow(search, _MATCHES)
+    with shared_for_now(texts.sparkSession, seeds) as index:
+        return settle(texts.mapInArrow(search, _MATCHES), "benchmark-matches")
 
 
 def _frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     """The share of each of these words among all words of all documents."""
     distinct, places = np.unique(words, return_inverse=True)
-    size, vocabulary = len(distinct), share(texts.sparkSession, _HashSet(distinct))
+    size = len(distinct)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
@@ -94,7 +97,8 @@ def _frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
             counts[size] += len(hashes)
         yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    found = texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").sum("count").toArrow()
+    with shared_for_now(texts.sparkSession, _HashSet(distinct)) as vocabulary:
+        found = texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").sum("count").toArrow()
     totals = np.ones(size + 1)
     totals[found[0].to_numpy()] = found[1].to_numpy()
     return totals[places] / totals[size]
@@ -118,68 +122,105 @@ class _HashSet:
 
 
 class _SeedIndex:
-    """A block of items, with long ones in overlapping parts so that an alignment has a bounded size."""
+    """A block of items and their seeds.
+
+    A long item is also cut into overlapping parts. A hit is first aligned with its part alone, so that one by chance
+    costs little, and the whole item is aligned where a part scores enough.
+    """
 
     def __init__(
         self, item_ids: pa.Array, words: np.ndarray, first: np.ndarray, frequencies: np.ndarray, criteria: Criteria
     ):
-        self.words, self.seed_words = words, criteria.seed_words
-        lengths = np.diff(first)
-        parts = np.maximum(-(-(lengths - _PART_WORDS) // _PART_STEP), 0) + 1
-        item = np.repeat(np.arange(len(parts)), parts)
+        self.words, self.item_starts, self.item_lengths = words, first[:-1], np.diff(first)
         ids = item_ids.dictionary_encode(null_encoding="encode")
-        self.item_ids, self.items, self.item_words = ids.dictionary, ids.indices.to_numpy()[item], lengths[item]
-        self.needed = criteria.needed_scores(self.item_words)
-        self.starts = first[item] + _PART_STEP * ranges(np.zeros_like(parts), parts)
-        self.lengths = np.minimum(first[item + 1] - self.starts, _PART_WORDS)
-
-        counts = np.maximum(self.lengths - self.seed_words + 1, 0)
-        positions, part = ranges(self.starts, counts), np.repeat(np.arange(len(counts)), counts)
-        grams = gram_hashes(words, self.seed_words)[positions]
-        _, distinct, places = np.unique(grams, return_inverse=True, return_counts=True)
-        chance = places[distinct] * frequencies[positions[:, None] + np.arange(self.seed_words)].prod(axis=1)
-        is_seed = chance <= criteria.seed_chance
-        is_seed[np.lexsort([chance, part])[2 * (positions - self.starts[part]) < counts[part]]] = True
-        seeds = np.flatnonzero(is_seed)[np.argsort(grams[is_seed])]
-        self.seed_parts, self.seed_offsets = part[seeds], (positions - self.starts[part])[seeds]
-        self.first_seed = run_offsets(grams[seeds])
-        self.seeds = _HashSet(grams[seeds][self.first_seed[:-1]])
+        self.ids, self.item_ids = ids.dictionary, ids.indices.to_numpy()
+        parts = np.maximum(-(-(self.item_lengths - _PART_WORDS) // _PART_STEP), 0) + 1
+        self.items = np.repeat(np.arange(len(parts)), parts)
+        self.needed = criteria.needed_scores(self.item_lengths[self.items])
+        self.starts = first[self.items] + _PART_STEP * ranges(np.zeros_like(parts), parts)
+        self.lengths = np.minimum(first[self.items + 1] - self.starts, _PART_WORDS)
+
+        self.shapes = [*SEED_SHAPES, *(tuple(range(length)) for length in (1, 2) if length in self.lengths)]
+        chosen = [self._seeds_of(shape, frequencies, criteria.seed_chance) for shape in self.shapes]
+        hashes, part, offset = map(np.concatenate, zip(*chosen))
+        order = np.argsort(hashes)
+        self.seed_parts, self.seed_offsets = part[order], offset[order]
+        self.first_seed = run_offsets(hashes[order])
+        self.seeds = _HashSet(hashes[order][self.first_seed[:-1]])
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The best sufficient alignment of each document in ``batch`` with each item."""
         terms = Terms(batch["text"])
         words = terms.hashes()
-        text, part, start, stop = self._passages(words, terms.first)
-        score, end = np.zeros((2, len(part)), np.int64)
-        for chunk in range(0, len(part), _ALIGNED_TOGETHER):
-            at = slice(chunk, chunk + _ALIGNED_TOGETHER)
-            items = _padded(self.words, self.starts[part[at]], self.lengths[part[at]], filler=0)
-            score[at], end[at] = smith_waterman(items, _padded(words, start[at], stop[at] - start[at], filler=1))
-        end += start - terms.first[text]
+        text, part, origin = np.concatenate([self._hits(words, terms.first, shape) for shape in self.shapes], axis=1)
+        hits = text, part, origin, self.starts, self.lengths
+        text, part, score, end = self._align(words, terms.first, *hits)
 
-        found = np.flatnonzero(score >= self.needed[part])
-        found = found[np.lexsort([end[found], -score[found], self.items[part[found]], text[found]])]
-        best = found[run_offsets(text[found], self.items[part[found]])[:-1]]
+        text, part, end = (values[score >= self.needed[part]] for values in (text, part, end))
+        origin = end - self.lengths[part] - (self.starts[part] - self.item_starts[self.items[part]])
+        copies = text, self.items[part], origin, self.item_starts, self.item_lengths
+        text, item, score, end = self._align(words, terms.first, *copies)
+
+        order = np.lexsort([end, -score, self.item_ids[item], text])
+        best = order[run_offsets(text[order], self.item_ids[item[order]])[:-1]]
         columns = {
             "doc_id": batch["doc_id"].take(text[best]),
-            "item_id": self.item_ids.take(self.items[part[best]]),
+            "item_id": self.ids.take(self.item_ids[item[best]]),
             "score": score[best].astype(np.int32),
-            "similarity": score[best] / (MATCH * self.item_words[part[best]]),
+            "similarity": score[best] / (MATCH * self.item_lengths[item[best]]),
             "end_word": end[best],
         }
         return pa.record_batch(columns)
 
-    def _passages(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Join seeds to words. Hits that imply about the same start of a part give one passage with room around it."""
-        position, seed = self.seeds.find(gram_hashes(words, self.seed_words))
+    def _seeds_of(self, shape: tuple[int, ...], frequencies: np.ndarray, most_chance: float) -> tuple[np.ndarray, ...]:
+        """The hash, part and offset within it of each seed of this shape."""
+        counts = np.maximum(self.lengths - shape[-1], 0) if shape in SEED_SHAPES else 1 * (self.lengths == len(shape))
+        positions, part = ranges(self.starts, counts), np.repeat(np.arange(len(counts)), counts)
+        chance, offset = frequencies[positions[:, None] + shape].prod(axis=1), positions - self.starts[part]
+        is_seed = chance <= most_chance
+        is_seed[np.lexsort([chance, part])[2 * offset < counts[part]]] = True
+        return _seed_hashes(self.words, shape)[positions[is_seed]], part[is_seed], offset[is_seed]
+
+    def _hits(self, words: np.ndarray, first: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        """Join seeds to words. A column has the text, the part, and where in the text that would begin."""
+        position, seed = self.seeds.find(_seed_hashes(words, shape))
         counts = self.first_seed[seed + 1] - self.first_seed[seed]
         position, seed = np.repeat(position, counts), ranges(self.first_seed[seed], counts)
-        text, part = np.searchsorted(first, position, "right") - 1, self.seed_parts[seed]
-        tile = (position - first[text] - self.seed_offsets[seed]) // self.lengths[part]
-        hits = np.stack([self.lengths[part], text, part, tile])[:, position + self.seed_words <= first[text + 1]]
-        length, text, part, tile = np.unique(hits, axis=1)
+        text = np.searchsorted(first, position, "right") - 1
+        hits = np.stack([text, self.seed_parts[seed], position - first[text] - self.seed_offsets[seed]])
+        return hits[:, position + shape[-1] < first[text + 1]]
+
+    def _align(
+        self,
+        words: np.ndarray,
+        first: np.ndarray,
+        text: np.ndarray,
+        sought: np.ndarray,
+        origin: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """Align the ``sought`` ones of these parts or items with a passage of their text around ``origin``.
+
+        Hits with about the same origin share a passage. Each passage gives its text, what was sought, score and end.
+        """
+        length, text, sought, tile = np.unique([lengths[sought], text, sought, origin // lengths[sought]], axis=1)
         start, stop = np.clip(first[text] + np.stack([tile - 1, tile + 3]) * length, first[text], first[text + 1])
-        return text, part, start, stop
+        score, end = np.zeros((2, len(sought)), np.int64)
+        # Passages are aligned together, padded to the longest, so each batch holds a few of about one length.
+        batches = run_offsets(offsets_of(length)[:-1] // _ALIGNED_TOGETHER, np.frexp(length)[1])
+        for at in itertools.starmap(slice, itertools.pairwise(batches)):
+            items = _padded(self.words, starts[sought[at]], length[at], filler=0)
+            score[at], end[at] = smith_waterman(items, _padded(words, start[at], stop[at] - start[at], filler=1))
+        return text, sought, score, end + start - first[text]
+
+
+def _seed_hashes(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """A hash of the words at these offsets from each position that has them all."""
+    hashes = np.zeros(max(len(words) - shape[-1], 0), np.uint64)
+    for offset, factor in zip(shape, mix(np.arange(len(shape))) | 1):
+        hashes += words[offset : offset + len(hashes)] * factor
+    return hashes
 
 
 def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,13 @@
 
 import contextlib
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from anchorline.sources.scratch import materialize
+from anchorline.sources.scratch import materialize, scratch_path, short_lived_scratch
 
 SALTS = 1024
 BROADCAST_FACTS = 250_000
@@ -40,6 +40,15 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`settle` what ``compute`` returns, and delete every intermediate result that it wrote on the way."""
+    path = scratch_path(spark, purpose)
+    with short_lived_scratch(spark), frugally(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, one for each.
 
@@ -127,3 +136,13 @@ class _ByValue:
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a Python object of bounded size. A worker keeps its copy from task to task."""
     return spark.sparkContext.broadcast(_ByValue(value))
+
+
+@contextlib.contextmanager
+def shared_for_now(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """:func:`share` an object with the actions in the block, and then free it everywhere."""
+    broadcast = share(spark, value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()

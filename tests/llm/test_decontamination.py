@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from anchorline.llm.decontamination import GAP, MATCH, MISMATCH, benchmark_matches, smith_waterman
+from anchorline.llm.decontamination import GAP, MATCH, MISMATCH, Criteria, benchmark_matches, smith_waterman
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -50,6 +50,7 @@ def test_planted_copies(spark, block_bytes):
     expected = {(n, item): aligned(items[item].split(), texts[n].split()) for n, (item, _) in enumerate(plants)}
     texts[0] = f"{prose(rng, 50_000)} “{items[0].replace('a', 'A').replace('ö', 'Ö').replace(' ', ',\n')}”"
     texts |= {-number: prose(rng, 300) for number in range(1, 200)} | {500: None, 501: "", 502: items[8]}
+    expected |= {(n, 8): 2 * MATCH for n, text in texts.items() if f" {items[8]} " in f" {text} "}
 
     items |= {20: None, 21: ""}
     found = benchmark_matches(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
@@ -60,6 +61,36 @@ def test_planted_copies(spark, block_bytes):
     assert (rows[0].similarity, rows[0].end_word) == (1, 50_040)
 
 
+def test_long_and_short_items_are_aligned_whole(spark):
+    rng = random.Random(5)
+    long = prose(rng, 1000)
+    items = {0: "lonely", 1: " ".join([*long.split()[:128], *["else"] * 200]), 2: long}
+    texts = {1: f"{prose(rng, 700)} {long} {prose(rng, 50)}", 2: edited(rng, long, 100), 3: "so Lonely!"}
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, items)).dropna().collect()
+    scores = {(row.doc_id, row.item_id): row[2:] for row in found}
+    assert scores[1, 2] == (2000, 1, 1700) and scores[1, 1] == (256, 128 / 328, 828) and scores[3, 0] == (2, 1, 2)
+    assert scores[2, 2][0] == aligned(long.split(), texts[2].split()) and len(scores) == 5
+
+
+def test_recall_against_aligning_all_pairs(spark):
+    rng = random.Random(6)
+    items = {number: prose(rng, rng.randrange(20, 70)).split() for number in range(12)}
+    edits = [
+        lambda words: ["new" if n % 3 == 2 else word for n, word in enumerate(words)],
+        lambda words: ["new" if n % 2 else word for n, word in enumerate(words)],
+        lambda words: [word for n, word in enumerate(words) if n % 3 < 2],
+        lambda words: [each for n, word in enumerate(words) for each in [word, "new"][: 1 + n % 2]],
+        lambda words: edited(rng, " ".join(words), len(words) * 2 // 5).split(),
+    ]
+    copies = [edit(item) for item in items.values() for edit in edits]
+    texts = {number: " ".join([prose(rng, 20), *copy, prose(rng, 20)]) for number, copy in enumerate(copies)}
+    scores = [(n, number, aligned(item, text.split())) for n, text in texts.items() for number, item in items.items()]
+    expected = {row for row in scores if row[2] >= Criteria().needed_scores(len(items[row[1]]))}
+    table = benchmark(spark, {number: " ".join(item) for number, item in items.items()})
+    found = {row[:3] for row in benchmark_matches(documents(spark, texts), table).dropna().collect()}
+    assert found == expected and {row[0] % len(edits) for row in found} == set(range(len(edits)))
+
+
 @pytest.mark.parametrize("texts, items", [({}, {1: "a b c d"}), ({1: "a b c d"}, {}), ({1: None}, {1: None})])
 def test_nothing_to_match(spark, texts, items):
     assert benchmark_matches(documents(spark, texts), benchmark(spark, items)).collect() == []
