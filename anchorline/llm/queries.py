@@ -29,7 +29,6 @@ from anchorline.sources.scratch import scratch_path
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 2
 CATEGORIES = ("quality", "toxic")
-TOXIC_FROM = 0.5
 
 # DuckDB statements of two of the results, which the tests hold the jobs to.
 WARC_ROUND_TRIP_SQL = """
@@ -143,9 +142,9 @@ def toxicity_chain(spark: SparkSession, source: str) -> ClassifierChain:
 
 def toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that is enough to reject it."""
-    scored = classify(table(spark, source, "documents"), toxicity_chain(spark, source))
-    probability = F.col("probabilities.toxic")
-    return scored.select("doc_id", (probability >= TOXIC_FROM).alias("toxic"), probability.alias("toxic_probability"))
+    chain, probabilities = toxicity_chain(spark, source), F.col("probabilities")
+    judged = chain.flags("toxic", probabilities).alias("toxic"), probabilities["toxic"].alias("toxic_probability")
+    return classify(table(spark, source, "documents"), chain).select("doc_id", *judged)
 
 
 def near_dedup(spark: SparkSession, source: str) -> DataFrame:

@@ -23,16 +23,15 @@ from anchorline.llm.units import Terms
 
 FEATURE_BITS = 24
 STEM_BYTES = (5, 7)
-MODEL_FEATURES = 20_000
+# The deviance that a feature must explain to get a weight: that of 5, 4, 3 or 2 standard errors, or none at all.
+PENALTIES = (25, 16, 9, 4, 0)
 SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 64 << 20
 
 _ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 # Added to the length of every text, so that one word in a very short one is not overwhelming.
 _PRIOR_WORDS = 50
-# How far a feature's share of the positive rows' words must lie from chance, in standard errors, to enter a model.
-_LEAST_EVIDENCE = 5.0
-_PENALTY = 0.02
+_RIDGE = 0.02
 
 
 class _Matrix(NamedTuple):
@@ -67,9 +66,14 @@ class Link(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """Fitted models by category, in the order in which they are applied."""
+    """Fitted models by category, in the order in which they are applied, and from which probability each holds."""
 
     links: dict[str, Link]
+    thresholds: dict[str, float]
+
+    def flags(self, category: str, probabilities: Column) -> Column:
+        """Whether a text with these :meth:`probabilities` belongs to ``category``. One at the threshold does."""
+        return probabilities[category] >= self.thresholds[category]
 
     def probabilities(self, text: Column | str = "text") -> Column:
         """A struct with the probability of each category, from the whole text. Null scores as the empty text."""
@@ -101,10 +105,13 @@ def fit_chain(
     folds: int = 4,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    penalties: Sequence[float] = PENALTIES,
 ) -> ClassifierChain:
     """Fit a chain on the 0/1 columns ``categories`` of ``labels``, which are matched to documents by ``doc_id``.
 
     The fit uses a fixed random sample of at most ``sample_rows`` whole documents and ``sample_bytes`` of features.
+    Every feature is a candidate. The ``folds`` choose each category's threshold, and its penalty on the number of
+    weights among ``penalties``; the last of the defaults gives every feature one.
 
     A null label leaves the row out of that category only, and a category without any positive label gets probabilities
     near 0, as do all with empty tables. In both tables, rows without an id are left out, and rows with one id count
@@ -113,15 +120,8 @@ def fit_chain(
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     matrix, targets = _in_memory(_training_sample(documents, labels, categories, sample_rows, sample_bytes))
-    targets = targets.reshape(-1, len(categories))
-    fold = np.arange(len(targets)) % folds
-
-    links, inputs = {}, np.ones((len(targets), 1))
-    for category, target in zip(categories, targets.T):
-        links[category] = _fit_link(matrix, inputs, target)
-        if len(links) < len(categories):
-            inputs = np.column_stack([inputs, _out_of_fold(matrix, inputs, target, fold)])
-    return ClassifierChain(links)
+    links, thresholds = zip(*_fit_links(matrix, targets.reshape(-1, len(categories)), folds, penalties))
+    return ClassifierChain(dict(zip(categories, links)), dict(zip(categories, thresholds)))
 
 
 def classify(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -175,47 +175,84 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> _Matrix:
     return _Matrix(rows, features, np.sqrt(counts / (np.diff(terms.first)[rows] + _PRIOR_WORDS)))
 
 
-def _out_of_fold(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, fold: np.ndarray) -> np.ndarray:
+def _fit_links(
+    matrix: _Matrix, targets: np.ndarray, folds: int, penalties: Sequence[float]
+) -> Iterator[tuple[Link, float]]:
+    """The model and threshold for each column of ``targets``."""
+    inputs = np.ones((len(targets), 1))
+    for target in targets.T:
+        # Dealing the rows in the order of their labels gives every fold its share of a rare class.
+        fold = np.argsort(np.argsort(target, kind="stable")) % folds
+        penalty, predicted = _best_penalty(matrix, inputs, target, fold, penalties)
+        yield _fit_link(matrix, inputs, target, penalty), _best_threshold(predicted, target)
+        inputs = np.column_stack([inputs, predicted])
+
+
+def _best_penalty(
+    matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, fold: np.ndarray, penalties: Sequence[float]
+) -> tuple[float, np.ndarray]:
+    """Relax the penalty until the log-loss out of fold rises. Return the best one and its predictions."""
+    least_loss, best = np.inf, None
+    for penalty in sorted(penalties, reverse=True):
+        predicted = _out_of_fold(matrix, inputs, target, fold, penalty)
+        loss = -np.nansum(np.log(np.abs(1 - target - predicted) + 1e-12))
+        if loss > least_loss:
+            break
+        least_loss, best = loss, (penalty, predicted)
+    return best
+
+
+def _best_threshold(predicted: np.ndarray, target: np.ndarray) -> float:
+    """The probability from which on calling rows positive has the best F1 score, midway to the next lower row."""
+    levels, level = np.unique(-predicted[~np.isnan(target)], return_inverse=True)
+    found = np.cumsum(np.bincount(level, target[~np.isnan(target)]))
+    if len(levels) < 2 or not found[-1]:
+        return 0.5
+    best = np.argmax((found / (np.cumsum(np.bincount(level)) + found[-1]))[:-1])
+    return float(-levels[best : best + 2].mean())
+
+
+def _out_of_fold(
+    matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, fold: np.ndarray, penalty: float
+) -> np.ndarray:
     """Each row's probability by a model that was fitted without its fold."""
     predicted = np.zeros(len(target))
     for held_out in (fold == number for number in np.unique(fold)):
-        link = _fit_link(matrix, inputs, np.where(held_out, np.nan, target))
+        link = _fit_link(matrix, inputs, np.where(held_out, np.nan, target), penalty)
         predicted[held_out] = link.predict(matrix, inputs)[held_out]
     return predicted
 
 
-def _fit_link(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray) -> Link:
+def _fit_link(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, penalty: float) -> Link:
     """Penalized logistic regression on the rows whose target is not NaN."""
     if not (target == 1).any():
         return Link(np.zeros(0, np.int64), np.zeros(0), -20 * np.eye(inputs.shape[1])[0])
-    features, scales = _telling_features(matrix, target)
+    features, scales = _telling_features(matrix, target, penalty)
     matrix = matrix.only(features)
     weights, chain_weights = np.zeros(len(features)), np.zeros(inputs.shape[1])
 
     def gradients() -> list[np.ndarray]:
         errors = np.nan_to_num(_sigmoid(matrix.times(scales * weights, len(inputs)) + inputs @ chain_weights) - target)
         by_feature = np.bincount(matrix.features, matrix.values * errors[matrix.rows], len(features))
-        return [scales * by_feature + _PENALTY * weights, errors @ inputs + _PENALTY * chain_weights]
+        return [scales * by_feature + _RIDGE * weights, errors @ inputs + _RIDGE * chain_weights]
 
     adam([weights, chain_weights], gradients, steps=300, rate=0.5)
     return Link(features, scales * weights, chain_weights)
 
 
-def _telling_features(matrix: _Matrix, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that most clearly prefer one class, and their log count ratios (Wang and Manning, 2012)."""
+def _telling_features(matrix: _Matrix, target: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features that explain more deviance than ``penalty``, and their log count ratios (Wang and Manning, 2012)."""
     classes = [matrix.features[(target == label)[matrix.rows]] for label in (0, 1)]
     for found in classes:
         found.sort()
     shares = np.array([[len(found) + 1] for found in classes]) / (sum(map(len, classes)) + 2)
-    # A feature needs this many rows of one class to be evident, and so appears among every so many of its entries.
-    needed = np.maximum(_LEAST_EVIDENCE**2 / (-2 * np.log(shares.ravel())), 1).astype(int)
+    # A feature needs this many rows of one class to explain so much, and so appears among every so many of its entries.
+    needed = np.maximum(penalty / (-2 * np.log(shares.ravel())), 1).astype(int)
     features = np.union1d(*(found[::step] for found, step in zip(classes, needed)))
     counts = np.array([found.searchsorted(features, "right") - found.searchsorted(features) for found in classes])
     deviance = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    evident = np.flatnonzero(deviance >= _LEAST_EVIDENCE**2)
-    best = np.sort(evident[np.argsort(-deviance[evident], kind="stable")[:MODEL_FEATURES]])
-    negative, positive = np.log(counts[:, best] / shares + 1)
-    return features[best], positive - negative
+    negative, positive = np.log(counts[:, deviance >= penalty] / shares + 1)
+    return features[deviance >= penalty], positive - negative
 
 
 def _marked(features: np.ndarray) -> np.ndarray:

@@ -2,24 +2,51 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from anchorline.llm.queries import CATEGORIES, table
-from anchorline.llm.toxicity import classify, fit_chain
+from anchorline.llm.queries import CATEGORIES, table, toxicity_chain
+from anchorline.llm.toxicity import ClassifierChain, Link, classify, fit_chain
 from tests.llm.corpus import documents, prose
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
 
 
+def rejected_shares(judged, chain):
+    return dict(judged.groupBy("toxic").agg(F.avg(chain.flags("toxic", judged.probabilities).cast("int"))).collect())
+
+
 def test_held_out_accuracy(spark, large_sample):
     docs, labels = table(spark, large_sample, "documents"), table(spark, large_sample, "labels")
     chain = fit_chain(docs, labels.where("doc_id % 4 > 0"), CATEGORIES)
     judged = classify(docs, chain).join(labels.where("doc_id % 4 = 0"), "doc_id")
-    rejected = dict(judged.groupBy("toxic").agg(F.expr("avg(int(probabilities.toxic >= 0.5))")).collect())
+    rejected = rejected_shares(judged, chain)
     assert rejected[1] > 0.95 and rejected[0] < 0.005
 
 
+def test_a_few_labels_are_enough_to_learn_from_the_text(spark, sample, large_sample):
+    chain = toxicity_chain(spark, sample.replace("sf0.01", "sf0.001"))
+    docs, labels = table(spark, large_sample, "documents"), table(spark, large_sample, "labels")
+    rejected = rejected_shares(classify(docs, chain).join(labels, "doc_id"), chain)
+    assert rejected[1] > 0.5 and rejected[0] < 0.005
+
+
+def test_a_category_that_was_only_memorized_earns_no_trust(spark):
+    """Both categories are the same coin toss. On its own training rows the first model would give it away."""
+    rng = random.Random(3)
+    texts = {doc_id: " ".join(f"{rng.getrandbits(40):x}" for _ in range(30)) for doc_id in range(400)}
+    labels = spark.createDataFrame([(doc_id, *[rng.randrange(2)] * 3) for doc_id in texts], LABELS)
+    chain = fit_chain(documents(spark, texts), labels, ["insult", "toxic"], penalties=[0])
+    assert len(chain.links["insult"].features) > 10_000 and abs(chain.links["toxic"].chain_weights[1]) < 1
+
+
+def test_a_text_at_the_threshold_is_flagged(spark):
+    chain = ClassifierChain({"toxic": Link(np.zeros(0, np.int64), np.zeros(0), np.zeros(1))}, {"toxic": 0.5})
+    scored = classify(documents(spark, {1: "any words"}), chain)
+    assert scored.select("probabilities.toxic", chain.flags("toxic", scored.probabilities)).collect() == [(0.5, True)]
+
+
 def test_later_categories_build_on_earlier_ones(spark):
     rng = random.Random(8)
     texts, labels = {}, []
