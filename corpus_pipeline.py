@@ -13,35 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.llm.decontamination import benchmark_matches
-from anchorline.llm.frames import one_per_id, settle
+from anchorline.llm.frames import one_per_id, settle, settle_alone, texts_by_id
 from anchorline.llm.line_dedup import is_blank, remove_duplicate_lines
 from anchorline.llm.near_dedup import near_duplicate_classes
 from anchorline.llm.packing import cut_pieces, pack, sequences
-from anchorline.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, TOXIC_FROM, table, toxicity_chain
+from anchorline.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, table, toxicity_chain
 from anchorline.llm.tokenizing import tokenizer_file
 from anchorline.operators.anchors import BROADCAST_KEYS
 from anchorline.session import cluster_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the source's labelled documents, finds toxic."""
-    return one_per_id(docs).where(toxicity_chain(spark, sf_dir).probabilities()["toxic"] < TOXIC_FROM)
+    """Drop the documents that a classifier chain, fitted on the source's labelled documents, finds toxic.
+
+    A document exactly at the chain's threshold goes too.
+    """
+    chain = toxicity_chain(spark, sf_dir)
+    return one_per_id(docs).where(~chain.flags("toxic", chain.probabilities()))
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within one edit of an earlier line, and the documents that this leaves blank."""
+    """Drop the lines within one edit of an earlier line, and the documents that this leaves blank.
+
+    An ``int`` or ``bigint`` column ``n_chars`` is taken for the length of the text, and follows it.
+    """
     cleaned = remove_duplicate_lines(docs)
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = cleaned.where(~(changed & is_blank(F.col("text"))))
     return kept.select(F.when(changed, document).otherwise(F.col("document")).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
-    return _without(docs, near_duplicate_classes(docs).where("class_id < doc_id"))
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Line deduplication takes from a near copy just the lines that it shares with its original, and so hides it. The
+    documents are therefore compared twice: with the lines that they had in the source, and then as they are.
+    """
+    restored = _with_lost_lines(docs, table(spark, sf_dir, "documents"))
+    docs = _without(docs, _later_copies(restored))
+    return _without(docs, _later_copies(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +68,18 @@ def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    return settle_alone(docs.sparkSession, lambda: near_duplicate_classes(docs).where("class_id < doc_id"), "copies")
+
+
+def _with_lost_lines(docs: DataFrame, source: DataFrame) -> DataFrame:
+    """The source's texts for the documents that consist of lines of those. Only hashes of lines are shuffled."""
+    current, whole = texts_by_id(docs), texts_by_id(source)
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    had, has = whole.select("doc_id", lines.alias("had")), current.select("doc_id", lines.alias("has"))
+    return _without(whole, had.join(has, "doc_id", "left").where("has IS NULL OR size(array_except(has, had)) > 0"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents are spared a shuffle if the rejected ids are few enough to broadcast."""
     ids = settle(rejected.select("doc_id"), "rejected")
@@ -71,11 +96,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the source's documents. Each result is written as Parquet and read back for the next."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the source's documents. Each result is written as Parquet and read back for the next.
+
+    Once a stage's result is written, its input and its intermediate results are deleted.
+    """
+
+    def through(stages: int) -> DataFrame:
+        if not stages:
+            return table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return settle_alone(spark, lambda: stage(spark, through(stages - 1), sf_dir), name)
+
+    return through(len(STAGES))
 
 
 def main() -> None:
