@@ -1,6 +1,7 @@
 """The jobs meet their SQL, and each stage of the pipeline removes what was planted for it and nothing else."""
 
 import random
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from anchorline.llm import queries
 from anchorline.llm.frames import settle
+from anchorline.sources.scratch import scratch_path
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import documents, edited, prose
 
@@ -49,13 +51,29 @@ def test_each_stage_takes_effect(spark, sample):
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, sample).collect()} == kept
 
 
+def test_a_near_copy_goes_although_its_shared_lines_went_first(spark, tmp_path):
+    rng = random.Random(14)
+    lines, other = [prose(rng, 40) for _ in range(20)], prose(rng, 300)
+    copy = [*lines[:7], edited(rng, lines[7], 2), *lines[8:]]
+    texts = {1: "\n".join(lines), 2: "\n".join(copy), 3: f"{lines[0]}\n{other}", 4: "\n".join(lines)}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    # The last document is not the source's of that id, and must not be judged as it.
+    docs = documents(spark, texts | {4: prose(rng, 50)}).withColumn("n_chars", F.array(F.lit(1)))
+    for expected, (name, stage) in zip([[1, 2, 3, 4], [1, 3, 4]], STAGES[1:]):
+        docs = settle(stage(spark, docs, str(tmp_path)), name)
+        assert sorted((row.doc_id, row.n_chars) for row in docs.collect()) == [(doc_id, [1]) for doc_id in expected]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in STAGES[1:]])
 def test_later_stages_cope_with_odd_rows_too(spark, sample, stage):
     texts = {1: "some words", 2: "other words\n\n", 3: None}
     assert sorted(row.doc_id for row in stage(spark, documents(spark, texts), sample).collect()) == list(texts)
 
 
-def test_empty_tables(spark, sample, tmp_path):
+def test_empty_tables_give_no_rows_and_only_the_result_stays(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.table(spark, sample, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    scratch = Path(scratch_path(spark, "any")).parent
+    before = set(scratch.glob("*"))
     assert run(spark, str(tmp_path)).collect() == []
+    assert [path.name.partition("-")[0] for path in set(scratch.glob("*")) - before] == ["packing"]
