@@ -26,7 +26,7 @@ def run_all(spark, source, target):
     study_cases(spark, source, str(target))
 
     def run(job):
-        reads_cases = job.__module__ in ("anchorline.models.risk", "anchorline.models.selection")
+        reads_cases = job.__module__.rpartition(".")[2] in ("imputation", "risk", "selection")
         result = job(spark, source, str(target)) if reads_cases else job(spark, source)
         frame = pd.DataFrame(result.collect(), columns=result.columns)
         return frame.set_index(IDS).sort_index() if "stay_id" in frame else frame
