@@ -6,13 +6,17 @@ A phrase is scored by its symmetric conditional probability at its weakest cut:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.llm.frames import bucket_of, lookup, settle
+from anchorline.functions.aggregates import as_columns, highest
+from anchorline.llm.frames import bucket_of, settle
 from anchorline.llm.phrase_counts import count_phrases
+from anchorline.operators.events import stack
 
 MIN_COUNT = 10
 TOP = 2000
 SUBSUMED_PERCENT = 50
+COMMON_PARTS = 10_000
 
+_COMMON_PART_BYTES = 1000
 _HEATS = 256
 
 COLLOCATIONS_SQL = r"""
@@ -69,32 +73,45 @@ def rank_collocations(counts: DataFrame, top: int = TOP, subsumed_percent: int =
 
     A pair is left out if a phrase of three words that holds it has ``subsumed_percent`` of its occurrences.
     """
-    cuts = counts.where("size(words) > 1").selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
-    sides = "stack(2, TRUE, slice(words, 1, cut), FALSE, slice(words, cut + 1, 2)) AS (is_first, part)"
-    parts = cuts.selectExpr("lang", "array_join(words, ' ') AS phrase", "count AS a", "cut", sides)
-    parts = parts.withColumn("part", F.struct("lang", F.array_join("part", " ").alias("phrase")))
-    frequencies = counts.where("size(words) IN (1, 2)").selectExpr(
-        "struct(lang, array_join(words, ' ') AS phrase) AS part", "count"
+    phrases = counts.selectExpr("lang", "array_join(words, ' ') AS phrase", "count", "size(words) AS size")
+    cuts = phrases.where("size > 1").selectExpr("*", "count AS a", "explode(sequence(1, size - 1)) AS cut")
+    sides = "TRUE, substring_index(phrase, ' ', cut), FALSE, substring_index(phrase, ' ', cut - size)"
+    parts = cuts.selectExpr("lang", "phrase", "a", "cut", f"stack(2, {sides}) AS (is_first, part)")
+    frequencies = phrases.where("size IN (1, 2)").selectExpr("lang", "phrase AS part", "count")
+    holders = parts.where("contains(part, ' ')").selectExpr("lang", "part AS phrase", "a AS longer")
+
+    known = {"a": highest("a"), "longer": highest("longer")}
+    scores = []
+    for cut in (1, 2):
+        known[f"l{cut}"] = highest("count").where(f"cut = {cut} AND is_first")
+        known[f"r{cut}"] = highest("count").where(f"cut = {cut} AND NOT is_first")
+        scores.append(f"1000000 * {_exact('a')} * a DIV ({_exact(f'l{cut}')} * r{cut}) AS score{cut}")
+    scored = (
+        stack([_with_counts(parts, frequencies), holders])
+        .groupBy("lang", "phrase")
+        .agg(*as_columns(known))
+        .where(f"longer IS NULL OR 100 * longer < {subsumed_percent} * a")
+        .selectExpr("*", *scores)
     )
-
-    both = F.expr("max(IF(is_first, count, NULL)) AS l"), F.expr("max(IF(is_first, NULL, count)) AS r")
-    score = "1000000 * CAST(a AS DECIMAL(38, 0)) * a DIV (CAST(l AS DECIMAL(38, 0)) * r)"
-    weakest = (
-        lookup(parts, frequencies, "part", ["phrase"])
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase", "a", "cut")
-        .agg(*both)
-        .groupBy("lang", "phrase", "a")
-        .agg(F.expr(f"min(struct({score} AS score, cut, l, r)) AS weakest"))
-    )
-    pairs = parts.where("contains(part.phrase, ' ')").groupBy("part.lang", "part.phrase")
-    stands_alone = f"longer IS NULL OR 100 * longer < {subsumed_percent} * a"
-    own = weakest.join(pairs.agg(F.max("a").alias("longer")), ["lang", "phrase"], "left").where(stands_alone)
-    best = _top_per_language(own.select("lang", "phrase", "a", "weakest.*"), top)
+    weakest = [f"IF(score2 < score1, {name}2, {name}1) AS {name}" for name in ("l", "r", "score")]
+    best = _top_per_language(scored.selectExpr("lang", "phrase", "a", *weakest), top)
     totals = counts.where("size(words) = 0").selectExpr("lang", "count AS n")
     return settle(best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "phrases")
 
 
+def _exact(count: str) -> str:
+    return f"CAST({count} AS DECIMAL(38, 0))"
+
+
+def _with_counts(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Add each part's ``count``. Only a common part is in many phrases, so the commonest short ones are broadcast."""
+    short = frequencies.where(f"octet_length(lang) + octet_length(part) <= {_COMMON_PART_BYTES}")
+    commonest = settle(short.orderBy(F.desc("count")).limit(COMMON_PARTS), "common-parts")
+    looked_up = parts.join(F.broadcast(commonest), ["lang", "part"], "left")
+    others = looked_up.where("count IS NULL").drop("count").join(frequencies, ["lang", "part"])
+    return looked_up.where("count IS NOT NULL").unionByName(others)
+
+
 def _top_per_language(scored: DataFrame, top: int) -> DataFrame:
     """Rank in heats first, so that no task sorts all phrases of a language."""
     for group in (["lang", bucket_of(_HEATS, "phrase")], ["lang"]):

@@ -15,7 +15,7 @@ WORD_BITS = 21
 WORD_IDS = 1 << WORD_BITS
 CONTAINER_SLOTS = 1 << 13
 
-_PROBES = 24
+_PROBES = 16
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -50,7 +50,8 @@ class HatTrie:
 
     def add(self, keys: np.ndarray) -> None:
         """Count one occurrence for each of ``keys``."""
-        counts = np.ones(len(keys), np.int64)
+        # Keys in order visit the containers one after the other, while each is in the cache.
+        keys, counts = np.unique(keys, return_counts=True)
         while True:
             edges = self._descend(keys)
             refused = self._insert(keys, counts, self._children[edges])
@@ -61,9 +62,11 @@ class HatTrie:
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
         """The word ids of every phrase, a column each, and the counts."""
-        used = self._keys != 0
-        keys = self._keys[used]
-        return np.stack([word_at(keys, depth).astype(np.int32) for depth in range(DEPTH)]), self._counts[used]
+        used = np.flatnonzero(self._keys != 0)
+        keys, ids = self._keys[used], np.empty((DEPTH, len(used)), np.int32)
+        for depth in range(DEPTH):
+            ids[depth] = word_at(keys, depth)
+        return ids, self._counts[used]
 
     def _descend(self, keys: np.ndarray) -> np.ndarray:
         """The edge that leads to each key's container."""
@@ -75,15 +78,15 @@ class HatTrie:
         return edges
 
     def _insert(self, keys: np.ndarray, counts: np.ndarray, containers: np.ndarray) -> np.ndarray:
-        """Add the counts by quadratic probing, and return which of the keys found no slot."""
+        """Add the counts of distinct keys by quadratic probing, and return which of them found no slot."""
         mask, waiting = self._slots - 1, np.arange(len(keys))
         slots = containers * self._slots | mix(keys).view(np.int64) & mask
         for step in range(1, _PROBES + 1):
             free = np.flatnonzero(self._keys[slots] == 0)
             self._keys[slots[free]] = keys[free]
-            found = self._keys[slots] == keys
-            np.add.at(self._counts, slots, counts[waiting] * found)
-            missed = np.flatnonzero(~found)
+            is_placed = self._keys[slots] == keys
+            placed, missed = np.flatnonzero(is_placed), np.flatnonzero(~is_placed)
+            self._counts[slots[placed]] += counts[waiting[placed]]
             keys, waiting, slots = keys[missed], waiting[missed], slots[missed]
             slots = slots & ~mask | (slots + step) & mask
         return waiting
@@ -105,14 +108,14 @@ class HatTrie:
         order = np.argsort(every_edge)
         self._edges = every_edge[order]
         self._children = np.concatenate([np.delete(self._children, full), children, containers[to_node]])[order]
-        return np.append(keys, held[held != 0]), np.append(counts, held_counts[held != 0])
+        used = np.flatnonzero(held != 0)
+        return np.append(keys, held.take(used)), np.append(counts, held_counts.take(used))
 
     def _divide(self, edge: int, held: np.ndarray, refused: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The edges that replace a full one, and whether each is for a single word that gets a node."""
         node, first = divmod(int(self._edges[edge]), WORD_IDS)
         stop = self._edges[edge + 1] - node * WORD_IDS if edge + 1 < len(self._edges) else WORD_IDS
-        refused = np.sort(refused)
-        keys = np.append(held[held != 0], refused[run_offsets(refused)[:-1]])
+        keys = np.append(held.compress(held != 0), refused)
         words, sizes = np.unique(word_at(keys, self._depths[node]), return_counts=True)
         fill = min(self._slots // 2, (len(keys) + 1) // 2)
         busy = words[sizes > fill]

@@ -25,7 +25,7 @@ class Run(NamedTuple):
 
     @classmethod
     def of(cls, words: pa.Array, ids: np.ndarray, counts: np.ndarray, in_runs: bool = False) -> "Run":
-        """Sort phrases and add up equal ones. Those that lie ``in_runs`` which are sorted need only be merged."""
+        """Sort the words and phrases. Phrases that lie ``in_runs`` which are sorted need only be merged."""
         distinct = words.dictionary_encode()
         by_text = pc.sort_indices(distinct.dictionary).to_numpy()
         ranks = np.empty(len(by_text), np.int32)
@@ -35,9 +35,7 @@ class Run(NamedTuple):
             order = np.argsort(pack(ids), kind="mergesort" if in_runs else "quicksort")
         else:
             order = np.lexsort(ids[::-1])
-        ids = ids.take(order, axis=1)
-        heads = run_offsets(*ids)[:-1]
-        return cls(distinct.dictionary.take(by_text), ids.take(heads, axis=1), np.add.reduceat(counts[order], heads))
+        return cls(distinct.dictionary.take(by_text), ids.take(order, axis=1), counts[order])
 
     @classmethod
     def merge(cls, runs: Iterable["Run"]) -> "Run":
@@ -45,7 +43,9 @@ class Run(NamedTuple):
         words, ids, counts = zip(*runs)
         firsts = offsets_of([len(own) for own in words]).astype(np.int32)
         ids = np.concatenate([own.astype(np.int32) + first for own, first in zip(ids, firsts)], axis=1)
-        return cls.of(pa.concat_arrays(words), ids, np.concatenate(counts), in_runs=True)
+        words, ids, counts = cls.of(pa.concat_arrays(words), ids, np.concatenate(counts), in_runs=True)
+        bounds = run_offsets(*ids)
+        return cls(words, ids.take(bounds[:-1], axis=1), np.diff(offsets_of(counts)[bounds]))
 
     def split(self, parts: np.ndarray) -> Iterator[tuple[int, "Run"]]:
         """Given each phrase's part, the run of each part, with only the words that it uses."""
@@ -62,8 +62,8 @@ class Run(NamedTuple):
 
     def to_bytes(self) -> bytes:
         """The run as compressed Arrow data. No word may hold a line feed."""
-        ids = self.ids.astype(np.min_scalar_type(len(self.words))).ravel()
-        words, ids, counts = (lists(values, np.array([0, len(values)])) for values in (self.words, ids, self.counts))
+        numbers = (values.astype(np.min_scalar_type(values.max())).ravel() for values in (self.ids, self.counts))
+        words, ids, counts = (lists(values, np.array([0, len(values)])) for values in (self.words, *numbers))
         row = pa.record_batch([pc.binary_join(words, pa.scalar(b"\n")), ids, counts], self._fields)
         sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -76,4 +76,4 @@ class Run(NamedTuple):
         """The inverse of :meth:`to_bytes`."""
         row = pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
         ids, counts = (row[name].flatten().to_numpy() for name in ("ids", "counts"))
-        return cls(pc.split_pattern(row["words"], b"\n").flatten(), ids.reshape(DEPTH, -1), counts)
+        return cls(pc.split_pattern(row["words"], b"\n").flatten(), ids.reshape(DEPTH, -1), counts.astype(np.int64))

@@ -83,7 +83,8 @@ def test_counts_equal_plain_counting(spark, texts, monkeypatch, min_count, limit
     assert sorted((row["lang"], tuple(row["words"]), row["count"]) for row in rows) == sorted(expected)
 
 
-def test_collocations_equal_plain_ranking(spark, texts):
+def test_collocations_equal_plain_ranking(spark, texts, monkeypatch):
+    monkeypatch.setattr("anchorline.llm.collocations.COMMON_PARTS", 300)
     found = mine_collocations(in_languages(spark, texts), top=25).collect()
     assert sorted(found) == sorted(plain_ranking(plain_counts(texts), 25)) and len(found) == 100
 
