@@ -23,8 +23,8 @@ from anchorline.llm.units import Terms
 
 FEATURE_BITS = 24
 STEM_BYTES = (5, 7)
-# The deviance that a feature must explain to get a weight: that of 5, 4, 3 or 2 standard errors, or none at all.
-PENALTIES = (25, 16, 9, 4, 0)
+# The deviance that a feature must explain to get a weight: that of 5, 3 or 2 standard errors, or none at all.
+PENALTIES = (25, 9, 4, 0)
 SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 64 << 20
 
@@ -32,6 +32,8 @@ _ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 # Added to the length of every text, so that one word in a very short one is not overwhelming.
 _PRIOR_WORDS = 50
 _RIDGE = 0.02
+# With this many rows of each class, a single fold can compare two penalties.
+_ENOUGH_TO_JUDGE = 100
 
 
 class _Matrix(NamedTuple):
@@ -183,23 +185,39 @@ def _fit_links(
     for target in targets.T:
         # Dealing the rows in the order of their labels gives every fold its share of a rare class.
         fold = np.argsort(np.argsort(target, kind="stable")) % folds
-        penalty, predicted = _best_penalty(matrix, inputs, target, fold, penalties)
+        held_out = [fold == number for number in range(folds)]
+        penalty, predicted = _cross_validate(matrix, inputs, target, held_out, penalties)
         yield _fit_link(matrix, inputs, target, penalty), _best_threshold(predicted, target)
         inputs = np.column_stack([inputs, predicted])
 
 
-def _best_penalty(
-    matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, fold: np.ndarray, penalties: Sequence[float]
+def _cross_validate(
+    matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, folds: Sequence[np.ndarray], penalties: Sequence[float]
 ) -> tuple[float, np.ndarray]:
-    """Relax the penalty until the log-loss out of fold rises. Return the best one and its predictions."""
-    least_loss, best = np.inf, None
-    for penalty in sorted(penalties, reverse=True):
-        predicted = _out_of_fold(matrix, inputs, target, fold, penalty)
-        loss = -np.nansum(np.log(np.abs(1 - target - predicted) + 1e-12))
-        if loss > least_loss:
+    """The best penalty, and with it each row's probability by a model that was fitted without the row's fold.
+
+    The penalty is relaxed for as long as that lowers the held-out log-loss. Where a single fold judges, it must do so
+    by more than a standard error.
+    """
+
+    @functools.cache
+    def held_out(penalty: float, fold: int) -> np.ndarray:
+        link = _fit_link(matrix, inputs, np.where(folds[fold], np.nan, target), penalty)
+        return link.predict(matrix, inputs) * folds[fold]
+
+    def losses(penalty: float) -> np.ndarray:
+        predicted = sum(held_out(penalty, fold) for fold in range(judging))
+        return np.nan_to_num(-np.log(np.abs(1 - target - predicted) + 1e-12))[np.any(folds[:judging], axis=0)]
+
+    rarer = min((target == 0).sum(), (target == 1).sum())
+    judging = 1 if rarer >= _ENOUGH_TO_JUDGE * len(folds) else len(folds)
+    best, *milder = sorted(penalties, reverse=True)
+    for penalty in milder if rarer else ():
+        gains = losses(best) - losses(penalty)
+        if gains.sum() < (gains.std() * len(gains) ** 0.5 if judging == 1 else 0):
             break
-        least_loss, best = loss, (penalty, predicted)
-    return best
+        best = penalty
+    return best, sum(held_out(best, fold) for fold in range(len(folds)))
 
 
 def _best_threshold(predicted: np.ndarray, target: np.ndarray) -> float:
@@ -212,23 +230,13 @@ def _best_threshold(predicted: np.ndarray, target: np.ndarray) -> float:
     return float(-levels[best : best + 2].mean())
 
 
-def _out_of_fold(
-    matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, fold: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Each row's probability by a model that was fitted without its fold."""
-    predicted = np.zeros(len(target))
-    for held_out in (fold == number for number in np.unique(fold)):
-        link = _fit_link(matrix, inputs, np.where(held_out, np.nan, target), penalty)
-        predicted[held_out] = link.predict(matrix, inputs)[held_out]
-    return predicted
-
-
 def _fit_link(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, penalty: float) -> Link:
     """Penalized logistic regression on the rows whose target is not NaN."""
     if not (target == 1).any():
         return Link(np.zeros(0, np.int64), np.zeros(0), -20 * np.eye(inputs.shape[1])[0])
     features, scales = _telling_features(matrix, target, penalty)
-    matrix = matrix.only(features)
+    rows, found, values = matrix.only(features)
+    matrix = _Matrix(rows.astype(np.intp), found, values)
     weights, chain_weights = np.zeros(len(features)), np.zeros(inputs.shape[1])
 
     def gradients() -> list[np.ndarray]:
