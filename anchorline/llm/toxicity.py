@@ -221,13 +221,12 @@ def _cross_validate(
 
 
 def _best_threshold(predicted: np.ndarray, target: np.ndarray) -> float:
-    """The probability from which on calling rows positive has the best F1 score, midway to the next lower row."""
+    """The cut between two rows that makes the fewest errors, or one half if none does better than flagging nothing."""
     levels, level = np.unique(-predicted[~np.isnan(target)], return_inverse=True)
-    found = np.cumsum(np.bincount(level, target[~np.isnan(target)]))
-    if len(levels) < 2 or not found[-1]:
+    gains = np.cumsum(np.bincount(level, 2 * target[~np.isnan(target)] - 1))[:-1]
+    if gains.max(initial=0) <= 0:
         return 0.5
-    best = np.argmax((found / (np.cumsum(np.bincount(level)) + found[-1]))[:-1])
-    return float(-levels[best : best + 2].mean())
+    return float(-levels[gains.argmax() : gains.argmax() + 2].mean())
 
 
 def _fit_link(matrix: _Matrix, inputs: np.ndarray, target: np.ndarray, penalty: float) -> Link:

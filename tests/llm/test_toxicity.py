@@ -41,6 +41,14 @@ def test_a_category_that_was_only_memorized_earns_no_trust(spark):
     assert len(chain.links["insult"].features) > 10_000 and abs(chain.links["toxic"].chain_weights[1]) < 1
 
 
+def test_labels_that_the_text_cannot_explain_flag_nothing(spark):
+    rng = random.Random(9)
+    docs = documents(spark, {doc_id: prose(rng, 50) for doc_id in range(90)})
+    labels = spark.createDataFrame([(doc_id, 0, 0, int(doc_id < 11)) for doc_id in range(90)], LABELS)
+    chain = fit_chain(docs, labels, ["toxic"])
+    assert classify(docs, chain).where(chain.flags("toxic", F.col("probabilities"))).isEmpty()
+
+
 def test_a_text_at_the_threshold_is_flagged(spark):
     chain = ClassifierChain({"toxic": Link(np.zeros(0, np.int64), np.zeros(0), np.zeros(1))}, {"toxic": 0.5})
     scored = classify(documents(spark, {1: "any words"}), chain)
