@@ -175,4 +175,4 @@ class StoredTable:
 def target_folder(spark: SparkSession, target: str | None, job: str, source: str) -> str:
     """Where a job stores its tables: ``target``, or else the shared checkpoint folder's one for this job and source."""
     name = f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-    return target or f"{shared_folder(spark)}/anchorline-tables/{name}"
+    return target or f"{shared_folder(spark)}/anchorline-results/{name}"

@@ -44,8 +44,10 @@ class TableFolder(Folder):
     def contents(self) -> Contents:
         """The latest record."""
         records = self.glob("_log/*.json")
-        found = Contents(**json.loads(self.read(records[-1]))) if records else Contents()
-        return found._replace(files=[SlabFile(*file) for file in found.files])
+        found = json.loads(self.read(records[-1])) if records else {"files": []}
+        if "files" not in found:
+            raise FileExistsError(f"{self.path} holds a table from before slabs, so choose a new target")
+        return Contents(**found | {"files": [SlabFile(*file) for file in found["files"]]})
 
     def record(self, contents: Contents) -> None:
         """Make ``contents`` the latest record."""

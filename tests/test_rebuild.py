@@ -85,10 +85,12 @@ def test_a_single_stage_reads_the_stored_ones_before_it_and_withdraws_those_afte
     assert [version is not None for version in versions(spark, target)] == [True, True, False, False]
 
 
-def test_running_twice_leaves_what_running_once_does(spark, sample):
+def test_running_twice_leaves_what_running_once_does(spark, sample, tmp_path):
+    source = tmp_path / "never-used-before"
+    source.symlink_to(sample)
     for _ in range(2):
-        rows = stages.airway_events(spark, f"{sample}/").count()
-    folder = Path(target_folder(spark, None, "airway_events", f"{sample}/"))
+        rows = stages.airway_events(spark, str(source)).count()
+    folder = Path(target_folder(spark, None, "airway_events", str(source)))
     assert [path.name for path in folder.iterdir()] == ["airway_events"]
     assert sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")) == rows
 
