@@ -5,8 +5,10 @@ one tests any 64-bit hash, such as that of a key together with a stretch of time
 (Putze, Sanders and Singler, 2007), so a test is one array access in generated code.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ MEMBERS_PER_WORD = 4
 CAPACITY = 16 * MAX_WORDS
 
 _PAGE_WORDS = 4096
-_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {6 * number}) & 63))" for number in range(4))
+# The low bits of a hash choose four bits of a word, and the others choose the word.
+_BIT_SHIFTS, _PLACE_SHIFT = (0, 6, 12, 18), 24
+_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,17 @@ class BloomFilter:
         word = F.get(self.words.scalar(), F.expr(_place(self.size)))
         return hashed.where(F.bitwise_not(word).bitwiseAND(F.expr(_BITS)) == 0).drop("_hash")
 
+    def for_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The same test for hashes that a task computes in NumPy, as a function that carries the filter with it."""
+        words = self.words.toArrow()["words"][0].values.to_numpy().view(np.uint64)
+
+        def passes(hashes: np.ndarray) -> np.ndarray:
+            hashes = hashes.view(np.uint64)
+            word = words[(hashes >> _PLACE_SHIFT) % len(words)]
+            return np.all([(word >> ((hashes >> shift) & 63)) & 1 for shift in _BIT_SHIFTS], axis=0)
+
+        return passes
+
 
 def _place(size: int) -> str:
-    return f"INT(shiftrightunsigned(_hash, 24) % {size})"
+    return f"INT(shiftrightunsigned(_hash, {_PLACE_SHIFT}) % {size})"

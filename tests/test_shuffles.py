@@ -65,6 +65,13 @@ def test_a_bloom_filter_keeps_every_member_and_few_strangers(spark):
     assert found == 50_000 and strangers < 10_000
 
 
+def test_a_bloom_filter_answers_alike_in_sql_and_for_arrays(spark):
+    members = BloomFilter.of(spark.range(2_000), "xxhash64(id)", 500)
+    probes = spark.range(20_000).selectExpr("xxhash64(id) AS probe")
+    hashes = probes.toArrow()["probe"].to_numpy()
+    assert set(hashes[members.for_arrays()(hashes)]) == {row.probe for row in members.keep(probes, "probe").collect()}
+
+
 def test_an_overfull_bloom_filter_stays_bounded_and_loses_no_member(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 10)
     members = BloomFilter.of(spark.range(5_000), "xxhash64(id)", 5_000)
