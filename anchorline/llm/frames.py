@@ -5,7 +5,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anchorline.sources.scratch import materialize, scratch_path, short_lived_scratch
@@ -123,6 +123,11 @@ def sharing_key(rows: DataFrame, key: str, member: str) -> DataFrame:
     return salted.join(by_key.where("least < most").drop("most"), [key, "_salt"]).drop("_salt")
 
 
+def cogrouped(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps:
+    """Both sides grouped by ``key``. The right one gets columns of its own, so they may stem from one table."""
+    return left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key))
+
+
 class _ByValue:
     """Unpickles as ``value``, also where this package's classes cannot be imported."""
 

@@ -24,9 +24,16 @@ class Router(NamedTuple):
     output_weights: np.ndarray
     output_bias: np.ndarray
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-self._layers(_directions(vectors))[1], axis=1, kind="stable")
+    @property
+    def width(self) -> int:
+        """The number of components that it sees."""
+        return len(self.hidden_weights)
+
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and partition, the logarithm of the probability that a neighbour lies there."""
+        logits = self._layers(_directions(vectors))[1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
     def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
@@ -95,6 +102,7 @@ def _bisect(size: int, edges: np.ndarray, lower_size: int, rng: np.random.Genera
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled to a mean square of 1."""
+    """The vectors scaled to a mean square of 1. Zeros, which have no direction, count as the diagonal."""
+    vectors = np.where(vectors.any(axis=1, keepdims=True), vectors, 1)
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)
     return (scaled / np.sqrt(np.mean(scaled**2, axis=1, keepdims=True))).astype(np.float32)

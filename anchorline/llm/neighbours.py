@@ -1,8 +1,9 @@
-"""Approximate search for the largest inner products, over learned partitions.
+"""Approximate search for the largest inner products, over a tree of learned partitions.
 
-Every vector is stored in its most probable partition. A query visits its most probable ones and is scored exactly
-against their vectors. How many it visits is measured against a brute-force search, because that depends on how
-clustered the vectors are. Large partitions and their queries are cut into blocks, so that no task sees all of them.
+Every vector is stored in its most probable leaf. A query visits its most probable ones and is scored exactly against
+their vectors. How many it visits is measured against a brute-force search, because that depends on how clustered the
+vectors are. Leaves keep their size as the table grows, so on clustered vectors the cost of a query does too. Large or
+much-visited leaves and their queries are cut into blocks, so that no task sees all of them.
 """
 
 import functools
@@ -15,100 +16,96 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.llm.arrays import lists, offsets_of, ranges, run_offsets
-from anchorline.llm.frames import bounded_sample, bucket_of, one_per_id, settle
-from anchorline.llm.learned_partitions import Router, fit_router
-from anchorline.sources.tables import small_table
+from anchorline.llm.arrays import ranges, run_offsets
+from anchorline.llm.frames import attach, bounded_sample, bucket_of, one_per_id, settle
+from anchorline.llm.partition_tree import Growth, PartitionTree, as_matrix, grow_tree
 
-SAMPLE_ROWS = 8192
-SAMPLE_ROWS_PER_PARTITION = 128
 TARGET_RECALL = 0.95
 TEST_QUERIES = 256
 BLOCK_ROWS = 1024
+LEAST_BEAM = 64
 
-_HITS = "query_id long, vec_id long, score double, partition int"
-_GRID = {"partition": "int", "columns": "int", "rows": "int"}
+_HITS = "query_id long, vec_id long, score double, partition string"
 
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All vectors with their ``partition``, the ``sizes`` of the partitions, and the classifier that routes to them."""
+    """The ``tree`` of classifiers, and all ``vectors`` with the ``partition`` of their leaf."""
 
+    tree: PartitionTree
     vectors: DataFrame
-    router: Router
-    sizes: np.ndarray
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """The ``k`` best vectors found for each query, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
         ``queries`` have ``vec_id`` and ``embedding``, and are screened like the vectors. A query never finds its own
         id. Scores are inner products in double precision, and ties go to the smaller ``vec_id``. A query visits
-        ``probes`` partitions, by default :meth:`probes_for`, and more if those hold too few vectors.
+        ``probes`` leaves, by default :meth:`probes_for`, and more if those hold too few vectors.
         """
-        queries, router, sizes = _usable(queries), self.router, self.sizes
-        probes = probes or self.probes_for(queries, k)
-
-        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ranking = router.ranking(_matrix(batch, len(router.hidden_weights)))
-                too_few = np.cumsum(sizes[ranking], axis=1) - sizes[ranking] <= k
-                visited = too_few | (np.arange(len(sizes)) < probes)
-                partitions = lists(ranking[visited].astype(np.int32), offsets_of(visited.sum(axis=1)))
-                yield batch.append_column("partitions", partitions)
-
-        routed = settle(queries.mapInArrow(route, queries.schema.toDDL() + ", partitions array<int>"), "queries")
-        visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
-        blocks = [
-            {"partition": number, "columns": int(sizes[number]) // block_rows + 1, "rows": count // block_rows + 1}
-            for number, count in visits.groupBy("partition").count().collect()
-        ]
-        grid = F.broadcast(small_table(queries.sparkSession, blocks, _GRID))
-        tiles = _tiled(visits, grid, "rows", "columns").cogroup(_tiled(self.vectors, grid, "columns", "rows"))
+        queries = settle(_usable(queries), "queries")
+        visits = settle(self._visits(queries, k, probes or self.probes_for(queries, k)), "visits")
+        visitors = visits.groupBy("partition", "size").count()
+        grid = {"columns": F.col("size") / block_rows, "rows": F.col("count") / block_rows}
+        grid = visitors.select("partition", *(F.ceil(blocks).cast("int").alias(axis) for axis, blocks in grid.items()))
+        grid = settle(grid, "grid")
+        visiting = visits.drop("size").join(queries, "vec_id")
+        tiles = _tiled(visiting, grid, "rows", "columns").cogroup(_tiled(self.vectors, grid, "columns", "rows"))
         hits = tiles.applyInArrow(functools.partial(_best_in_tile, k), _HITS)
         return _top(hits, k).select("query_id", "rank", "vec_id", "score")
 
+    def scored_pairs(self, queries: DataFrame, k: int, probes: int) -> int:
+        """The number of inner products that a :meth:`search` would take, found without taking them."""
+        return self._visits(_usable(queries), k, probes).agg(F.sum("size")).first()[0] or 0
+
     def probes_for(
         self, queries: DataFrame, k: int, recall: float = TARGET_RECALL, test_queries: int = TEST_QUERIES
     ) -> int:
-        """The fewest partitions to visit for this ``recall``, by :meth:`recall_curve`."""
-        return int(np.searchsorted(self.recall_curve(queries, k, test_queries), recall)) + 1
+        """The fewest leaves to visit for this ``recall``, by :meth:`recall_curve`."""
+        return len(self.recall_curve(queries, k, recall, test_queries))
 
-    def recall_curve(self, queries: DataFrame, k: int, test_queries: int = TEST_QUERIES) -> np.ndarray:
-        """The recall with 1, 2, ... probes, from a brute-force search of all vectors for ``test_queries`` queries."""
-        tested = bounded_sample(_usable(queries), "vec_id", test_queries, seed=1).toArrow().sort_by("vec_id")
+    def recall_curve(
+        self, queries: DataFrame, k: int, up_to: float = 1.0, test_queries: int = TEST_QUERIES
+    ) -> np.ndarray:
+        """The recall with 1, 2, ... probes until it reaches ``up_to``, by a brute-force search for ``test_queries``."""
+        sample = settle(bounded_sample(_usable(queries), "vec_id", test_queries, seed=1), "test-queries")
+        tested = sample.toArrow()
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _best_in_tile(k, tested, pa.table(batch)).to_batches()
 
-        truth = _top(self.vectors.mapInArrow(scan, _HITS), k).toArrow()
-        if not len(truth):
-            return np.ones(len(self.sizes))
-        places = np.argsort(self.router.ranking(_matrix(tested, len(self.router.hidden_weights))), axis=1)
-        needed = places[np.searchsorted(tested["vec_id"], truth["query_id"]), truth["partition"].to_numpy()]
-        return np.cumsum(np.bincount(needed, minlength=len(self.sizes))) / len(truth)
+        truth = _top(self.vectors.mapInArrow(scan, _HITS), k).selectExpr("query_id AS vec_id", "partition")
+        truth, curve = settle(truth, "true-neighbours"), np.zeros(0)
+        while not (enough := curve >= min(up_to, 1.0)).any():
+            beam = _beam(k, len(curve) + 1)
+            needed = truth.join(self.tree.route(sample, beam), truth.columns, "left").select("probe").toArrow()[0]
+            missed = len(needed) - np.cumsum(np.bincount(needed.drop_null().to_numpy() - 1, minlength=beam))
+            curve = np.append(curve, 1 - missed[len(curve) :] / max(len(needed), 1))
+        return curve[: enough.argmax() + 1]
 
+    def _visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        seen = F.sum("size").over(Window.partitionBy("vec_id").orderBy("probe")) - F.col("size")
+        routes = self.tree.route(queries, _beam(k, probes)).withColumn("seen", seen)
+        return routes.where((F.col("probe") <= probes) | (F.col("seen") <= k)).select("vec_id", "partition", "size")
 
-def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, partitions: int | None = None) -> PartitionIndex:
-    """Learn partitions from at most ``sample_rows`` of ``vectors`` (``vec_id``, ``embedding``), and index all of them.
 
-    Vectors that are null, zero, or hold null or non-finite components take no part, and short ones count as padded with
-    zeros. Rows without ``vec_id`` are left out, and rows with one id count once, by the greatest vector. Other columns
-    are ignored, and an empty table gives an index that finds nothing.
+def build_index(vectors: DataFrame, growth: Growth = Growth()) -> PartitionIndex:
+    """Learn partitions from bounded samples of ``vectors`` (``vec_id``, ``embedding``), and index all of them.
+
+    Vectors that are null, zero, or hold null or non-finite components take no part. Short ones count as padded with
+    zeros, and overlong ones are routed by their first components but scored whole. Rows without ``vec_id`` are left
+    out, and rows with one id count once, by the greatest vector. Other columns are ignored, and an empty table gives an
+    index that finds nothing.
     """
-    vectors = _usable(vectors)
-    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows).toArrow().sort_by("vec_id"), width)
-    partitions = max(min(partitions or len(sample) // SAMPLE_ROWS_PER_PARTITION, len(sample)), 1)
-    router = fit_router(sample, partitions)
+    return PartitionIndex(*grow_tree(_usable(vectors), growth))
 
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("partition", pa.array(router.ranking(_matrix(batch, width))[:, 0], pa.int32()))
 
-    indexed = settle(vectors.mapInArrow(assign, vectors.schema.toDDL() + ", partition int"), "vector-index")
-    sizes = dict(indexed.groupBy("partition").count().collect())
-    return PartitionIndex(indexed, router, np.array([sizes.get(partition, 0) for partition in range(partitions)]))
+def _beam(k: int, probes: int) -> int:
+    """The nodes to follow per level. It grows in large steps, so that one routing measures many numbers of probes."""
+    beam = LEAST_BEAM
+    while beam < max(probes, k + 1):
+        beam *= 4
+    return beam
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -116,16 +113,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)")
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    lengths = np.asarray(pc.list_value_length(rows["embedding"]))
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(rows["embedding"]))
-    return matrix[:, :width]
-
-
 def _tiled(rows: DataFrame, grid: DataFrame, own_axis: str, other_axis: str):
     """Put each row into one block along its own axis of its partition's grid, and into every block along the other."""
-    placed = rows.join(grid, "partition").withColumn(own_axis, bucket_of(F.col(own_axis), "vec_id"))
+    placed = attach(rows, grid, "partition", ["vec_id"]).withColumn(own_axis, bucket_of(F.col(own_axis), "vec_id"))
     spread = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
     return spread.groupBy("partition", "rows", "columns")
 
@@ -141,8 +131,8 @@ def _best_in_tile(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     A matrix product rounds differently from place to place, which would break ties at random. It only shortlists, and
     the scores are then summed in the order of the components.
     """
-    width = pc.max(pc.list_value_length(vectors["embedding"])).as_py() or 1
-    left, right = _matrix(queries, width), _matrix(vectors, width)
+    width = min(pc.max(pc.list_value_length(side["embedding"])).as_py() or 1 for side in (queries, vectors))
+    left, right = as_matrix(queries, width), as_matrix(vectors, width)
     query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     listed = query_ids[:, None] != vec_ids
     if len(vectors) > k + 1:

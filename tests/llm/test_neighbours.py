@@ -4,10 +4,12 @@ import functools
 import operator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from anchorline.llm.learned_partitions import balanced_parts, fit_router, neighbour_graph
 from anchorline.llm.neighbours import build_index
+from anchorline.llm.partition_tree import Growth
 from anchorline.llm.queries import nearest_neighbours, table
 from tests.llm.corpus import CLASHING
 
@@ -37,12 +39,41 @@ def test_visiting_every_partition_is_exact(spark):
         del products[query_id]
         best = sorted((-functools.reduce(operator.add, terms), vec_id) for vec_id, terms in products.items())
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:40], 1)]
-    index, queries = build_index(frame, partitions=8), frame.where("vec_id % 10 = 0")
-    assert index.sizes.sum() == len(vectors)
-    assert sorted(index.search(queries, k=40, probes=8, block_rows=50).collect()) == expected
+    index, queries = build_index(frame, Growth(leaf_rows=30)), frame.where("vec_id % 10 = 0")
+    sizes = [leaf.size for leaf in index.tree.nodes.where("leaf").collect()]
+    assert sum(sizes) == index.vectors.count() == len(vectors) and len(sizes) >= 8 and max(sizes) >= 80
+    assert sorted(index.search(queries, k=40, probes=len(sizes), block_rows=50).collect()) == expected
     assert index.search(queries, k=40, probes=1, block_rows=7).count() == len(expected)
 
 
+def test_work_grows_in_proportion_to_clustered_vectors(spark):
+    pairs = []
+    for rows in (4000, 16000):
+        rng = np.random.default_rng(13)
+        points = rng.normal(size=(rows // 40, 32))[rng.integers(rows // 40, size=rows)] + rng.normal(0, 0.1, (rows, 32))
+        points = np.float32(points / np.linalg.norm(points, axis=1, keepdims=True))
+        frame = spark.createDataFrame(pa.table({"vec_id": np.arange(rows), "embedding": list(points)}))
+        index, queries = build_index(frame, Growth(leaf_rows=256, fanout=16)), frame.where("vec_id % 20 = 0")
+        probes = index.probes_for(queries, k=20)
+        pairs.append(index.scored_pairs(queries, 20, probes))
+
+        products = np.where(np.arange(0, rows, 20)[:, None] == np.arange(rows), -np.inf, points[::20] @ points.T)
+        truth = {(20 * row, near) for row, nearest in enumerate(np.argsort(-products)[:, :20]) for near in nearest}
+        found = {(row.query_id, row.vec_id) for row in index.search(queries, 20, probes).collect()}
+        assert len(found & truth) >= 0.9 * len(truth)
+        assert index.tree.nodes.where("leaf AND size > 256").isEmpty()
+    assert pairs[1] <= 6 * pairs[0]
+
+
+def test_an_overlong_vector_is_scored_whole_and_widens_no_classifier(spark):
+    rows = [(vec_id, [1.0, vec_id / 512]) for vec_id in range(300)]
+    rows += [(vec_id, [0.0] * 5000 + [2.0]) for vec_id in (300, 301)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    index = build_index(vectors)
+    assert index.tree.root.width == 2
+    assert index.search(vectors.where("vec_id = 300"), k=1).collect() == [(300, 1, 301, 4.0)]
+
+
 def test_fewer_candidates_than_wanted(spark):
     for rows, expected in [([], []), ([(0, [1.0]), (1, [-2.0])], [(0, 1, 1, -2.0), (1, 1, 0, -2.0)])]:
         vectors = spark.createDataFrame(rows, VECTORS)
@@ -54,6 +85,6 @@ def test_partitions_are_balanced_and_keep_clusters_together():
     points = rng.normal(size=(64, 24))[rng.integers(64, size=4096)] + rng.normal(0, 0.3, (4096, 24))
     sample, unseen = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), 2)
     assert set(np.bincount(balanced_parts(neighbour_graph(sample), 16))) == {128}
-    ranking = fit_router(sample, 16).ranking(unseen)
+    ranking = np.argsort(-fit_router(sample, 16).log_chances(unseen))
     homes = ranking[:, 0][neighbour_graph(unseen)]
     assert ((homes == ranking[:, :1]) | (homes == ranking[:, 1:2])).mean() > 0.95
