@@ -4,51 +4,28 @@ Triples of the items' words serve as seeds, adjacent ones and ones with gaps, wh
 Those that the corpus's word frequencies make likely by chance are left out, and each remaining hit joins a passage of
 the document to its item. A Smith-Waterman alignment of the two then decides.
 Rarity rests on single words because an item that leaked a million times has no rare n-grams of its own.
+
+A small benchmark is broadcast, and no document moves. Of a large one only Bloom filters of at most 32 MB are broadcast.
+The documents that may hold a seed are then set aside, and meet just the items whose seeds they do hold.
 """
 
-import functools
-import itertools
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.arrays import mix, offsets_of, ranges, run_offsets, small_batches
-from anchorline.llm.frames import bucket_of, clean_text, settle, shared_for_now, texts_by_id
+from anchorline.llm.arrays import lists, owners, small_batches
+from anchorline.llm.frames import bucket_of, clean_text, cogrouped, digest, lookup, settle, shared_for_now, texts_by_id
+from anchorline.llm.seeded_alignment import MATCHES, Criteria, HashSet, SeedIndex, likely_seeds, seed_shapes
 from anchorline.llm.units import Terms
+from anchorline.operators.bloom import BloomFilter
 
-MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 4 << 20
-# Where the words of a seed lie. A seed is its words alone, so one of any shape matches one of any other.
-SEED_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
-
-_MATCHES = "doc_id bigint, item_id bigint, score int, similarity double, end_word bigint"
-_PART_WORDS, _PART_STEP = 128, 64
-_ALIGNED_TOGETHER = 1 << 14
-
-
-@dataclass(frozen=True)
-class Criteria:
-    """When a passage counts as a copy of an item.
-
-    Its score must reach ``similarity`` times that of an exact copy. Whatever the item's length, the score of
-    ``sure_words`` equal words is enough, and less than that of ``least_words``, or of a shorter item, is not.
-
-    A seed is rare if words drawn by their frequency would form it with at most ``seed_chance``. The rarer half of an
-    item's triples are always seeds, and an item of one or two words is its own.
-    """
 
-    similarity: float = 0.4
-    sure_words: int = 13
-    least_words: int = 6
-    seed_chance: float = 1e-7
-
-    def needed_scores(self, item_words: np.ndarray) -> np.ndarray:
-        words = np.clip(self.similarity * item_words, self.least_words, self.sure_words)
-        return MATCH * np.minimum(words, item_words)
+_SEEDED = "item binary, item_id long, text string, frequencies array<double>, seeds array<long>"
 
 
 def benchmark_matches(
@@ -58,8 +35,8 @@ def benchmark_matches(
 
     A row has ``doc_id``, ``item_id``, the best alignment's ``score``, that as a share of an exact copy's
     (``similarity``), and the number of the document's words up to its end (``end_word``). Case and punctuation are
-    ignored. The benchmark is broadcast one block of about ``block_bytes`` at a time, each for two scans of the
-    documents, which are never shuffled. No result depends on the blocks.
+    ignored. The documents are scanned twice, however large the benchmark. One of up to ``block_bytes`` is broadcast,
+    and a larger one is joined in blocks of about that size. The result is the same either way.
 
     Null or empty texts and items match nothing, and long ones are searched and aligned whole. Documents without an id
     are left out, and those with one id count once, by the greatest text. Items with the same id or with none are all
@@ -67,21 +44,28 @@ def benchmark_matches(
     gives no rows.
     """
     texts, items = texts_by_id(documents), benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text"))
-    blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
-    tables = (items.where(bucket_of(blocks, "item_id") == block).distinct().toArrow() for block in range(blocks))
-    return functools.reduce(DataFrame.union, (_block_matches(texts, table, criteria) for table in tables))
+    blocks = items.selectExpr(_blocks(block_bytes)).first().blocks
+    if blocks == 1:
+        return _matches_by_broadcast(texts, items.distinct().toArrow(), criteria)
+    seeded = _seeded_items(texts, items.distinct().withColumn("block", bucket_of(blocks, "item_id", "text")), criteria)
+    return _matches_by_join(_suspects(texts, seeded), seeded, criteria, block_bytes)
+
 
+def _blocks(block_bytes: int) -> str:
+    """The aggregate that gives the number of blocks which the texts fill."""
+    return f"INT(coalesce(sum(octet_length(text) + 8), 0) DIV {block_bytes} + 1) AS blocks"
 
-def _block_matches(texts: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame:
+
+def _matches_by_broadcast(texts: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame:
     terms = Terms(items["text"])
     words = terms.hashes()
-    seeds = _SeedIndex(items["item_id"].combine_chunks(), words, terms.first, _frequencies(texts, words), criteria)
+    seeds = SeedIndex(items["item_id"].combine_chunks(), words, terms.first, _frequencies(texts, words), criteria)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(index.value.search, small_batches(batches, max_bytes=1 << 20))
 
     with shared_for_now(texts.sparkSession, seeds) as index:
-        return settle(texts.mapInArrow(search, _MATCHES), "benchmark-matches")
+        return settle(texts.mapInArrow(search, MATCHES), "benchmark-matches")
 
 
 def _frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -97,145 +81,89 @@ def _frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
             counts[size] += len(hashes)
         yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    with shared_for_now(texts.sparkSession, _HashSet(distinct)) as vocabulary:
+    with shared_for_now(texts.sparkSession, HashSet(distinct)) as vocabulary:
         found = texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").sum("count").toArrow()
     totals = np.ones(size + 1)
     totals[found[0].to_numpy()] = found[1].to_numpy()
     return totals[places] / totals[size]
 
 
-class _HashSet:
-    """Sorted distinct hashes, with a table of their leading bits that turns most others away without a search."""
+def _seeded_items(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """The items with a unique key ``item``, the ``frequencies`` of their words in the texts, and their ``seeds``."""
 
-    def __init__(self, hashes: np.ndarray):
-        self._hashes = hashes
-        self._shift = 60 - len(hashes).bit_length()
-        self._present = np.zeros(1 << (64 - self._shift), bool)
-        self._present[hashes >> self._shift] = True
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            terms = Terms(batch["text"])
+            block = batch["block"].take(owners(terms.first))
+            yield pa.record_batch({"block": block, "word": terms.hashes().view(np.int64)})
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``hashes`` are members, and which members they are."""
-        likely = np.flatnonzero(self._present[(hashes >> self._shift).view(np.int64)])
-        members = np.searchsorted(self._hashes[:-1], hashes[likely])
-        found = self._hashes[members] == hashes[likely]
-        return likely[found], members[found]
+    items = settle(items.withColumn("item", digest(F.to_json(F.struct("item_id", "text")))), "items")
+    used = settle(items.mapInArrow(split, "block int, word long").distinct(), "item-words")
+    counts = _word_counts(texts, BloomFilter.of(used, "word", used.count()))
+    total = counts.where("word IS NULL").agg(F.max("count")).first()[0] or 1
 
+    def seed(block: pa.Table, counted: pa.Table) -> pa.Table:
+        terms = Terms(block["text"])
+        words = terms.hashes()
+        places = pc.index_in(words.view(np.int64), counted["word"].combine_chunks())
+        frequencies = counted["count"].combine_chunks().take(places).fill_null(1).to_numpy() / total
+        index = SeedIndex(block["item_id"].combine_chunks(), words, terms.first, frequencies, criteria)
+        added = {"frequencies": lists(frequencies, terms.first), "seeds": index.seeds_by_item()}
+        return pa.table({name: block[name] for name in ("item", "item_id", "text")} | added)
 
-class _SeedIndex:
-    """A block of items and their seeds.
+    by_block = cogrouped(items, lookup(used, counts, "word", ["block"]), "block")
+    return settle(by_block.applyInArrow(seed, _SEEDED), "seeded-items")
 
-    A long item is also cut into overlapping parts. A hit is first aligned with its part alone, so that one by chance
-    costs little, and the whole item is aligned where a part scores enough.
-    """
 
-    def __init__(
-        self, item_ids: pa.Array, words: np.ndarray, first: np.ndarray, frequencies: np.ndarray, criteria: Criteria
-    ):
-        self.words, self.item_starts, self.item_lengths = words, first[:-1], np.diff(first)
-        ids = item_ids.dictionary_encode(null_encoding="encode")
-        self.ids, self.item_ids = ids.dictionary, ids.indices.to_numpy()
-        parts = np.maximum(-(-(self.item_lengths - _PART_WORDS) // _PART_STEP), 0) + 1
-        self.items = np.repeat(np.arange(len(parts)), parts)
-        self.needed = criteria.needed_scores(self.item_lengths[self.items])
-        self.starts = first[self.items] + _PART_STEP * ranges(np.zeros_like(parts), parts)
-        self.lengths = np.minimum(first[self.items + 1] - self.starts, _PART_WORDS)
-
-        self.shapes = [*SEED_SHAPES, *(tuple(range(length)) for length in (1, 2) if length in self.lengths)]
-        chosen = [self._seeds_of(shape, frequencies, criteria.seed_chance) for shape in self.shapes]
-        hashes, part, offset = map(np.concatenate, zip(*chosen))
-        order = np.argsort(hashes)
-        self.seed_parts, self.seed_offsets = part[order], offset[order]
-        self.first_seed = run_offsets(hashes[order])
-        self.seeds = _HashSet(hashes[order][self.first_seed[:-1]])
-
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The best sufficient alignment of each document in ``batch`` with each item."""
-        terms = Terms(batch["text"])
-        words = terms.hashes()
-        text, part, origin = np.concatenate([self._hits(words, terms.first, shape) for shape in self.shapes], axis=1)
-        hits = text, part, origin, self.starts, self.lengths
-        text, part, score, end = self._align(words, terms.first, *hits)
-
-        text, part, end = (values[score >= self.needed[part]] for values in (text, part, end))
-        origin = end - self.lengths[part] - (self.starts[part] - self.item_starts[self.items[part]])
-        copies = text, self.items[part], origin, self.item_starts, self.item_lengths
-        text, item, score, end = self._align(words, terms.first, *copies)
-
-        order = np.lexsort([end, -score, self.item_ids[item], text])
-        best = order[run_offsets(text[order], self.item_ids[item[order]])[:-1]]
-        columns = {
-            "doc_id": batch["doc_id"].take(text[best]),
-            "item_id": self.ids.take(self.item_ids[item[best]]),
-            "score": score[best].astype(np.int32),
-            "similarity": score[best] / (MATCH * self.item_lengths[item[best]]),
-            "end_word": end[best],
-        }
-        return pa.record_batch(columns)
-
-    def _seeds_of(self, shape: tuple[int, ...], frequencies: np.ndarray, most_chance: float) -> tuple[np.ndarray, ...]:
-        """The hash, part and offset within it of each seed of this shape."""
-        counts = np.maximum(self.lengths - shape[-1], 0) if shape in SEED_SHAPES else 1 * (self.lengths == len(shape))
-        positions, part = ranges(self.starts, counts), np.repeat(np.arange(len(counts)), counts)
-        chance, offset = frequencies[positions[:, None] + shape].prod(axis=1), positions - self.starts[part]
-        is_seed = chance <= most_chance
-        is_seed[np.lexsort([chance, part])[2 * offset < counts[part]]] = True
-        return _seed_hashes(self.words, shape)[positions[is_seed]], part[is_seed], offset[is_seed]
-
-    def _hits(self, words: np.ndarray, first: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-        """Join seeds to words. A column has the text, the part, and where in the text that would begin."""
-        position, seed = self.seeds.find(_seed_hashes(words, shape))
-        counts = self.first_seed[seed + 1] - self.first_seed[seed]
-        position, seed = np.repeat(position, counts), ranges(self.first_seed[seed], counts)
-        text = np.searchsorted(first, position, "right") - 1
-        hits = np.stack([text, self.seed_parts[seed], position - first[text] - self.seed_offsets[seed]])
-        return hits[:, position + shape[-1] < first[text + 1]]
-
-    def _align(
-        self,
-        words: np.ndarray,
-        first: np.ndarray,
-        text: np.ndarray,
-        sought: np.ndarray,
-        origin: np.ndarray,
-        starts: np.ndarray,
-        lengths: np.ndarray,
-    ) -> tuple[np.ndarray, ...]:
-        """Align the ``sought`` ones of these parts or items with a passage of their text around ``origin``.
-
-        Hits with about the same origin share a passage. Each passage gives its text, what was sought, score and end.
-        """
-        length, text, sought, tile = np.unique([lengths[sought], text, sought, origin // lengths[sought]], axis=1)
-        start, stop = np.clip(first[text] + np.stack([tile - 1, tile + 3]) * length, first[text], first[text + 1])
-        score, end = np.zeros((2, len(sought)), np.int64)
-        # Passages are aligned together, padded to the longest, so each batch holds a few of about one length.
-        batches = run_offsets(offsets_of(length)[:-1] // _ALIGNED_TOGETHER, np.frexp(length)[1])
-        for at in itertools.starmap(slice, itertools.pairwise(batches)):
-            items = _padded(self.words, starts[sought[at]], length[at], filler=0)
-            score[at], end[at] = smith_waterman(items, _padded(words, start[at], stop[at] - start[at], filler=1))
-        return text, sought, score, end + start - first[text]
-
-
-def _seed_hashes(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """A hash of the words at these offsets from each position that has them all."""
-    hashes = np.zeros(max(len(words) - shape[-1], 0), np.uint64)
-    for offset, factor in zip(shape, mix(np.arange(len(shape))) | 1):
-        hashes += words[offset : offset + len(hashes)] * factor
-    return hashes
-
-
-def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best local alignment score of each row of ``items`` with its row of ``passages``, and where it ends there."""
-    previous = np.zeros((len(passages), passages.shape[1] + 1), np.int32)
-    best, gaps = previous.copy(), GAP * np.arange(previous.shape[1], dtype=np.int32)
-    for word in items.T:
-        step = np.where(passages == word[:, None], np.int32(MATCH), np.int32(MISMATCH))
-        previous[:, 1:] = np.maximum(np.maximum(previous[:, :-1] + step, previous[:, 1:] + GAP), 0)
-        previous = np.maximum.accumulate(previous - gaps, axis=1) + gaps
-        np.maximum(best, previous, out=best)
-    return best.max(axis=1), best.argmax(axis=1)
-
-
-def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler: int) -> np.ndarray:
-    rows = np.full((len(starts), lengths.max()), filler, values.dtype)
-    rows[np.arange(lengths.max()) < lengths[:, None]] = values[ranges(starts, lengths)]
-    return rows
+def _word_counts(texts: DataFrame, wanted: BloomFilter) -> DataFrame:
+    """The ``count`` of each ``word`` of the texts that may be wanted, and that of all their words under null."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, counts = np.unique(Terms(batch["text"]).hashes().view(np.int64), return_counts=True)
+            likely = passes.value(words)
+            yield pa.record_batch({"word": words[likely], "count": counts[likely]})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [counts.sum()]})
+
+    with shared_for_now(texts.sparkSession, wanted.for_arrays()) as passes:
+        partial = texts.select("text").mapInArrow(count, "word long, count long")
+        return settle(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+
+def _suspects(texts: DataFrame, seeded: DataFrame) -> DataFrame:
+    """The documents that may hold a seed of any item, with those ``seeds``."""
+    short = "collect_set(size(frequencies)) FILTER (WHERE size(frequencies) < 3)"
+    seeds, short_lengths = seeded.selectExpr("sum(size(seeds))", short).first()
+    wanted = BloomFilter.of(seeded.selectExpr("explode(seeds) AS seed"), "seed", seeds)
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = likely_seeds(batch["text"], seed_shapes(short_lengths), passes.value)
+            yield batch.append_column("seeds", found).filter(pc.greater(pc.list_value_length(found), 0))
+
+    with shared_for_now(texts.sparkSession, wanted.for_arrays()) as passes:
+        return settle(texts.mapInArrow(screen, "doc_id long, text string, seeds array<long>"), "suspects")
+
+
+def _matches_by_join(suspects: DataFrame, seeded: DataFrame, criteria: Criteria, block_bytes: int) -> DataFrame:
+    """Search each group of suspects for the items that share a seed with it.
+
+    A group asks for an item once, however many of its documents hold it. If its items fill several blocks, each block
+    gets a copy of the group, so that a task holds about ``block_bytes`` of either.
+    """
+    groups = suspects.selectExpr(_blocks(block_bytes)).first().blocks
+    suspects = suspects.withColumn("group", bucket_of(groups, "doc_id"))
+    each_seed = F.explode(F.array_distinct("seeds")).alias("seed")
+    hits = lookup(suspects.select("group", each_seed).distinct(), seeded.select("item", each_seed), "seed", ["group"])
+    asked = settle(hits.select("group", "item").distinct(), "asked-items")
+    sought = settle(lookup(asked, seeded.drop("seeds"), "item", ["group"]), "sought-items")
+    sizes = sought.groupBy("group").agg(F.expr(_blocks(block_bytes)))
+    blocked = sought.join(sizes, "group").withColumn("block", bucket_of(F.col("blocks"), "item_id"))
+    copies = suspects.drop("seeds").join(sizes, "group").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+
+    def search(texts: pa.Table, items: pa.Table) -> pa.Table:
+        terms, frequencies = Terms(items["text"]), pc.list_flatten(items["frequencies"]).to_numpy()
+        index = SeedIndex(items["item_id"].combine_chunks(), terms.hashes(), terms.first, frequencies, criteria)
+        return pa.Table.from_batches(map(index.search, small_batches(texts.to_batches(), max_bytes=1 << 20)))
+
+    return settle(cogrouped(copies, blocked, "group", "block").applyInArrow(search, MATCHES), "benchmark-matches")

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from anchorline.llm.decontamination import GAP, MATCH, MISMATCH, Criteria, benchmark_matches, smith_waterman
+from anchorline.llm.decontamination import benchmark_matches
+from anchorline.llm.seeded_alignment import GAP, MATCH, MISMATCH, Criteria, smith_waterman
+from anchorline.operators import bloom
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -91,6 +94,35 @@ def test_recall_against_aligning_all_pairs(spark):
     assert found == expected and {row[0] % len(edits) for row in found} == set(range(len(edits)))
 
 
+def test_a_benchmark_of_many_blocks_takes_two_scans_and_gives_the_same_matches(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 500)
+    rng = random.Random(8)
+    template = prose(rng, 14)
+    items = {number: f"{template * (number % 2)} {prose(rng, 30)}" for number in range(60)}
+    items |= {60: prose(rng, 600), 61: "lonely", 62: None}
+    texts = {number: f"{prose(rng, 60)} {edited(rng, items[number], number % 9)}" for number in range(0, 61, 3)}
+    texts |= {100 + number: prose(rng, 80) for number in range(20)} | {200: "so Lonely!", 201: None}
+    corpus, suite = spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark(spark, items)
+    texts_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        texts_read.add(1)
+        return text
+
+    joined = benchmark_matches(corpus.withColumn("text", counted("text")), suite, block_bytes=1500).collect()
+    assert texts_read.value == 2 * len(texts)
+    assert sorted(joined, key=str) == sorted(benchmark_matches(corpus, suite).collect(), key=str)
+    planted = {(number, number) for number in range(0, 61, 3)} | {(9, number) for number in range(1, 60, 2)}
+    expected = {(n, item, aligned(items[item].split(), texts[n].split())) for n, item in planted} | {(200, 61, MATCH)}
+    assert expected <= {row[:3] for row in joined} and not [row for row in joined if 100 <= row.doc_id < 200]
+
+
+def test_a_large_benchmark_and_no_documents(spark):
+    suite = benchmark(spark, {1: "a b c d", 2: None})
+    assert benchmark_matches(documents(spark, {}), suite, block_bytes=8).collect() == []
+
+
 @pytest.mark.parametrize("texts, items", [({}, {1: "a b c d"}), ({1: "a b c d"}, {}), ({1: None}, {1: None})])
 def test_nothing_to_match(spark, texts, items):
     assert benchmark_matches(documents(spark, texts), benchmark(spark, items)).collect() == []
