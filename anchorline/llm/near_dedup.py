@@ -3,7 +3,8 @@
 Documents that agree on a band are candidates, and exact similarities decide. A bucket of a million copies must not be
 compared in pairs, so each document is first verified against one *hub*: the lightest document near it, which is the
 one with the least wording of its own. Those that pass are connected through it. Only the pairs of candidates that this
-leaves open are then compared, block against block, and a comparison gives a spanning forest rather than pairs.
+leaves open are then compared, block against block, and a comparison gives a spanning forest rather than pairs. A large
+family that its hub fails to connect is first compared with one of its blocks, which usually settles most other pairs.
 """
 
 import functools
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from anchorline.llm.arrays import mix
 from anchorline.llm.components import connected_components
-from anchorline.llm.frames import bucket_of, digest, lookup, settle, sharing_key, texts_by_id
+from anchorline.llm.frames import SALTS, bucket_of, digest, lookup, settle, sharing_key, texts_by_id
 from anchorline.llm.shingle_weights import ENTRY, Shingling, tfidf_vectors
 from anchorline.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 
@@ -59,7 +60,7 @@ def near_duplicate_classes(
     vectors = settle(vectors, "vectors")
     buckets = settle(sharing_key(settle(_bands(vectors, bands, band_samples), "bands"), "band", "member"), "buckets")
     cells = settle(_verified_against_hubs(vectors, buckets, threshold), "cells")
-    links = _links_through_hubs(cells).union(_links_between_blocks(vectors, buckets, cells, threshold, block_documents))
+    links = _links(vectors, buckets, cells, threshold, block_documents)
 
     originals = digests.join(copies, "doc_id", "left").select("doc_id", F.coalesce("least", "doc_id").alias("node"))
     rooted = lookup(originals, connected_components(links), "node", ["doc_id"], "left")
@@ -113,10 +114,39 @@ def _links_through_hubs(cells: DataFrame) -> DataFrame:
     return lookup(close, least, "hub", ["doc_id"]).select("doc_id", "least").union(least).toDF("a", "b")
 
 
-def _links_between_blocks(
+def _links(
     vectors: DataFrame, buckets: DataFrame, cells: DataFrame, threshold: float, block_documents: int
 ) -> DataFrame:
-    """Compare the cells that meet in a bucket, also with themselves, unless a hub connects them or both are remote."""
+    """Links that connect all similar candidates.
+
+    The tiles of a cell grow with the square of its blocks. Where that dominates, those with a cell's first block go
+    ahead, and the large components that they reveal become cells whose members need no comparing with each other.
+    """
+    links = _links_through_hubs(cells)
+    placed, tiles = _tiling(buckets, cells, block_documents)
+    leading = F.expr("block = 0 OR other_block = 0")
+    n_leading, n_later = tiles.agg(F.count_if(leading), F.count_if(~leading)).first()
+    if n_later > n_leading:
+        links = settle(links.union(_links_in_tiles(vectors, placed, tiles.where(leading), threshold)), "first-links")
+        regrouped, open_tiles = _tiling(buckets, _regrouped(cells, links, block_documents), block_documents)
+        placed, tiles = (regrouped, open_tiles) if open_tiles.count() < n_later else (placed, tiles.where(~leading))
+    return links.union(_links_in_tiles(vectors, placed, tiles, threshold))
+
+
+def _regrouped(cells: DataFrame, links: DataFrame, least_members: int) -> DataFrame:
+    """The cells, with the members of each large component counted as close to its root."""
+    members = connected_components(links)
+    large = members.groupBy("root").count().where(F.col("count") >= least_members)
+    rooted = lookup(members, large, "root", ["node"]).selectExpr("node AS doc_id", "root")
+    cell = "IF(root IS NULL, cell, struct(root AS hub, TRUE AS close, cell.remote AS remote)) AS cell"
+    return settle(cells.join(rooted, "doc_id", "left").selectExpr("doc_id", "size", cell), "cells")
+
+
+def _tiling(buckets: DataFrame, cells: DataFrame, block_documents: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their block, and the *tiles*: the pairs of blocks to compare.
+
+    Cells that meet in a bucket are compared, also with themselves, unless a hub connects them or both are remote.
+    """
     load = F.sum(1 + F.col("size") / _SHINGLES_PER_DOCUMENT)
     sizes = cells.groupBy("cell").agg(F.ceil(load / block_documents).cast("int").alias("blocks"))
     placed = lookup(cells, sizes, "cell", ["doc_id"]).withColumn("block", bucket_of(F.col("blocks"), "doc_id"))
@@ -133,16 +163,22 @@ def _links_between_blocks(
         .selectExpr("cell", "block", "other_cell", "other_blocks")
     )
     tiles = settle(tiles, "tiles").selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
-    tiles = tiles.where("cell < other_cell OR block <= other_block")
-    needed = tiles.selectExpr("stack(2, cell, block, other_cell, other_block) AS (cell, block)").distinct()
+    return placed, tiles.where("cell < other_cell OR block <= other_block")
+
+
+def _links_in_tiles(vectors: DataFrame, placed: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
+    """Compare the tiles. They are salted by both blocks, and a block is put together once for each of its salts."""
+    own, other = ["cell", "block"], ["other_cell", "other_block"]
+    tiles = tiles.withColumn("salt", bucket_of(SALTS, *own, *other))
+    needed = tiles.selectExpr("stack(2, cell, block, other_cell, other_block) AS (cell, block)", "salt")
     blocks = (
-        placed.join(needed, ["cell", "block"])
+        placed.join(needed.groupBy(*own).agg(F.collect_set("salt").alias("salts")), own)
         .join(vectors, "doc_id")
-        .groupBy("cell", "block")
+        .withColumn("salt", F.explode("salts"))
+        .groupBy(*own, "salt")
         .agg(F.collect_list(F.struct("doc_id", "vector")).alias("members"))
     )
-    others = blocks.toDF("other_cell", "other_block", "others")
-    filled = tiles.join(blocks, ["cell", "block"]).join(others, ["other_cell", "other_block"])
+    filled = tiles.join(blocks, [*own, "salt"]).join(blocks.toDF(*other, "salt", "others"), [*other, "salt"])
     return filled.select("members", "others").mapInArrow(functools.partial(_compare_tiles, threshold), "a long, b long")
 
 

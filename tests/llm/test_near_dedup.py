@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from anchorline.llm import near_dedup
 from anchorline.llm.components import connected_components
 from anchorline.llm.near_dedup import near_duplicate_classes
 from anchorline.llm.shingle_weights import ENTRY
@@ -61,6 +62,24 @@ def test_classes_equal_brute_force(spark):
     assert 60 < len(set(expected.values())) < len(set(made)) - 60
 
 
+def test_a_family_that_its_hub_leaves_open_is_not_compared_in_all_pairs(spark, monkeypatch):
+    rng = random.Random(14)
+    words = prose(rng, 200).split()
+    # The excerpt is the lightest candidate, and so the hub, but too short to be close to any copy.
+    texts = {0: " ".join(words[:150])} | {n: " ".join([*words, f"copy{n}"]) for n in range(1, 241)}
+    texts |= {n: edited(rng, " ".join(words), 4) for n in range(241, 247)}
+    compared, links_in_tiles = [], near_dedup._links_in_tiles
+
+    def counting(vectors, placed, tiles, threshold):
+        compared.append((placed.select("cell", "block").distinct().count(), tiles.count()))
+        return links_in_tiles(vectors, placed, tiles, threshold)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", counting)
+    assert dict(near_duplicate_classes(documents(spark, texts), block_documents=8).collect()) == brute_force(texts)
+    (blocks, first_tiles), (_, later_tiles) = compared
+    assert blocks > 35 and first_tiles + later_tiles < blocks * (blocks + 1) / 2 / 3
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "one", 3: ""}], ids=["no rows", "no candidates"])
 def test_nothing_to_compare(spark, texts):
     assert dict(near_duplicate_classes(documents(spark, texts)).collect()) == brute_force(texts)
