@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--freeze", type=datetime.fromisoformat, help="use only the rows recorded before this time")
     release.add_argument("--namespace", help="where the catalog names the tables")
 
-    by_date = commands.add_parser("partition", help="copy the source tables, with a folder per day for the events")
+    by_date = commands.add_parser("partition", help="copy the source tables, the large ones with a folder per day")
     by_date.add_argument("source", help="folder of the source tables")
     by_date.add_argument("dated", help="new folder for the copy")
 

@@ -9,12 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.catalog import job
-from anchorline.functions.aggregates import distinct_count, exists_flag, highest, keyword_flags, restricted
+from anchorline.functions.aggregates import Aggregates, distinct_count, exists_flag, highest, keyword_flags, restricted
 from anchorline.functions.times import HOUR, in_units, shifted
 from anchorline.functions.values import flag, one_of
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.episodes import disjoint_pieces, duration_steps, endpoints, time_run
 from anchorline.operators.events import distinct_events, stack
+from anchorline.operators.sieve import intervals_near
 from anchorline.operators.spans import history, lookback
 from anchorline.operators.summaries import summarize
 from anchorline.plans.cohort import open_study
@@ -32,18 +33,20 @@ ANTIBIOTICS = restricted(
 )
 
 
-def _starts_and_ends(tables: Tables) -> DataFrame:
-    return endpoints(tables["medications"], "starttime", "endtime", "bound")
+def _started_or_ended(anchors: Anchors, tables: Tables, key: str, length: timedelta, measures: Aggregates) -> DataFrame:
+    episodes = intervals_near(anchors, tables["medications"], "starttime", lookback(length))
+    bounds = endpoints(episodes, "starttime", "endtime", "bound")
+    return summarize(anchors, bounds, [key], "bound", {lookback(length): measures})
 
 
 def infusions_before(anchors: Anchors, tables: Tables, length: timedelta = LOOKBACK) -> DataFrame:
     """Flags for the stay's heparin and vasoactive infusions that started or ended in ``[T - length, T)``."""
-    return summarize(anchors, _starts_and_ends(tables), ["stay_id"], "bound", {lookback(length): INFUSIONS})
+    return _started_or_ended(anchors, tables, "stay_id", length, INFUSIONS)
 
 
 def antibiotics_before(anchors: Anchors, tables: Tables, length: timedelta = LOOKBACK) -> DataFrame:
     """Antibiotics started or stopped in ``[T - length, T)``. They go by patient, as ward orders have no stay."""
-    return summarize(anchors, _starts_and_ends(tables), ["subject_id"], "bound", {lookback(length): ANTIBIOTICS})
+    return _started_or_ended(anchors, tables, "subject_id", length, ANTIBIOTICS)
 
 
 @job

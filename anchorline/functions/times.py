@@ -73,6 +73,16 @@ def date_column(time: str) -> str:
     return f"{time}_date"
 
 
+def brief_date_column(start: str) -> str:
+    """The column that holds the :func:`brief_date`, in a table of intervals that is partitioned by it."""
+    return f"brief_{start}_date"
+
+
+def brief_date(start: str, end: str) -> str:
+    """The date on which an interval of at most a day starts. Null for a longer, reversed or unbounded one."""
+    return f"IF({end} BETWEEN {start} AND {shifted(start, DAY)}, CAST({start} AS DATE), NULL)"
+
+
 def slab_start(slab: str, width: timedelta) -> str:
     """The first instant of a stretch of time numbered by :func:`slab_of`."""
     return f"({ORIGIN} + ({slab}) * {interval(width)})"

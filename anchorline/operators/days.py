@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 
 from anchorline.functions.times import DAY, MICROSECOND, SECOND, date_column, shifted, slab_of, slab_start
 from anchorline.functions.values import any_of, one_of
-from anchorline.operators.spans import Span
+from anchorline.operators.spans import SAME_TIME, Span
 
 MAX_RANGES = 64
 
-_SAME_TIME = Span(timedelta(0), timedelta(0))
-
 
 @dataclass(frozen=True)
 class Days:
@@ -27,22 +25,26 @@ class Days:
         days = rows.selectExpr(f"{slab_of(time, DAY)} AS day").dropna().distinct()
         return cls(tuple(sorted(row.day for row in days.collect())))
 
-    def slabs(self, width: timedelta, span: Span = _SAME_TIME) -> set[int]:
+    def slabs(self, width: timedelta, span: Span = SAME_TIME) -> set[int]:
         """The numbers of the slabs of this ``width`` that a bounded ``span`` around a time on these days can reach."""
         edges = ((day * DAY + span.first, (day + 1) * DAY - MICROSECOND + span.last) for day in self.numbers)
         return {slab for first, last in edges for slab in range(first // width, last // width + 1)}
 
-    def narrow(self, rows: DataFrame, time: str, span: Span = _SAME_TIME) -> DataFrame:
+    def narrow(self, rows: DataFrame, time: str, span: Span = SAME_TIME) -> DataFrame:
         """The rows within :meth:`reach`. Of a table partitioned by date, no other day's files are opened."""
         if date_column(time) in rows.columns:
-            rows = rows.where(one_of(slab_of(date_column(time), DAY), sorted(self.slabs(DAY, span))))
+            rows = rows.where(self.on_dates(date_column(time), span))
         return rows.where(self.reach(time, span))
 
-    def seconds(self, span: Span = _SAME_TIME) -> list[range]:
+    def on_dates(self, date: str, span: Span) -> str:
+        """True where a bounded ``span`` around a time on these days can reach the ``date``."""
+        return one_of(slab_of(date, DAY), sorted(self.slabs(DAY, span)))
+
+    def seconds(self, span: Span = SAME_TIME) -> list[range]:
         """The days that a bounded ``span`` around a time on these days can reach, each as its slabs of a second."""
         return [range(day * DAY // SECOND, (day + 1) * DAY // SECOND) for day in sorted(self.slabs(DAY, span))]
 
-    def reach(self, time: str, span: Span = _SAME_TIME) -> str:
+    def reach(self, time: str, span: Span = SAME_TIME) -> str:
         """True at least where ``time`` can lie in a bounded ``span`` around a time on these days.
 
         To keep the filter short, only the longest stretches between the days are excluded.

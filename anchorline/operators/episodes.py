@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregate, as_columns, count, highest, total
-from anchorline.functions.times import DAY, in_units, instant, micros_between, shifted, slab_of, slab_start
+from anchorline.functions.times import (
+    DAY,
+    brief_date_column,
+    in_units,
+    instant,
+    micros_between,
+    shifted,
+    slab_of,
+    slab_start,
+)
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.joins import span_join
 from anchorline.operators.ordered import running
+from anchorline.operators.sieve import intervals_near
 from anchorline.operators.spans import Span, history
 from anchorline.operators.summaries import summarize
 from anchorline.operators.valid_time import valid_at_join
@@ -41,6 +51,8 @@ def episode_join(
     By ``endpoints``, an episode matches if its start or its end lies in the span, so one that covers the whole span
     doesn't. By ``overlap``, it matches if it starts no later than the span ends and ends no earlier than it starts.
     """
+    nearby = intervals_near(anchors, episodes, start, span)
+    episodes = nearby.drop(brief_date_column(start))
     starting = span_join(anchors, episodes, key, start, span)
     if mode == "endpoints":
         ending = span_join(anchors, episodes, key, end, span)
@@ -50,7 +62,7 @@ def episode_join(
     if span.first is None:
         return starting.where(f"{end} IS NOT NULL")
     opening = shifted(anchors.time, span.first)
-    under_way = valid_at_join(anchors.moved("_opening", opening), episodes, key, start, end).drop("_opening")
+    under_way = valid_at_join(anchors.moved("_opening", opening), nearby, key, start, end).drop("_opening")
     return starting.where(f"{end} >= {opening}").unionByName(under_way)
 
 

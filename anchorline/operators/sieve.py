@@ -6,18 +6,20 @@ some anchor's span touches go into a Bloom filter, and the scan keeps the events
 """
 
 import math
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from anchorline.functions.times import DAY, MINUTE, date_column, slab_of
+from anchorline.functions.times import DAY, MINUTE, brief_date_column, date_column, slab_of
 from anchorline.operators import bloom
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.events import stack
-from anchorline.operators.spans import Span
+from anchorline.operators.spans import SAME_TIME, Span
 from anchorline.sources.scratch import materialize
 
+Sift = Callable[[Anchors, DataFrame], DataFrame]
+
 
 def events_near(anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, span: Span | None) -> DataFrame:
     """All events in ``span`` around an anchor of their key, and as few others as is worth the trouble."""
@@ -30,6 +32,25 @@ def events_near(anchors: Anchors, events: DataFrame, key: Sequence[str], time: s
     return in_cells(anchors, events, key, time, span, width=math.ceil(span.length / 2 / MINUTE) * MINUTE or MINUTE)
 
 
+def intervals_near(anchors: Anchors, intervals: DataFrame, start: str, span: Span = SAME_TIME) -> DataFrame:
+    """At least the intervals that touch ``span`` around an anchor, or have a bound in it.
+
+    Of a table partitioned by date, a batch opens the files of its days, of the day before each, and of long intervals.
+    """
+    date = brief_date_column(start)
+    if anchors.days is None or span.length is None or date not in intervals.columns:
+        return intervals
+    return intervals.where(f"{date} IS NULL OR {anchors.days.on_dates(date, _brief_starts(span))}")
+
+
+def sift_intervals(anchors: Anchors, intervals: DataFrame, start: str, each: int, sift: Sift) -> DataFrame:
+    """Apply ``sift``, which keeps the intervals valid at its anchors by a filter of ``each`` members per anchor.
+
+    As in :func:`in_cells`, a table that is partitioned by date takes as many filters as the anchors need.
+    """
+    return _by_period(anchors, intervals, brief_date_column(start), _brief_starts(SAME_TIME), each, sift)
+
+
 def in_cells(
     anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, span: Span, width: timedelta
 ) -> DataFrame:
@@ -45,15 +66,7 @@ def in_cells(
         wanted, placed = some.rows.selectExpr(*key, touched), rows.selectExpr("*", f"{slab_of(time, width)} AS _cell")
         return likely_matches(some, wanted, placed, cells_each, (span, width)).drop("_cell")
 
-    if anchors.size * cells_each <= bloom.CAPACITY or date_column(time) not in events.columns:
-        return sift(anchors, events)
-    first_day, last_day = span.tiles(anchors.time, DAY)
-    sifted = []
-    for first, last, size in _periods(anchors, span, bloom.CAPACITY // cells_each):
-        reaching = anchors.rows.where(f"{last_day} >= {first} AND {first_day} <= {last}")
-        during = events.where(f"{slab_of(date_column(time), DAY)} BETWEEN {first} AND {last}")
-        sifted.append(materialize(sift(Anchors(reaching, anchors.time, counted=size), during), "sifted"))
-    return stack(sifted)
+    return _by_period(anchors, events, date_column(time), span, cells_each, sift)
 
 
 def likely_matches(anchors: Anchors, wanted: DataFrame, rows: DataFrame, each: int, name: Hashable) -> DataFrame:
@@ -70,6 +83,24 @@ def likely_matches(anchors: Anchors, wanted: DataFrame, rows: DataFrame, each: i
     return built.keep(rows, member)
 
 
+def _brief_starts(span: Span) -> Span:
+    """Where the intervals of at most a day start that touch ``span``."""
+    return Span(span.first - DAY, span.last)
+
+
+def _by_period(anchors: Anchors, rows: DataFrame, date: str, span: Span, each: int, sift: Sift) -> DataFrame:
+    """Sift the rows of each period for the anchors whose ``span`` reaches it. Rows without a ``date`` all pass."""
+    if anchors.size * each <= bloom.CAPACITY or date not in rows.columns:
+        return sift(anchors, rows)
+    first_day, last_day = span.tiles(anchors.time, DAY)
+    sifted = [rows.where(f"{date} IS NULL")]
+    for first, last, size in _periods(anchors, span, bloom.CAPACITY // each):
+        reaching = anchors.rows.where(f"{last_day} >= {first} AND {first_day} <= {last}")
+        during = rows.where(f"{slab_of(date, DAY)} BETWEEN {first} AND {last}")
+        sifted.append(materialize(sift(Anchors(reaching, anchors.time, counted=size), during), "sifted"))
+    return stack(sifted)
+
+
 def _periods(anchors: Anchors, span: Span, most: int) -> Iterator[tuple[int, int, int]]:
     """The first and last day of periods that at most ``most`` anchors reach, unless one day has more, and how many."""
     reached = anchors.rows.selectExpr(f"explode(sequence({', '.join(span.tiles(anchors.time, DAY))})) AS day")

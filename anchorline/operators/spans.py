@@ -40,6 +40,9 @@ class Span:
         return slab_of(shifted(anchor_time, self.first), width), slab_of(shifted(anchor_time, self.last), width)
 
 
+SAME_TIME = Span(timedelta(0), timedelta(0))
+
+
 def lookback(length: timedelta) -> Span:
     """``[T - length, T)``: what was observed shortly before the anchor."""
     return Span(-length, -MICROSECOND)

@@ -3,6 +3,7 @@
 Few anchors are broadcast to their key's intervals. Where they are too many for that, each interval is filed under the
 one or two *tiles* of time that it touches, of a width that suits its length, and an anchor asks one tile per width.
 A Bloom filter of the asked tiles then drops the other intervals before the shuffle, and a hot key spreads over time.
+Intervals that are partitioned by date get a filter per period if need be, and a batch of anchors reads only its days.
 
 For crowded anchors, each interval is instead filed under its *cell*: the smallest stretch of ``2 ** level``
 microseconds, aligned to its own length, that holds it. An anchor lies in one cell per level, which turns the search
@@ -15,13 +16,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from anchorline.functions.aggregates import Aggregates, as_columns, decompose, lowest, merging
-from anchorline.functions.times import DAY, MICROSECOND, SECOND, instant, shifted, slab_of
+from anchorline.functions.times import DAY, MICROSECOND, SECOND, brief_date_column, instant, shifted, slab_of
 from anchorline.functions.values import named
 from anchorline.operators.anchors import Anchors, Crowd, split_anchors
 from anchorline.operators.events import stack
 from anchorline.operators.joins import window_join
 from anchorline.operators.ordered import running, totals_at
-from anchorline.operators.sieve import events_near, likely_matches
+from anchorline.operators.sieve import events_near, intervals_near, likely_matches, sift_intervals
 from anchorline.operators.spans import lookback
 from anchorline.sources.scratch import materialize
 
@@ -33,8 +34,8 @@ _WIDTHS = (3600, 3600 << 5, 3600 << 10, 1 << 62)
 
 def valid_at_join(anchors: Anchors, intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """One row for each anchor and each interval of its key with ``start < T <= end``. Null bounds never match."""
-    columns = [*anchors.columns, *(column for column in intervals.columns if column not in key)]
-    usable = intervals.where(f"{start} < {end}")
+    columns = [*anchors.columns, *intervals.drop(*key, brief_date_column(start)).columns]
+    usable = intervals_near(anchors, intervals, start).where(f"{start} < {end}")
     valid = f"{start} < {anchors.time} AND {anchors.time} <= {end}"
 
     def by_join(rows: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def summarize_valid(
     """
     parts, results = decompose(aggregates)
     contributions = named({name: part.input for name, part in parts.items()})
-    inputs = intervals.where(f"{start} < {end}").selectExpr(*key, start, end, *contributions)
+    usable = intervals_near(anchors, intervals, start).where(f"{start} < {end}")
+    dates = [column for column in intervals.columns if column == brief_date_column(start)]
+    inputs = usable.selectExpr(*key, start, end, *dates, *contributions)
 
     def by_join(rows: DataFrame) -> DataFrame:
         if longest is None:
@@ -157,9 +160,11 @@ def _valid_pairs(
         each_width = some.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in _WIDTHS)})) AS _width")
         return each_width.selectExpr("*", f"{asked} DIV _width AS _tile")
 
+    def sift(some: Anchors, tiles: DataFrame) -> DataFrame:
+        return likely_matches(some, visits(some.rows).select(*on), tiles, len(_WIDTHS), "valid")
+
     on = [*key, "_width", "_tile"]
-    likely = likely_matches(anchors, visits(anchors.rows).select(*on), filed, len(_WIDTHS), "valid")
-    return likely.join(visits(rows), on).where(valid)
+    return sift_intervals(anchors, filed, start, len(_WIDTHS), sift).join(visits(rows), on).where(valid)
 
 
 def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:

@@ -23,8 +23,8 @@ from anchorline.sources.tables import SourceFolder, Tables, scan_table
 def matrix_of_days(cohort: DataFrame, tables: Tables, days: Collection[date], study: Study = Study()) -> DataFrame:
     """The rows of the feature matrix for the extubations of a stored ``cohort`` that lie on these days.
 
-    Where the sources are partitioned by date, windows read only the files of the days that they reach. Height and
-    breathing trials have no window, and are looked up by id.
+    Where the sources are partitioned by date, windows, drugs and organ scores read only the files of the days that they
+    reach. Height and breathing trials have no window, and are looked up by id.
     """
     chosen = cohort.where("excluded = 0").where(F.col("extubate_time").cast("date").isin(list(days)))
     anchors = as_anchors(materialize(chosen.select(*ANCHOR), "anchors"))
@@ -48,4 +48,4 @@ def sources_by_date(
         arrivals = {"row_count": count(), "late_rows": count().where(late), "last_storetime": highest("storetime")}
         return rows.groupBy(F.lit(name).alias("table_name"), F.col(day).alias("chart_date")).agg(*as_columns(arrivals))
 
-    return stack(map(days_of, dated))
+    return stack(days_of(name) for name in dated if name in CHARTED)

@@ -3,34 +3,52 @@
 Rows are filed by when they happened, not by when they arrived. In arrival order, one late row stretches the time range
 of its file, and after a while every file may hold any day. Here a late row adds a file to its own day's folder.
 
-Such a table is read like any other. It has one more column, named by :func:`anchorline.functions.times.date_column`,
-and the operators filter on that wherever they find it.
+An interval of up to a day is filed by its start, so it can touch only that day and the next. Longer, reversed and
+unbounded intervals share one folder that every job reads, which suits the tables where they are rare.
+
+Such a table is read like any other. It has one more column, named in ``DATES``, and the operators filter on that
+wherever they find it.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from anchorline.concurrency import in_parallel
-from anchorline.functions.times import date_column
+from anchorline.functions.times import brief_date, brief_date_column, date_column
 from anchorline.sources.schemas import CHARTED, SOURCES
 from anchorline.sources.tables import SourceFolder, Tables, conform
 
 
+class Dating(NamedTuple):
+    """The ``column`` that names a row's folder, the SQL for its ``value``, and the ``time`` that orders the rows."""
+
+    column: str
+    value: str
+    time: str
+
+
+DATES = {name: Dating(date_column(time), f"CAST({time} AS DATE)", time) for name, time in CHARTED.items()} | {
+    name: Dating(brief_date_column("starttime"), brief_date("starttime", "endtime"), "starttime")
+    for name in ("sofa", "medications")
+}
+
+
 def add_by_date(rows: DataFrame, source: SourceFolder, name: str, mode: str = "append") -> None:
-    """Add rows to the days' folders of one of the tables in ``CHARTED``. Rows without a time share a folder.
+    """Add rows to the days' folders of one of the tables in ``DATES``. Rows without a date share a folder.
 
     A large day is divided into ranges of ids, and each file is sorted by id, so that a scan for a few patients or
     stays can skip most of it.
     """
-    time, date = CHARTED[name], date_column(CHARTED[name])
-    dated = conform(rows, SOURCES[name]).selectExpr("*", f"CAST({time} AS DATE) AS {date}")
+    date, value, time = DATES[name]
+    dated = conform(rows, SOURCES[name]).selectExpr("*", f"{value} AS {date}")
     order, tasks = [date, dated.columns[0], time], int(source.spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ordered.write.save(source.location(name), source.file_format, mode, partitionBy=date)
 
 
-def partition_by_date(tables: Tables, source: SourceFolder, dated: Collection[str] = CHARTED) -> None:
+def partition_by_date(tables: Tables, source: SourceFolder, dated: Collection[str] = DATES) -> None:
     """Write the twelve ``tables`` to the new folder ``source``, those named in ``dated`` by date."""
 
     def write(name: str) -> None:

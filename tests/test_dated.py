@@ -1,26 +1,32 @@
 """Sources in a folder per day give the same results, and a job on few days reads few files."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from anchorline.features.bedside import VITALS, vitals_before
+from anchorline.functions.aggregates import count
+from anchorline.functions.times import DAY, HOUR, MICROSECOND
 from anchorline.operators import bloom
 from anchorline.operators.anchors import Anchors
+from anchorline.operators.days import Days
+from anchorline.operators.episodes import episode_join
 from anchorline.operators.sieve import events_near
 from anchorline.operators.spans import lookback
+from anchorline.operators.valid_time import summarize_valid, valid_at_join
 from anchorline.plans.by_day import matrix_of_days
 from anchorline.plans.cohort import cohort, open_study
 from anchorline.plans.study import IDS, LOOKBACK
-from anchorline.recipes.around_extubation import readings_before_extubation
+from anchorline.recipes.around_extubation import infusions_before_extubation, readings_before_extubation
 from anchorline.sources.dated import add_by_date, partition_by_date
-from anchorline.sources.schemas import CHARTED
+from anchorline.sources.schemas import CHARTED, ORGAN_SCORES
 from anchorline.sources.tables import SourceFolder
 from anchorline.specs import specification
 from anchorline.streaming.procedures import stream_airway_events
 from tests.comparison import assert_matches_sql
-from tests.executed import files_read, without_broadcasts
+from tests.executed import files_read, shuffles, without_broadcasts
 from tests.made_up import START
 
 
@@ -35,6 +41,12 @@ def dated(spark, awkward, tmp_path_factory):
     return copy
 
 
+def files_of(intervals, dates) -> int:
+    """How many files hold the brief intervals of these dates, or the others of any date."""
+    folders = (*(f"={date:%Y-%m-%d}" for date in dates), "=__HIVE_DEFAULT_PARTITION__")
+    return sum(Path(file).parent.name.endswith(folders) for file in intervals.inputFiles())
+
+
 def test_a_batch_of_one_day_reads_only_the_files_that_its_windows_reach(spark, awkward, dated):
     day = (START + timedelta(days=1)).date()
     matrix = matrix_of_days(cohort(spark, dated.folder), dated, [day])
@@ -43,9 +55,13 @@ def test_a_batch_of_one_day_reads_only_the_files_that_its_windows_reach(spark, a
         files = [str(file) for file in Path(dated.location(table)).glob("*/*.parquet")]
         reached = sum(f"={day}/" in file or f"={day - timedelta(days=1)}/" in file for file in files)
         assert min(files_read(matrix, table)) == reached < len(files)
+    # A drug's window opens on the day before, and a brief episode that ends in it may have begun a day earlier still.
+    for table, days_back in (("sofa", 1), ("medications", 2)):
+        reached = files_of(dated[table], [day - back * DAY for back in range(days_back + 1)])
+        assert max(files_read(matrix, table)) == reached < len(dated[table].inputFiles())
 
 
-@pytest.mark.parametrize("job", [readings_before_extubation, stream_airway_events])
+@pytest.mark.parametrize("job", [readings_before_extubation, infusions_before_extubation, stream_airway_events])
 def test_the_date_column_shows_in_no_result(spark, awkward, dated, job):
     assert_matches_sql(job(spark, dated.folder), awkward, specification(job.__name__))
 
@@ -61,3 +77,55 @@ def test_anchors_beyond_one_filter_are_sifted_period_by_period(spark, awkward, d
 
     undated = SourceFolder(session, awkward)["vital_signs"]
     assert events_near(anchors, undated, ["subject_id"], "charttime", lookback(LOOKBACK)).count() == undated.count()
+
+
+MIDNIGHT = datetime(2024, 3, 10)
+BOUNDS = (["stay_id"], "starttime", "endtime")
+TIMES = [MIDNIGHT, MIDNIGHT + MICROSECOND, MIDNIGHT + DAY - MICROSECOND, MIDNIGHT + 5 * DAY + 2 * HOUR]
+INTERVALS = [(MIDNIGHT + hour * HOUR, MIDNIGHT + (hour + 1) * HOUR) for hour in range(-200, 200)] + [
+    (MIDNIGHT - DAY, MIDNIGHT),
+    (MIDNIGHT - DAY - MICROSECOND, MIDNIGHT),
+    (MIDNIGHT - DAY - LOOKBACK, MIDNIGHT - LOOKBACK),
+    (MIDNIGHT - 30 * DAY, MIDNIGHT + 30 * DAY),
+    (MIDNIGHT + 20 * DAY, MIDNIGHT - HOUR),
+    (None, MIDNIGHT - HOUR),
+    (MIDNIGHT - HOUR, None),
+]
+VALID = sorted((t, start, end) for t in TIMES for start, end in INTERVALS if start and end and start < t <= end)
+
+
+@pytest.fixture(scope="module")
+def scores(spark, tmp_path_factory):
+    """The dated ``INTERVALS`` of one stay, in a session without broadcasts."""
+    folder = SourceFolder(without_broadcasts(spark), str(tmp_path_factory.mktemp("scores")))
+    rows = spark.createDataFrame(INTERVALS, "starttime timestamp_ntz, endtime timestamp_ntz")
+    add_by_date(rows.withColumns(dict.fromkeys(["stay_id", *ORGAN_SCORES], F.lit(1))), folder, "sofa")
+    return folder["sofa"]
+
+
+@pytest.fixture(scope="module")
+def moments(scores):
+    rows = ", ".join(f"(1L, TIMESTAMP_NTZ'{time}')" for time in TIMES)
+    return scores.sparkSession.sql(f"VALUES {rows} AS moments(stay_id, t)")
+
+
+def test_a_batch_finds_intervals_of_any_length_in_few_files(scores, moments):
+    batch = Anchors(moments, "t", days=Days.of(moments, "t"))
+    valid = valid_at_join(batch, scores, *BOUNDS)
+    assert sorted(row[1:4] for row in valid.collect()) == VALID
+    assert valid.columns[4:] == list(ORGAN_SCORES)
+    assert files_read(valid, "sofa") == [files_of(scores, [MIDNIGHT + day * DAY for day in (-1, 0, 4, 5)])]
+
+    touching = {(t, *bounds) for t in TIMES for bounds in INTERVALS if any(b and t - LOOKBACK <= b < t for b in bounds)}
+    assert {row[1:4] for row in episode_join(batch, scores, *BOUNDS, lookback(LOOKBACK)).collect()} == touching
+
+
+def test_intervals_are_sifted_period_by_period(scores, moments, monkeypatch):
+    monkeypatch.setattr(bloom, "CAPACITY", 12)
+    valid = valid_at_join(Anchors(moments, "t"), scores, *BOUNDS)
+    assert sorted(row[1:4] for row in valid.collect()) == VALID
+    assert max(shuffle.rows for shuffle in shuffles(valid)) < len(INTERVALS) / 10
+
+    counted = summarize_valid(Anchors(moments, "t"), scores, *BOUNDS, {"n": count()})
+    assert {row.t: row.n for row in counted.collect()} == {t: sum(pair[0] == t for pair in VALID) for t in TIMES}
+    assert len({Path(file).parent for file in counted.inputFiles() if "/sifted-" in file}) > 2
