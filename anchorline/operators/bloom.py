@@ -47,12 +47,12 @@ class BloomFilter:
         pages = words.groupBy(F.expr(f"place DIV {_PAGE_WORDS}")).agg(in_order).toDF("place", "bits")
         return cls(materialize(pages.agg(F.flatten(in_order).alias("words")), "bloom-filter"), size)
 
-    def keep(self, rows: DataFrame, member: str) -> DataFrame:
-        """All rows whose hash ``member`` is in the filter, and a few others."""
+    def keep(self, rows: DataFrame, member: str, exempt: str = "FALSE") -> DataFrame:
+        """All rows that are ``exempt`` or whose hash ``member`` is in the filter, and a few others."""
         # Unlike a projection, a generator is not inlined into the condition, which would compute the hash five times.
         hashed = rows.selectExpr("*", f"explode(array({member})) AS _hash")
         word = F.get(self.words.scalar(), F.expr(_place(self.size)))
-        return hashed.where(F.bitwise_not(word).bitwiseAND(F.expr(_BITS)) == 0).drop("_hash")
+        return hashed.where(F.expr(exempt) | (F.bitwise_not(word).bitwiseAND(F.expr(_BITS)) == 0)).drop("_hash")
 
     def for_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
         """The same test for hashes that a task computes in NumPy, as a function that carries the filter with it."""

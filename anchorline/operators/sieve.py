@@ -6,19 +6,24 @@ some anchor's span touches go into a Bloom filter, and the scan keeps the events
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from anchorline.functions.times import DAY, MINUTE, brief_date_column, date_column, slab_of
+from anchorline.concurrency import in_parallel
+from anchorline.functions.times import DAY, MINUTE, brief_date, brief_date_column, date_column, slab_of
 from anchorline.operators import bloom
 from anchorline.operators.anchors import Anchors
 from anchorline.operators.events import stack
+from anchorline.operators.periods import Share, periods_of, shares_by_file, shares_by_folder
 from anchorline.operators.spans import SAME_TIME, Span
 from anchorline.sources.scratch import materialize
 
-Sift = Callable[[Anchors, DataFrame], DataFrame]
+# Takes anchors, rows, and the condition under which a row passes untested.
+Sift = Callable[[Anchors, DataFrame, str], DataFrame]
+
+_PERIODS_AT_ONCE = 3
 
 
 def events_near(anchors: Anchors, events: DataFrame, key: Sequence[str], time: str, span: Span | None) -> DataFrame:
@@ -43,12 +48,13 @@ def intervals_near(anchors: Anchors, intervals: DataFrame, start: str, span: Spa
     return intervals.where(f"{date} IS NULL OR {anchors.days.on_dates(date, _brief_starts(span))}")
 
 
-def sift_intervals(anchors: Anchors, intervals: DataFrame, start: str, each: int, sift: Sift) -> DataFrame:
+def sift_intervals(anchors: Anchors, intervals: DataFrame, start: str, end: str, each: int, sift: Sift) -> DataFrame:
     """Apply ``sift``, which keeps the intervals valid at its anchors by a filter of ``each`` members per anchor.
 
-    As in :func:`in_cells`, a table that is partitioned by date takes as many filters as the anchors need.
+    As in :func:`in_cells`, a table whose folders or files follow time takes as many filters as the anchors need.
     """
-    return _by_period(anchors, intervals, brief_date_column(start), _brief_starts(SAME_TIME), each, sift)
+    folder, date = brief_date_column(start), brief_date(start, end)
+    return _by_period(anchors, intervals, folder, date, _brief_starts(SAME_TIME), each, sift)
 
 
 def in_cells(
@@ -56,31 +62,31 @@ def in_cells(
 ) -> DataFrame:
     """All events in the cells of this ``width`` that ``span`` touches around an anchor of their key, and a few others.
 
-    Where one filter cannot hold all anchors, events that are partitioned by date are sifted period by period, each with
-    a filter of its own, and still read once. Other events are then left as they are.
+    Where one filter cannot hold all anchors, the events are sifted period by period, each with a filter of its own.
+    That takes a table that is partitioned by date or written in order of arrival. Other events are left as they are.
     """
     cells_each = math.ceil(span.length / width) + 1
     touched = f"explode(sequence({', '.join(span.tiles(anchors.time, width))})) AS _cell"
 
-    def sift(some: Anchors, rows: DataFrame) -> DataFrame:
+    def sift(some: Anchors, rows: DataFrame, exempt: str) -> DataFrame:
         wanted, placed = some.rows.selectExpr(*key, touched), rows.selectExpr("*", f"{slab_of(time, width)} AS _cell")
-        return likely_matches(some, wanted, placed, cells_each, (span, width)).drop("_cell")
+        return likely_matches(some, wanted, placed, cells_each, (span, width), exempt).drop("_cell")
 
-    return _by_period(anchors, events, date_column(time), span, cells_each, sift)
+    return _by_period(anchors, events, date_column(time), f"CAST({time} AS DATE)", span, cells_each, sift)
 
 
-def likely_matches(anchors: Anchors, wanted: DataFrame, rows: DataFrame, each: int, name: Hashable) -> DataFrame:
-    """The ``rows`` that may agree with a row of ``wanted`` in all its columns; all rows if no filter can tell.
+def likely_matches(
+    anchors: Anchors, wanted: DataFrame, rows: DataFrame, each: int, name: Hashable, exempt: str
+) -> DataFrame:
+    """The ``rows`` that are ``exempt``, or may agree with a row of ``wanted`` in all its columns.
 
     ``wanted`` has up to ``each`` rows per anchor. Its filter is built once for all uses with one ``name`` and columns.
     """
-    if anchors.size * each > bloom.CAPACITY:
-        return rows
     # A join compares numbers of different types by value, but their hashes differ.
     types = wanted.union(rows.select(*wanted.columns)).dtypes
     member = f"xxhash64({', '.join(f'CAST({column} AS {kind})' for column, kind in types)})"
     built = anchors.prepared.get((name, member), lambda: bloom.BloomFilter.of(wanted, member, anchors.size * each))
-    return built.keep(rows, member)
+    return built.keep(rows, member, exempt)
 
 
 def _brief_starts(span: Span) -> Span:
@@ -88,28 +94,23 @@ def _brief_starts(span: Span) -> Span:
     return Span(span.first - DAY, span.last)
 
 
-def _by_period(anchors: Anchors, rows: DataFrame, date: str, span: Span, each: int, sift: Sift) -> DataFrame:
-    """Sift the rows of each period for the anchors whose ``span`` reaches it. Rows without a ``date`` all pass."""
-    if anchors.size * each <= bloom.CAPACITY or date not in rows.columns:
-        return sift(anchors, rows)
-    first_day, last_day = span.tiles(anchors.time, DAY)
-    sifted = [rows.where(f"{date} IS NULL")]
-    for first, last, size in _periods(anchors, span, bloom.CAPACITY // each):
-        reaching = anchors.rows.where(f"{last_day} >= {first} AND {first_day} <= {last}")
-        during = rows.where(f"{slab_of(date, DAY)} BETWEEN {first} AND {last}")
-        sifted.append(materialize(sift(Anchors(reaching, anchors.time, counted=size), during), "sifted"))
-    return stack(sifted)
-
-
-def _periods(anchors: Anchors, span: Span, most: int) -> Iterator[tuple[int, int, int]]:
-    """The first and last day of periods that at most ``most`` anchors reach, unless one day has more, and how many."""
-    reached = anchors.rows.selectExpr(f"explode(sequence({', '.join(span.tiles(anchors.time, DAY))})) AS day")
-    days = sorted(reached.groupBy("day").count().collect())
-    first = last = days[0].day
-    size = 0
-    for day, count in days:
-        if size and size + count > most:
-            yield first, last, size
-            first, size = day, 0
-        last, size = day, size + count
-    yield first, last, size
+def _by_period(
+    anchors: Anchors, rows: DataFrame, folder: str, date: str, span: Span, each: int, sift: Sift
+) -> DataFrame:
+    """Sift the rows of each period for the anchors whose ``span`` reaches it. Rows without a ``date`` all pass.
+
+    A table that is partitioned by that date has it in the column ``folder``.
+    """
+    if anchors.size * each <= bloom.CAPACITY:
+        return sift(anchors, rows, "FALSE")
+    periods = list(periods_of(anchors, span, bloom.CAPACITY // each))
+    is_dated = folder in rows.columns
+    shares, others = shares_by_folder(rows, folder, periods) if is_dated else shares_by_file(rows, date, periods)
+
+    def sifted(share: Share) -> DataFrame:
+        if share.period.size * each > bloom.CAPACITY:
+            return share.rows
+        # Written, so that no task has to carry the filters of all periods.
+        return materialize(sift(share.period.anchors(anchors, span), share.rows, share.is_stray), "sifted")
+
+    return stack([others, *in_parallel(rows.sparkSession, sifted, shares, at_once=_PERIODS_AT_ONCE)])

@@ -3,7 +3,7 @@
 Few anchors are broadcast to their key's intervals. Where they are too many for that, each interval is filed under the
 one or two *tiles* of time that it touches, of a width that suits its length, and an anchor asks one tile per width.
 A Bloom filter of the asked tiles then drops the other intervals before the shuffle, and a hot key spreads over time.
-Intervals that are partitioned by date get a filter per period if need be, and a batch of anchors reads only its days.
+There is a filter per period if need be. Of intervals partitioned by date, a batch of anchors reads only its days.
 
 For crowded anchors, each interval is instead filed under its *cell*: the smallest stretch of ``2 ** level``
 microseconds, aligned to its own length, that holds it. An anchor lies in one cell per level, which turns the search
@@ -160,11 +160,11 @@ def _valid_pairs(
         each_width = some.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in _WIDTHS)})) AS _width")
         return each_width.selectExpr("*", f"{asked} DIV _width AS _tile")
 
-    def sift(some: Anchors, tiles: DataFrame) -> DataFrame:
-        return likely_matches(some, visits(some.rows).select(*on), tiles, len(_WIDTHS), "valid")
+    def sift(some: Anchors, tiles: DataFrame, exempt: str) -> DataFrame:
+        return likely_matches(some, visits(some.rows).select(*on), tiles, len(_WIDTHS), "valid", exempt)
 
     on = [*key, "_width", "_tile"]
-    return sift_intervals(anchors, filed, start, len(_WIDTHS), sift).join(visits(rows), on).where(valid)
+    return sift_intervals(anchors, filed, start, end, len(_WIDTHS), sift).join(visits(rows), on).where(valid)
 
 
 def _filed(intervals: DataFrame, start: str, end: str) -> DataFrame:
