@@ -3,7 +3,8 @@
 Anchors that are sparse and few are broadcast, and pick among their key's events where those lie. All others are
 *merged* with the events: both are sorted once, by key and slab of time, and each anchor takes the event before it and
 the one after it in that order. Only a slab's first and last event matter beyond it. They go on to a second, much
-smaller step, together with the anchors that found no event on one side.
+smaller step, together with the anchors that found no event on one side. A slab that is too full for one task is cut
+into seconds by :mod:`anchorline.operators.bursts`.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from anchorline.functions.aggregates import highest, lowest
-from anchorline.functions.times import DAY, interval, slab_of
+from anchorline.functions.times import DAY, interval
 from anchorline.functions.values import named, only_if
 from anchorline.operators.anchors import Anchors, Crowd
+from anchorline.operators.bursts import TimeSlabs
 from anchorline.operators.events import stack
 from anchorline.operators.ordered import running, top_per_group
 from anchorline.operators.sieve import events_near
@@ -91,37 +93,39 @@ def surrounding_events(
 
     Each holds ``time`` and ``values``, which are the lowest of that time. Events must have a key and a time.
     """
-    merged = materialize(_merge_slabs(rows, anchor_time, events, key, time, values, slab), "as-of")
+    asking = rows.selectExpr(*key, f"{anchor_time} AS _at", "TRUE AS _asks", "struct(*) AS _anchor")
+    both = stack([events.selectExpr(*key, f"{time} AS _at", "FALSE AS _asks", *values), asking])
+    slabs = TimeSlabs(tuple(key), "_at", slab).fitted_to(both)
+    merged = materialize(_merge_slabs(_without_burst_ties(both, slabs, values), slabs, time, values), "as-of")
     enclosed = "_before IS NOT NULL AND _after IS NOT NULL"
     beyond = {"_earlier": highest("_event")}, {"_later": lowest("_event")}
-    carried = running(merged.where(f"NOT ({enclosed})"), key, ["_at", "_asks"], slab_of("_at", slab), *beyond)
+    carried = running(merged.where(f"NOT ({enclosed})"), key, ["_at", "_asks"], slabs.number, *beyond)
     completed = carried.where("_asks").selectExpr("_anchor", "coalesce(_before, _earlier)", "coalesce(_after, _later)")
     answered = merged.where(enclosed).select("_anchor", "_before", "_after").union(completed)
     return answered.select("_anchor.*", "_before", "_after")
 
 
-def _merge_slabs(
-    rows: DataFrame,
-    anchor_time: str,
-    events: DataFrame,
-    key: Sequence[str],
-    time: str,
-    values: Sequence[str],
-    slab: timedelta,
-) -> DataFrame:
+def _without_burst_ties(both: DataFrame, slabs: TimeSlabs, values: Sequence[str]) -> DataFrame:
+    """Keep one event for each instant of a burst, before the shuffle. A second then has a million of them at most."""
+    if not slabs.bursts:
+        return both
+    is_dense = f"NOT _asks AND {slabs.in_burst}"
+    instants = [*slabs.key, "_at", "_asks"]
+    lowest_values = top_per_group(both.where(is_dense).select(*instants, *values), instants, ["_at", *values])
+    return stack([both.where(f"NOT ({is_dense})"), lowest_values])
+
+
+def _merge_slabs(both: DataFrame, slabs: TimeSlabs, time: str, values: Sequence[str]) -> DataFrame:
     """The anchors with the events around them in their own slab, and each slab's first and last event."""
-    asking = rows.selectExpr(*key, f"{anchor_time} AS _at", "TRUE AS _asks", "struct(*) AS _anchor")
-    offered = events.selectExpr(*key, f"{time} AS _at", "FALSE AS _asks", *values)
     order = ", ".join(["_at", "_asks", *(f"{value} NULLS LAST" for value in values)])
-    over = f"OVER (PARTITION BY {', '.join(key)}, _slab ORDER BY {order})"
+    over = f"OVER (PARTITION BY {', '.join(slabs.key)}, _slab ORDER BY {order})"
     event = only_if("NOT _asks", f"struct({', '.join([f'_at AS {time}', *values])})")
     sides = {"_before": f"lag(_event) IGNORE NULLS {over}", "_after": f"lead(_event) IGNORE NULLS {over}"}
     return (
-        stack([offered, asking])
-        .selectExpr("*", f"{slab_of('_at', slab)} AS _slab")
+        both.selectExpr("*", f"{slabs.number} AS _slab")
         .selectExpr("*", f"lag(_at) {over} <=> _at AS _tied")
         .where("_asks OR NOT _tied")
         .selectExpr("*", f"{event} AS _event")
-        .selectExpr(*key, "_at", "_asks", "_anchor", "_event", *named(sides))
+        .selectExpr(*slabs.key, "_at", "_asks", "_anchor", "_event", *named(sides))
         .where("_asks OR _before IS NULL OR _after IS NULL")
     )
