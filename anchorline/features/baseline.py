@@ -17,6 +17,7 @@ from anchorline.operators.assembly import (
 from anchorline.operators.valid_time import summarize_valid, valid_at_join
 from anchorline.plans.cohort import open_study
 from anchorline.plans.study import FLUID_LOOKBACK, IDS
+from anchorline.sources.dated import lasting_rows
 from anchorline.sources.schemas import COMORBIDITIES, ORGAN_SCORES
 from anchorline.sources.tables import Tables
 
@@ -50,7 +51,7 @@ def in_subgroups(cases: DataFrame) -> DataFrame:
 
 def height_near(anchors: Anchors, tables: Tables) -> DataFrame:
     """The patient's height charted nearest each anchor. A height without a time serves only if there is no other."""
-    heights = tables["vital_signs"].where("height IS NOT NULL")
+    heights = lasting_rows(tables, "vital_signs")
     timed = heights.selectExpr("subject_id", f"coalesce(charttime, {END_OF_TIME}) AS charttime", "height")
     return nearest_join(anchors, timed, ["subject_id"], "charttime", ["height"]).drop("charttime")
 

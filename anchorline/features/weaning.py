@@ -10,6 +10,7 @@ from anchorline.operators.episodes import episode_duration
 from anchorline.operators.spans import history
 from anchorline.operators.summaries import recency_flags
 from anchorline.plans.cohort import open_study
+from anchorline.sources.dated import lasting_rows
 from anchorline.sources.tables import Tables
 
 TRIAL_COUNTS = outcome_counts("success", passed="sbt_success_times", failed="sbt_failure_times")
@@ -26,13 +27,13 @@ def invasive_episodes(tables: Tables) -> DataFrame:
 
 def judged_trials(tables: Tables) -> DataFrame:
     """The spontaneous breathing trials whose result was charted."""
-    return tables["stay_events"].where(_JUDGED_TRIAL).select("stay_id", "charttime", "success")
+    return lasting_rows(tables, "stay_events").where(_JUDGED_TRIAL).select("stay_id", "charttime", "success")
 
 
 def trials_before(anchors: Anchors, tables: Tables) -> DataFrame:
     """The stay's passed and failed breathing trials before each anchor, and how recently one was passed."""
     windows = {history(): restricted(TRIAL_COUNTS, _JUDGED_TRIAL)}
-    events = tables["stay_events"]
+    events = lasting_rows(tables, "stay_events")
     return recency_flags(anchors, events, ["stay_id"], "charttime", "success", PASSED_WITHIN, windows, _JUDGED_TRIAL)
 
 

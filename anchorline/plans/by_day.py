@@ -24,7 +24,7 @@ def matrix_of_days(cohort: DataFrame, tables: Tables, days: Collection[date], st
     """The rows of the feature matrix for the extubations of a stored ``cohort`` that lie on these days.
 
     Where the sources are partitioned by date, windows, drugs and organ scores read only the files of the days that they
-    reach. Height and breathing trials have no window, and are looked up by id.
+    reach. Height and breathing trials have no window, and are looked up by id in the small files that hold only those.
     """
     chosen = cohort.where("excluded = 0").where(F.col("extubate_time").cast("date").isin(list(days)))
     anchors = as_anchors(materialize(chosen.select(*ANCHOR), "anchors"))

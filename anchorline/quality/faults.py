@@ -7,7 +7,7 @@ from anchorline.concurrency import Memo
 from anchorline.functions.values import any_of
 from anchorline.operators.events import stack, union_sources
 from anchorline.quality.sources import HOME_TABLES, is_reversed, is_untimed
-from anchorline.sources.dated import DATES
+from anchorline.sources.dated import FOLDER_COLUMNS
 from anchorline.sources.schemas import SOURCES
 from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import Tables, TablesOnDemand
@@ -54,5 +54,5 @@ def without(rows: DataFrame, faulty: DataFrame) -> DataFrame:
     # Within a struct, nulls are equal.
     whole = F.struct(*columns).alias("_row")
     sound = rows.select("*", whole).join(faulty.select(whole), "_row", "left_anti").drop("_row")
-    dates = {date.column: F.expr(date.value) for date in DATES.values() if date.column in rows.columns}
+    dates = {column: F.expr(value) for column, value in FOLDER_COLUMNS.items() if column in rows.columns}
     return stack([sound, faulty.where("reason = 'repeated'").select(*columns).withColumns(dates)])

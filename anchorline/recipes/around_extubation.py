@@ -9,7 +9,7 @@ from anchorline.features.fluids import FLUIDS
 from anchorline.features.labs import ARTERIAL
 from anchorline.features.weaning import judged_trials
 from anchorline.functions.aggregates import count, distinct_count, exists_flag, highest, lowest, pick, relevant_rows
-from anchorline.functions.times import DAY, HOUR, date_column
+from anchorline.functions.times import DAY, HOUR
 from anchorline.functions.values import one_of
 from anchorline.models.bedside import inputs_at
 from anchorline.operators.asof import nearest_join
@@ -23,6 +23,7 @@ from anchorline.plans.airway import TRACHEOSTOMIES, decode_airway
 from anchorline.plans.cohort import open_study
 from anchorline.plans.outcomes import FAILURE_WINDOW
 from anchorline.plans.study import HORIZON, LOOKBACK
+from anchorline.sources.dated import FOLDER_COLUMNS
 
 _STAY_EPISODE = (["stay_id"], "starttime", "endtime")
 
@@ -32,7 +33,7 @@ def readings_before_extubation(spark: SparkSession, source: str) -> DataFrame:
     """Every bedside reading in the four hours before an included extubation."""
     anchors, tables = open_study(spark, source)
     pairs = lookback_join(anchors, tables["vital_signs"], ["subject_id"], "charttime", LOOKBACK)
-    return pairs.drop(date_column("charttime"))
+    return pairs.drop(*FOLDER_COLUMNS)
 
 
 @job

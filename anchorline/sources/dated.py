@@ -6,8 +6,11 @@ of its file, and after a while every file may hold any day. Here a late row adds
 An interval of up to a day is filed by its start, so it can touch only that day and the next. Longer, reversed and
 unbounded intervals share one folder that every job reads, which suits the tables where they are rare.
 
-Such a table is read like any other. It has one more column, named in ``DATES``, and the operators filter on that
-wherever they find it.
+Heights and breathing trials count however long ago they were, so no day can be skipped for them. They are few, and have
+a subfolder of their own in each day, which spares a search for them the bulk of the table.
+
+Such a table is read like any other. It also has the ``FOLDER_COLUMNS`` that name its folders, and the operators filter
+on those wherever they find them.
 """
 
 from collections.abc import Collection
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from anchorline.concurrency import in_parallel
 from anchorline.functions.times import brief_date, brief_date_column, date_column
+from anchorline.functions.values import flag, named
 from anchorline.sources.schemas import CHARTED, SOURCES
 from anchorline.sources.tables import SourceFolder, Tables, conform
 
@@ -29,10 +33,30 @@ class Dating(NamedTuple):
     time: str
 
 
+class Subfolder(NamedTuple):
+    """A ``column`` that is 1 for the rows that meet ``condition``, and 0 for all others."""
+
+    column: str
+    condition: str
+
+
 DATES = {name: Dating(date_column(time), f"CAST({time} AS DATE)", time) for name, time in CHARTED.items()} | {
     name: Dating(brief_date_column("starttime"), brief_date("starttime", "endtime"), "starttime")
     for name in ("sofa", "medications")
 }
+LASTING = {
+    "vital_signs": Subfolder("has_height", "height IS NOT NULL"),
+    "stay_events": Subfolder("is_trial", "kind = 'sbt'"),
+}
+FOLDER_COLUMNS = {date.column: date.value for date in DATES.values()} | {
+    column: flag(condition) for column, condition in LASTING.values()
+}
+
+
+def lasting_rows(tables: Tables, name: str) -> DataFrame:
+    """The rows of a table in ``LASTING`` that count at any distance in time. If it is dated, no others are read."""
+    rows, (column, condition) = tables[name], LASTING[name]
+    return rows.where(f"{condition} AND NOT {column} <=> 0" if column in rows.columns else condition)
 
 
 def add_by_date(rows: DataFrame, source: SourceFolder, name: str, mode: str = "append") -> None:
@@ -41,11 +65,12 @@ def add_by_date(rows: DataFrame, source: SourceFolder, name: str, mode: str = "a
     A large day is divided into ranges of ids, and each file is sorted by id, so that a scan for a few patients or
     stays can skip most of it.
     """
-    date, value, time = DATES[name]
-    dated = conform(rows, SOURCES[name]).selectExpr("*", f"{value} AS {date}")
-    order, tasks = [date, dated.columns[0], time], int(source.spark.conf.get("spark.sql.shuffle.partitions"))
+    date, _, time = DATES[name]
+    folders = [date, LASTING[name].column] if name in LASTING else [date]
+    dated = conform(rows, SOURCES[name]).selectExpr("*", *named({column: FOLDER_COLUMNS[column] for column in folders}))
+    order, tasks = [*folders, dated.columns[0], time], int(source.spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered.write.save(source.location(name), source.file_format, mode, partitionBy=date)
+    ordered.write.save(source.location(name), source.file_format, mode, partitionBy=folders)
 
 
 def partition_by_date(tables: Tables, source: SourceFolder, dated: Collection[str] = DATES) -> None:

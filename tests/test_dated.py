@@ -1,5 +1,6 @@
 """Sources in a folder per day give the same results, and a job on few days reads few files."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -20,8 +21,8 @@ from anchorline.plans.by_day import matrix_of_days
 from anchorline.plans.cohort import cohort, open_study
 from anchorline.plans.study import IDS, LOOKBACK
 from anchorline.recipes.around_extubation import infusions_before_extubation, readings_before_extubation
-from anchorline.sources.dated import add_by_date, partition_by_date
-from anchorline.sources.schemas import CHARTED, ORGAN_SCORES
+from anchorline.sources.dated import LASTING, add_by_date, lasting_rows, partition_by_date
+from anchorline.sources.schemas import CHARTED, ORGAN_SCORES, SOURCES
 from anchorline.sources.tables import SourceFolder
 from anchorline.specs import specification
 from anchorline.streaming.procedures import stream_airway_events
@@ -52,15 +53,24 @@ def test_a_batch_of_one_day_reads_only_the_files_that_its_windows_reach(spark, a
     matrix = matrix_of_days(cohort(spark, dated.folder), dated, [day])
     assert_matches_sql(matrix, awkward, f"FROM ({specification('feature_matrix')}) WHERE extubate_time::DATE = '{day}'")
     for table in ("vital_signs", "lab_results", "ventilator_setting", "stay_events"):
-        files = [str(file) for file in Path(dated.location(table)).glob("*/*.parquet")]
+        files = [str(file) for file in Path(dated.location(table)).glob("*/**/*.parquet")]
         reached = sum(f"={day}/" in file or f"={day - timedelta(days=1)}/" in file for file in files)
-        assert min(files_read(matrix, table)) == reached < len(files)
+        lasting = [sum(f"/{LASTING[table].column}=1/" in file for file in files)] if table in LASTING else []
+        assert set(files_read(matrix, table)) == {reached, *lasting} and max([reached, *lasting]) < len(files)
     # A drug's window opens on the day before, and a brief episode that ends in it may have begun a day earlier still.
     for table, days_back in (("sofa", 1), ("medications", 2)):
         reached = files_of(dated[table], [day - back * DAY for back in range(days_back + 1)])
         assert max(files_read(matrix, table)) == reached < len(dated[table].inputFiles())
 
 
+@pytest.mark.parametrize("name", LASTING)
+def test_heights_and_trials_are_read_without_the_bulk_of_their_tables(spark, awkward, dated, name):
+    plain, lasting = lasting_rows(SourceFolder(spark, awkward), name), lasting_rows(dated, name)
+    assert Counter(row[: len(SOURCES[name])] for row in lasting.collect()) == Counter(plain.collect())
+    own = [file for file in dated[name].inputFiles() if f"/{LASTING[name].column}=1/" in file]
+    assert files_read(lasting, name) == [len(own)] and spark.read.parquet(*own).count() == plain.count() > 0
+
+
 @pytest.mark.parametrize("job", [readings_before_extubation, infusions_before_extubation, stream_airway_events])
 def test_the_date_column_shows_in_no_result(spark, awkward, dated, job):
     assert_matches_sql(job(spark, dated.folder), awkward, specification(job.__name__))
