@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.aggregates import Aggregates, as_columns, merging
+from anchorline.functions.values import any_of
 from anchorline.operators.anchors import BROADCAST_KEYS
+from anchorline.operators.days import covering_ranges
+
+# The ids of a batch of up to so many rows are collected, and covered by a few ranges instead of one.
+LISTED_ROWS = 100_000
+MAX_ID_RANGES = 32
 
 
 def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
@@ -33,15 +39,23 @@ def add_partials(stored: DataFrame, added: DataFrame, key: Sequence[str], parts:
 
 
 class Touched:
-    """The values that a stored batch has in some key columns, to narrow large tables down to them."""
+    """The ids that a stored batch has in some key columns, to narrow large tables down to them.
+
+    Ranges around the ids reach the scan, which can skip the rest of a table that is ordered by them. A small batch has
+    several, so that one old id among new ones doesn't make it read everything in between.
+    """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+    def __init__(self, batch: DataFrame, keys: Sequence[str], max_ranges: int = MAX_ID_RANGES):
         self.batch = batch
         self.size, *bounds = batch.selectExpr("count(*)", *(f"array(min({key}), max({key}))" for key in keys)).first()
-        self.bounds = dict(zip(keys, bounds))
+        self.ranges = {key: [] if first is None else [(first, last)] for key, (first, last) in zip(keys, bounds)}
+        if max_ranges > 1 and 1 < self.size <= LISTED_ROWS:
+            listed = batch.selectExpr(*(f"sort_array(collect_set({key}))" for key in keys)).first()
+            self.ranges = {key: covering_ranges(ids, max_ranges) for key, ids in zip(keys, listed)}
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows with a touched ``key``. Its range reaches the scan, and a batch that is small needs no shuffle."""
+        """The rows with a touched ``key``. A batch that is small needs no shuffle."""
         values = self.batch.select(key)
         values = F.broadcast(values) if self.size <= BROADCAST_KEYS else values
-        return rows.where(F.col(key).between(*self.bounds[key])).join(values, key, "left_semi")
+        in_range = any_of(f"{key} >= {first} AND {key} <= {last}" for first, last in self.ranges[key])
+        return rows.where(in_range).join(values, key, "left_semi")

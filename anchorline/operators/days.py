@@ -1,6 +1,7 @@
 """The days that a small batch of rows touches, as a filter that lets a scan skip the files of all other days."""
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,13 @@ from anchorline.operators.spans import SAME_TIME, Span
 MAX_RANGES = 64
 
 
+def covering_ranges(numbers: Sequence[int], most: int) -> list[tuple[int, int]]:
+    """The first and last number of at most ``most`` ranges that hold the sorted ``numbers``, and the fewest others."""
+    gaps = sorted(itertools.pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: most - 1]
+    inner = [number for before, after in sorted(gaps) if after - before > 1 for number in (before, after)]
+    return list(itertools.batched([*numbers[:1], *inner, *numbers[-1:]], 2))
+
+
 @dataclass(frozen=True)
 class Days:
     """Day numbers in ascending order. One very late row adds its own day, and not the time up to it."""
@@ -49,10 +57,8 @@ class Days:
 
         To keep the filter short, only the longest stretches between the days are excluded.
         """
-        gaps = sorted(itertools.pairwise(self.numbers), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-        inner = [day for before, after in sorted(gaps) if after - before > 1 for day in (before, after)]
         return any_of(
             f"{time} >= {shifted(slab_start(str(first), DAY), span.first)}"
             f" AND {time} < {shifted(slab_start(str(last + 1), DAY), span.last)}"
-            for first, last in itertools.batched([*self.numbers[:1], *inner, *self.numbers[-1:]], 2)
+            for first, last in covering_ranges(self.numbers, MAX_RANGES)
         )

@@ -60,7 +60,16 @@ def shuffles(collected):
     ]
 
 
+def _scans(collected, table):
+    scans = _of_kind(collected._jdf.queryExecution().executedPlan(), "FileSourceScanExec")
+    return [scan for scan in scans if f"/{table}.parquet" in _location(scan)]
+
+
 def files_read(collected, table):
     """How many files each scan of a source table read, for a frame that has been collected."""
-    scans = _of_kind(collected._jdf.queryExecution().executedPlan(), "FileSourceScanExec")
-    return [_metric(scan, "numFiles") for scan in scans if f"/{table}.parquet" in _location(scan)]
+    return [_metric(scan, "numFiles") for scan in _scans(collected, table)]
+
+
+def rows_read(collected, table):
+    """How many rows the scans of a source table could not skip, for a frame that has been collected."""
+    return sum(_metric(scan, "numOutputRows") for scan in _scans(collected, table))
