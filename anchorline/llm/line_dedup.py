@@ -96,7 +96,7 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.collect_list(F.struct("line", "keys")).alias("wanted"))
     )
     wanted = settle(wanted, "wanted-lines")
-    found = Touched(wanted, ["doc_id"]).narrow(texts, "doc_id").join(wanted, "doc_id")
+    found = Touched(wanted, ["doc_id"], max_ranges=1).narrow(texts, "doc_id").join(wanted, "doc_id")
     found = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return settle(found.select("line", "keys", F.col("lines")[F.col("line.line_no")].alias("text")), "candidate-lines")
 
