@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from anchorline.concurrency import in_parallel
 from anchorline.llm.arrays import small_batches
 from anchorline.llm.frames import clean_text, lookup, one_per_id, sharing_key
 from anchorline.llm.warc_records import format_record, http_payload, http_response, parse_records, sha1_base32
@@ -25,6 +26,8 @@ SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 ARCHIVE_BYTES = 128 << 20
 
+# A rename mostly waits for the file system.
+_RENAMES_AT_ONCE = 16
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The columns of a record that are read from its header as they are, with their field names.
@@ -82,9 +85,12 @@ def write_archives(
     writer = lines.select(F.col("value").cast("string")).write
     writer.option("maxRecordsPerFile", max(archive_bytes // segment_bytes, 1)).text(path, "none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.glob("part-*.txt"):
+
+    def rename(name: str) -> None:
         folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
+    in_parallel(pages.sparkSession, rename, folder.glob("part-*.txt"), at_once=_RENAMES_AT_ONCE)
+
 
 def _record_id(page_id: int, segment: int = 1) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{segment}').urn}>"
