@@ -105,7 +105,7 @@ class StoredStudy:
             if LABELS not in read:
                 return outcomes_after(anchors, tables, events, self.study)
             # Labels carry no patient id. Two anchors that differ only in it have equal labels, which must count once.
-            return anchors.rows.join(read[LABELS].distinct(), ["hadm_id", "stay_id"])
+            return anchors.for_join(anchors.rows).join(read[LABELS].distinct(), ["hadm_id", "stay_id"])
 
         if COHORT in read:
             included = cohort_anchors(read[COHORT])
