@@ -192,7 +192,8 @@ def study_relabel(
     redefined = _in_folder(spark, source, target, "study_relabel", Study(support=support))
     redefined.run_stage(LABELS)
     after = redefined.run_stage(MATRIX).groupBy(*ANCHOR, *OUTCOME_SCHEMA).agg(F.count("*").alias("matrix_rows"))
-    return after.join(before, IDS).selectExpr(
+    # Both sides have a row for every case, so neither is one to send through the driver.
+    return after.join(before.hint("merge"), IDS).selectExpr(
         *ANCHOR, "matrix_rows", *OUTCOME_SCHEMA, "old_niv_time", "old_failed", f"{failed_within()} AS failed"
     )
 

@@ -5,6 +5,7 @@ import pytest
 from anchorline.plans.cohort import as_anchors
 from anchorline.plans.matrix import build_matrix
 from anchorline.plans.outcomes import outcomes_after
+from anchorline.plans.stages import study_relabel
 from anchorline.plans.study import IDS
 from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import SourceFolder
@@ -35,3 +36,7 @@ def test_anchors_that_fit_one_broadcast_are_not_broadcast_for_every_join(session
 
 def test_few_anchors_are_still_broadcast(session, awkward):
     assert broadcasts(outcomes_after(extubations(session, 100), SourceFolder(session, awkward))) > 0
+
+
+def test_old_labels_are_not_broadcast_to_the_new_ones(session, empty, tmp_path):
+    assert broadcasts(study_relabel(session, empty, str(tmp_path))) == 0
