@@ -68,7 +68,7 @@ class Correction:
             if not self.has_begun:
                 affected = affected_admissions(tables[MATRIX].read(), faulty, self.stored.study)
                 old_rows = affected.narrow(tables[MATRIX].read_near(affected.batch), "hadm_id")
-                self.superseded.replace(affected.batch.join(old_rows, "hadm_id", "left"))
+                self.superseded.replace(affected.batch.join(old_rows.hint("merge"), "hadm_id", "left"))
             self._recompute(self._affected(), faulty)
 
     def changed_values(self) -> DataFrame:

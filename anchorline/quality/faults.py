@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from anchorline.concurrency import Memo
 from anchorline.functions.values import any_of
+from anchorline.operators.anchors import fits_broadcast
+from anchorline.operators.bloom import BloomFilter
 from anchorline.operators.events import stack, union_sources
 from anchorline.quality.sources import HOME_TABLES, is_reversed, is_untimed
 from anchorline.sources.dated import FOLDER_COLUMNS
@@ -51,8 +53,25 @@ def faulty_rows(tables: Tables) -> Tables:
 def without(rows: DataFrame, faulty: DataFrame) -> DataFrame:
     """The ``rows`` that are not among a table's :func:`faulty_rows`, and one copy of each of its repeated ones."""
     columns = [column for column in faulty.columns if column not in FAULT_SCHEMA]
-    # Within a struct, nulls are equal.
-    whole = F.struct(*columns).alias("_row")
-    sound = rows.select("*", whole).join(faulty.select(whole), "_row", "left_anti").drop("_row")
+    sound = _not_among(rows, faulty.select(*columns))
     dates = {column: F.expr(value) for column, value in FOLDER_COLUMNS.items() if column in rows.columns}
     return stack([sound, faulty.where("reason = 'repeated'").select(*columns).withColumns(dates)])
+
+
+def _not_among(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of the stored ``listed`` ones in the columns of those.
+
+    The lists of all tables share the session's broadcast threshold. Of a longer one, only a Bloom filter passes through
+    the driver, and only the rows that this cannot rule out are shuffled and compared.
+    """
+    # Within a struct, nulls are equal.
+    whole, size = F.struct(*listed.columns).alias("_row"), listed.count()
+
+    def unlisted(some: DataFrame) -> DataFrame:
+        return some.select("*", whole).join(listed.select(whole), "_row", "left_anti").drop("_row")
+
+    if fits_broadcast(listed, size * len(WITHDRAWABLE)):
+        return unlisted(rows)
+    member = f"xxhash64({', '.join(f'CAST({column} AS {kind})' for column, kind in listed.dtypes)})"
+    suspects = BloomFilter.of(listed, member, size)
+    return suspects.drop(rows, member).unionByName(unlisted(suspects.keep(rows, member).hint("merge")))

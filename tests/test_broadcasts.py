@@ -7,8 +7,10 @@ from anchorline.plans.matrix import build_matrix
 from anchorline.plans.outcomes import outcomes_after
 from anchorline.plans.stages import study_relabel
 from anchorline.plans.study import IDS
+from anchorline.quality.faults import without
 from anchorline.sources.scratch import materialize
 from anchorline.sources.tables import SourceFolder
+from tests.executed import shuffles
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +42,16 @@ def test_few_anchors_are_still_broadcast(session, awkward):
 
 def test_old_labels_are_not_broadcast_to_the_new_ones(session, empty, tmp_path):
     assert broadcasts(study_relabel(session, empty, str(tmp_path))) == 0
+
+
+def test_many_withdrawn_rows_are_not_broadcast_and_few_others_are_shuffled(session):
+    def readings(step, zero):
+        value = f"array(NULL, DOUBLE('NaN'), DOUBLE('{zero}'))[INT(id % 3)] AS value"
+        return session.range(0, 200_000, step).selectExpr("id", value)
+
+    faulty = readings(20, "0.0").selectExpr("*", "IF(id % 40 = 0, 'repeated', 'orphan') AS reason")
+    rows = materialize(readings(1, "-0.0").union(readings(40, "0.0")), "readings")
+    kept = without(rows, materialize(faulty, "faulty")).select("id")
+    assert sorted(row.id for row in kept.collect()) == [n for n in range(200_000) if n % 40 != 20]
+    assert broadcasts(kept) == 0
+    assert max(shuffle.rows for shuffle in shuffles(kept)) < 20_000
