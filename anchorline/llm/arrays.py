@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -99,3 +101,9 @@ def small_batches(
     for batch in batches:
         for rows in bounded_slices(text_bytes(batch[column])[1], max_bytes):
             yield batch[rows]
+
+
+def release_free_memory() -> None:
+    """Return the memory of freed arrays to the system. glibc keeps all of it that lies below a block still in use."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

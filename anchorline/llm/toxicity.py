@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from anchorline.llm.arrays import mix, offsets_of, owners, packed, small_batches
+from anchorline.llm.arrays import mix, offsets_of, owners, packed, release_free_memory, small_batches
 from anchorline.llm.frames import bounded_sample, clean_text, one_per_id, settle, texts_by_id
 from anchorline.llm.optimize import adam
 from anchorline.llm.units import Terms
@@ -123,6 +123,8 @@ def fit_chain(
         raise ValueError("a chain needs a category and at least two folds")
     matrix, targets = _in_memory(_training_sample(documents, labels, categories, sample_rows, sample_bytes))
     links, thresholds = zip(*_fit_links(matrix, targets.reshape(-1, len(categories)), folds, penalties))
+    del matrix
+    release_free_memory()
     return ClassifierChain(dict(zip(categories, links)), dict(zip(categories, thresholds)))
 
 
@@ -152,13 +154,19 @@ def _training_sample(
 
 
 def _in_memory(sample: DataFrame) -> tuple[_Matrix, np.ndarray]:
-    """The sample's features and labels in the order of the ids, with no more copies than that takes."""
-    table = sample.toArrow()
-    order = np.argsort(table["doc_id"])
-    vectors = [np.frombuffer(table["entries"][row].as_buffer(), _ENTRY) for row in order]
-    rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), [len(vector) for vector in vectors])
-    entries = np.concatenate([np.zeros(0, _ENTRY), *vectors])
-    labels = np.array(table["labels"].take(order).to_pylist(), float)
+    """The stored sample's features and labels in the order of the ids.
+
+    The features arrive a partition at a time and go straight to their place, so the driver holds them only once.
+    """
+    sizes = sample.selectExpr("doc_id", "labels", f"length(entries) DIV {_ENTRY.itemsize} AS size")
+    listed = sorted(sizes.collect(), key=lambda row: row.doc_id)
+    first = offsets_of([row.size for row in listed])
+    places = {row.doc_id: slice(start, stop) for row, start, stop in zip(listed, first, first[1:])}
+    entries = np.empty(first[-1], _ENTRY)
+    for doc_id, vector in sample.select("doc_id", "entries").toLocalIterator():
+        entries[places[doc_id]] = np.frombuffer(vector, _ENTRY)
+    rows = np.repeat(np.arange(len(listed), dtype=np.min_scalar_type(len(listed))), np.diff(first))
+    labels = np.array([row.labels for row in listed], float)
     return _Matrix(rows, entries["feature"], entries["value"]), labels
 
 

@@ -1,11 +1,14 @@
 """Classifier chains are judged on documents whose labels they never saw."""
 
 import random
+import tracemalloc
+import weakref
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from anchorline.llm import toxicity
 from anchorline.llm.queries import CATEGORIES, table, toxicity_chain
 from anchorline.llm.toxicity import ClassifierChain, Link, classify, fit_chain
 from tests.llm.corpus import documents, prose
@@ -80,3 +83,34 @@ def test_without_positive_labels_nothing_is_toxic(spark, texts, labels):
     docs = documents(spark, texts)
     rows = classify(docs, fit_chain(docs, spark.createDataFrame(labels, LABELS), ["threat", "toxic"])).collect()
     assert len(rows) == len(texts) and all(max(row.probabilities) < 0.01 for row in rows)
+
+
+def test_the_driver_holds_the_training_features_only_once(spark):
+    height, width = 4_000, 1_000
+    # Each row's features are all the last byte of its id.
+    entries = f"unhex(repeat(rpad(lpad(hex(id % 256), 2, '0'), 16, '0'), {width})) AS entries"
+    sample = spark.range(height - 1, -1, -1, 8).selectExpr("id AS doc_id", "array(DOUBLE(id % 2)) AS labels", entries)
+    tracemalloc.start()
+    try:
+        matrix, labels = toxicity._in_memory(sample)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(matrix.rows) == height * width and (matrix.features == matrix.rows % 256).all()
+    assert (labels[:, 0] == np.arange(height) % 2).all()
+    assert peak < 1.3 * sum(column.nbytes for column in matrix)
+
+
+def test_a_fit_gives_back_the_memory_of_its_features(spark, monkeypatch):
+    load, loaded, freed = toxicity._in_memory, [], []
+
+    def tracked(sample):
+        matrix, labels = load(sample)
+        loaded.append(weakref.ref(matrix.features.base))
+        return matrix, labels
+
+    monkeypatch.setattr(toxicity, "_in_memory", tracked)
+    monkeypatch.setattr(toxicity, "release_free_memory", lambda: freed.append(loaded[0]() is None))
+    labels = spark.createDataFrame([(1, 0, 0, 1), (2, 0, 0, 0)], LABELS)
+    fit_chain(documents(spark, {1: "a b", 2: "c d"}), labels, ["toxic"])
+    assert freed == [True]
